@@ -71,6 +71,17 @@ def sensors(rows: DataFrame) -> DataFrame:
     )
 
 
+def incoming_nodes(rows: DataFrame) -> DataFrame:
+    """The node file as input for the node dimension. A digest names no community areas."""
+    return installations(rows).withColumn("community_area", F.lit(None).cast("string"))
+
+
+def incoming_sensors(rows: DataFrame) -> DataFrame:
+    """The sensor file as input for the sensor dimension, one batch per subsystem, without type or measure."""
+    unknown = F.lit(None).cast("string")
+    return sensors(rows).withColumns({"batch": F.col("subsystem"), "sensor_type": unknown, "sensor_measure": unknown})
+
+
 def provenance(rows: DataFrame) -> DataFrame:
     """Each digest's origin and publishing dates. Its creation stands in for a missing end date."""
     created = parse_digest_time("creation_date")

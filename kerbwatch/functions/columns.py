@@ -32,8 +32,8 @@ def present(*columns: ColumnOrName) -> Column:
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that must be computed only once per row.
 
-    Spark copies a column's expression into every later filter that names it. It cannot do so
-    through a generator, so the columns are passed through one that yields a single row.
+    Spark copies a column's expression into every later filter that names it, unless it takes the
+    expression to be non-deterministic. A condition on the partition id, always true, sees to that.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
+    always = F.spark_partition_id() >= 0
+    return rows.withColumns({name: F.when(always, column) for name, column in columns.items()})

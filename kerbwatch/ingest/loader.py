@@ -14,7 +14,7 @@ from kerbwatch.functions import times
 from kerbwatch.functions.columns import with_costly_columns
 from kerbwatch.ingest import messages
 from kerbwatch.ingest.enrichment import Dimension
-from kerbwatch.operators.joins import lookup_join, without_rows
+from kerbwatch.operators.joins import lookup_join
 from kerbwatch.session import cached
 from kerbwatch.sources.cursor import Cursor
 from kerbwatch.sources.pages import BROKEN_PAGE, PageFolder
@@ -85,6 +85,9 @@ class Loader:
     warehouse: Warehouse
     project: str = DEFAULT_PROJECT
 
+    def __post_init__(self) -> None:
+        self.topic.create()
+
     def load_since(self, cursor: Cursor, now: datetime | None = None, lookback: timedelta = DEFAULT_LOOKBACK) -> datetime:
         """Publish the readings after the cursor, advance it, and return where this run began.
 
@@ -99,7 +102,7 @@ class Loader:
         records = page_records(self.pages.read())
         unseen = F.col("taken_at").isNull() | (F.unix_micros("taken_at") > times.epoch_micros(start))
         with cached(records.where(unseen)) as records:
-            self._quarantine_once(records.where(F.col("taken_at").isNull()))
+            rejected_records(self.warehouse).append_unseen(records.where(F.col("taken_at").isNull()))
             fresh = of_project(after(records, start), self.installations(), self.project)
             newest = fresh.agg(F.max(F.unix_micros("taken_at"))).first()[0]
             if newest is not None:
@@ -119,9 +122,3 @@ class Loader:
             self.topic.publish(messages.encode(as_readings(ours)), load)
 
         return start_batches(page_records(self.pages.stream()).drop("fetched_at", "taken_at"), publish, schedule)
-
-    def _quarantine_once(self, unreadable: DataFrame) -> None:
-        """Every run meets all landed pages again, so only records not yet set aside are added."""
-        quarantine = rejected_records(self.warehouse)
-        known = quarantine.read(quarantine.partitions())
-        quarantine.append(without_rows(unreadable, known, quarantine.columns), quarantine.new_load("loader"))

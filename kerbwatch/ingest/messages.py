@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch import schemas
@@ -11,7 +11,17 @@ from kerbwatch.functions.numbers import parse_integer, parse_number
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.table import Table
 
-# Fields are read as text first, because senders quote some of their numbers.
+# Nearly all payloads have these four fields in this order, with plain numbers and no escapes.
+# Cutting them at their punctuation takes a third of the time of the JSON parser.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_INTEGER = r"-?+(?:0|[1-9][0-9]{0,17}+)"
+_PLAIN_NUMBER = rf"{_PLAIN_INTEGER}(?:\.[0-9]{{1,20}}+)?+"
+_PLAIN_PAYLOAD = (
+    rf'\A\{{"ts": ?+{_PLAIN_INTEGER}, ?+"node_id": ?+{_PLAIN_TEXT}, ?+"sensor_path": ?+{_PLAIN_TEXT},'
+    rf' ?+"value_hrf": ?+("?+){_PLAIN_NUMBER}\1\}}\z'
+)
+
+# All other payloads have their fields read as text first, because senders quote some numbers.
 _FIELDS = f"array<struct<{schemas.text_schema(schemas.READING_COLUMNS)}>>"
 _END_MARK = "end of payload"
 
@@ -34,27 +44,34 @@ def parse(messages: DataFrame) -> DataFrame:
     Fields that are absent or unreadable are null, as are all fields of a payload that is not one
     complete JSON object. Works on batches and streams, and parses each payload once.
     """
-    text = F.col("value").cast("string")
+    text, plain = F.col("value").cast("string"), F.col("_plain")
     # Spark's parser ignores whatever follows the first value. Reaching a marker behind the
     # payload proves that nothing does.
     framed = F.concat(F.lit("["), text, F.lit(f', {{"ts": "{_END_MARK}"}}]'))
-    objects = F.when(F.is_valid_utf8(text), F.from_json(framed, _FIELDS, {"allowSingleQuotes": "false"}))
+    objects = F.when(~plain, F.from_json(framed, _FIELDS, {"allowSingleQuotes": "false"}))
     body = F.when(F.get("_objects", 1)["ts"] == _END_MARK, F.get("_objects", 0))
-    fields = with_costly_columns(
-        with_costly_columns(messages, _objects=objects).withColumn("_body", body),
-        ts=parse_integer("_body.ts"),
-        node_id=F.col("_body.node_id"),
-        sensor_path=F.col("_body.sensor_path"),
-        value_hrf=parse_number("_body.value_hrf"),
+
+    def between(opening: str, closing: str, nth_closing: int) -> Column:
+        return F.substring_index(F.substring_index(text, closing, nth_closing), opening, -1)
+
+    plain_value = F.btrim(F.substring_index(text, ":", -1), F.lit(' "}'))
+    rows = with_costly_columns(messages, _plain=F.when(F.is_valid_utf8(text), text.rlike(_PLAIN_PAYLOAD)))
+    rows = with_costly_columns(
+        with_costly_columns(rows, _objects=objects),
+        ts=F.when(plain, between(":", ",", 1).cast("bigint")).otherwise(parse_integer(body["ts"])),
+        node_id=F.when(plain, between('"', '"', 6)).otherwise(body["node_id"]),
+        sensor_path=F.when(plain, between('"', '"', 10)).otherwise(body["sensor_path"]),
+        value_hrf=F.when(plain, plain_value.cast("double")).otherwise(parse_number(body["value_hrf"])),
     )
     reason = (
-        F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, "empty")
-        .when(F.col("_body").isNull(), "malformed")
-        .when(F.col("_body.ts").isNull(), "missing_ts")
+        F.when(plain, None)
+        .when(F.coalesce(F.length("value"), F.lit(0)) == 0, "empty")
+        .when(body.isNull(), "malformed")
+        .when(body["ts"].isNull(), "missing_ts")
         .when(F.col("ts").isNull(), "bad_ts")
         .when(F.col("sensor_path").isNull(), "missing_path")
     )
-    return fields.select(*messages.columns, *schemas.READING_COLUMNS, reason.alias("reason"))
+    return rows.select(*messages.columns, *schemas.READING_COLUMNS, reason.alias("reason"))
 
 
 def complete_readings(messages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.columns import all_of
+from kerbwatch.operators.partitioning import rebalanced
 
 _BYTES_PER_FIELD = 8
 _SALTS_PER_PARTITION = 4
@@ -83,7 +84,7 @@ def summary_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     partitions. It only splits joins that read both sides straight from a shuffle, which an
     aggregate on the join keys would not be, so the summary is redistributed first.
     """
-    return rows.join(summary.hint("rebalance", *(F.col(name) for name in summary.columns)), list(keys), how)
+    return rows.join(rebalanced(summary), list(keys), how)
 
 
 def without_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Repartition a scan that would leave most cores idle, such as that of one gzip file."""
+    """Redistribute a scan that would leave most cores idle, such as that of one gzip file.
+
+    Adaptive execution picks the number of partitions, so a small input stays in few.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rebalanced(rows) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def rebalanced(rows: DataFrame) -> DataFrame:
+    """Shuffle into partitions of even size. Hashing whole rows spares the sort that dealing them out needs."""
+    return rows.hint("rebalance", *map(F.col, rows.columns))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch import schemas
+from kerbwatch.digest import records
 from kerbwatch.functions import times
 from kerbwatch.functions.sensors import ALL_PATHS
 from kerbwatch.ingest import audits, messages, paging, topic_loads
@@ -53,7 +54,7 @@ def enrich_stream_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     database.reset()
     database.append("nodes", data.nodes())
     database.append("sensors", data.sensors())
-    enrichment = Enrichment(lambda: database.read("nodes"), lambda: database.read("sensors"))
+    enrichment = Enrichment(database.nodes, database.sensors)
     query = start_enrichment(data.topic(), enrichment, Warehouse.scratch(spark), until_caught_up(spark), database)
     query.awaitTermination()
     return database.read_facts()
@@ -74,7 +75,7 @@ def enrich_stream_live_dimensions(spark: SparkSession, data_dir: str, registered
     query = start_enrichment(topic, enrichment, warehouse, Schedule(scratch_folder(spark), interval_seconds=0))
     try:
         catch_up(query)
-        dimensions.insert_nodes(warehouse, data.digest_nodes())
+        dimensions.insert_nodes(warehouse, records.incoming_nodes(data.digest_nodes()))
         topic.deliver(retained.where(~is_early), Load(TOPIC.source, 1))
         catch_up(query)
     finally:
@@ -169,7 +170,7 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def _loader(data: Dataset, pages: DataFrame, warehouse: Warehouse) -> Loader:
     """A loader over ``pages``, landed as JSON, that publishes to a new topic."""
     landed = PageFolder(data.spark, scratch_folder(data.spark)).land(pages)
-    return Loader(landed, data.digest_nodes, FolderTopic(data.spark, scratch_folder(data.spark)).create(), warehouse)
+    return Loader(landed, data.digest_nodes, FolderTopic(data.spark, scratch_folder(data.spark)), warehouse)
 
 
 def _cursor_at(spark: SparkSession, position: str) -> Cursor:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatch.digest import records
 from kerbwatch.functions.times import epoch_seconds
 from kerbwatch.ingest import messages, topic_loads
 from kerbwatch.plans.staging import TOPIC, warehouse_with
@@ -27,21 +28,22 @@ def insert_nodes_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node dimension after adding the digest's nodes that it lacked."""
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with(spark, nodes=data.nodes())
-    load = dimensions.insert_nodes(warehouse, data.digest_nodes())
+    load = dimensions.insert_nodes(warehouse, records.incoming_nodes(data.digest_nodes()))
     return dimensions.marked_by_load(warehouse.nodes, load)
 
 
 def upsert_node_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node dimension after merging in each node's last listing."""
     data = Dataset(spark, data_dir)
-    return dimensions.upsert_nodes(warehouse_with(spark, nodes=data.nodes()), data.digest_nodes())
+    warehouse = warehouse_with(spark, nodes=data.nodes())
+    return dimensions.upsert_nodes(warehouse, records.incoming_nodes(data.digest_nodes()))
 
 
 def insert_sensors_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor dimension after adding the digest's subsystems that break no key."""
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with(spark, sensors=data.sensors())
-    load = dimensions.insert_sensors(warehouse, data.digest_sensors())
+    load = dimensions.insert_sensors(warehouse, records.incoming_sensors(data.digest_sensors()))
     return dimensions.marked_by_load(warehouse.sensors, load)
 
 

@@ -24,6 +24,9 @@ _ROW_NUMBER_BITS = 33
 class Topic(Protocol):
     """A log of messages with the columns of ``schemas.MESSAGES``."""
 
+    def create(self) -> None:
+        """Make sure that the topic can be read before its first message."""
+
     def read(self) -> DataFrame:
         """All retained messages."""
 
@@ -66,10 +69,8 @@ class FolderTopic:
         self.spark = spark
         self.path = path
 
-    def create(self) -> FolderTopic:
-        """Make the folder, so that a stream can start before the first message."""
+    def create(self) -> None:
         Location(self.spark, self.path).make_folder()
-        return self
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
@@ -121,6 +122,9 @@ class KafkaTopic:
         tasks = str(self.spark.sparkContext.defaultParallelism)
         return {**self.connection, "subscribe": self.name, "startingOffsets": "earliest", "minPartitions": tasks}
 
+    def create(self) -> None:
+        """Kafka's administrators create its topics."""
+
     def read(self) -> DataFrame:
         return as_messages(self.spark.read.load(format="kafka", **self.read_options))
 

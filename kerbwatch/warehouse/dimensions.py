@@ -1,14 +1,18 @@
-"""Loading the node and sensor dimensions under their primary keys, which Parquet doesn't enforce."""
+"""Loading the node and sensor dimensions under their primary keys, which Parquet doesn't enforce.
+
+Incoming nodes have the dimension's columns and a ``line_no`` that gives their order of arrival.
+Incoming sensors have the dimension's columns and the name of their ``batch``.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch import schemas
-from kerbwatch.digest import records
 from kerbwatch.functions.columns import all_of
 from kerbwatch.operators.joins import without_rows
 from kerbwatch.session import checkpoint
@@ -18,8 +22,8 @@ from kerbwatch.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
-_UPDATABLE = ("vsn", "lat", "lon", "description")
-_CONFLICTS_SHOWN = 50
+_NODE_DETAILS = ("vsn", "lat", "lon", "community_area", "description")
+_CONFLICTS_SHOWN = 10
 
 
 class KeyConflict(ValueError):
@@ -27,13 +31,13 @@ class KeyConflict(ValueError):
 
 
 def rejected_nodes(warehouse: Warehouse) -> Table:
-    """Listed installations that have no ``node_id``, as they arrived."""
-    return warehouse.table("rejected_nodes", f"line_no bigint, {schemas.text_schema(schemas.DIGEST_NODE_FIELDS)}")
+    """Incoming nodes that had no ``node_id``."""
+    return warehouse.table("rejected_nodes", f"line_no bigint, {schemas.NODES}")
 
 
 def refused_sensors(warehouse: Warehouse) -> Table:
-    """One row per path that made its subsystem's batch fail."""
-    return warehouse.table("refused_sensors", "subsystem string, sensor_path string, error string")
+    """One row per path that made its batch fail."""
+    return warehouse.table("refused_sensors", "batch string, sensor_path string, error string")
 
 
 def marked_by_load(table: Table, load: Load) -> DataFrame:
@@ -41,29 +45,29 @@ def marked_by_load(table: Table, load: Load) -> DataFrame:
     return table.scan().select(*table.columns, (F.col("load_id") == load.id).alias("inserted"))
 
 
-def insert_nodes(warehouse: Warehouse, listed: DataFrame) -> Load:
-    """Add the nodes of a digest's node file that are not stored yet; the first listing of an id wins."""
+def insert_nodes(warehouse: Warehouse, incoming: DataFrame) -> Load:
+    """Add the nodes that are not stored yet; of several rows with one id, the first wins."""
     nodes = warehouse.nodes
-    _quarantine_nameless(warehouse, listed)
+    rejected_nodes(warehouse).append_unseen(incoming.where(F.col("node_id").isNull()))
     load = nodes.new_load("node inserts")
-    nodes.append(_one_listing_per_node(listed, F.min_by).join(nodes.read(), "node_id", "left_anti"), load)
+    nodes.append(_one_row_per_node(incoming, F.min_by).join(nodes.read(), "node_id", "left_anti"), load)
     return load
 
 
-def upsert_nodes(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
-    """Merge each node's last listing into the dimension and return it with a ``change`` per node.
+def upsert_nodes(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """Merge each node's last incoming row into the dimension and return it with a ``change`` per node.
 
     A null never replaces a stored value and no node is deleted. Readers see the old table until
     the new one is complete.
     """
     nodes = warehouse.nodes
-    _quarantine_nameless(warehouse, listed)
+    rejected_nodes(warehouse).append_unseen(incoming.where(F.col("node_id").isNull()))
     stored = nodes.partitions()
-    old, new = nodes.read(stored).alias("old"), _one_listing_per_node(listed, F.max_by).alias("new")
+    old, new = nodes.read(stored).alias("old"), _one_row_per_node(incoming, F.max_by).alias("new")
     merged = {name: F.coalesce(f"new.{name}", f"old.{name}") for name in nodes.columns}
     change = (
         F.when(F.col("old.node_id").isNull(), "inserted")
-        .when(all_of(merged[name].eqNullSafe(F.col(f"old.{name}")) for name in _UPDATABLE), "unchanged")
+        .when(all_of(merged[name].eqNullSafe(F.col(f"old.{name}")) for name in _NODE_DETAILS), "unchanged")
         .otherwise("updated")
     )
     result = checkpoint(
@@ -75,15 +79,14 @@ def upsert_nodes(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
     return result
 
 
-def insert_sensors(warehouse: Warehouse, listed: DataFrame, strict: bool = False) -> Load:
-    """Add the sensors of a digest's sensor file, one all-or-nothing batch per subsystem.
+def insert_sensors(warehouse: Warehouse, incoming: DataFrame, strict: bool = False) -> Load:
+    """Add sensors, each batch wholly or not at all.
 
-    A batch is refused if one of its paths is null, already stored or listed twice. Refusals are
+    A batch is refused if one of its paths is null, already stored or incoming twice. Refusals are
     kept in ``refused_sensors`` and logged as errors. With ``strict`` they raise ``KeyConflict``,
     and no batch is stored.
     """
     sensors = warehouse.sensors
-    incoming = records.sensors(listed).withColumns(dict.fromkeys(("sensor_type", "sensor_measure"), F.lit(None)))
     uses = (
         incoming.select("sensor_path", F.lit(False).alias("stored"))
         .union(sensors.read().select("sensor_path", F.lit(True)))
@@ -97,36 +100,29 @@ def insert_sensors(warehouse: Warehouse, listed: DataFrame, strict: bool = False
     )
     conflicts = checkpoint(
         incoming.join(uses, "sensor_path", "left")
-        .select("subsystem", "sensor_path", error.alias("error"))
+        .select("batch", "sensor_path", error.alias("error"))
         .where(F.col("error").isNotNull())
         .distinct()
     )
 
-    refusals = refused_sensors(warehouse)
-    refusals.append(conflicts, refusals.new_load("sensor inserts"))
-    if shown := conflicts.orderBy("subsystem", "sensor_path").take(_CONFLICTS_SHOWN):
-        details = "; ".join(f"batch {row.subsystem}: {row.sensor_path} ({row.error})" for row in shown)
-        message = f"sensor batches refused, all listed in {refusals.name}: {details}"
+    if shown := conflicts.orderBy("batch", "sensor_path").take(_CONFLICTS_SHOWN):
+        refusals = refused_sensors(warehouse)
+        refusals.append(conflicts, refusals.new_load("sensor inserts"))
+        details = "; ".join(f"batch {row.batch}: {row.sensor_path} ({row.error})" for row in shown)
+        message = f"sensor batches refused; {refusals.name} lists every offending path, among them {details}"
         if strict:
             raise KeyConflict(message)
         log.error(message)
 
     load = sensors.new_load("sensor inserts")
-    sensors.append(without_rows(incoming, conflicts, ["subsystem"]), load)
+    sensors.append(without_rows(incoming, conflicts, ["batch"]), load)
     return load
 
 
-def _one_listing_per_node(listed: DataFrame, pick_by) -> DataFrame:
+def _one_row_per_node(incoming: DataFrame, pick_by: Callable[[Column, str], Column]) -> DataFrame:
     return (
-        records.installations(listed)
-        .where(F.col("node_id").isNotNull())
+        incoming.where(F.col("node_id").isNotNull())
         .groupBy("node_id")
-        .agg(pick_by(F.struct(*_UPDATABLE), "line_no").alias("listing"))
-        .select("node_id", "listing.*", F.lit(None).cast("string").alias("community_area"))
+        .agg(pick_by(F.struct(*_NODE_DETAILS), "line_no").alias("chosen"))
+        .select("node_id", "chosen.*")
     )
-
-
-def _quarantine_nameless(warehouse: Warehouse, listed: DataFrame) -> None:
-    quarantine = rejected_nodes(warehouse)
-    nameless = without_rows(listed.where(F.col("node_id").isNull()), quarantine.read(), quarantine.columns)
-    quarantine.append(nameless, quarantine.new_load("node loads"))

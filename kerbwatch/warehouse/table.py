@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatch.functions.times import period_number
+from kerbwatch.operators.joins import without_rows
 from kerbwatch.warehouse.loads import Load, split_load_id
 
 REQUIRED_PROPERTY = "kerbwatch.required"
@@ -145,9 +146,14 @@ class Table:
         if not self._state().has_absorbed(load):
             self._write(rows, load)
 
+    def append_unseen(self, rows: DataFrame) -> None:
+        """Add those of ``rows`` that the table doesn't hold yet, for jobs that meet the same input on every run."""
+        stored = self.read(self.partitions())
+        self.append(without_rows(rows, stored, self.columns), self.new_load("unseen rows"))
+
     def merge(self, rows: DataFrame, load: Load, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: replace the slices that ``rows`` touch by ``combine`` of their old and new rows."""
-        if self._state().has_absorbed(load):
+        if self._recover().has_absorbed(load):
             return
         touched = self.partitions_for(rows)
         self.swap(touched, combine(self.read(touched).unionByName(rows.select(self.columns))), load)
