@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.analytics.readings import DUST, hourly_block_dust, is_poor, usable_readings
+from kerbwatch.analytics.readings import DUST, REQUIRED_COVERAGE, hourly_block_dust, is_poor, usable_readings
 from kerbwatch.functions.columns import present
 from kerbwatch.functions.grid import BLOCK, copy_to_offsets, offsets_within, squared_offset
 from kerbwatch.functions.numbers import settled
@@ -16,7 +16,6 @@ from kerbwatch.operators.components import grid_components
 
 # The hours over which air-quality standards average each pollutant.
 AVERAGING_HOURS = {"pm2_5": 24, "pm10": 24, "o3": 8, "co": 8}
-REQUIRED_COVERAGE = 0.75
 
 
 def rolling_means(observations: DataFrame, sensors: DataFrame, periods: Mapping[str, int] = AVERAGING_HOURS) -> DataFrame:

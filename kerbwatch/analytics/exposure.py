@@ -95,25 +95,29 @@ def trips(traces: DataFrame, observations: DataFrame, sensors: DataFrame) -> Dat
 def nearest_reading(traces: DataFrame, observations: DataFrame, sensors: DataFrame, max_age: int = HOUR) -> DataFrame:
     """For each position, the latest dust reading of its own block, else a side block, else a corner block.
 
-    Residents in the same block and second share one lookup.
+    Residents in the same block and second share one lookup, and only those whose own block has
+    no reading look further.
     """
     pings = checkpoint(positions(traces))
-    readings = (
+    readings = checkpoint(
         with_block(usable_readings(observations, sensors, DUST).where(present("vsn")))
         .groupBy(*BLOCK, "ts")
         .agg(F.min(F.struct("vsn", -F.col("value_hrf"), "value_hrf")).alias("best"))
         .select(*BLOCK, "ts", "best.vsn", "best.value_hrf")
     )
-    probes = copy_to_offsets(pings.select(*BLOCK, "ts").distinct(), SELF_AND_AROUND)
+    own = checkpoint(latest_at(pings.select(*BLOCK, "ts").distinct(), readings, BLOCK, max_age))
+    probes = copy_to_offsets(own.where(F.col("latest").isNull()).drop("latest"), SELF_AND_AROUND)
     age = F.col("ts") - F.col("latest.ts")
     preference = F.struct(squared_offset(), age, "latest.vsn", -F.col("latest.value_hrf"))
-    answers = (
-        latest_at(probes, readings, BLOCK, max_age)
-        .groupBy((F.col("cell_y") - F.col("dy")).alias("cell_y"), (F.col("cell_x") - F.col("dx")).alias("cell_x"), "ts")
-        .agg(F.min_by("latest", preference).alias("reading"))
+    nearby = (
+        latest_at(probes.where(squared_offset() > 0), readings, BLOCK, max_age)
+        .where(present("latest"))
+        .withColumns({"cell_y": F.col("cell_y") - F.col("dy"), "cell_x": F.col("cell_x") - F.col("dx")})
+        .groupBy(*BLOCK, "ts")
+        .agg(F.min_by("latest", preference).alias("latest"))
     )
-    return summary_join(pings, answers, [*BLOCK, "ts"]).select(
-        "resident_id", "ts", "reading.vsn", F.col("reading.ts").alias("reading_ts"), "reading.value_hrf"
+    return summary_join(pings, own.where(present("latest")).unionByName(nearby), [*BLOCK, "ts"]).select(
+        "resident_id", "ts", "latest.vsn", F.col("latest.ts").alias("reading_ts"), "latest.value_hrf"
     )
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.analytics.readings import SERIES, block_levels, series_points, usable_readings
+from kerbwatch.analytics.readings import REQUIRED_COVERAGE, SERIES, block_levels, series_points, usable_readings
 from kerbwatch.functions.columns import any_of, present, with_costly_columns
-from kerbwatch.functions.grid import BLOCK, SELF_AND_AROUND, copy_to_offsets, squared_offset
+from kerbwatch.functions.grid import BLOCK, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
 from kerbwatch.functions.numbers import settled
 from kerbwatch.functions.sensors import equipment_letters
-from kerbwatch.functions.times import HOUR, hour_start, seconds_between
+from kerbwatch.functions.times import HOUR, day_start, hour_of_day, hour_start, seconds_between
 from kerbwatch.operators.series import label_runs, over_neighbors
 
 # Each kind of equipment, with its letter in a node's description and the subsystem it reports as.
@@ -38,17 +38,70 @@ def outages(observations: DataFrame, longer_than: int = 2 * HOUR) -> DataFrame:
     )
 
 
-def stuck_runs(observations: DataFrame, min_points: int = 6, min_seconds: int = 6 * HOUR) -> DataFrame:
-    """Runs in which a sensor kept repeating exactly the same value."""
-    runs = label_runs(
-        series_points(observations), SERIES, lambda previous, point: previous["value_hrf"] != point["value_hrf"]
+def completeness(observations: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per sensor and day: how many readings it sent, how many were usable, and in how many hours.
+
+    A day is ``complete`` if three quarters of its hours have a usable reading, which is what a
+    daily mean needs to stand for the day.
+    """
+    named = observations.where(present("vsn"))
+    sent = named.groupBy(*SERIES, day_start()).agg(F.count("*").alias("readings"))
+    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day())
+    usable = (
+        usable_readings(named, sensors)
+        .groupBy(*SERIES, day_start())
+        .agg(F.count("*").alias("usable"), F.bit_count(F.bit_or(hour_bit)).alias("usable_hours"))
     )
-    # Nearly every point opens a run of its own, so only the repeats are shuffled.
     return (
-        runs.where(F.col("ts") > F.col("run_start"))
-        .groupBy(*SERIES, F.col("run_start").alias("start_ts"))
-        .agg(F.max("ts").alias("end_ts"), (F.count("*") + 1).alias("points"), F.max("value_hrf").alias("value_hrf"))
+        sent.join(usable, [*SERIES, "day_ts"], "left")
+        .fillna(0, ["usable", "usable_hours"])
+        .withColumn("complete", F.col("usable_hours") >= REQUIRED_COVERAGE * 24)
+    )
+
+
+def stays(observations: DataFrame) -> DataFrame:
+    """Where each node has stood according to its facts: one row per unbroken stay in a block.
+
+    A node's block at a time is the smallest one that its facts of that second name, so hardware
+    that shares a name and reports side by side doesn't look like constant moving.
+    """
+    moments = (
+        with_block(observations.where(present("vsn")))
+        .select("vsn", "ts", *BLOCK)
+        .distinct()
+        .groupBy("vsn", "ts")
+        .agg(F.min(F.struct(*BLOCK)).alias("block"))
+    )
+    return (
+        label_runs(moments, ["vsn"], lambda previous, moment: previous["block"] != moment["block"])
+        .groupBy("vsn", F.col("run_start").alias("start_ts"), "block.cell_y", "block.cell_x")
+        .agg(F.max("ts").alias("end_ts"), F.bool_and(present("previous")).alias("moved_here"))
+    )
+
+
+def stuck_runs(observations: DataFrame, min_points: int = 6, min_seconds: int = 6 * HOUR) -> DataFrame:
+    """Runs in which a sensor kept repeating exactly the same value.
+
+    Few points repeat the one before, so these are picked out first and then chained into runs.
+    """
+    repeats = over_neighbors(
+        series_points(observations),
+        SERIES,
+        1,
+        lambda order: {"earlier_ts": F.lag("ts").over(order), "earlier_value": F.lag("value_hrf").over(order)},
+        keep=F.col("earlier_value") == F.col("value_hrf"),
+    ).drop("earlier_value")
+    return (
+        label_runs(repeats, SERIES, lambda previous, repeat: repeat["earlier_ts"] != previous["ts"])
+        .groupBy(*SERIES, "run_start")
+        .agg(
+            F.min("earlier_ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            (F.count("*") + 1).alias("points"),
+            F.max("value_hrf").alias("value_hrf"),
+        )
         .where((F.col("points") >= min_points) & (seconds_between("start_ts", "end_ts") >= min_seconds))
+        .drop("run_start")
     )
 
 
@@ -57,23 +110,24 @@ def spikes(observations: DataFrame, reach: int = 3, spreads: float = 6.0, margin
 
     A spike lies further from that median than ``spreads`` median absolute deviations plus ``margin``.
     """
-    around = [f"near_{place}" for place in range(2 * reach + 1)]
-    points = over_neighbors(
+    steps = {f"near_{step + reach}": step for step in range(-reach, reach + 1) if step}
+    around = [F.col(name) for name in (*steps, "value_hrf")]
+
+    def median(values: list[Column]) -> Column:
+        return F.sort_array(F.array(values))[reach]
+
+    far = over_neighbors(
         series_points(observations),
         SERIES,
         reach,
-        lambda order: {name: F.lag("value_hrf", reach - place).over(order) for place, name in enumerate(around)},
+        lambda order: {name: F.lead("value_hrf", step).over(order) for name, step in steps.items()},
+        keep=present(*steps) & (F.abs(F.col("value_hrf") - median(around)) > margin),
     )
-
-    def median(values) -> Column:
-        return F.sort_array(F.array(*values))[reach]
-
-    distance = F.abs(F.col("value_hrf") - F.col("local_median"))
-    uneven = points.where(present(around[0], around[-1]) & (F.greatest(*around) - F.least(*around) > margin))
-    far = with_costly_columns(uneven, local_median=median(around)).where(distance > margin)
+    distances = [F.abs(value - F.col("local_median")) for value in around]
     return (
-        far.withColumn("local_spread", median(F.abs(F.col(name) - F.col("local_median")) for name in around))
-        .where(settled(distance - spreads * F.col("local_spread")) > margin)
+        with_costly_columns(far, local_median=median(around))
+        .withColumn("local_spread", median(distances))
+        .where(settled(distances[-1] - spreads * F.col("local_spread")) > margin)
         .select(*SERIES, "ts", "value_hrf", "local_median", "local_spread")
     )
 
@@ -85,7 +139,9 @@ def thermometer_bias(observations: DataFrame, sensors: DataFrame, suspect_above:
     at most, only shifts the median within a narrow band of ranks, so nodes are never paired up.
     """
     readings = usable_readings(observations, sensors, "temperature").where(present("vsn"))
-    pools = copy_to_offsets(block_levels(readings, "vsn", hour_start()), SELF_AND_AROUND)
+    in_several_blocks = F.count("*").over(Window.partitionBy("vsn", "hour_ts")) > 1
+    samples = block_levels(readings, "vsn", hour_start()).withColumn("moved", in_several_blocks)
+    pools = copy_to_offsets(samples, SELF_AND_AROUND)
     rising = Window.partitionBy(*BLOCK, "hour_ts").orderBy("level", "vsn")
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     most_own = len(SELF_AND_AROUND)
@@ -101,6 +157,7 @@ def thermometer_bias(observations: DataFrame, sensors: DataFrame, suspect_above:
     return (
         pools.withColumns({"rank": F.row_number().over(rising) - 1, "size": F.count("*").over(whole)})
         .withColumn("band", F.collect_list(F.when(in_band, F.col("level"))).over(whole))
+        .where((squared_offset() == 0) | F.col("moved"))
         .groupBy(*BLOCK, "hour_ts", "vsn")
         .agg(
             F.max(F.when(squared_offset() == 0, F.col("level"))).alias("own"),

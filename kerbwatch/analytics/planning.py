@@ -11,7 +11,7 @@ from kerbwatch.functions.grid import BLOCK, SELF_AND_SIDES, copy_to_offsets, off
 from kerbwatch.functions.sensors import path_matches
 from kerbwatch.functions.times import day_start
 from kerbwatch.operators.paths import JOURNEY, cheapest_routes
-from kerbwatch.session import checkpoint
+from kerbwatch.session import checkpoint, small_table
 
 GAS_SENSOR_PATHS = ("chemsense.%",)
 
@@ -72,4 +72,4 @@ def new_sensor_sites(traces: DataFrame, observations: DataFrame, sites: int = 10
         covered |= covers[site]
         left -= gains[site]
         picks.append((len(picks) + 1, *site, gains[site], left))
-    return traces.sparkSession.createDataFrame(picks, "pick int, cell_y int, cell_x int, gained bigint, uncovered bigint")
+    return small_table(traces.sparkSession, "pick int, cell_y int, cell_x int, gained bigint, uncovered bigint", picks)

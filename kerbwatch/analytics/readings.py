@@ -17,6 +17,9 @@ DUST = "pm2_5"
 POOR_AIR_ABOVE = 35.0
 LOUD_ABOVE = 65.0
 
+# The share of a period's hours that must have a reading for its mean to count.
+REQUIRED_COVERAGE = 0.75
+
 SERIES = ("vsn", "sensor_path")
 
 _MAX_LISTED_SENSORS = 500

@@ -15,10 +15,10 @@ from kerbwatch import schemas
 from kerbwatch.digest import loading, publishing, records
 from kerbwatch.functions.sensors import AIR_QUALITY_PATHS
 from kerbwatch.functions.times import epoch_seconds, parse_instant
-from kerbwatch.ingest import topic_loads
+from kerbwatch.ingest import messages, topic_loads
 from kerbwatch.ingest.enrichment import Enrichment
 from kerbwatch.ingest.loader import DEFAULT_LOOKBACK, DEFAULT_PROJECT, Loader
-from kerbwatch.plans import city, history, ingestion, learning, live, network, residents, storage
+from kerbwatch.plans import city, history, ingestion, learning, live, network, residents, steps, storage
 from kerbwatch.session import build_session
 from kerbwatch.sources.cursor import Cursor
 from kerbwatch.sources.database import PASSWORD_VARIABLE, USER_VARIABLE, Database
@@ -42,7 +42,7 @@ from kerbwatch.warehouse.loads import Load
 
 REPORTS = {
     name: function
-    for module in (ingestion, storage, history, city, residents, network, learning, live)
+    for module in (ingestion, steps, storage, history, city, residents, network, learning, live)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -205,6 +205,12 @@ class Commands:
         """Rewrite time chunks into few files, without repeated rows."""
         maintenance.compact(self._warehouse.observations, self.args.chunks)
 
+    @command("[warehouse]")
+    def consolidate(self) -> None:
+        """Merge the many small loads that a stream leaves in the fact table and quarantine, keeping every row."""
+        self._warehouse.observations.consolidate()
+        messages.quarantine(self._warehouse).consolidate()
+
     @command("[warehouse]")
     def repair(self) -> None:
         """Fill in missing places and units of stored facts."""

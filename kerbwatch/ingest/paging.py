@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,28 @@ from kerbwatch.operators.ordering import max_before, sum_before
 from kerbwatch.session import checkpoint
 
 PAGE_SIZE = 5000
+TIME_ORDER = ("ts", "page_id", "item_no")
 
 # Rows with the same time are sorted in groups of at most this many source pages.
 _PAGES_PER_RANGE = 128
 
 
+def next_page(pages: DataFrame, after: Sequence[int], page_size: int = PAGE_SIZE) -> DataFrame:
+    """The ``page_size`` readings that follow ``after`` in time order.
+
+    ``after`` is the (ts, page_id, item_no) of the last reading seen, so that equal times at a page
+    border are neither lost nor repeated, or just (ts,) to start after a whole second.
+    """
+    position = F.array(*(F.col(name).cast("bigint") for name in TIME_ORDER[: len(after)]))
+    return (
+        page_records(pages)
+        .where(F.col("ts").isNotNull() & (position > F.lit(list(after)).cast("array<bigint>")))
+        .select("page_id", "item_no", "ts", "node_vsn", "sensor_path", "value")
+        .orderBy(*TIME_ORDER)
+        .limit(page_size)
+    )
+
+
 def repage(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Number all readings by time as ``seq`` and cut them into ``out_page`` of ``page_size``.
 
@@ -26,7 +45,7 @@ def repage(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         page_records(pages).where(F.col("ts").isNotNull()).select("page_id", "item_no", "ts", "node_vsn", "sensor_path")
     )
     ranges = [period_number("ts", HOUR), F.struct("ts", period_number("page_id", _PAGES_PER_RANGE))]
-    return sum_before(readings, F.lit(1), ["ts", "page_id", "item_no"], ranges).select(
+    return sum_before(readings, F.lit(1), TIME_ORDER, ranges).select(
         *readings.columns,
         (F.col("before") + 1).alias("seq"),
         (period_number("before", page_size) + 1).alias("out_page"),
@@ -48,7 +67,7 @@ def trace_cursor(pages: DataFrame, start_ts: int) -> DataFrame:
     ]
     cursor = F.col("cursor_before")
 
-    def readings(condition) -> Column:
+    def readings(condition: Callable[[Column], Column]) -> Column:
         return F.coalesce(F.array_size(F.filter("times", condition)), F.lit(0)).cast("bigint")
 
     return (

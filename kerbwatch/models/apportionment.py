@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.analytics.conditions import node_hours
 from kerbwatch.functions.columns import all_of, with_costly_columns
-from kerbwatch.session import checkpoint
+from kerbwatch.session import checkpoint, small_table
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.table import Table
 
@@ -37,13 +37,13 @@ def source_factors(observations: DataFrame, sensors: DataFrame, warehouse: Wareh
     hours = checkpoint(node_hours(observations, sensors, POLLUTANTS).where(all_of(F.col(name) >= 0 for name in POLLUTANTS)))
     count, *means = hours.agg(F.count("*"), *map(F.avg, POLLUTANTS)).first()
     if not count:
-        return spark.createDataFrame([], schema)
+        return small_table(spark, schema)
     samples = hours.withColumns({name: F.col(name) / (mean or 1.0) for name, mean in zip(POLLUTANTS, means)})
 
     profiles = factorize(pooled_by_mix(samples), factors)
     source_contributions(warehouse).replace(with_contributions(samples, profiles))
     weights = [(factor, POLLUTANTS[place], count, float(weight)) for (factor, place), weight in np.ndenumerate(profiles)]
-    return spark.createDataFrame(weights, schema)
+    return small_table(spark, schema, weights)
 
 
 def pooled_by_mix(samples: DataFrame) -> np.ndarray:

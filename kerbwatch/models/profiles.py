@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbwatch.analytics.readings import usable_readings
 from kerbwatch.functions.columns import present
 from kerbwatch.functions.times import hour_of_day
-from kerbwatch.session import checkpoint
+from kerbwatch.session import checkpoint, small_table
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.table import Table
 
@@ -53,7 +53,7 @@ def cluster_nodes(
         .sortWithinPartitions("vsn")
     ).withColumn("features", array_to_vector(F.col("profile")))
     if profiles.isEmpty():
-        return spark.createDataFrame([], "vsn string, cluster int, distance double")
+        return small_table(spark, "vsn string, cluster int, distance double")
 
     fits = (KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9).fit(profiles) for seed in range(restarts))
     assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(profiles)

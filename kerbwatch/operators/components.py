@@ -12,7 +12,7 @@ from kerbwatch.functions.columns import all_of
 from kerbwatch.functions.times import period_number
 from kerbwatch.operators import kernels
 from kerbwatch.operators.joins import summary_join
-from kerbwatch.session import Scratch, checkpoint
+from kerbwatch.session import checkpoint, loop_storage
 
 TILE_SIDE = 32
 EDGES_PER_TASK = 100_000
@@ -58,17 +58,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     neighbour with the smallest hash, which takes a logarithmic number of passes even on long
     chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    with Scratch(edges.sparkSession) as scratch:
+    with loop_storage(edges.sparkSession) as store:
         merges = []
-        edges = scratch.store(_proper(edges))
+        edges = store(_proper(edges))
         while edges.count() > edges_per_task:
-            merges.append(scratch.store(_merge_targets(edges, seed=len(merges))))
-            edges = scratch.store(_proper(_renamed(_renamed(edges, "source", merges[-1]), "target", merges[-1])))
+            merges.append(store(_merge_targets(edges, seed=len(merges))))
+            edges = store(_proper(_renamed(_renamed(edges, "source", merges[-1]), "target", merges[-1])))
 
         schema = edges.toDF("vertex", "component").schema
         labels = edges.groupBy().applyInPandas(kernels.label_graph, schema)
         for merged in reversed(merges):
-            labels = scratch.store(_renamed(merged, "component", labels))
+            labels = store(_renamed(merged, "component", labels))
         return checkpoint(labels)
 
 

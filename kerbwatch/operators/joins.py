@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.columns import all_of
 from kerbwatch.operators.partitioning import rebalanced
+from kerbwatch.session import small_table
 
 _BYTES_PER_FIELD = 8
 _SALTS_PER_PARTITION = 4
@@ -63,7 +64,7 @@ def salted_join(
     heaviest = rows.groupBy(key_hash).count().orderBy(F.desc("count")).limit(partitions).collect()
     heavy_rows = sum(count for _, count in heaviest)
     shares = [(key, 1 + _SALTS_PER_PARTITION * partitions * count // heavy_rows) for key, count in heaviest]
-    salts = F.broadcast(rows.sparkSession.createDataFrame(shares, "_key_hash bigint, _salts int"))
+    salts = F.broadcast(small_table(rows.sparkSession, "_key_hash bigint, _salts int", shares))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.withColumn("_key_hash", key_hash).join(salts, "_key_hash", "left").fillna({"_salts": 1})

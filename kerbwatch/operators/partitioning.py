@@ -12,7 +12,7 @@ def spread(rows: DataFrame) -> DataFrame:
     Adaptive execution picks the number of partitions, so a small input stays in few.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rebalanced(rows) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rebalanced(rows) if 4 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def rebalanced(rows: DataFrame) -> DataFrame:

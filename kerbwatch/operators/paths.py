@@ -19,7 +19,7 @@ from kerbwatch.functions.times import period_number
 from kerbwatch.operators import kernels
 from kerbwatch.operators.components import grid_components
 from kerbwatch.operators.joins import summary_join
-from kerbwatch.session import Scratch, checkpoint
+from kerbwatch.session import checkpoint, loop_storage
 
 JOURNEY = ("from_y", "from_x", "to_y", "to_x")
 
@@ -40,14 +40,14 @@ def nearest_source(blocks: DataFrame, is_source: Column, keys: Sequence[str] = (
         return advance_front(window, tile_side)[window["wanted"]]
 
     front = blocks.select(*keys, *BLOCK, F.when(is_source, _pack(*BLOCK)).otherwise(-1).alias("source"))
-    with Scratch(blocks.sparkSession) as scratch:
-        front = scratch.store(front.withColumn("steps", F.lit(0)))
+    with loop_storage(blocks.sparkSession) as store:
+        front = store(front.withColumn("steps", F.lit(0)))
         is_reached = F.col("source") >= 0
         found = [front.where(is_reached).withColumn("moves", F.lit(0))]
         while not front.where(is_reached).isEmpty():
             windows = _copy_to_windows(front, tile_side).withColumn("wanted", (squared_offset() == 0) & ~is_reached)
             advanced = windows.groupBy(*keys, *_TILE).applyInPandas(advance, windows.schema)
-            advanced = scratch.store(advanced.select(front.columns))
+            advanced = store(advanced.select(front.columns))
             moves = F.col("steps") + (len(found) - 1) * tile_side
             found.append(advanced.where(is_reached).withColumn("moves", moves))
             front = advanced.where(~is_reached | (F.col("steps") == tile_side))
@@ -68,21 +68,21 @@ def cheapest_routes(journeys: DataFrame, ground: DataFrame, keys: Sequence[str]
     the dearest of its destinations.
     """
     search = [*keys, "origin"]
-    with Scratch(journeys.sparkSession) as scratch:
-        ground = scratch.store(ground.select(*keys, *BLOCK, "cost"))
-        goals = scratch.store(_goals_on_ground(journeys, ground, keys))
+    with loop_storage(journeys.sparkSession) as store:
+        ground = store(ground.select(*keys, *BLOCK, "cost"))
+        goals = store(_goals_on_ground(journeys, ground, keys))
         seeds = (
             goals.groupBy(*search)
             .agg(F.count("*").alias("goals"))
             .select("*", *_unpack("origin", *BLOCK))
             .withColumns({"cost": F.lit(0.0), "bound": F.lit(float("inf")), "route": F.concat_ws(",", *BLOCK)})
         )
-        passes = [scratch.store(_search_pass(seeds, ground, goals, keys, tile_side))]
+        passes = [store(_search_pass(seeds, ground, goals, keys, tile_side))]
         if not passes[0].where(F.col("kind") == kernels.EXIT).isEmpty():
             # A search for a destination that it can never reach would flood the whole map.
-            reachable = scratch.store(_connected_goals(goals, ground, keys))
-            while not (seeds := scratch.store(_next_seeds(passes, reachable, search))).isEmpty():
-                passes.append(scratch.store(_search_pass(seeds, ground, reachable, keys, tile_side)))
+            reachable = store(_connected_goals(goals, ground, keys))
+            while not (seeds := store(_next_seeds(passes, reachable, search))).isEmpty():
+                passes.append(store(_search_pass(seeds, ground, reachable, keys, tile_side)))
 
         arrivals = reduce(DataFrame.unionByName, passes).where(F.col("kind") == kernels.GOAL)
         routes = _cheapest(arrivals.unionByName(goals, allowMissingColumns=True), search).select(

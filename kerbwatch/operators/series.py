@@ -13,33 +13,39 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.times import DAY, period_number, seconds_between
+from kerbwatch.session import checkpoint
 
 
 def over_neighbors(
-    points: DataFrame, keys: Sequence[str], reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
+    points: DataFrame,
+    keys: Sequence[str],
+    reach: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``reach`` points back and ahead in their series.
 
-    Points near either end of their day are computed again across days, together with just
-    enough of their neighbours.
+    Points near either end of their day are computed again across days, together with just enough
+    of their neighbours. ``keep`` filters the result, and spares the other points the second shuffle.
     """
+    keep = F.lit(True) if keep is None else keep
     in_day = Window.partitionBy(*keys, "_day").orderBy("ts")
+    along_seams = Window.partitionBy(*keys, F.when(~F.col("_by_seam"), F.col("_day"))).orderBy("ts")
 
     def near_day_end(distance: int) -> Column:
         return F.lag("ts", distance).over(in_day).isNull() | F.lead("ts", distance).over(in_day).isNull()
 
-    added = dict(columns(in_day))
-    marked = points.withColumn("_day", period_number("ts", DAY)).withColumns(
-        {**added, "_on_seam": near_day_end(reach), "_by_seam": near_day_end(2 * reach)}
-    )
-    mended = (
-        marked.where("_by_seam")
-        .select(*points.columns, "_on_seam")
-        .withColumns(dict(columns(Window.partitionBy(*keys).orderBy("ts"))))
-        .where("_on_seam")
+    mended = {
+        name: F.when(F.col("_on_seam"), column).otherwise(F.col(name)) for name, column in columns(along_seams).items()
+    }
+    return (
+        points.withColumn("_day", period_number("ts", DAY))
+        .withColumns({**columns(in_day), "_on_seam": near_day_end(reach), "_by_seam": near_day_end(2 * reach)})
+        .where(F.col("_by_seam") | keep)
+        .withColumns(mended)
+        .where(keep)
+        .drop("_day", "_on_seam", "_by_seam")
     )
-    output = [*points.columns, *added]
-    return marked.where(~F.col("_on_seam")).select(output).unionByName(mended.select(output))
 
 
 def label_runs(points: DataFrame, keys: Sequence[str], breaks: Callable[[Column, Column], Column]) -> DataFrame:
@@ -51,7 +57,8 @@ def label_runs(points: DataFrame, keys: Sequence[str], breaks: Callable[[Column,
     point = F.struct("ts", *(name for name in points.columns if name not in (*keys, "ts")))
     in_day = Window.partitionBy(*keys, "_day").orderBy("ts")
     local = (
-        points.withColumn("_day", period_number("ts", DAY))
+        checkpoint(points)
+        .withColumn("_day", period_number("ts", DAY))
         .withColumn("previous", F.lag(point).over(in_day))
         .withColumn("_start", F.when(breaks(F.col("previous"), point), F.col("ts")))
     )
@@ -82,7 +89,7 @@ def label_runs(points: DataFrame, keys: Sequence[str], breaks: Callable[[Column,
 def latest_at(probes: DataFrame, points: DataFrame, keys: Sequence[str], max_age: int) -> DataFrame:
     """As-of match: give each probe its series' latest point from 0 to ``max_age`` seconds earlier.
 
-    The point is added as the struct ``latest``; probes without one are left out. Both sides are
+    The point is added as the struct ``latest``, which is null if there is none. Both sides are
     merged by one sort per series and period, so no probe is ever paired with several points.
     Callers reduce probes to a fixed number per series and second beforehand.
     """
@@ -100,6 +107,6 @@ def latest_at(probes: DataFrame, points: DataFrame, keys: Sequence[str], max_age
     )
     return (
         merged.withColumn("latest", F.last("_point", ignorenulls=True).over(so_far))
-        .where(is_probe & (seconds_between("latest.ts", "ts") <= max_age))
-        .select(*probes.columns, "latest")
+        .where(is_probe)
+        .select(*probes.columns, F.when(seconds_between("latest.ts", "ts") <= max_age, F.col("latest")).alias("latest"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.analytics import air, conditions, heat
+from kerbwatch.analytics import air, air_index, conditions, heat
 from kerbwatch.sources.dataset import Dataset
 
 
@@ -68,6 +68,12 @@ def rolling_air_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return air.rolling_means(data.observations(), data.sensors())
 
 
+def air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's hourly Air Quality Index, with its category and the pollutant that sets it."""
+    data = Dataset(spark, data_dir)
+    return air_index.hourly_index(data.observations(), data.sensors())
+
+
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's unbroken spells of poor air."""
     data = Dataset(spark, data_dir)

@@ -113,6 +113,30 @@ WHERE e.hour_ts <= h.hour_ts AND e.hour_ts > h.hour_ts - 3600 * h.span
 GROUP BY ALL
 """
 
+AIR_QUALITY_INDEX = f"""
+WITH scales(sensor_measure, places, lows, highs) AS (
+    VALUES ('pm2_5', 10, [0, 91, 355, 555, 1255, 2255], [90, 354, 554, 1254, 2254, 3254]),
+           ('pm10', 1, [0, 55, 155, 255, 355, 425], [54, 154, 254, 354, 424, 604]),
+           ('o3', 1, [0, 55, 71, 86, 106], [54, 70, 85, 105, 200]),
+           ('co', 10, [0, 45, 95, 125, 155, 305], [44, 94, 124, 154, 304, 504])
+),
+pieces AS (
+    SELECT *, unnest(lows) AS low, unnest(highs) AS high, unnest([0, 51, 101, 151, 201, 301]) AS index_low,
+           unnest([50, 100, 150, 200, 300, 500]) AS index_high,
+           unnest(['good', 'moderate', 'unhealthy for sensitive groups', 'unhealthy', 'very unhealthy', 'hazardous'])
+               AS category
+    FROM scales
+),
+cut AS (
+    SELECT *, least(greatest(floor(round(rolling_mean * places, 6)), 0), highs[-1]) AS level
+    FROM ({ROLLING_MEANS}) JOIN pieces USING (sensor_measure) WHERE rolling_mean IS NOT NULL
+)
+SELECT vsn, hour_ts, round(index_low + (level - low) * (index_high - index_low) / (high - low))::INT AS air_index,
+       sensor_measure AS main_pollutant, category
+FROM cut WHERE level BETWEEN low AND high
+QUALIFY row_number() OVER (PARTITION BY vsn, hour_ts ORDER BY air_index DESC, sensor_measure DESC) = 1
+"""
+
 EPISODES = f"""
 WITH {STORED_READINGS},
 poor AS (

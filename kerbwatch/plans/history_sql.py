@@ -15,13 +15,15 @@ named AS (
     SELECT ts, node_id, vsn, sensor_path, hrf_number AS value_hrf FROM history JOIN nodes USING (node_id)
     WHERE ts IS NOT NULL AND sensor_path IS NOT NULL AND vsn IS NOT NULL
 )"""
-_PUBLISHING_DATES = f"""
+PUBLISHING_DATES = f"""
 dates AS (
     SELECT *, {digest_time("data_start_date")} AS start_ts, {digest_time("creation_date")} AS created_ts,
            coalesce({digest_time("data_end_date")}, created_ts) AS end_ts
     FROM digest_provenance
 )"""
 _WITHIN_DATES = "h.ts BETWEEN coalesce(d.start_ts, h.ts) AND coalesce(d.end_ts, h.ts)"
+IS_COMMISSIONED = f"EXISTS (FROM installations i WHERE project_id = 'chicago' AND {_INSTALLED_THEN})"
+IS_WITHIN_DATES = f"EXISTS (FROM dates d WHERE project_id = 'chicago' AND {_WITHIN_DATES})"
 
 TYPED_READINGS = f"""
 WITH {_as_csv("digest_readings")}, {DIGEST}
@@ -45,7 +47,7 @@ FROM digest_sensors
 """
 
 PROVENANCE_COVERAGE = f"""
-WITH {_as_csv("digest_provenance")}, {DIGEST}, {_PUBLISHING_DATES}
+WITH {_as_csv("digest_provenance")}, {DIGEST}, {PUBLISHING_DATES}
 SELECT project_id,
        if(regexp_full_match(data_format_version, '[+-]?[0-9]+'), TRY_CAST(data_format_version AS INT), NULL)
            AS data_format_version,
@@ -124,11 +126,10 @@ FROM compared GROUP BY ALL
 """
 
 PUBLISHED_READINGS = f"""
-WITH {DIGEST}, {_PUBLISHING_DATES}
+WITH {DIGEST}, {PUBLISHING_DATES}
 SELECT timestamp, nullif(node_id, '') AS node_id, nullif(subsystem, '') AS subsystem, nullif(sensor, '') AS sensor,
        nullif(parameter, '') AS parameter, coalesce(nullif(value_raw, ''), 'NA') AS value_raw,
        coalesce(nullif(value_hrf, ''), 'NA') AS value_hrf
 FROM history h
-WHERE EXISTS (FROM installations i WHERE project_id = 'chicago' AND {_INSTALLED_THEN})
-  AND EXISTS (FROM dates d WHERE project_id = 'chicago' AND {_WITHIN_DATES})
+WHERE {IS_COMMISSIONED} AND {IS_WITHIN_DATES}
 """

@@ -13,6 +13,17 @@ def node_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.outages(Dataset(spark, data_dir).observations())
 
 
+def sensor_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day every sensor covered with usable readings."""
+    data = Dataset(spark, data_dir)
+    return health.completeness(data.observations(), data.sensors())
+
+
+def node_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks in which each node has stood, and when it moved."""
+    return health.stays(Dataset(spark, data_dir).observations())
+
+
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors that kept reporting the same value for hours."""
     return health.stuck_runs(Dataset(spark, data_dir).observations())

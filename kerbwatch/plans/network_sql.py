@@ -1,6 +1,6 @@
 """The results of ``plans.network`` in DuckDB SQL."""
 
-from kerbwatch.plans.shared_sql import STORED_READINGS
+from kerbwatch.plans.shared_sql import DAY_TS, STORED_READINGS
 
 _POINTS = """
 series AS (
@@ -21,6 +21,28 @@ usual AS (
 FROM gaps JOIN usual USING (vsn) WHERE gap_seconds > 7200
 """
 
+COMPLETENESS = f"""
+WITH {STORED_READINGS},
+sent AS (
+    SELECT vsn, sensor_path, {DAY_TS} AS day_ts, count(*) AS readings FROM observations WHERE vsn IS NOT NULL
+    GROUP BY ALL
+)
+SELECT sent.*, count(ts) AS usable, count(DISTINCT hour_ts)::INT AS usable_hours,
+       count(DISTINCT hour_ts) >= 18 AS complete
+FROM sent LEFT JOIN usable USING (vsn, sensor_path, day_ts) GROUP BY ALL
+"""
+
+STAYS = """
+WITH moments AS (
+    SELECT vsn, ts, min([round(lat * 100)::INT, round(lon * 100)::INT]) AS block FROM observations
+    WHERE vsn IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180 GROUP BY ALL
+),
+changes AS (SELECT *, block <> lag(block) OVER (PARTITION BY vsn ORDER BY ts) AS moved FROM moments),
+numbered AS (SELECT *, count(*) FILTER (moved) OVER (PARTITION BY vsn ORDER BY ts) AS moves FROM changes)
+SELECT vsn, min(ts) AS start_ts, block[1] AS cell_y, block[2] AS cell_x, max(ts) AS end_ts, moves > 0 AS moved_here
+FROM numbered GROUP BY vsn, moves, block
+"""
+
 STUCK_RUNS = f"""
 WITH {_POINTS},
 changes AS (SELECT *, value_hrf <> lag(value_hrf) OVER ({_IN_SERIES}) AS changed FROM series),

@@ -81,7 +81,8 @@ def chunk_range_read(
 
 def compact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after compaction, each with the number of copies that it had."""
-    return maintenance.compact(warehouse_with(spark, observations=Dataset(spark, data_dir).observations()).observations)
+    facts = warehouse_with(spark, observations=Dataset(spark, data_dir).observations()).observations
+    return maintenance.compact_and_count(facts)
 
 
 def repair_unenriched_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kerbwatch.sources.files import Location
 
@@ -60,6 +64,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A few local rows as a DataFrame. Arrow hands them to the JVM without starting Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from their source."""
@@ -70,26 +80,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-class Scratch:
-    """Parquet tables for the steps of one loop, in a new folder that goes when the loop ends.
+@contextmanager
+def loop_storage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes one step of a loop to the shared folder and reads it back.
 
-    Unlike a checkpoint, a written table also resets Spark's size estimates, which would
-    otherwise multiply with every join of the loop.
+    Unlike a checkpoint, a written table also resets Spark's size estimates, which would otherwise
+    multiply with every join of the loop. The steps are gone when the block ends.
     """
+    steps = itertools.count()
+    with Location(spark, shared_folder(spark)).temporary_child() as folder:
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = scratch_folder(spark)
-        self._steps = 0
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        self._steps += 1
-        path = f"{self._folder}/step-{self._steps}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def __enter__(self) -> Scratch:
-        return self
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder.path}/step-{next(steps)}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
 
-    def __exit__(self, *_) -> None:
-        Location(self._spark, self._folder).remove()
+        yield store

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -31,9 +30,9 @@ class Cursor:
         return Load(self._folder.uri, len(self._history()))
 
     def advance(self, position: datetime) -> None:
-        hidden = self._folder / f"_saving-{uuid.uuid4().hex}"
-        hidden.create(f"{format_instant(position)}\n")
-        hidden.rename(self._folder / f"{len(self._history()):010d}.txt")
+        with self._folder.temporary_child() as hidden:
+            hidden.create(f"{format_instant(position)}\n")
+            hidden.rename(self._folder / f"{len(self._history()):010d}.txt")
 
     def _history(self) -> list[str]:
         return self._folder.files() if self._folder.exists() else []

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,5 +59,11 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+    @contextmanager
+    def temporary_child(self) -> Iterator[Location]:
+        """A new name in this folder that Spark's readers skip. What the block leaves under it is removed."""
+        child = self / f"_temporary-{uuid.uuid4().hex}"
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,10 +93,10 @@ class FolderTopic:
         folder = Location(self.spark, self.path)
         if (folder / load.id).exists():
             return
-        hidden = folder / f"_incoming-{uuid.uuid4().hex}"
-        messages.write.parquet(hidden.path)
-        (hidden / _RECEIPT_FILE).create(f"{receipt}\n")
-        hidden.rename(folder / load.id)
+        with folder.temporary_child() as hidden:
+            messages.write.parquet(hidden.path)
+            (hidden / _RECEIPT_FILE).create(f"{receipt}\n")
+            hidden.rename(folder / load.id)
 
     def receipt(self, load: Load) -> str | None:
         file = Location(self.spark, f"{self.path}/{load.id}/{_RECEIPT_FILE}")

@@ -57,7 +57,7 @@ class AirAlerts(LiveJob):
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.points.append(usable_readings(batch, self.sensors(), DUST), load)
+        self.points.append_batch(usable_readings(batch, self.sensors(), DUST), load)
         arrived = self.points.partitions_of(load)
         if not arrived:
             return

@@ -50,7 +50,7 @@ class BaselineAnomalies(LiveJob):
         scored = lookup_join(batch, self.baselines.read(), ["node_id", "sensor_path"], "inner").withColumn(
             "z_score", F.try_divide(F.col("value_hrf") - F.col("base_mean"), "base_std")
         )
-        self.table.append(scored.where(settled(F.abs("z_score")) > self.deviations), load)
+        self.table.append_batch(scored.where(settled(F.abs("z_score")) > self.deviations), load)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -27,6 +27,7 @@ class DistinctReadings(LiveJob):
         return messages.parse(topic_messages).where(present("ts", "node_id", "sensor_path")).select(*READING_COLUMNS)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
+        self.table.consolidate(spare=load)
         earlier = [partition for partition in self.table.partitions_for(batch) if partition.load_id != load.id]
         self.table.append(without_rows(batch.distinct(), self.table.read(earlier), READING_COLUMNS), load)
 

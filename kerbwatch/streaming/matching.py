@@ -48,7 +48,7 @@ class DustHumidityPairs(LiveJob):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         readings = usable_readings(batch, self.sensors(), DUST, "humidity")
-        self.humidity.append(readings.where(F.col("sensor_measure") == "humidity"), load)
+        self.humidity.append_batch(readings.where(F.col("sensor_measure") == "humidity"), load)
         new_dust = readings.where(F.col("sensor_measure") == DUST).withColumnRenamed("value_hrf", DUST)
 
         reach = F.when(F.col("sensor_measure") == "humidity", F.try_add("ts", F.lit(self.max_age)))
@@ -103,9 +103,9 @@ class ResidentAlerts:
         readings, pings = split(batch)
         poor = usable_readings(readings.where(F.col("value_hrf") > POOR_AIR_ABOVE), self.sensors(), DUST)
         poor = with_block(with_node_place(poor, self.nodes()))
-        self.poor_air.append(poor.groupBy(*BLOCK, hour_start()).agg(F.max("value_hrf").alias("peak")), load)
+        self.poor_air.append_batch(poor.groupBy(*BLOCK, hour_start()).agg(F.max("value_hrf").alias("peak")), load)
         visits = with_block(pings).groupBy("resident_id", *BLOCK, hour_start()).agg(F.min("ts").alias("first_ping_ts"))
-        self.visits.append(visits, load)
+        self.visits.append_batch(visits, load)
 
         new_visits, new_air = self.visits.partitions_of(load), self.poor_air.partitions_of(load)
         all_air = self.poor_air.partitions(partition.slice for partition in new_visits)

@@ -73,8 +73,8 @@ class RouteAdvice:
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         readings, pings = split(batch)
-        self.conditions.append(self._conditions(readings), load)
-        self.movements.append(self._movements(pings), load)
+        self.conditions.append_batch(self._conditions(readings), load)
+        self.movements.append_batch(self._movements(pings), load)
 
         arrived = [(table, table.partitions_of(load)) for table in (self.conditions, self.movements)]
         slices = {partition.slice for _, partitions in arrived for partition in partitions}

@@ -19,25 +19,36 @@ from kerbwatch.warehouse.facts import FactTable
 from kerbwatch.warehouse.loads import Load
 from kerbwatch.warehouse.table import Partition, Table, by_time
 
+_FILE_ORDER = ("sensor_path", "ts")
 _PLACE = ("lat", "lon", "community_area")
 _SUMMARY_KEY = ("chunk", "day_ts", "community_area", "sensor_path")
 _SUMMARY_SLICE_SECONDS = 30 * DAY
 
 
-def compact(facts: FactTable, chunks: Iterable[int] | None = None) -> DataFrame:
-    """Rewrite chunks without the copies that resends left, and return their rows with ``copies``.
+def without_copies(rows: DataFrame) -> DataFrame:
+    """One row for each set of equal facts, with the size of the set as ``copies``.
 
-    Rows are copies if they have a vsn and are equal in every column. Rows without a vsn may come
-    from different nodes, so all of them stay. The files are sorted by sensor and time, which lets
-    later scans skip most of them.
+    Facts without a vsn may come from different nodes, so all of them stay.
     """
+    named = rows.where(F.col("vsn").isNotNull()).groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
+    return named.unionByName(rows.where(F.col("vsn").isNull()).withColumn("copies", F.lit(1).cast("bigint")))
+
+
+def compact(facts: FactTable, chunks: Iterable[int] | None = None) -> None:
+    """Rewrite chunks into few, evenly sized files, without the copies that resends left.
+
+    The files are sorted by sensor and time, which lets later scans skip most of their pages.
+    """
+    old = facts.partitions(chunks)
+    facts.swap(old, without_copies(facts.read(old)), facts.new_load("compaction"), _FILE_ORDER)
+
+
+def compact_and_count(facts: FactTable, chunks: Iterable[int] | None = None) -> DataFrame:
+    """``compact``, returning the new rows with their ``copies``, at the price of storing them twice."""
     old = facts.partitions(chunks)
-    stored = facts.read(old)
-    named = stored.where(F.col("vsn").isNotNull()).groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
-    nameless = stored.where(F.col("vsn").isNull()).withColumn("copies", F.lit(1).cast("bigint"))
-    compacted = checkpoint(named.unionByName(nameless))
-    facts.swap(old, compacted, facts.new_load("compaction"), sort_by=("sensor_path", "ts"))
-    return compacted
+    counted = checkpoint(without_copies(facts.read(old)))
+    facts.swap(old, counted, facts.new_load("compaction"), _FILE_ORDER)
+    return counted
 
 
 def repair(facts: FactTable, nodes: DataFrame, sensors: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ Any number of jobs may append to a table at once. Only one at a time may change
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -23,7 +24,11 @@ from kerbwatch.functions.times import period_number
 from kerbwatch.operators.joins import without_rows
 from kerbwatch.warehouse.loads import Load, split_load_id
 
+MAX_LOADS_PER_SLICE = 32
 REQUIRED_PROPERTY = "kerbwatch.required"
+
+# A slice below the advisory partition size is still written by this many tasks; larger ones get more.
+_WRITERS_PER_SLICE = 8
 _STATE_PROPERTY = "kerbwatch.state"
 _SLICING_PROPERTY = "kerbwatch.slice_size"
 
@@ -146,6 +151,11 @@ class Table:
         if not self._state().has_absorbed(load):
             self._write(rows, load)
 
+    def append_batch(self, rows: DataFrame, load: Load) -> None:
+        """``append`` for a stream that owns the table, which keeps its small batches from piling up."""
+        self.consolidate(spare=load)
+        self.append(rows, load)
+
     def append_unseen(self, rows: DataFrame) -> None:
         """Add those of ``rows`` that the table doesn't hold yet, for jobs that meet the same input on every run."""
         stored = self.read(self.partitions())
@@ -161,26 +171,26 @@ class Table:
     def swap(self, old: Sequence[Partition], rows: DataFrame, load: Load, sort_by: Sequence[str] = ()) -> None:
         """Replace the partitions ``old`` by ``rows``: all at once, and only once per load.
 
-        The new rows are written as few, evenly sized files per slice.
+        The new rows are regrouped into few files per slice. With ``sort_by``, for data that is here
+        to stay, these are sorted and of Spark's advisory partition size.
         """
-        state = self._recover()
-        if state.has_absorbed(load):
-            return
-        if set(old) & set(state.held):
-            raise RuntimeError(f"{self.name} has an unfinished expiry; run it again first")
-        state.staged = load.id
-        self._save(state)
-        self._write(rows, load, rebalance=True, sort_by=sort_by)
-        state.staged = ""
-        state.absorb([load.id])
-        self._retire(state, old)
+        lanes = [] if sort_by else [F.pmod(F.hash(*self.columns), _WRITERS_PER_SLICE)]
+        grouped = rows.withColumn("_file_group", F.hash(self.slice_of_row, *lanes)).hint("rebalance", F.col("_file_group"))
+        self._switch(old, grouped, load, sort_by)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. Earlier loads may then be appended anew."""
+        """Make ``rows`` the table's whole content, at once. Earlier loads may then be appended anew."""
         load = self.new_load("replacement")
-        self.swap(self.partitions(), rows, load)
+        self._switch(self.partitions(), rows, load)
         self._save(_State(absorbed={load.source_id: load.number}))
 
+    def consolidate(self, max_loads: int = MAX_LOADS_PER_SLICE, spare: Load | None = None) -> None:
+        """Rewrite each slice that has more than ``max_loads`` as one load, leaving out the load ``spare``."""
+        partitions = [partition for partition in self.partitions() if not spare or partition.load_id != spare.id]
+        loads = Counter(partition.slice for partition in partitions)
+        if crowded := [partition for partition in partitions if loads[partition.slice] > max_loads]:
+            self.swap(crowded, self.read(crowded), self.new_load("consolidation"))
+
     def hold(self, partitions: Sequence[Partition]) -> list[Partition]:
         """Set partitions aside for ``discard`` and return them. They stay readable but cannot be swapped.
 
@@ -213,13 +223,25 @@ class Table:
             """
         )
 
-    def _write(self, rows: DataFrame, load: Load, rebalance: bool = False, sort_by: Sequence[str] = ()) -> None:
-        checked = {name: F.coalesce(name, F.raise_error(f"{self.name}.{name} must not be null")) for name in self.required}
+    def _switch(self, old: Sequence[Partition], rows: DataFrame, load: Load, sort_by: Sequence[str] = ()) -> None:
+        state = self._recover()
+        if state.has_absorbed(load):
+            return
+        if set(old) & set(state.held):
+            raise RuntimeError(f"{self.name} has an unfinished expiry; run it again first")
+        state.staged = load.id
+        self._save(state)
+        self._write(rows, load, sort_by)
+        state.staged = ""
+        state.absorb([load.id])
+        self._retire(state, old)
+
+    def _write(self, rows: DataFrame, load: Load, sort_by: Sequence[str] = ()) -> None:
+        checked = {
+            name: F.coalesce(name, F.raise_error(f"{self.name}.{name} must not be null")) for name in self.required
+        }
         slices = {self._slicing.column: self.slice_of_row} if self._slicing else {}
-        rows = rows.select(self.columns).withColumns({**checked, **slices})
-        if rebalance:
-            rows = rows.hint("rebalance", *map(F.col, slices))
-        rows = rows.withColumn("load_id", F.lit(load.id))
+        rows = rows.select(self.columns).withColumns({**checked, **slices, "load_id": F.lit(load.id)})
         if sort_by:
             rows = rows.sortWithinPartitions(*slices, "load_id", *sort_by)
         rows.write.insertInto(self.name, overwrite=True)

@@ -8,13 +8,11 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from kerbwatch import schemas
+from kerbwatch.session import small_table
 
 GAS = "chemsense.co.concentration"
 DUST = "alphasense.opc_n2.pm2_5"
@@ -23,8 +21,7 @@ HEAT = "weatherkit.th40.temperature"
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
     """A DataFrame of ``rows``; missing values at the end of a row are null."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+    return small_table(spark, schema, rows)
 
 
 def payload(ts, node_id="004", sensor_path=GAS, value_hrf=1.0) -> bytes:

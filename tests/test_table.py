@@ -54,6 +54,15 @@ def test_an_interrupted_merge_is_all_or_nothing_and_can_be_repeated(spark, table
     assert_same_rows(spark.table(table.name).select("ts", "count"), after)
 
 
+def test_consolidation_keeps_every_row_and_the_spared_load(spark, table):
+    for number in range(3):
+        table.append(frame(spark, COUNTS, [(5, 1)]), Load("stream", number))
+    before = table.read().collect()
+    table.consolidate(max_loads=2, spare=Load("stream", 2))
+    assert_same_rows(table.read(), before)
+    assert len(table.partitions([0])) == 2 and table.partitions_of(Load("stream", 2))
+
+
 def test_replacing_forgets_earlier_loads(spark, table):
     table.replace(frame(spark, COUNTS))
     assert table.read().isEmpty()
