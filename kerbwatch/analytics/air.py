@@ -18,7 +18,9 @@ from kerbwatch.operators.components import grid_components
 AVERAGING_HOURS = {"pm2_5": 24, "pm10": 24, "o3": 8, "co": 8}
 
 
-def rolling_means(observations: DataFrame, sensors: DataFrame, periods: Mapping[str, int] = AVERAGING_HOURS) -> DataFrame:
+def rolling_means(
+    observations: DataFrame, sensors: DataFrame, periods: Mapping[str, int] = AVERAGING_HOURS
+) -> DataFrame:
     """Each node's trailing mean of its hourly means; null unless three quarters of the hours have one."""
     hours = Window.partitionBy("vsn", "sensor_measure").orderBy(period_number("hour_ts", HOUR))
 
@@ -47,7 +49,8 @@ def rolling_means(observations: DataFrame, sensors: DataFrame, periods: Mapping[
 def episodes(observations: DataFrame, sensors: DataFrame, min_hours: int = 2) -> DataFrame:
     """Each area's unbroken spells of poor hours, with their highest hourly mean and when it first came."""
     # Along consecutive hours, the hour's number and the row's number rise together.
-    spell = period_number("hour_ts", HOUR) - F.row_number().over(Window.partitionBy("community_area").orderBy("hour_ts"))
+    poor_hours = Window.partitionBy("community_area").orderBy("hour_ts")
+    spell = period_number("hour_ts", HOUR) - F.row_number().over(poor_hours)
     return (
         usable_readings(observations, sensors, DUST)
         .where(present("community_area"))

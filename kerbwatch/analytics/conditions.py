@@ -131,7 +131,11 @@ def noise_levels(observations: DataFrame, sensors: DataFrame) -> DataFrame:
         .groupBy(*BLOCK, day_start(), period, value)
         .count()
         .withColumns(
-            {"so_far": F.sum(count).over(rising), "readings": F.sum(count).over(whole), "loudest": F.max(value).over(whole)}
+            {
+                "so_far": F.sum(count).over(rising),
+                "readings": F.sum(count).over(whole),
+                "loudest": F.max(value).over(whole),
+            }
         )
         .groupBy(*keys)
         .agg(
@@ -172,7 +176,10 @@ def livability(observations: DataFrame, sensors: DataFrame) -> DataFrame:
         summary_join(ranked, levels.groupBy("sensor_measure").count(), ["sensor_measure"])
         .groupBy(*BLOCK)
         .agg(
-            *(F.max(F.when(F.col("sensor_measure") == measure, standing)).alias(name) for name, measure in BURDENS.items()),
+            *(
+                F.max(F.when(F.col("sensor_measure") == measure, standing)).alias(name)
+                for name, measure in BURDENS.items()
+            ),
             F.avg(standing).alias("burden"),
         )
     )

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.analytics.readings import DUST, POOR_AIR_ABOVE, hourly_block_dust, is_poor, measure_means, usable_readings
+from kerbwatch.analytics.readings import (
+    DUST,
+    POOR_AIR_ABOVE,
+    hourly_block_dust,
+    is_poor,
+    measure_means,
+    usable_readings,
+)
 from kerbwatch.functions.columns import present
 from kerbwatch.functions.grid import BLOCK, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
 from kerbwatch.functions.times import DAY, HOUR, MINUTE, day_start, hour_start, period_number, seconds_between
@@ -144,7 +151,8 @@ class ExposedResidents:
     """One HyperLogLog sketch per day of the residents who shared a block and hour with a poor reading."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("exposed_residents", "day_ts bigint, residents binary", by_time("day_ts", 365 * DAY))
+        by_year = by_time("day_ts", 365 * DAY)
+        self.table = warehouse.table("exposed_residents", "day_ts bigint, residents binary", by_year)
 
     def record(self, traces: DataFrame, observations: DataFrame, sensors: DataFrame) -> None:
         """Add these residents to their days' sketches. Adding the same ones again changes nothing."""

@@ -176,7 +176,8 @@ def thermometer_bias(observations: DataFrame, sensors: DataFrame, suspect_above:
 def declared_equipment(nodes: DataFrame) -> DataFrame:
     """Which equipment each node's description declares."""
     letters = equipment_letters("description")
-    return nodes.select("node_id", *(letters.contains(letter).alias(f"has_{kind}") for kind, (letter, _) in EQUIPMENT.items()))
+    flags = [letters.contains(letter).alias(f"has_{kind}") for kind, (letter, _) in EQUIPMENT.items()]
+    return nodes.select("node_id", *flags)
 
 
 def equipment_check(nodes: DataFrame, digest_readings: DataFrame) -> DataFrame:
@@ -188,4 +189,5 @@ def equipment_check(nodes: DataFrame, digest_readings: DataFrame) -> DataFrame:
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
     mismatch = any_of(F.col(f"has_{kind}") != (F.col(f"{kind}_readings") > 0) for kind in EQUIPMENT)
-    return declared_equipment(nodes).join(reported, "node_id", "left").fillna(0, list(counts)).withColumn("mismatch", mismatch)
+    both = declared_equipment(nodes).join(reported, "node_id", "left").fillna(0, list(counts))
+    return both.withColumn("mismatch", mismatch)

@@ -29,7 +29,9 @@ def warm_areas(observations: DataFrame, sensors: DataFrame, hot_by: float = HOT_
     )
     city = areas.groupBy("hour_ts").agg(F.avg("area_mean").alias("city_mean"), F.count("*").alias("areas"))
     is_island = settled(F.col("area_mean") - F.col("city_mean")) >= hot_by
-    return summary_join(areas, city, ["hour_ts"]).select(*areas.columns, "city_mean", "areas", is_island.alias("is_island"))
+    return summary_join(areas, city, ["hour_ts"]).select(
+        *areas.columns, "city_mean", "areas", is_island.alias("is_island")
+    )
 
 
 def hot_regions(observations: DataFrame, sensors: DataFrame, hot_by: float = HOT_BY_DEGREES) -> DataFrame:
@@ -40,7 +42,9 @@ def hot_regions(observations: DataFrame, sensors: DataFrame, hot_by: float = HOT
         F.min(F.struct(F.col("cell_y").alias("region_y"), F.col("cell_x").alias("region_x"))).alias("first"),
         F.count("*").alias("region_blocks"),
     )
-    return summary_join(blocks, regions, ["component"]).select("day_ts", *BLOCK, "block_mean", "first.*", "region_blocks")
+    return summary_join(blocks, regions, ["component"]).select(
+        "day_ts", *BLOCK, "block_mean", "first.*", "region_blocks"
+    )
 
 
 def cool_access(observations: DataFrame, sensors: DataFrame, cool_by: float = COOL_BY_DEGREES) -> DataFrame:

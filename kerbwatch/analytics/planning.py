@@ -41,7 +41,8 @@ def daily_journeys(traces: DataFrame) -> DataFrame:
 def cleanest_routes(traces: DataFrame, observations: DataFrame, sensors: DataFrame) -> DataFrame:
     """For each distinct daily journey, the way over measured blocks whose mean dust adds up to the least."""
     dust = block_levels(usable_readings(observations, sensors, DUST))
-    return cheapest_routes(daily_journeys(traces), dust.withColumn("cost", F.greatest("level", F.lit(LEAST_BLOCK_COST))))
+    ground = dust.withColumn("cost", F.greatest("level", F.lit(LEAST_BLOCK_COST)))
+    return cheapest_routes(daily_journeys(traces), ground)
 
 
 def new_sensor_sites(traces: DataFrame, observations: DataFrame, sites: int = 10) -> DataFrame:
@@ -53,7 +54,10 @@ def new_sensor_sites(traces: DataFrame, observations: DataFrame, sites: int = 10
     """
     existing = with_block(observations.where(path_matches(GAS_SENSOR_PATHS))).select(*BLOCK).distinct()
     uncovered = checkpoint(
-        true_pings(traces).groupBy(*BLOCK).count().join(copy_to_offsets(existing, SELF_AND_SIDES), list(BLOCK), "left_anti")
+        true_pings(traces)
+        .groupBy(*BLOCK)
+        .count()
+        .join(copy_to_offsets(existing, SELF_AND_SIDES), list(BLOCK), "left_anti")
     )
     left = uncovered.agg(F.sum("count")).first()[0] or 0
     shortlist = (

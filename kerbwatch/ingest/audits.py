@@ -14,7 +14,7 @@ def unresolved_keys(topic_messages: DataFrame, nodes: DataFrame, sensors: DataFr
     used = (
         messages.parse(topic_messages)
         .where(F.col("ts").isNotNull())
-        .select("ts", F.stack(F.lit(2), F.lit("node"), "node_id", F.lit("sensor"), "sensor_path").alias("kind", "key_value"))
+        .selectExpr("ts", "stack(2, 'node', node_id, 'sensor', sensor_path) AS (kind, key_value)")
         .where(F.col("key_value").isNotNull())
         .groupBy("kind", "key_value")
         .agg(F.count("*").alias("messages"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))

@@ -36,7 +36,8 @@ def page_records(pages: DataFrame) -> DataFrame:
     """
     elements = F.col("data")
     if BROKEN_PAGE in pages.columns:
-        elements = F.when(F.col(BROKEN_PAGE).isNull(), elements).otherwise(F.array(F.lit(None).cast(schemas.API_RECORD)))
+        one_blank = F.array(F.lit(None).cast(schemas.API_RECORD))
+        elements = F.when(F.col(BROKEN_PAGE).isNull(), elements).otherwise(one_blank)
     page = [name for name in pages.columns if name != "data"]
     records = pages.select(*page, F.posexplode(elements).alias("place", "record")).select(
         *page, (F.col("place") + 1).alias("item_no"), "record.*"
@@ -88,7 +89,9 @@ class Loader:
     def __post_init__(self) -> None:
         self.topic.create()
 
-    def load_since(self, cursor: Cursor, now: datetime | None = None, lookback: timedelta = DEFAULT_LOOKBACK) -> datetime:
+    def load_since(
+        self, cursor: Cursor, now: datetime | None = None, lookback: timedelta = DEFAULT_LOOKBACK
+    ) -> datetime:
         """Publish the readings after the cursor, advance it, and return where this run began.
 
         The cursor moves only once the messages are written. A reading that lands after the

@@ -34,7 +34,8 @@ def encode(readings: DataFrame) -> DataFrame:
 
 def decode(messages: DataFrame) -> DataFrame:
     """The inverse of ``encode``: the loader's readings, with each value as the text that was sent."""
-    fields = F.from_json(F.col("value").cast("string"), "ts bigint, node_id string, sensor_path string, value_hrf string")
+    schema = "ts bigint, node_id string, sensor_path string, value_hrf string"
+    fields = F.from_json(F.col("value").cast("string"), schema)
     return messages.select(F.inline(F.array(fields)))
 
 

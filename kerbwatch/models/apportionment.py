@@ -34,7 +34,8 @@ def source_factors(observations: DataFrame, sensors: DataFrame, warehouse: Wareh
     pools all samples by mix into a histogram of fixed size, to which the factors are fitted.
     """
     spark, schema = observations.sparkSession, "factor int, sensor_measure string, samples bigint, weight double"
-    hours = checkpoint(node_hours(observations, sensors, POLLUTANTS).where(all_of(F.col(name) >= 0 for name in POLLUTANTS)))
+    is_sample = all_of(F.col(name) >= 0 for name in POLLUTANTS)
+    hours = checkpoint(node_hours(observations, sensors, POLLUTANTS).where(is_sample))
     count, *means = hours.agg(F.count("*"), *map(F.avg, POLLUTANTS)).first()
     if not count:
         return small_table(spark, schema)
@@ -42,7 +43,9 @@ def source_factors(observations: DataFrame, sensors: DataFrame, warehouse: Wareh
 
     profiles = factorize(pooled_by_mix(samples), factors)
     source_contributions(warehouse).replace(with_contributions(samples, profiles))
-    weights = [(factor, POLLUTANTS[place], count, float(weight)) for (factor, place), weight in np.ndenumerate(profiles)]
+    weights = [
+        (factor, POLLUTANTS[place], count, float(weight)) for (factor, place), weight in np.ndenumerate(profiles)
+    ]
     return small_table(spark, schema, weights)
 
 
@@ -51,7 +54,8 @@ def pooled_by_mix(samples: DataFrame) -> np.ndarray:
     values = [F.col(name) for name in POLLUTANTS]
     total, energy = sum(values), sum(value * value for value in values)
     mix = F.array(*(F.floor(value / total * _SHARE_STEPS) for value in values))
-    pools = samples.where(energy > 0).groupBy(mix).agg(F.sum(energy), *(F.sum(F.sqrt(energy) * value) for value in values))
+    pulls = [F.sum(F.sqrt(energy) * value) for value in values]
+    pools = samples.where(energy > 0).groupBy(mix).agg(F.sum(energy), *pulls)
     sums = np.array([row[1:] for row in sorted(pools.collect())]).reshape(-1, 1 + len(POLLUTANTS))
     energies, directions = sums[:, :1], sums[:, 1:]
     return np.sqrt(energies) * directions / np.linalg.norm(directions, axis=1, keepdims=True)
@@ -98,6 +102,8 @@ def with_contributions(samples: DataFrame, profiles: np.ndarray) -> DataFrame:
         pull = [F.col(f"pull_{k}") for k in used]
         amounts = dict(zip(used, (weighted(row, pull) for row in np.linalg.pinv(profiles[used] @ profiles[used].T))))
         explained = sum(amount * column for amount, column in zip(amounts.values(), pull))
-        fit = F.struct(explained.alias("explained"), F.array(*(amounts.get(k, F.lit(0.0)) for k in factors)).alias("amounts"))
+        padded = F.array(*(amounts.get(k, F.lit(0.0)) for k in factors))
+        fit = F.struct(explained.alias("explained"), padded.alias("amounts"))
         fits.append(F.when(all_of(amount >= 0 for amount in amounts.values()), fit))
-    return with_costly_columns(samples, **pulls).select(*samples.columns, F.greatest(F.lit(None), *fits)["amounts"].alias("contributions"))
+    best = F.array_max(F.array(fits))["amounts"]
+    return with_costly_columns(samples, **pulls).select(*samples.columns, best.alias("contributions"))

@@ -28,7 +28,8 @@ class RawConversions:
     def __init__(self, warehouse: Warehouse):
         sensor = "node_id string, sensor_path string"
         self.lines = warehouse.table(
-            "raw_conversions", f"{sensor}, pairs bigint, gaps bigint, slope double, intercept double, mean_estimate double"
+            "raw_conversions",
+            f"{sensor}, pairs bigint, gaps bigint, slope double, intercept double, mean_estimate double",
         )
         self.estimates = warehouse.table(
             "estimated_readings", f"timestamp string, {sensor}, value_raw double, value_hrf double, estimated boolean"
@@ -71,11 +72,13 @@ def calibrate_dust_sensors(observations: DataFrame, sensors: DataFrame, min_hour
     The fit is null where an input is constant or the two move in lockstep.
     """
     paths = {"optical": OPTICAL_DUST_PATH, "cheap": CHEAP_DUST_PATH, "humidity": HUMIDITY_PATH}
+    value = F.col("value_hrf")
+    means = [F.avg(F.when(F.col("sensor_path") == path, value)).alias(name) for name, path in paths.items()]
     hours = (
         usable_readings(observations, sensors.where(F.col("sensor_path").isin(*paths.values())))
         .where(present("vsn"))
         .groupBy("vsn", hour_start())
-        .agg(*(F.avg(F.when(F.col("sensor_path") == path, F.col("value_hrf"))).alias(name) for name, path in paths.items()))
+        .agg(*means)
         .where(present(*paths))
     )
     node = Window.partitionBy("vsn")
@@ -88,7 +91,8 @@ def calibrate_dust_sensors(observations: DataFrame, sensors: DataFrame, min_hour
         return F.covar_pop(first, second).over(node)
 
     cheap_variance, humidity_variance = covariance(cheap, cheap), covariance(humidity, humidity)
-    shared, by_cheap, by_humidity = covariance(cheap, humidity), covariance(cheap, optical), covariance(humidity, optical)
+    shared = covariance(cheap, humidity)
+    by_cheap, by_humidity = covariance(cheap, optical), covariance(humidity, optical)
     determinant = cheap_variance * humidity_variance - shared * shared
     is_unique = (
         has_spread(cheap_variance, mean(cheap))

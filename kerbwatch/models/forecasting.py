@@ -45,7 +45,8 @@ def examples(observations: DataFrame, sensors: DataFrame, hours_ahead: int) -> D
         .where(present("vsn"))
         .groupBy("vsn", hour_start())
         .agg(F.avg("value_hrf").alias("level"))
-        .withColumns({"rise": F.coalesce(F.col("level") - level_after(-1), F.lit(0.0)), "later": level_after(hours_ahead)})
+        .withColumn("rise", F.coalesce(F.col("level") - level_after(-1), F.lit(0.0)))
+        .withColumn("later", level_after(hours_ahead))
         .where(present("later"))
         .withColumn("later_ts", F.col("hour_ts") + hours_ahead * HOUR)
     )
@@ -58,7 +59,11 @@ def forecast_dust(
     rows = examples(observations, sensors, hours_ahead)
     train_forecast(rows.where(F.col("later_ts") < train_until), model_path)
     return apply_forecast(rows.where(F.col("later_ts") >= train_until), model_path).select(
-        "vsn", F.col("later_ts").alias("hour_ts"), F.col("later").alias("actual"), F.col("level").alias("earlier"), "predicted"
+        "vsn",
+        F.col("later_ts").alias("hour_ts"),
+        F.col("later").alias("actual"),
+        F.col("level").alias("earlier"),
+        "predicted",
     )
 
 

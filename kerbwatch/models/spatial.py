@@ -43,7 +43,8 @@ def estimate_blocks(observations: DataFrame, sensors: DataFrame, train_until: in
     """
     rows = checkpoint(surroundings(checkpoint(hourly_block_dust(observations, sensors))))
     nearby, elsewhere = F.col("nearby"), F.col("elsewhere")
-    rows = rows.withColumn("features", array_to_vector(F.array(nearby, elsewhere, (elsewhere - nearby) / F.col("neighbors"))))
+    features = F.array(nearby, elsewhere, (elsewhere - nearby) / F.col("neighbors"))
+    rows = rows.withColumn("features", array_to_vector(features))
     is_training = F.col("hour_ts") < train_until
     scale = F.sqrt(F.greatest(nearby, F.lit(1.0)))
 

@@ -19,8 +19,8 @@ DISTANT_PAST, DISTANT_FUTURE = -(2**40), 2**40
 def flatten_periods(periods: DataFrame, keys: Sequence[str], priority: str) -> DataFrame:
     """Cut the periods [start_ts, end_ts) of each key into pieces that don't overlap.
 
-    Each piece keeps the other columns of the covering period with the highest ``priority``. A
-    null end is open; a period without a start covers nothing.
+    Each piece keeps the other columns of the covering period with the highest ``priority``, which
+    must be unique. A null end is open; a period without a start covers nothing.
 
     A key's borders are numbered, and each period is filed under the aligned runs of 1, 2, 4, ...
     pieces at its two ends, as in a segment tree. A piece then only has to look at the one run of
@@ -29,10 +29,13 @@ def flatten_periods(periods: DataFrame, keys: Sequence[str], priority: str) -> D
     details = [priority, *(name for name in periods.columns if name not in (*keys, priority, "start_ts", "end_ts"))]
     periods = periods.fillna({"end_ts": DISTANT_FUTURE}).where(F.col("start_ts") < F.col("end_ts"))
     in_order = Window.partitionBy(*keys).orderBy("border")
-    borders = periods.select(
-        *keys, F.struct(*details).alias("period"), F.explode(F.array("start_ts", "end_ts")).alias("border")
-    ).withColumns({"piece": F.dense_rank().over(in_order) - 1, "next": F.lead("border").over(in_order)})
-    borders = borders.withColumn("levels", F.ceil(F.log2(F.max("piece").over(Window.partitionBy(*keys)))).cast("int"))
+    borders = (
+        periods.groupBy(*keys, "start_ts", "end_ts")
+        .agg(F.max(F.struct(*details)).alias("period"))
+        .select(*keys, "period", F.explode(F.array("start_ts", "end_ts")).alias("border"))
+        .withColumns({"piece": F.dense_rank().over(in_order) - 1, "next": F.lead("border").over(in_order)})
+        .withColumn("levels", F.ceil(F.log2(F.max("piece").over(Window.partitionBy(*keys)))).cast("int"))
+    )
     each_level = F.explode(F.sequence(F.lit(0), "levels")).alias("level")
 
     first_run = F.expr("shiftright(first_piece + shiftleft(1, level) - 1, level)")
@@ -85,7 +88,10 @@ def count_within(periods: DataFrame, events: DataFrame, name: str) -> DataFrame:
     It is the difference of two running counts, so events are never paired with periods.
     """
     bounded = periods.withColumns(
-        {"_from": F.coalesce("start_ts", F.lit(DISTANT_PAST)), "_until": F.coalesce("end_ts", F.lit(DISTANT_FUTURE)) + 1}
+        {
+            "_from": F.coalesce("start_ts", F.lit(DISTANT_PAST)),
+            "_until": F.coalesce("end_ts", F.lit(DISTANT_FUTURE)) + 1,
+        }
     )
     marks = bounded.select(F.explode(F.array("_from", "_until")).alias("ts"), F.lit(True).alias("is_mark"))
     seconds = (
@@ -99,4 +105,5 @@ def count_within(periods: DataFrame, events: DataFrame, name: str) -> DataFrame:
     earlier = checkpoint(earlier.select("ts", "before"))
     for bound in ("_from", "_until"):
         bounded = bounded.join(earlier.toDF(bound, f"_before{bound}"), bound)
-    return bounded.select(*periods.columns, F.greatest(F.col("_before_until") - F.col("_before_from"), F.lit(0)).alias(name))
+    within = F.greatest(F.col("_before_until") - F.col("_before_from"), F.lit(0))
+    return bounded.select(*periods.columns, within.alias(name))

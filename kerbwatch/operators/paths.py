@@ -159,7 +159,8 @@ def _search_pass(
         top, left = (named["tile_y"] - 1) * tile_side, (named["tile_x"] - 1) * tile_side
         return search_window(window, top, left, 3 * tile_side).assign(**{name: named[name] for name in keys})
 
-    return rows.groupBy(task).applyInPandas(search, rows.select(*keys, "kind", "origin", *BLOCK, "cost", "route").schema)
+    schema = rows.select(*keys, "kind", "origin", *BLOCK, "cost", "route").schema
+    return rows.groupBy(task).applyInPandas(search, schema)
 
 
 def _cheapest(ways: DataFrame, search: Sequence[str]) -> DataFrame:

@@ -12,7 +12,9 @@ daily AS (
     SELECT day_ts, cell_y, cell_x, avg(value_hrf) AS block_mean FROM placed WHERE sensor_measure = 'temperature'
     GROUP BY ALL
 ),
-blocks AS MATERIALIZED (SELECT *, round(block_mean - avg(block_mean) OVER (PARTITION BY day_ts), 6) AS excess FROM daily)"""
+blocks AS MATERIALIZED (
+    SELECT *, round(block_mean - avg(block_mean) OVER (PARTITION BY day_ts), 6) AS excess FROM daily
+)"""
 
 BLOCK_CONDITIONS = f"""
 WITH {STORED_READINGS}

@@ -54,7 +54,8 @@ gaps AS (
     FROM messages WHERE ts IS NOT NULL AND node_id IS NOT NULL
 ),
 numbered AS (SELECT *, count(*) FILTER (silence >= 7200) OVER (PARTITION BY node_id ORDER BY ts) AS spell FROM gaps)
-SELECT node_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS messages, count(DISTINCT sensor_path) AS sensor_count
+SELECT node_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS messages,
+       count(DISTINCT sensor_path) AS sensor_count
 FROM numbered GROUP BY node_id, spell
 """
 
@@ -68,7 +69,8 @@ raised AS (
     SELECT *, min(ts) FILTER (level > 35) OVER (PARTITION BY node_id, cleared_ts) AS raised_ts
     FROM until_low WHERE level >= 25
 )
-SELECT node_id, raised_ts, cleared_ts, count(*) AS points, max(level) AS peak FROM raised WHERE ts >= raised_ts GROUP BY ALL
+SELECT node_id, raised_ts, cleared_ts, count(*) AS points, max(level) AS peak
+FROM raised WHERE ts >= raised_ts GROUP BY ALL
 """
 
 DUST_HUMIDITY_PAIRS = f"""

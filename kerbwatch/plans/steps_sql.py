@@ -24,9 +24,14 @@ SELECT page_id, item_no, ts, node_id AS node_vsn, sensor_path, value_hrf AS valu
 WHERE ts > epoch({_CURSOR}) ORDER BY ts, page_id, item_no LIMIT 5000
 """
 
-RECORDS_AS_MESSAGES = f"SELECT ts, node_vsn AS node_id, sensor_path, {number('value')} AS value_hrf FROM ({API_RECORDS})"
+RECORDS_AS_MESSAGES = f"""
+SELECT ts, node_vsn AS node_id, sensor_path, {number("value")} AS value_hrf FROM ({API_RECORDS})
+"""
 
-PARSED_MESSAGES = f"WITH {MESSAGES} SELECT topic_partition, topic_offset, ts, node_id, sensor_path, value_hrf FROM messages"
+PARSED_MESSAGES = f"""
+WITH {MESSAGES}
+SELECT topic_partition, topic_offset, ts, node_id, sensor_path, value_hrf FROM messages
+"""
 
 AIR_QUALITY_READINGS = f"""
 SELECT * REPLACE (round(TRY_CAST(value_hrf AS FLOAT)::DOUBLE, 2) AS value_hrf) FROM ({PARSED_MESSAGES})

@@ -58,7 +58,8 @@ WITH {MESSAGES},
 afterwards AS (
     SELECT ts, vsn, sensor_path, value_hrf, hrf_unit, false AS is_new FROM observations
     UNION ALL
-    SELECT ts, node_id, sensor_path, value_hrf, NULL, true FROM messages WHERE ts IS NOT NULL AND sensor_path IS NOT NULL
+    SELECT ts, node_id, sensor_path, value_hrf, NULL, true FROM messages
+    WHERE ts IS NOT NULL AND sensor_path IS NOT NULL
 )
 SELECT {CHUNK} AS chunk, sensor_path, count(*) AS row_count, count(*) FILTER (is_new) AS appended,
        count(vsn) AS with_vsn, count(value_hrf) AS with_value, count(hrf_unit) AS with_unit
@@ -100,7 +101,8 @@ GROUP BY ALL
 TOUCHED_ROLLUP_HOURS = f"""
 WITH {MESSAGES},
 together AS (
-    SELECT ts, vsn, sensor_path, value_hrf, false AS is_new FROM observations WHERE vsn IS NOT NULL AND isfinite(value_hrf)
+    SELECT ts, vsn, sensor_path, value_hrf, false AS is_new FROM observations
+    WHERE vsn IS NOT NULL AND isfinite(value_hrf)
     UNION ALL
     SELECT ts, node_id, sensor_path, value_hrf, true FROM complete
 )

@@ -49,7 +49,9 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, brokers, name)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
+) -> DataFrame:
     """Stream the files that land anywhere under ``path``, which may also be a single file."""
     location = Location(spark, path)
     if location.is_file():

@@ -25,7 +25,8 @@ class BaselineAnomalies(LiveJob):
         self.baselines = warehouse.table("sensor_baselines", f"{series}, {baseline}")
         self.table = warehouse.table(
             "baseline_anomalies",
-            f"topic_partition int, topic_offset bigint, {series}, ts bigint, value_hrf double, {baseline}, z_score double",
+            f"topic_partition int, topic_offset bigint, {series}, "
+            f"ts bigint, value_hrf double, {baseline}, z_score double",
         )
 
     def learn(self, observations: DataFrame, sensors: DataFrame, min_readings: int = 30) -> None:

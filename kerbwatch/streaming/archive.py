@@ -41,7 +41,8 @@ class TopicArchive:
         return schedule.writer(rows.drop("reason")).start(self.path, "parquet", partitionBy="received_day")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(f"{_PARSED}, value_hrf float, payload_bytes int, received_day date").parquet(self.path)
+        schema = f"{_PARSED}, value_hrf float, payload_bytes int, received_day date"
+        return self.spark.read.schema(schema).parquet(self.path)
 
 
 class LatenessRouter:

@@ -20,7 +20,9 @@ class DistinctReadings(LiveJob):
 
     def __init__(self, warehouse: Warehouse, slice_seconds: int = DAY):
         self.table = warehouse.table(
-            "distinct_readings", "ts bigint, node_id string, sensor_path string, value_hrf double", by_time("ts", slice_seconds)
+            "distinct_readings",
+            "ts bigint, node_id string, sensor_path string, value_hrf double",
+            by_time("ts", slice_seconds),
         )
 
     def prepare(self, topic_messages: DataFrame) -> DataFrame:

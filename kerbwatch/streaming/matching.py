@@ -28,7 +28,9 @@ HUMIDITY_MAX_AGE = 30 * MINUTE
 class DustHumidityPairs(LiveJob):
     """Each dust message with its node's latest humidity, since damp air distorts dust sensors."""
 
-    def __init__(self, warehouse: Warehouse, sensors: Dimension, max_age: int = HUMIDITY_MAX_AGE, slice_seconds: int = DAY):
+    def __init__(
+        self, warehouse: Warehouse, sensors: Dimension, max_age: int = HUMIDITY_MAX_AGE, slice_seconds: int = DAY
+    ):
         if max_age > slice_seconds:
             raise ValueError("a humidity reading must not reach beyond the next slice")
         self.sensors = sensors
@@ -79,7 +81,8 @@ def readings_and_pings(topic_messages: DataFrame, traces: DataFrame) -> DataFram
 def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The readings and the pings in a batch of ``readings_and_pings``."""
     is_ping = present("resident_id")
-    return batch.where(~is_ping).select(*READING_COLUMNS), batch.where(is_ping).select("resident_id", "ts", "lat", "lon")
+    pings = batch.where(is_ping).select("resident_id", "ts", "lat", "lon")
+    return batch.where(~is_ping).select(*READING_COLUMNS), pings
 
 
 class ResidentAlerts:
@@ -89,11 +92,10 @@ class ResidentAlerts:
         self.nodes = nodes
         self.sensors = sensors
         block_hour, slicing = "cell_y int, cell_x int, hour_ts bigint", by_time("hour_ts", slice_seconds)
-        self.visits = warehouse.table("resident_visits", f"resident_id bigint, {block_hour}, first_ping_ts bigint", slicing)
+        visit = f"resident_id bigint, {block_hour}, first_ping_ts bigint"
+        self.visits = warehouse.table("resident_visits", visit, slicing)
         self.poor_air = warehouse.table("poor_air_blocks", f"{block_hour}, peak double", slicing)
-        self.warnings = warehouse.table(
-            "resident_alerts", f"resident_id bigint, {block_hour}, first_ping_ts bigint, peak double", slicing
-        )
+        self.warnings = warehouse.table("resident_alerts", f"{visit}, peak double", slicing)
 
     def start(self, topic_messages: DataFrame, traces: DataFrame, schedule: Schedule) -> StreamingQuery:
         return start_batches(readings_and_pings(topic_messages, traces), self.apply, schedule)

@@ -34,6 +34,7 @@ STRAIN_SCALES = {
 UNKNOWN_STRAIN = 0.5
 ADVICE_SECONDS = 15 * MINUTE
 BLOCKS_AHEAD = 4
+LEAST_SAVING = 0.1
 
 # Degrees that a resident must cover in a quarter hour to count as moving: a fifth of a block.
 _LEAST_STRIDE = 0.002
@@ -45,7 +46,8 @@ class RouteAdvice:
     The app sends no destinations, so the goal is the block four ahead along their heading.
     Entering a block costs 1 plus its four strains, from the readings of this hour and the last.
     A block without a sensor takes the mean of its neighbours. Residents further than that from
-    any reading get no advice. Every batch works out anew the hours that it has news for.
+    any reading get no advice, and a detour is advised only if it saves a tenth of the cost. Every
+    batch works out anew the hours that it has news for.
     """
 
     def __init__(self, warehouse: Warehouse, nodes: Dimension, sensors: Dimension, slice_seconds: int = DAY):
@@ -151,20 +153,25 @@ def headings(movements: DataFrame) -> DataFrame:
 
 
 def advise(journeys: DataFrame, ground: DataFrame) -> DataFrame:
-    """The cheapest route for each journey that has one, and whether it beats the straight way."""
+    """A route for each journey that has one: the straight way, unless the cheapest is clearly better."""
     journeys, ground = checkpoint(journeys), checkpoint(ground)
     key = ["hour_ts", *JOURNEY]
-    routes = cheapest_routes(journeys, ground, ["hour_ts"]).where(present("cost"))
+    cheapest = cheapest_routes(journeys, ground, ["hour_ts"]).where(present("cost"))
 
     def on_line(start: str, end: str) -> Column:
         return F.col(start) + F.round((F.col(end) - F.col(start)) * F.col("step") / BLOCKS_AHEAD).cast("int")
 
-    direct = (
-        routes.select(*key, F.explode(F.lit(list(range(1, BLOCKS_AHEAD + 1)))).alias("step"))
+    straight = (
+        cheapest.select(*key, F.explode(F.lit(list(range(BLOCKS_AHEAD + 1)))).alias("step"))
         .withColumns({"cell_y": on_line("from_y", "to_y"), "cell_x": on_line("from_x", "to_x")})
-        .join(ground, list(BLOCK_HOUR))
+        .join(ground.withColumn("block", F.concat_ws(",", *BLOCK)), list(BLOCK_HOUR))
         .groupBy(key)
-        .agg(F.when(F.count("*") == BLOCKS_AHEAD, F.sum("cost")).alias("direct_cost"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("step", "block")))["block"].alias("direct_route"),
+            F.when(F.count("*") > BLOCKS_AHEAD, F.sum(F.when(F.col("step") > 0, F.col("cost")))).alias("direct_cost"),
+        )
     )
-    rerouted = F.coalesce(settled(F.col("direct_cost") - F.col("cost")) > 0, F.lit(True))
-    return summary_join(journeys, routes.join(direct, key), key, "inner").withColumn("rerouted", rerouted)
+    rerouted = F.coalesce(settled(F.col("cost") / F.col("direct_cost")) <= 1 - LEAST_SAVING, F.lit(True))
+    chosen = {name: F.when(rerouted, F.col(name)).otherwise(F.col(f"direct_{name}")) for name in ("route", "cost")}
+    advice = cheapest.join(straight, key).withColumns({**chosen, "rerouted": rerouted}).drop("direct_route")
+    return summary_join(journeys, advice, key, "inner")

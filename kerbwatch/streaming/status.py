@@ -24,7 +24,9 @@ class LatestReadings(LiveJob):
 
     def __init__(self, warehouse: Warehouse, buckets: int = NODE_BUCKETS):
         self.table = warehouse.table(
-            "latest_readings", "node_id string, sensor_path string, ts bigint, value_hrf double", by_hash("node_id", buckets)
+            "latest_readings",
+            "node_id string, sensor_path string, ts bigint, value_hrf double",
+            by_hash("node_id", buckets),
         )
 
     def prepare(self, topic_messages: DataFrame) -> DataFrame:

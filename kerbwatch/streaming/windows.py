@@ -55,7 +55,9 @@ class SlidingAirMeans(LiveJob):
         self.nodes = nodes
         self.sensors = sensors
         self.table = warehouse.table(
-            "sliding_air_means", f"community_area string, window_ts bigint, {STATISTICS}", by_time("window_ts", slice_seconds)
+            "sliding_air_means",
+            f"community_area string, window_ts bigint, {STATISTICS}",
+            by_time("window_ts", slice_seconds),
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:

@@ -122,6 +122,7 @@ def expired_summary(warehouse: Warehouse) -> DataFrame:
 def _expired_days(warehouse: Warehouse) -> Table:
     return warehouse.table(
         "expired_days",
-        f"chunk bigint, day_ts bigint, community_area string, sensor_path string, row_count bigint, {summaries.STATISTICS}",
+        "chunk bigint, day_ts bigint, community_area string, sensor_path string, "
+        f"row_count bigint, {summaries.STATISTICS}",
         by_time("day_ts", _SUMMARY_SLICE_SECONDS),
     )

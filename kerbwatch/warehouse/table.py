@@ -175,7 +175,8 @@ class Table:
         to stay, these are sorted and of Spark's advisory partition size.
         """
         lanes = [] if sort_by else [F.pmod(F.hash(*self.columns), _WRITERS_PER_SLICE)]
-        grouped = rows.withColumn("_file_group", F.hash(self.slice_of_row, *lanes)).hint("rebalance", F.col("_file_group"))
+        file_group = F.hash(self.slice_of_row, *lanes)
+        grouped = rows.withColumn("_file_group", file_group).hint("rebalance", F.col("_file_group"))
         self._switch(old, grouped, load, sort_by)
 
     def replace(self, rows: DataFrame) -> None:
@@ -294,7 +295,8 @@ class Table:
         return state
 
     def _save(self, state: _State) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_STATE_PROPERTY}' = '{json.dumps(asdict(state))}')")
+        text = json.dumps(asdict(state))
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_STATE_PROPERTY}' = '{text}')")
 
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,8 @@ from kerbwatch.sources.dataset import Dataset
 from kerbwatch.warehouse.catalog import Warehouse
 from tests import odd_rows
 
+CASES_AT_ONCE = 6
+
 
 def pytest_addoption(parser):
     parser.addoption("--dataset", help="check the ready-made queries on this dataset instead of the usual ones")
@@ -47,7 +51,8 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def odd_dir(request, data_root, tmp_path_factory) -> str:
     """The smallest dataset, with awkward rows added to every table."""
-    return request.config.getoption("--dataset") or odd_rows.add_to(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
+    chosen = request.config.getoption("--dataset")
+    return chosen or odd_rows.add_to(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +61,23 @@ def typical_dir(request, data_root) -> str:
     return request.config.getoption("--dataset") or str(data_root / "sf0.01")
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
+def side_by_side(request) -> Callable:
+    """Runs a check on all selected values of a test's parameter at once, and gives each one's outcome.
+
+    On small data a Spark job mostly waits, so this shortens the long lists of cases severalfold.
+    """
+
+    def start(parameter: str, check: Callable) -> dict[object, Future]:
+        tests = [item for item in request.session.items if item.module is request.module]
+        values = [item.callspec.params[parameter] for item in tests if parameter in item.fixturenames]
+        with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+            return {value: pool.submit(check, value) for value in values}
+
+    return start
+
+
+@pytest.fixture(scope="session")
 def odd(spark, odd_dir) -> Dataset:
     return Dataset(spark, odd_dir)
 

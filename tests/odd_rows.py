@@ -33,8 +33,8 @@ VALUES = {
 PLACES = [(y / 100, x / 100) for y in (-1, 0, 1) for x in (-1, 0)] + [(10.23, 0.63), (10.24, 0.64), (10.24, 0.63)]
 ODD_PLACES = [(90.0, 180.0), (90.01, 0.0), (0.0, -180.5), (math.nan, 0.0), (0.01, math.inf), (None, 0.01), (None, None)]
 NAMES = [f"T{number:02d}" for number in range(len(PLACES))] + ["t00", "T00 ", "Ø1", ""]
-ODD_TEXTS = [" padded ", 'say "hi", twice', "back\\slash\\", "line\nbreak", "carriage\r\nreturn", "#hash", "NA", "😀", "", None]
-NUMBER_TEXTS = ["1.25e1", "+3", "-.5", "7.", "12,5", " 4", "NaN", "Infinity", "1e999", "1e39", "0x10", "2d", "NA", "", None]
+ODD_TEXTS = [" padded ", 'say "hi", twice', "back\\slash\\", "line\nbreak", "cr\r\nlf", "#hash", "NA", "😀", "", None]
+NUMBER_TEXTS = [*"1.25e1 +3 -.5 7. 12,5 NaN Infinity 1e999 1e39 0x10 2d NA".split(), " 4", "", None]
 
 PAYLOADS = [
     None,
@@ -113,9 +113,11 @@ def _observations(chance):
             for ts in _times(chance, FACTS_FROM, 90, (0, 1, 1799, 1800, HOUR, HOUR, HOUR, HOUR, 2 * HOUR, 7 * HOUR)):
                 value = value if chance.random() < stickiness else chance.choice(values)
                 reading = chance.choices((value, None, math.nan, math.inf, -999.0), (40, 1, 1, 1, 1))[0]
-                place = chance.choices((_place_of(name), chance.choice(PLACES), chance.choice(ODD_PLACES)), (8, 2, 1))[0]
+                places = _place_of(name), chance.choice(PLACES), chance.choice(ODD_PLACES)
+                place = chance.choices(places, (8, 2, 1))[0]
                 area = chance.choice(("Odd End", "odd end", "Odd End ", None))
-                yield ts, chance.choices((name, None), (20, 1))[0], path, reading, chance.choice(("u", None)), *place, area
+                vsn, unit = chance.choices((name, None), (20, 1))[0], chance.choice(("u", None))
+                yield ts, vsn, path, reading, unit, *place, area
     for ts in (-1800001, -DAY, -1, 0, 1799999, 1800000, 1722578399, 1722578400, 1722707999, 1722708000, 2**32):
         for path in VALUES:
             yield from [(ts, name, path, 40.0, None, 0.0, 0.0, "Odd End") for name in ("T00", "T00", None, None)]
@@ -134,7 +136,8 @@ def _messages(chance):
         for path in (DUST, DAMP, GAS):
             for ts in _times(chance, TOPIC_FROM + 12 * HOUR, 70, (0, 0, 1, 899, 900, 1800, 1800, 2 * HOUR, 4 * HOUR)):
                 reading = {"ts": ts, "node_id": name, "sensor_path": path, "value_hrf": chance.choice(VALUES[path])}
-                payloads.append((ts + chance.choice((-301, -300.5, -300, 0, 3600.5, 3601, DAY)), json.dumps(reading).encode()))
+                delay = chance.choice((-301, -300.5, -300, 0, 3600.5, 3601, DAY))
+                payloads.append((ts + delay, json.dumps(reading).encode()))
     for day, value in enumerate((40, 30, 30, 50, 30, 10, 30, 36)):
         reading = {"ts": TOPIC_FROM + (day - 5) * DAY, "node_id": "slow", "sensor_path": DUST, "value_hrf": value}
         payloads.append((TOPIC_FROM + 3 * DAY, json.dumps(reading).encode()))
@@ -143,15 +146,17 @@ def _messages(chance):
 
 def _pages(chance):
     def record():
-        return chance.choice(PAGE_TIMES), chance.choice([*NAMES, None]), chance.choice([GAS, *ODD_TEXTS]), chance.choice(NUMBER_TEXTS)
+        return tuple(map(chance.choice, (PAGE_TIMES, [*NAMES, None], [GAS, *ODD_TEXTS], NUMBER_TEXTS)))
 
     lists = [None, [], [None]] + [[record() for _ in range(40)] for _ in range(9)]
-    return [(-500 * number - 1, _instant(PAGES_FROM + chance.choice((0, 0.5, 12 * HOUR))), data) for number, data in enumerate(lists)]
+    for number, data in enumerate(lists):
+        yield -500 * number - 1, _instant(PAGES_FROM + chance.choice((0, 0.5, 12 * HOUR))), data
 
 
 def _nodes(chance):
     for number, name in enumerate([*NAMES, "T01", "T01", None]):
-        lat, lon = (Decimal(f"{degrees:.2f}") + chance.choice((0, 0, Decimal("-0.005"))) for degrees in PLACES[number % len(PLACES)])
+        place = PLACES[number % len(PLACES)]
+        lat, lon = (Decimal(f"{degrees:.2f}") + chance.choice((0, 0, Decimal("-0.005"))) for degrees in place)
         description = chance.choice(("[CAP]", "x] [ap] [C]", "[[P]", "[C", "A [\nA]", "long " * 9000, None))
         yield f"odd{number:02d}", name, None if number == 3 else lat, lon, chance.choice(ODD_TEXTS), description
 
@@ -166,20 +171,23 @@ def _digest_readings(chance):
     for _ in range(1500):
         usual = _digest_time(FACTS_FROM + chance.randrange(30) * HOUR - chance.choice((0, 0, 1)))
         timestamp = chance.choices((usual, chance.choice(bad_times + borders)), (6, 1))[0]
-        path = chance.choice((GAS.split("."), DAMP.split("."), ("chemsense", "board", "id"), ("chemsense", "x", chance.choice(ODD_TEXTS))))
-        values = [chance.choice((*NUMBER_TEXTS, *ODD_TEXTS, "5", "95", "50.007", "50.008", "2.675", "0181407E8")) for _ in "ab"]
+        odd_path = "chemsense", "x", chance.choice(ODD_TEXTS)
+        path = chance.choice((GAS.split("."), DAMP.split("."), ("chemsense", "board", "id"), odd_path))
+        values = chance.choices((*NUMBER_TEXTS, *ODD_TEXTS, "5", "95", "50.007", "50.008", "2.675", "0181407E8"), k=2)
         yield timestamp, chance.choice(("odd00", "odd01", "odd13", "odd15", "new1", "nobody", "", None)), *path, *values
 
 
 def _digest_nodes(chance):
     def moment():
-        return chance.choices((_digest_time(FACTS_FROM + chance.randrange(30) * HOUR), "soon", "", None), (12, 1, 1, 1))[0]
+        readable = _digest_time(FACTS_FROM + chance.randrange(30) * HOUR)
+        return chance.choices((readable, "soon", "", None), (12, 1, 1, 1))[0]
 
     for number in range(70):
         lat, lon = (chance.choice((*NUMBER_TEXTS, "1.0000005", "-1.0000005", "999.9999995", "1000")) for _ in "ab")
-        node_id, project = chance.choice(("odd00", "odd01", "new1", "NEW1", "", None)), chance.choice(("chicago", "chicago", "Chicago", None))
+        node_id = chance.choice(("odd00", "odd01", "new1", "NEW1", "", None))
+        project, vsn = chance.choice(("chicago", "chicago", "Chicago", None)), chance.choice(["004", None, *NAMES])
         address, description = chance.choices(ODD_TEXTS, k=2)
-        yield 10**6 - 3 * number, node_id, project, chance.choice(["004", None, *NAMES]), address, lat, lon, description, moment(), moment()
+        yield 10**6 - 3 * number, node_id, project, vsn, address, lat, lon, description, moment(), moment()
 
 
 def _digest_sensors(_):

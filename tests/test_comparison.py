@@ -15,7 +15,13 @@ def test_order_and_float_noise_are_ignored():
 
 @pytest.mark.parametrize(
     "other",
-    [ROWS[1:], [*ROWS[1:], ROWS[2]], [(1, "a", 0.500001), *ROWS[1:]], [(1, "a ", 0.5), *ROWS[1:]], [*ROWS[:2], (2, None, None)]],
+    [
+        ROWS[1:],
+        [*ROWS[1:], ROWS[2]],
+        [(1, "a", 0.500001), *ROWS[1:]],
+        [(1, "a ", 0.5), *ROWS[1:]],
+        [*ROWS[:2], (2, None, None)],
+    ],
 )
 def test_differences_are_found(other):
     with pytest.raises(AssertionError):

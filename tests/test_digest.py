@@ -73,7 +73,8 @@ def test_a_repeated_backfill_gives_the_facts_of_the_stream_once(spark, digest, w
     loading.backfill(digest, nodes, sensors, warehouse)
 
     sent = payload(5, value_hrf=2.675), payload(5, value_hrf=None), payload(6, "004", "chemsense.board.id", None)
-    assert_same_rows(warehouse.observations.read(), Enrichment(lambda: nodes, lambda: sensors)(topic_messages(spark, *sent)))
+    streamed = Enrichment(lambda: nodes, lambda: sensors)(topic_messages(spark, *sent))
+    assert_same_rows(warehouse.observations.read(), streamed)
     assert_same_rows(loading.rejected_readings(warehouse).read().select("reason"), [("bad_time",), ("missing_path",)])
 
 

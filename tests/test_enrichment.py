@@ -16,7 +16,7 @@ from tests import builders
 from tests.builders import GAS, HEAT, crash_in, frame, payload, plan_of, topic_messages
 from tests.comparison import assert_same_rows
 
-FIRST = (payload(1799999, value_hrf=2.675), payload(1799999, value_hrf=2.675), payload("soon"), payload(5, sensor_path=HEAT))
+FIRST = (*[payload(1799999, value_hrf=2.675)] * 2, payload("soon"), payload(5, sensor_path=HEAT))
 SECOND = (payload(2**31, "00D", value_hrf=None), payload(7, "???", "chemsense.new", -999), b"{")
 FACTS = [
     (1799999, "004", GAS, 2.67, "ppm", 41.88, -87.63, "Loop"),

@@ -41,7 +41,8 @@ def assert_thinned(kept, points) -> None:
 
 def test_percentiles_are_close_in_rank(spark, odd_dir):
     groups = defaultdict(list)
-    for measure, area, value in fetch(f"WITH {STORED_READINGS} SELECT sensor_measure, community_area, value_hrf FROM usable", odd_dir):
+    readings = f"WITH {STORED_READINGS} SELECT sensor_measure, community_area, value_hrf FROM usable"
+    for measure, area, value in fetch(readings, odd_dir):
         for scope in {area, None}:
             groups[measure, scope].append(value)
     found = city.approx_area_percentiles(spark, odd_dir).collect()
@@ -55,15 +56,17 @@ def test_percentiles_are_close_in_rank(spark, odd_dir):
 
 
 def test_heavy_senders(spark, odd_dir):
-    exact = fetch(f"WITH {MESSAGES} SELECT received_day, node_id, count(*) FROM messages WHERE node_id NOT NULL GROUP BY ALL", odd_dir)
-    assert_finds_heavy_senders(ingestion.approx_heavy_senders(spark, odd_dir).collect(), {row[:2]: row[2] for row in exact})
+    exact = f"WITH {MESSAGES} SELECT received_day, node_id, count(*) FROM messages WHERE node_id NOT NULL GROUP BY ALL"
+    counts = {(day, node): count for day, node, count in fetch(exact, odd_dir)}
+    assert_finds_heavy_senders(ingestion.approx_heavy_senders(spark, odd_dir).collect(), counts)
 
 
 def test_heavy_senders_among_more_nodes_than_counters(spark):
     number = F.col("id")
-    node = F.when(number % 100 == 0, "just heavy").when(number % 210 == 1, "just light").otherwise(number.cast("string"))
-    readings = spark.range(60_000).select(F.lit(1), node, F.lit("p"), F.lit(1)).toDF("ts", "node_id", "sensor_path", "value_hrf")
-    found = audits.heavy_senders(messages.encode(readings).withColumn("received_at", F.timestamp_seconds(F.lit(0)))).collect()
+    node = F.when(number % 100 == 0, "just heavy").when(number % 210 == 1, "just light").otherwise(F.hex(number))
+    fields = {"ts": F.lit(1), "node_id": node, "sensor_path": F.lit("p"), "value_hrf": F.lit(1)}
+    sent = messages.encode(spark.range(60_000).withColumns(fields))
+    found = audits.heavy_senders(sent.withColumn("received_at", F.timestamp_seconds(F.lit(0)))).collect()
     assert [row.node_id for row in found] == ["just heavy"] and abs(found[0].messages - 600) <= 300
 
 

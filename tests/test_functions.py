@@ -39,7 +39,8 @@ def test_periods_are_exact_over_the_whole_range(spark):
 
 def test_wild_clocks_do_not_overflow(spark):
     assert_maps(spark, times.hour_start, "bigint", {-(2**63): -(2**63 // 3600) * 3600, -1: -3600})
-    assert_maps(spark, lambda ts: times.seconds_between(ts, F.lit(5)), "bigint", {-(2**63): 2**63 - 1, 7: -2, None: None})
+    until_five = {-(2**63): 2**63 - 1, 7: -2, None: None}
+    assert_maps(spark, lambda ts: times.seconds_between(ts, F.lit(5)), "bigint", until_five)
 
 
 def test_iso_times(spark):
@@ -72,7 +73,8 @@ def test_block_borders_go_away_from_zero(spark):
 def test_air_quality_paths(spark):
     kept = dict.fromkeys(["chemsense.co.concentration", "alphasense.opc_n2.pm10", "alphasense.opcXn2.pm1"], True)
     dropped = dict.fromkeys(["Chemsense.co", "chemsenseXco", " chemsense.co", "alphasense.opc_n2.fw"], False)
-    assert_maps(spark, lambda _: sensors.path_matches(sensors.AIR_QUALITY_PATHS), "string", kept | dropped | {None: None})
+    matches = sensors.path_matches(sensors.AIR_QUALITY_PATHS)
+    assert_maps(spark, lambda _: matches, "string", kept | dropped | {None: None})
 
 
 def test_equipment_letters_come_from_the_first_brackets(spark):

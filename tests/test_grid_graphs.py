@@ -41,7 +41,8 @@ def test_components_across_tiles_in_three_dimensions(spark):
     cells = scattered(1, 0.08, 5, 9, 9)
     labelled = grid_components(frame(spark, "t bigint, y int, x int", cells), ["t", "y", "x"], tile_side=4).collect()
     assert len(labelled) == len(cells)
-    assert grouped((row[:3], row.component) for row in labelled) == brute_force.components(set(cells), brute_force.around)
+    expected = brute_force.components(set(cells), brute_force.around)
+    assert grouped((row[:3], row.component) for row in labelled) == expected
 
 
 def test_a_graph_too_large_for_one_task_is_contracted(spark):
@@ -61,7 +62,8 @@ def test_nearest_source_however_far(spark):
             ways = ((reached[cell], *source) for source, reached in moves.items() if cell in reached)
             expected.append((name, *cell, *min(ways, default=(None, None, None))))
     blocks = [(name, *cell, cell in sources[name]) for name, cells in maps.items() for cell in cells]
-    found = nearest_source(frame(spark, "map int, cell_y int, cell_x int, cool boolean", blocks), F.col("cool"), ["map"], 4)
+    rows = frame(spark, "map int, cell_y int, cell_x int, cool boolean", blocks)
+    found = nearest_source(rows, F.col("cool"), ["map"], tile_side=4)
     assert_same_rows(found, expected)
 
 

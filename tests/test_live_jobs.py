@@ -19,6 +19,7 @@ from kerbwatch.streaming.matching import DustHumidityPairs, ResidentAlerts
 from kerbwatch.streaming.route_advice import RouteAdvice
 from kerbwatch.streaming.status import LatestReadings, NodeSessions
 from kerbwatch.streaming.windows import BlockWindows, SlidingAirMeans
+from kerbwatch.warehouse.catalog import Warehouse
 from tests.builders import crash_in
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -52,11 +53,6 @@ class Feed:
         self.run(job)
 
 
-@pytest.fixture
-def feed(odd, tmp_path):
-    return Feed(odd, tmp_path)
-
-
 def with_baselines(warehouse, data):
     job = BaselineAnomalies(warehouse)
     job.learn(data.observations(), data.sensors())
@@ -64,6 +60,7 @@ def with_baselines(warehouse, data):
 
 
 JOBS = {
+    "routes": (lambda into, data: RouteAdvice(into, data.nodes, data.sensors), None),
     "windows": (lambda into, data: BlockWindows(into, data.nodes, data.sensors), live_sql.BLOCK_WINDOWS),
     "sliding": (lambda into, data: SlidingAirMeans(into, data.nodes, data.sensors), live_sql.SLIDING_AIR_MEANS),
     "distinct": (lambda into, _: DistinctReadings(into), live_sql.DISTINCT_READINGS),
@@ -76,19 +73,26 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, odd, tmp_path_factory, side_by_side):
+    folder = tmp_path_factory.mktemp("feeds")
+
+    def check(name: str) -> None:
+        make_job, sql = JOBS[name]
+        job = make_job(Warehouse.scratch(spark), odd)
+        Feed(odd, folder / name).run_with_stop_and_failure(job)
+        assert not job.read().isEmpty()
+        if sql:
+            assert_matches_sql(job.read(), sql, odd.folder)
+        else:
+            assert_same_rows(job.read(), live.live_route_advice(spark, odd.folder))
+
+    return side_by_side("name", check)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_and_restarts_change_nothing(odd, feed, warehouse, name):
-    make_job, sql = JOBS[name]
-    job = make_job(warehouse, odd)
-    feed.run_with_stop_and_failure(job)
-    assert_matches_sql(job.read(), sql, odd.folder)
-
-
-def test_route_advice_does_not_depend_on_batches(spark, odd, feed, warehouse):
-    job = RouteAdvice(warehouse, odd.nodes, odd.sensors)
-    feed.run_with_stop_and_failure(job)
-    assert not job.read().isEmpty()
-    assert_same_rows(job.read(), live.live_route_advice(spark, odd.folder))
+def test_batches_and_restarts_change_nothing(outcomes, name):
+    outcomes[name].result()
 
 
 def test_file_sinks_resume_and_keep_every_byte(spark, odd, tmp_path):

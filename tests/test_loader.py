@@ -54,7 +54,8 @@ def published(loader) -> list[str]:
 
 
 def test_runs_add_up_and_a_run_without_news_keeps_the_cursor(loader, cursor, land, tmp_path):
-    land(1, (NOON, "tied"), (f"{NOON}.25", "a"), (f"{NOON}.25", "a"), ("2024-08-07T13:00:00", "theirs", "XYZ"), ("soon", "?"))
+    skipped = (NOON, "tied"), ("2024-08-07T13:00:00", "theirs", "XYZ"), ("soon", "?")
+    land(1, (f"{NOON}.25", "a"), (f"{NOON}.25", "a"), *skipped)
     (tmp_path / "pages" / "cut.json").write_text('{"page_id": 9, "data": [{"timest')
     loader.load_since(cursor)
     loader.load_since(cursor)

@@ -20,7 +20,8 @@ FEW_LARGE_EXAMPLES = settings(max_examples=6, deadline=None, database=None, dera
 @given(st.lists(st.tuples(TIMES, TEXTS, TEXTS, VALUES), min_size=40, max_size=60))
 def test_layout_does_not_change_what_is_parsed(spark, readings):
     layouts = ({}, {"ensure_ascii": False}, {"separators": (",", ":")}, {"indent": 1, "sort_keys": True})
-    payloads = [json.dumps(dict(zip(READING_COLUMNS, row)), **layout).encode() for layout in layouts for row in readings]
+    objects = [dict(zip(READING_COLUMNS, row)) for row in readings]
+    payloads = [json.dumps(fields, **layout).encode() for layout in layouts for fields in objects]
     parsed = messages.parse(topic_messages(spark, *payloads)).orderBy("topic_offset").select(*READING_COLUMNS)
     assert [tuple(row) for row in parsed.collect()] == readings * len(layouts)
 

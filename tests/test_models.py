@@ -59,7 +59,9 @@ def test_the_warning_ranks_and_calibrates_well(spark, typical_dir):
     assert np.mean((found.probability - found.turned_poor) ** 2) < found.turned_poor.var(ddof=0)
 
 
-@pytest.mark.parametrize(("predict", "known_hours"), [(forecasting.forecast_dust, 13), (forecasting.warn_of_poor_air, 10)])
+@pytest.mark.parametrize(
+    ("predict", "known_hours"), [(forecasting.forecast_dust, 13), (forecasting.warn_of_poor_air, 10)]
+)
 def test_later_readings_do_not_change_a_prediction(odd, tmp_path, predict, known_hours):
     def predictions(name, observations):
         result = predict(observations, odd.sensors(), SPLIT, str(tmp_path / name))
@@ -93,7 +95,8 @@ def test_block_estimates_match_the_better_baseline_and_hold_the_truth(spark, typ
 
 def test_a_block_estimate_ignores_the_blocks_own_readings(odd):
     def estimates(observations):
-        return spatial.estimate_blocks(observations, odd.sensors(), SPLIT).where("cell_y = 0 AND cell_x = 0").drop("actual")
+        blocks = spatial.estimate_blocks(observations, odd.sensors(), SPLIT)
+        return blocks.where("cell_y = 0 AND cell_x = 0").drop("actual")
 
     own = F.expr(f"lat = 0 AND lon = 0 AND ts >= {SPLIT} AND value_hrf BETWEEN 0 AND 100")
     changed = odd.observations().withColumn("value_hrf", F.when(own, 400.0).otherwise(F.col("value_hrf")))
@@ -101,7 +104,8 @@ def test_a_block_estimate_ignores_the_blocks_own_readings(odd):
 
 
 def test_clusters_are_tight_stable_and_stored(spark, typical_dir, warehouse):
-    noise = "SELECT vsn, (ts - day_ts) // 3600 AS hour, avg(value_hrf) AS level FROM usable WHERE sensor_measure = 'noise' GROUP BY ALL"
+    noise = """SELECT vsn, (ts - day_ts) // 3600 AS hour, avg(value_hrf) AS level FROM usable
+               WHERE sensor_measure = 'noise' GROUP BY ALL"""
     levels = table(noise, typical_dir).dropna().pivot(index="vsn", columns="hour", values="level").dropna()
     points = levels.to_numpy() - levels.to_numpy().mean(axis=1, keepdims=True)
     data = Dataset(spark, typical_dir)
@@ -125,7 +129,8 @@ def test_unusual_hours_are_those_of_a_matrix_inverse(spark, odd_dir):
         if len(train) >= 24 and (train.round(9).nunique() > 1).all() and np.linalg.det(train.corr()) >= 1e-6:
             offsets = (test.iloc[:, 2:] - train.mean()).to_numpy()
             scores = np.sum(offsets @ np.linalg.inv(train.cov()) * offsets, axis=1).tolist()
-            expected += [(vsn, ts, len(train), score) for ts, score in zip(test.hour_ts, scores) if round(score, 6) > 16]
+            unusual = [(ts, score) for ts, score in zip(test.hour_ts, scores) if round(score, 6) > 16]
+            expected += [(vsn, ts, len(train), score) for ts, score in unusual]
     assert expected
     assert_same_rows(learning.multisensor_anomalies(spark, odd_dir), expected)
 
@@ -140,7 +145,8 @@ def test_source_factors_come_close_to_the_best_unconstrained_fit(spark, typical_
     assert set(found.samples) == {len(samples)} and factors.shape == (3, 5)
     assert (factors >= 0).all() and np.allclose(factors.sum(axis=1), 1)
 
-    amounts = np.array([row.contributions for row in sorted(apportionment.source_contributions(warehouse).read().collect())])
+    stored = sorted(apportionment.source_contributions(warehouse).read().collect())
+    amounts = np.array([row.contributions for row in stored])
     unexplained = np.sum((samples - amounts @ factors) ** 2, axis=1)
     assert (amounts >= 0).all()
     for used in itertools.chain(*(itertools.combinations(factors, size) for size in (1, 2, 3))):

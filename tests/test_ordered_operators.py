@@ -48,11 +48,11 @@ def test_runs_continue_across_days(spark):
 def test_latest_point_within_the_age(spark, max_age):
     points, probes = random_points(5), [row[:2] for row in random_points(6)]
     expected = [
-        (key, ts, max(earlier))
+        (key, ts, max((then for other, then, _ in points if other == key and 0 <= ts - then <= max_age), default=None))
         for key, ts in probes
-        if (earlier := [then for other, then, _ in points if other == key and 0 <= ts - then <= max_age])
     ]
-    found = series.latest_at(frame(spark, "key string, ts bigint", probes), frame(spark, POINTS, points), ["key"], max_age)
+    asking = frame(spark, "key string, ts bigint", probes)
+    found = series.latest_at(asking, frame(spark, POINTS, points), ["key"], max_age)
     assert_same_rows(found.select("key", "ts", "latest.ts"), expected)
 
 
@@ -62,7 +62,8 @@ def test_running_sums_and_maxima(spark):
     ranges, order, value = [period_number("ts", 4 * DAY), period_number("ts", DAY)], ["ts", "key"], F.hash("ts", "key")
     sums = rows.withColumn("before", F.coalesce(F.sum(value).over(earlier), F.lit(0)))
     assert_same_rows(ordering.sum_before(rows, value, order, ranges), sums)
-    assert_same_rows(ordering.max_before(rows, value, order, ranges), rows.withColumn("before", F.max(value).over(earlier)))
+    maxima = rows.withColumn("before", F.max(value).over(earlier))
+    assert_same_rows(ordering.max_before(rows, value, order, ranges), maxima)
 
 
 def test_ties_share_their_count(spark):
@@ -80,7 +81,8 @@ def test_the_covering_period_with_the_highest_priority_wins(spark):
     moments = [(key, ts) for key in ("one", "few", "many", "none") for ts in range(-1, 400)]
 
     def winner(key, ts):
-        covering = (p for p in periods if p[0] == key and p[2] is not None and p[2] <= ts and (p[3] is None or ts < p[3]))
+        begun = [period for period in periods if period[0] == key and period[2] is not None and period[2] <= ts]
+        covering = [period for period in begun if period[3] is None or ts < period[3]]
         return max((period[1] for period in covering), default=None)
 
     listed = frame(spark, "key string, priority int, start_ts bigint, end_ts bigint", periods)

@@ -22,7 +22,8 @@ def cover(y: int, x: int) -> list[tuple]:
 
 
 def test_cleanest_routes(spark, odd_dir):
-    dust = f"WITH {STORED_READINGS} SELECT cell_y, cell_x, avg(value_hrf) FROM placed WHERE sensor_measure = 'pm2_5' GROUP BY ALL"
+    dust = f"""WITH {STORED_READINGS}
+               SELECT cell_y, cell_x, avg(value_hrf) FROM placed WHERE sensor_measure = 'pm2_5' GROUP BY ALL"""
     costs = {(y, x): max(level, 1.0) for y, x, level in fetch(dust, odd_dir)}
     ends = fetch(
         f"""WITH {PINGS} SELECT DISTINCT min_by(cell_y, ts), min_by(cell_x, ts), max_by(cell_y, ts), max_by(cell_x, ts)
@@ -30,7 +31,8 @@ def test_cleanest_routes(spark, odd_dir):
         odd_dir,
     )
     routes = residents.cleanest_routes(spark, odd_dir).collect()
-    assert_same_rows([row[:4] for row in routes], [row for row in ends if row[:2] != row[2:] and {row[:2], row[2:]} <= costs.keys()])
+    journeys = [row for row in ends if row[:2] != row[2:] and {row[:2], row[2:]} <= costs.keys()]
+    assert_same_rows([row[:4] for row in routes], journeys)
     least_costs = cache(lambda origin: brute_force.least_costs(costs, origin))
     for row in routes:
         brute_force.assert_cheapest(row, costs, least_costs(row[:2]).get(row[2:4]))
@@ -53,7 +55,8 @@ def test_sites_are_those_of_a_search_over_all_blocks(spark, odd_dir):
 
 
 def test_siting_stops_once_everything_is_covered(spark):
-    traces = frame(spark, schemas.LOCATION_TRACES, [(1, 0, 1, 1), (1, 0, 1, 1), (2, 0, 1, Decimal("1.02")), (3, 0, 0, 0)])
+    pings = [(1, 0, 1, 1), (1, 0, 1, 1), (2, 0, 1, Decimal("1.02")), (3, 0, 0, 0)]
+    traces = frame(spark, schemas.LOCATION_TRACES, pings)
     no_sensors = frame(spark, schemas.OBSERVATIONS)
     assert planning.new_sensor_sites(traces, no_sensors).collect() == [(1, 100, 101, 3, 0)]
     assert planning.new_sensor_sites(traces.limit(0), no_sensors).isEmpty()
@@ -63,7 +66,8 @@ def test_new_readings_reroute_a_walking_resident(spark, warehouse):
     blocks = {f"{y},{x}": (Decimal(y) / 100, Decimal(x) / 100) for y in (9, 10, 11) for x in range(10, 16)}
     nodes = frame(spark, schemas.NODES, [(name, name, *place) for name, place in blocks.items()])
     advice = RouteAdvice(warehouse, lambda: nodes, lambda: builders.sensors(spark))
-    eastwards, resting = [(1, 10, *blocks["10,10"]), (1, 70, *blocks["10,11"])], [(2, ts, *blocks["9,12"]) for ts in (10, 70)]
+    eastwards = [(1, 10, *blocks["10,10"]), (1, 70, *blocks["10,11"])]
+    resting = [(2, ts, *blocks["9,12"]) for ts in (10, 70)]
 
     def advice_after(number, payloads, pings):
         batch = readings_and_pings(topic_messages(spark, *payloads), frame(spark, schemas.LOCATION_TRACES, pings))

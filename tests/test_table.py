@@ -41,7 +41,9 @@ def test_a_merge_counts_once_and_leaves_other_slices_alone(spark, table):
 
 
 @pytest.mark.parametrize(
-    ("step", "call", "visible"), [("_save", 1, False), ("_write", 1, False), ("_save", 2, True), ("_recover", 2, True)]
+    ("step", "call", "visible"),
+    [("_save", 1, False), ("_write", 1, False), ("_save", 2, True), ("_retire", 1, True)],
+    ids=["announced", "written", "switched", "cleaned up"],
 )
 def test_an_interrupted_merge_is_all_or_nothing_and_can_be_repeated(spark, table, step, call, visible):
     before, after = [(-1, 1), (5, 1), (25, 1)], [(-1, 2), (5, 2), (25, 1)]
