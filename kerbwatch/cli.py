@@ -34,11 +34,12 @@ from kerbwatch.streaming.enrichment import pages_to_facts, start_enrichment
 from kerbwatch.streaming.matching import DustHumidityPairs, ResidentAlerts
 from kerbwatch.streaming.route_advice import RouteAdvice
 from kerbwatch.streaming.status import LatestReadings, NodeSessions
-from kerbwatch.streaming.windows import BlockWindows, SlidingAirMeans
+from kerbwatch.streaming.windows import BlockWindows, LiveHourlyRollup, SlidingAirMeans
 from kerbwatch.warehouse import dimensions, maintenance
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.facts import CHUNK_SECONDS
 from kerbwatch.warehouse.loads import Load
+from kerbwatch.warehouse.summaries import HourlyRollup
 
 REPORTS = {
     name: function
@@ -50,6 +51,7 @@ REPORTS = {
 LIVE_JOBS = {
     "block-windows": lambda warehouse: BlockWindows(warehouse, warehouse.nodes.read, warehouse.sensors.read),
     "sliding-air-means": lambda warehouse: SlidingAirMeans(warehouse, warehouse.nodes.read, warehouse.sensors.read),
+    "hourly-rollup": LiveHourlyRollup,
     "distinct-readings": DistinctReadings,
     "latest-readings": LatestReadings,
     "node-sessions": NodeSessions,
@@ -180,6 +182,11 @@ class Commands:
         """Append the topic's readings of all sensors without enriching them."""
         topic_loads.append_unenriched(self._topic.read(), self._warehouse, Load(self.args.load_name), self.args.strict)
 
+    @command("topic load-name [warehouse]")
+    def validate(self) -> None:
+        """Sort the topic's messages into the accepted ones and the quarantine."""
+        topic_loads.validate(self._topic.read(), self._warehouse, Load(self.args.load_name))
+
     @command("digest [paths] [warehouse]")
     def backfill(self) -> None:
         """Load a digest's readings into the fact table."""
@@ -237,6 +244,11 @@ class Commands:
         """Store each sensor's usual level, for the live job baseline-anomalies."""
         BaselineAnomalies(self._warehouse).learn(self._warehouse.observations.read(), self._warehouse.sensors.read())
 
+    @command("[warehouse]")
+    def rebuild_rollup(self) -> None:
+        """Summarize the stored facts by hour, as the start for the live job hourly-rollup."""
+        HourlyRollup(self._warehouse).rebuild(self._warehouse.observations.read())
+
     @command("job topic checkpoint [interval] [once] [warehouse]")
     def watch(self) -> None:
         """Keep one of the live tables current."""

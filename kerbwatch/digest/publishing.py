@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kerbwatch import schemas
 from kerbwatch.digest import records
 from kerbwatch.digest.metadata import commissioned_periods
-from kerbwatch.operators.intervals import DISTANT_PAST, merge_periods, period_join
-from kerbwatch.session import cached, checkpoint
+from kerbwatch.operators.intervals import period_join, within_any
+from kerbwatch.session import cached
 from kerbwatch.sources import digest_files
 from kerbwatch.sources.digest_files import DigestFolder
 
@@ -22,14 +22,8 @@ def while_commissioned(timed: DataFrame, nodes: DataFrame, project: str) -> Data
 
 def within_publishing_dates(timed: DataFrame, provenance: DataFrame, project: str) -> DataFrame:
     """The readings within the project's publishing dates, both ends included."""
-    dates = (
-        records.provenance(provenance.where(F.col("project_id") == project))
-        .fillna({"start_ts": DISTANT_PAST})
-        .withColumn("end_ts", F.col("end_ts") + 1)
-    )
-    periods = checkpoint(merge_periods(dates, ["project_id"]))
-    ours = timed.withColumn("project_id", F.lit(project))
-    return period_join(ours, periods, ["project_id"], "left_semi").drop("project_id")
+    dates = records.provenance(provenance.where(F.col("project_id") == project))
+    return within_any(timed, dates.withColumn("end_ts", F.col("end_ts") + 1))
 
 
 def publish(

@@ -15,6 +15,8 @@ from kerbwatch.session import checkpoint
 # Stand-ins for open ends, beyond any four-digit year.
 DISTANT_PAST, DISTANT_FUTURE = -(2**40), 2**40
 
+_ERA_SECONDS = 2**30
+
 
 def flatten_periods(periods: DataFrame, keys: Sequence[str], priority: str) -> DataFrame:
     """Cut the periods [start_ts, end_ts) of each key into pieces that don't overlap.
@@ -82,6 +84,18 @@ def period_join(rows: DataFrame, pieces: DataFrame, keys: Sequence[str], how: st
     return lookup_join(rows, pieces, keys, how, condition=holds)
 
 
+def within_any(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """The rows whose ``ts`` lies in one of the periods [start_ts, end_ts); a null bound is open.
+
+    There is no key to join on, so both sides are keyed by the long eras that they fall in.
+    """
+    bounded = periods.select("start_ts", "end_ts").fillna({"start_ts": DISTANT_PAST, "end_ts": DISTANT_FUTURE})
+    eras = F.sequence(period_number("start_ts", _ERA_SECONDS), period_number("end_ts", _ERA_SECONDS))
+    pieces = checkpoint(merge_periods(bounded.withColumn("_era", F.explode(eras)), ["_era"]))
+    keyed = rows.withColumn("_era", period_number("ts", _ERA_SECONDS))
+    return period_join(keyed, pieces, ["_era"], "left_semi").drop("_era")
+
+
 def count_within(periods: DataFrame, events: DataFrame, name: str) -> DataFrame:
     """Add ``name``: the number of events with ``start_ts <= ts <= end_ts``; a null bound is open.
 

@@ -17,7 +17,11 @@ from pyspark import cloudpickle
 # Sent along with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-GROUND, SEED, GOAL, EXIT = range(4)
+# The kinds of rows that go into and come out of ``search_window``.
+GROUND, SEED, GOAL, EXIT, BORDER = range(5)
+
+# While a route grows it is a string of digits, one per move: the place of its (dy, dx) in this list.
+MOVES = ((-1, 0), (0, -1), (0, 1), (1, 0), (-1, -1), (-1, 1), (1, -1), (1, 1))
 
 
 def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -70,50 +74,57 @@ def advance_front(blocks: pd.DataFrame, steps: int) -> pd.DataFrame:
     return blocks.assign(source=np.where(source[y, x] == unreached, -1, source[y, x]), steps=taken)
 
 
-def search_window(rows: pd.DataFrame, top: int, left: int, side: int) -> pd.DataFrame:
-    """Extend the searches of several origins across one square window of the grid.
+def search_window(rows: pd.DataFrame, top: int, left: int, tile_side: int) -> pd.DataFrame:
+    """Extend the searches of several origins across a window of three by three tiles.
 
-    ``rows`` holds the window's passable blocks (GROUND), the blocks at which each search enters
-    (SEED) and the destinations (GOAL). Returns the cheapest way to each goal, and to each block
-    on the window's rim (EXIT) through which a cheaper way to some goal might still lead.
+    ``rows`` holds the window's passable blocks (GROUND), the blocks at which each search enters the
+    middle tile (SEED) and the destinations (GOAL). Returns the cheapest way to each goal, and to
+    each block on the window's rim (EXIT) through which a cheaper way to some goal might still
+    lead. Searches that go on also get their costs on the middle tile's BORDER, so that they come
+    back only to improve on them.
     """
-    width = side + 2
+    width = 3 * tile_side + 2
+    origins = pd.Index(rows.loc[rows["kind"] == SEED, "origin"].unique())
     rows = rows.assign(
-        at=(rows["cell_y"] - top + 1) * width + rows["cell_x"] - left + 1,
-        search=pd.Index(rows.loc[rows["kind"] == SEED, "origin"].unique()).get_indexer(rows["origin"]),
+        at=(rows["cell_y"] - top + 1) * width + rows["cell_x"] - left + 1, search=origins.get_indexer(rows["origin"])
     )
     ground, seeds, goals = (rows[rows["kind"] == kind] for kind in (GROUND, SEED, GOAL))
-    goals = goals[goals["search"] >= 0]
+    seeds = seeds.sort_values(["search", "cost", "moves"]).drop_duplicates(["search", "at"])
     searches = seeds.drop_duplicates("search")
 
     entry_cost = np.full(width * width, np.inf)
     entry_cost[ground["at"]] = ground["cost"]
-    cost = np.full((width * width, len(searches)), np.inf)
+    cost = np.full((width * width, len(origins)), np.inf)
     cost[seeds["at"], seeds["search"]] = seeds["cost"]
     _relax(cost.reshape(width, width, -1), entry_cost.reshape(width, width))
 
-    goals = goals[np.isfinite(cost[goals["at"], goals["search"]])]
-    dearest_goal = np.zeros(len(searches))
+    goals = goals[(goals["search"] >= 0) & np.isfinite(cost[goals["at"], goals["search"]])]
+    dearest_goal = np.zeros(len(origins))
     np.maximum.at(dearest_goal, goals["search"].to_numpy(), cost[goals["at"], goals["search"]])
-    has_all_goals = np.bincount(goals["search"], minlength=len(searches)) == searches["goals"].to_numpy()
+    has_all_goals = np.bincount(goals["search"], minlength=len(origins)) == searches["goals"].to_numpy()
     bound = np.minimum(searches["bound"].to_numpy(), np.where(has_all_goals, dearest_goal, np.inf))
-    rim = np.flatnonzero(np.pad(np.zeros((side - 2, side - 2)), 2, constant_values=1))
-    exits, exit_search = np.nonzero(cost[rim] < bound)
-
-    at = np.concatenate([goals["at"], rim[exits]])
-    search = np.concatenate([goals["search"], exit_search])
-    names = np.empty(width * width, object)
-    names[ground["at"]] = " " + ground["cell_y"].astype(str) + "," + ground["cell_x"].astype(str)
-    return pd.DataFrame(
-        {
-            "kind": np.repeat([GOAL, EXIT], [len(goals), len(exits)]),
-            "origin": searches["origin"].to_numpy()[search],
-            "cell_y": at // width + top - 1,
-            "cell_x": at % width + left - 1,
-            "cost": cost[at, search],
-            "route": _trace_back(cost, seeds, at, search, names, width),
-        }
-    )
+
+    rim, border = _outline(3 * tile_side, width), _outline(tile_side, width)
+    leaves = cost[rim] < bound
+    exits, exit_search = np.nonzero(leaves)
+    borders, border_search = np.nonzero((cost[border] < bound) & leaves.any(axis=0))
+    at = np.concatenate([goals["at"], rim[exits], border[borders]])
+    search = np.concatenate([goals["search"], exit_search, border_search])
+    traced = np.s_[: len(goals) + len(exits)]
+    found = {
+        "kind": np.repeat([GOAL, EXIT, BORDER], [len(goals), len(exits), len(borders)]),
+        "origin": origins[search],
+        "cell_y": at // width + top - 1,
+        "cell_x": at % width + left - 1,
+        "cost": cost[at, search],
+    }
+    return pd.DataFrame(found).assign(moves=pd.Series(_trace_back(cost, seeds, at[traced], search[traced], width)))
+
+
+def _outline(side: int, width: int) -> np.ndarray:
+    """The flat positions of the outermost cells of a square in the middle of a ``width`` by ``width`` array."""
+    ring = np.pad(np.zeros((side - 2, side - 2)), 1, constant_values=1)
+    return np.flatnonzero(np.pad(ring, (width - side) // 2))
 
 
 def _relax(cost: np.ndarray, entry_cost: np.ndarray) -> None:
@@ -132,19 +143,18 @@ def _relax(cost: np.ndarray, entry_cost: np.ndarray) -> None:
                 np.minimum(line, offered, out=line)
 
 
-def _trace_back(
-    cost: np.ndarray, seeds: pd.DataFrame, at: np.ndarray, search: np.ndarray, names: np.ndarray, width: int
-) -> np.ndarray:
-    """The routes to the blocks ``at``, found by stepping to the cheapest neighbour until a seed."""
+def _trace_back(cost: np.ndarray, seeds: pd.DataFrame, at: np.ndarray, search: np.ndarray, width: int) -> np.ndarray:
+    """The moves that lead to the blocks ``at``, found by stepping back to the cheapest neighbour until a seed."""
     seeds = seeds[seeds["cost"] == cost[seeds["at"], seeds["search"]]]
     seed_at = np.full(cost.shape, -1, np.int32)
     seed_at[seeds["at"], seeds["search"]] = np.arange(len(seeds))
-    moves = np.array([-width, -1, 1, width, -width - 1, -width + 1, width - 1, width + 1])
+    shifts, digits = np.dot(MOVES, (width, 1)), np.array([str(move) for move in range(len(MOVES))], object)
     at, tail = at.copy(), np.full(len(at), "", object)
     for _ in range(len(cost)):
         walking = np.flatnonzero(seed_at[at, search] < 0)
         if not len(walking):
-            return seeds["route"].to_numpy()[seed_at[at, search]] + tail
-        tail[walking] = names[at[walking]] + tail[walking]
-        at[walking] += moves[cost[at[walking, None] + moves, search[walking, None]].argmin(axis=1)]
+            return seeds["moves"].to_numpy()[seed_at[at, search]] + tail
+        move = cost[at[walking, None] - shifts, search[walking, None]].argmin(axis=1)
+        tail[walking] = digits[move] + tail[walking]
+        at[walking] -= shifts[move]
     raise ArithmeticError("block costs differ too widely to be added as doubles")

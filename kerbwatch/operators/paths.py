@@ -24,6 +24,7 @@ from kerbwatch.session import checkpoint, loop_storage
 JOURNEY = ("from_y", "from_x", "to_y", "to_x")
 
 _TILE = ("tile_y", "tile_x")
+_SEARCHES_PER_SHARD = 128
 _CELL_BITS = 24
 _CELL_SHIFT = 1 << (_CELL_BITS - 1)
 
@@ -75,25 +76,41 @@ def cheapest_routes(journeys: DataFrame, ground: DataFrame, keys: Sequence[str]
             goals.groupBy(*search)
             .agg(F.count("*").alias("goals"))
             .select("*", *_unpack("origin", *BLOCK))
-            .withColumns({"cost": F.lit(0.0), "bound": F.lit(float("inf")), "route": F.concat_ws(",", *BLOCK)})
+            .withColumns({"cost": F.lit(0.0), "bound": F.lit(float("inf")), "moves": F.lit("")})
         )
         passes = [store(_search_pass(seeds, ground, goals, keys, tile_side))]
-        if not passes[0].where(F.col("kind") == kernels.EXIT).isEmpty():
+        if not _of_kind(passes, kernels.EXIT).isEmpty():
             # A search for a destination that it can never reach would flood the whole map.
             reachable = store(_connected_goals(goals, ground, keys))
             while not (seeds := store(_next_seeds(passes, reachable, search))).isEmpty():
                 passes.append(store(_search_pass(seeds, ground, reachable, keys, tile_side)))
 
-        arrivals = reduce(DataFrame.unionByName, passes).where(F.col("kind") == kernels.GOAL)
-        routes = _cheapest(arrivals.unionByName(goals, allowMissingColumns=True), search).select(
-            *keys,
-            *_unpack("origin", "from_y", "from_x"),
-            F.col("cell_y").alias("to_y"),
-            F.col("cell_x").alias("to_x"),
-            "cost",
-            F.split("route", " ").alias("route"),
+        way = F.when(F.col("cost").isNotNull(), F.struct("cost", "moves"))
+        return checkpoint(
+            _of_kind(passes, kernels.GOAL)
+            .unionByName(goals, allowMissingColumns=True)
+            .groupBy(*search, F.col("cell_y").alias("to_y"), F.col("cell_x").alias("to_x"))
+            .agg(F.min(way).alias("way"))
+            .select("*", *_unpack("origin", "from_y", "from_x"))
+            .select(*keys, *JOURNEY, "way.cost", _blocks_along(F.col("way.moves")).alias("route"))
         )
-        return checkpoint(routes)
+
+
+def _blocks_along(moves: Column) -> Column:
+    """The blocks that a string of moves passes from (from_y, from_x), as "cell_y,cell_x"."""
+    dy, dx = (F.lit(list(axis)) for axis in zip(*kernels.MOVES))
+
+    def step(blocks: Column, move: Column) -> Column:
+        last = F.element_at(blocks, -1)
+        return F.array_append(blocks, F.array(last[0] + F.get(dy, move), last[1] + F.get(dx, move)))
+
+    numbers = F.regexp_extract_all(moves, F.lit("."), 0).cast("array<int>")
+    blocks = F.aggregate(numbers, F.array(F.array("from_y", "from_x")), step)
+    return F.transform(blocks, lambda block: F.concat_ws(",", block[0], block[1]))
+
+
+def _of_kind(passes: Sequence[DataFrame], kind: int) -> DataFrame:
+    return reduce(DataFrame.unionByName, passes).where(F.col("kind") == kind)
 
 
 def _pack(y: str, x: str) -> Column:
@@ -135,54 +152,52 @@ def _search_pass(
 ) -> DataFrame:
     """Run each search across the windows of its seeds.
 
-    A task takes only the searches that began in one tile, which bounds its size however many
-    searches cross the same window.
+    A window that many searches cross is split into shards, each with its own copy of the ground.
     """
-    home = {
-        name: period_number(cell, tile_side) for name, cell in zip(("home_y", "home_x"), _unpack("origin", *BLOCK))
-    }
-    task = [*keys, *_TILE, *home]
-    seeds = _with_tile(seeds, tile_side).withColumns({**home, "kind": F.lit(kernels.SEED)})
-    tasks = seeds.select(task).distinct()
-    ground = _copy_to_windows(ground, tile_side).join(tasks, [*keys, *_TILE])
-    goals = _copy_to_windows(goals, tile_side).withColumns(home).join(tasks, task, "left_semi")
+    window = [*keys, *_TILE]
+    task = [*window, "shard"]
+    seeds = _with_tile(seeds, tile_side).withColumn("kind", F.lit(kernels.SEED))
+    searches = seeds.select(*window, "origin").distinct()
+    shards = searches.groupBy(window).agg(F.ceil(F.count("origin") / _SEARCHES_PER_SHARD).alias("shards"))
+    ground = _copy_to_windows(ground, tile_side).withColumn("kind", F.lit(kernels.GROUND))
+    goals = _copy_to_windows(goals, tile_side).withColumn("kind", F.lit(kernels.GOAL))
+    own_shard, every_shard = F.array(F.pmod(F.xxhash64("origin"), "shards")), F.sequence(F.lit(0), F.col("shards") - 1)
     rows = (
-        seeds.unionByName(ground.withColumn("kind", F.lit(kernels.GROUND)), allowMissingColumns=True)
-        .unionByName(goals.withColumn("kind", F.lit(kernels.GOAL)), allowMissingColumns=True)
+        seeds.unionByName(ground, allowMissingColumns=True)
+        .unionByName(goals.join(searches, searches.columns, "left_semi"), allowMissingColumns=True)
         .select(seeds.columns)
         .fillna({"origin": -1, "goals": 0})
     )
+    rows = summary_join(rows, shards, window, "inner").withColumn(
+        "shard", F.explode(F.when(F.col("kind") == kernels.GROUND, every_shard).otherwise(own_shard))
+    )
     search_window = kernels.search_window
 
-    def search(key: tuple, window: pd.DataFrame) -> pd.DataFrame:
+    def search(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         named = dict(zip(task, key))
         top, left = (named["tile_y"] - 1) * tile_side, (named["tile_x"] - 1) * tile_side
-        return search_window(window, top, left, 3 * tile_side).assign(**{name: named[name] for name in keys})
+        return search_window(shard, top, left, tile_side).assign(**{name: named[name] for name in keys})
 
-    schema = rows.select(*keys, "kind", "origin", *BLOCK, "cost", "route").schema
+    schema = rows.select(*keys, "kind", "origin", *BLOCK, "cost", "moves").schema
     return rows.groupBy(task).applyInPandas(search, schema)
 
 
-def _cheapest(ways: DataFrame, search: Sequence[str]) -> DataFrame:
-    way = F.when(F.col("cost").isNotNull(), F.struct("cost", "route"))
-    return ways.groupBy(*search, *BLOCK).agg(F.min(way).alias("way")).select(*search, *BLOCK, "way.*")
-
-
 def _next_seeds(passes: Sequence[DataFrame], goals: DataFrame, search: Sequence[str]) -> DataFrame:
-    """The latest exits that beat all earlier ones at their block and could still improve a route."""
-    is_exit = F.col("kind") == kernels.EXIT
-    arrivals = reduce(DataFrame.unionByName, passes).where(~is_exit)
+    """The latest exits that beat the known cost of their block and could still improve a route."""
+    unknown = F.lit(float("inf"))
     bounds = (
-        arrivals.unionByName(goals.withColumn("cost", F.lit(float("inf"))), allowMissingColumns=True)
+        _of_kind(passes, kernels.GOAL)
+        .unionByName(goals.withColumn("cost", unknown), allowMissingColumns=True)
         .groupBy(*search, *BLOCK)
         .agg(F.min("cost").alias("cost"))
         .groupBy(*search)
         .agg(F.count("*").alias("goals"), F.max("cost").alias("bound"))
     )
-    seeds = summary_join(_cheapest(passes[-1].where(is_exit), search), bounds, search, "inner")
-    if len(passes) > 1:
-        earlier = reduce(DataFrame.unionByName, passes[:-1]).where(is_exit)
-        records = earlier.groupBy(*search, *BLOCK).agg(F.min("cost").alias("record"))
-        seeds = seeds.join(records, [*search, *BLOCK], "left")
-        seeds = seeds.where(F.col("record").isNull() | (F.col("cost") < F.col("record"))).drop("record")
-    return seeds.where(F.col("cost") < F.col("bound"))
+    known = _of_kind(passes, kernels.BORDER).groupBy(*search, *BLOCK).agg(F.min("cost").alias("known"))
+    return (
+        summary_join(_of_kind(passes[-1:], kernels.EXIT), bounds, search, "inner")
+        .where(F.col("cost") < F.col("bound"))
+        .join(known, [*search, *BLOCK], "left")
+        .where(F.col("cost") < F.coalesce("known", unknown))
+        .drop("known")
+    )

@@ -13,7 +13,7 @@ from kerbwatch.ingest.enrichment import Dimension
 from kerbwatch.streaming.job import LiveJob, with_node_place
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.loads import Load
-from kerbwatch.warehouse.summaries import STATISTICS, mean_value, merged_statistics, statistics
+from kerbwatch.warehouse.summaries import STATISTICS, HourlyRollup, mean_value, merged_statistics, statistics
 from kerbwatch.warehouse.table import by_time
 
 STEP_SECONDS = 15 * MINUTE
@@ -46,6 +46,19 @@ class BlockWindows(LiveJob):
         return self.table.read().select(*self.KEY, "readings", mean_value(), "max_value")
 
 
+class LiveHourlyRollup(LiveJob):
+    """Folds every batch into the warehouse's hourly summary per node and sensor."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.rollup = HourlyRollup(warehouse)
+
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        self.rollup.merge(batch.withColumnRenamed("node_id", "vsn"), load)
+
+    def read(self) -> DataFrame:
+        return self.rollup.read()
+
+
 class SlidingAirMeans(LiveJob):
     """Each area's mean dust over an hour, advancing every 15 minutes."""
 

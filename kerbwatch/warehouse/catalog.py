@@ -15,8 +15,6 @@ from kerbwatch.session import scratch_folder
 from kerbwatch.warehouse.facts import CHUNK_SECONDS, FactTable
 from kerbwatch.warehouse.table import REQUIRED_PROPERTY, Slicing, Table, table_properties
 
-STAR_SCHEMA = ("observations", "sensors", "nodes")
-
 
 class Warehouse:
     """Opens the database ``name``, creating it, at ``location`` if given, when it doesn't exist."""
@@ -52,12 +50,15 @@ class Warehouse:
 
     def star_schema(self) -> dict[str, Table]:
         """The fact table and both dimensions by name, created if absent."""
-        return dict(zip(STAR_SCHEMA, (self.observations, self.sensors, self.nodes)))
+        return {"observations": self.observations, "sensors": self.sensors, "nodes": self.nodes}
 
     def reset(self) -> None:
-        """Drop the fact table and both dimensions with their rows, and create them empty."""
-        for name in STAR_SCHEMA:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}.{name}")
+        """Drop the fact table and both dimensions with their rows, and create them empty.
+
+        Nothing is dropped if one of the names belongs to a table that this library did not create.
+        """
+        for table in self.star_schema().values():
+            self.spark.sql(f"DROP TABLE {table.name}")
         self.star_schema()
 
     def describe(self) -> DataFrame:

@@ -67,7 +67,8 @@ def test_nearest_source_however_far(spark):
     assert_same_rows(found, expected)
 
 
-def test_cheapest_routes_with_long_detours_and_islands(spark):
+def test_cheapest_routes_with_long_detours_and_islands(spark, monkeypatch):
+    monkeypatch.setattr("kerbwatch.operators.paths._SEARCHES_PER_SHARD", 8)
     chance = random.Random(3)
     maps = [
         {cell: chance.choice((1.0, 1.5, 40.0)) for cell in [*scattered(4, 0.6, 8, 8), (30, 30)]},

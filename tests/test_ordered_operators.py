@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.times import DAY, period_number
 from kerbwatch.operators import intervals, ordering, series
-from tests.builders import frame
+from tests.builders import frame, plan_of
 from tests.comparison import assert_same_rows
 
 POINTS = "key string, ts bigint, value int"
@@ -72,6 +72,13 @@ def test_ties_share_their_count(spark):
     assert_same_rows(ordering.count_below(rows, ["key"], value, range_width=1.0), expected)
 
 
+def test_periods_without_a_key_are_joined_without_a_nested_loop(spark, capsys):
+    periods = frame(spark, "start_ts bigint, end_ts bigint", [(None, -5), (0, 3), (2, 4), (9, 7), (2**31, None)])
+    rows = frame(spark, "ts bigint", [(ts,) for ts in (None, -(2**35), -5, 0, 2, 4, 8, 2**31 - 1, 2**37)])
+    assert_same_rows(intervals.within_any(rows, periods), [(-(2**35),), (0,), (2,), (2**37,)])
+    assert "NestedLoop" not in plan_of(intervals.within_any(rows, periods), capsys)
+
+
 def test_the_covering_period_with_the_highest_priority_wins(spark):
     chance, periods = random.Random(9), []
     for key, count in (("one", 1), ("few", 4), ("many", 90)):
