@@ -1,4 +1,4 @@
-"""What the analyses share: which readings to trust, and the limits that they are judged by."""
+"""What the analyses share: which readings to trust, and the limits that they are held to."""
 
 from __future__ import annotations
 

@@ -75,7 +75,7 @@ WHERE hrf_number IS NOT NULL AND NOT EXISTS (
 
 RULE_VIOLATIONS = f"""
 WITH {DIGEST},
-judged AS (
+checked AS (
     SELECT node_id,
            CASE WHEN ts IS NULL THEN 'bad_time'
                 WHEN NOT EXISTS (FROM installations i WHERE i.node_id = h.node_id) THEN 'unlisted_node'
@@ -85,7 +85,7 @@ judged AS (
                 ELSE 'ok' END AS status
     FROM history h
 )
-SELECT node_id, status, count(*) AS readings FROM judged GROUP BY ALL
+SELECT node_id, status, count(*) AS readings FROM checked GROUP BY ALL
 """
 
 BACKFILLED_FACTS = f"""

@@ -230,6 +230,8 @@ class Table:
             return
         if set(old) & set(state.held):
             raise RuntimeError(f"{self.name} has an unfinished expiry; run it again first")
+        if any(partition.load_id == load.id for partition in self._stored_partitions()):
+            raise ValueError(f"{load} was already appended to {self.name}; a swap needs a load of its own")
         state.staged = load.id
         self._save(state)
         self._write(rows, load, sort_by)

@@ -15,6 +15,7 @@ from kerbwatch.warehouse.catalog import Warehouse
 from tests import odd_rows
 
 CASES_AT_ONCE = 6
+TASK_ATTEMPTS = 2
 
 
 def pytest_addoption(parser):
@@ -25,7 +26,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        f"local[*,{TASK_ATTEMPTS}]",
         {
             "spark.driver.memory": "3g",
             # The tests' jobs are over before the optimizing compiler would pay off.
@@ -57,7 +58,7 @@ def odd_dir(request, data_root, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def typical_dir(request, data_root) -> str:
-    """A dataset with enough ordinary readings to judge a model's accuracy by."""
+    """A dataset with enough ordinary readings to measure a model's accuracy on."""
     return request.config.getoption("--dataset") or str(data_root / "sf0.01")
 
 

@@ -65,6 +65,12 @@ def test_consolidation_keeps_every_row_and_the_spared_load(spark, table):
     assert len(table.partitions([0])) == 2 and table.partitions_of(Load("stream", 2))
 
 
+def test_an_appended_load_cannot_name_a_merge(spark, table):
+    with pytest.raises(ValueError, match="a load of its own"):
+        table.merge(frame(spark, COUNTS, [(5, 1)]), Load("first"), summed)
+    assert table.read().count() == 3
+
+
 def test_replacing_forgets_earlier_loads(spark, table):
     table.replace(frame(spark, COUNTS))
     assert table.read().isEmpty()
