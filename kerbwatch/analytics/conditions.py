@@ -22,6 +22,7 @@ WIDE_MEASURES = ("temperature", "humidity", "pm2_5", "pm10", "co", "no2", "o3",
 CORRELATED_MEASURES = ("humidity", "no2", "noise", "o3", "pm2_5", "temperature", "vehicles")
 EXCEEDANCE_LIMITS = {DUST: POOR_AIR_ABOVE, "noise": LOUD_ABOVE}
 BURDENS = {"heat": "temperature", "air": DUST, "noise": "noise", "congestion": "vehicles"}
+PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 DAYTIME_HOURS = (7, 21)
 
 
@@ -65,17 +66,13 @@ def area_percentiles(observations: DataFrame, sensors: DataFrame, rank_error: fl
 
     They come from mergeable sketches and are within ``rank_error`` of the exact rank.
     """
-    area = F.col("community_area")
-    scopes = F.when(area.isNull(), F.array(area)).otherwise(F.array(area, F.lit(None)))
-    percentiles = F.percentile_approx("value_hrf", [0.5, 0.95, 0.99], round(1 / rank_error))
-    return (
-        usable_readings(observations, sensors)
-        .withColumn("community_area", F.explode(scopes))
-        .groupBy("sensor_measure", "community_area")
-        .agg(
-            F.count("*").alias("readings"),
-            *(percentiles[place].alias(name) for place, name in enumerate(("p50", "p95", "p99"))),
-        )
+    readings = usable_readings(observations, sensors)
+    percentiles = F.percentile_approx("value_hrf", list(PERCENTILES.values()), round(1 / rank_error))
+    summary = [F.count("*").alias("readings"), *(percentiles[at].alias(name) for at, name in enumerate(PERCENTILES))]
+    areas = readings.where(present("community_area")).groupBy("community_area", "sensor_measure").agg(*summary)
+    city = readings.groupBy("sensor_measure").agg(*summary)
+    return areas.unionByName(city, allowMissingColumns=True).select(
+        "sensor_measure", "community_area", "readings", *PERCENTILES
     )
 
 

@@ -16,7 +16,7 @@ from kerbwatch.analytics.readings import (
     usable_readings,
 )
 from kerbwatch.functions.columns import present
-from kerbwatch.functions.grid import BLOCK, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
+from kerbwatch.functions.grid import BLOCK, BLOCK_HOUR, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
 from kerbwatch.functions.times import DAY, HOUR, MINUTE, day_start, hour_start, period_number, seconds_between
 from kerbwatch.operators.joins import summary_join
 from kerbwatch.operators.series import label_runs, latest_at, over_neighbors
@@ -27,8 +27,6 @@ from kerbwatch.warehouse.table import by_time
 CONTAMINANTS = (DUST, "no2", "o3")
 LONGEST_PING_GAP = 10 * MINUTE
 
-BLOCK_HOUR = (*BLOCK, "hour_ts")
-
 # 2^14 registers give a standard error of 0.8 percent in at most 16 KiB.
 _SKETCH_BITS = 14
 

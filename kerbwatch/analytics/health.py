@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from kerbwatch.analytics.readings import REQUIRED_COVERAGE, SERIES, block_levels, series_points, usable_readings
 from kerbwatch.functions.columns import any_of, present, with_costly_columns
-from kerbwatch.functions.grid import BLOCK, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
+from kerbwatch.functions.grid import BLOCK, BLOCK_HOUR, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
 from kerbwatch.functions.numbers import settled
 from kerbwatch.functions.sensors import equipment_letters
 from kerbwatch.functions.times import HOUR, day_start, hour_of_day, hour_start, seconds_between
+from kerbwatch.operators.joins import summary_join
 from kerbwatch.operators.series import label_runs, over_neighbors
+from kerbwatch.session import checkpoint
 
 # Each kind of equipment, with its letter in a node's description and the subsystem it reports as.
 EQUIPMENT = {"chemical": ("C", "chemsense"), "optical": ("A", "alphasense"), "dustbox": ("P", "dustbox")}
@@ -135,44 +137,64 @@ def spikes(observations: DataFrame, reach: int = 3, spreads: float = 6.0, margin
 def thermometer_bias(observations: DataFrame, sensors: DataFrame, suspect_above: float = 4.0) -> DataFrame:
     """Compare each node's hourly temperature with the median of the other nodes in the nine blocks around.
 
-    Each neighbourhood is ranked once. Leaving out a node's own samples, of which there are nine
-    at most, only shifts the median within a narrow band of ranks, so nodes are never paired up.
+    Leaving a node's own samples out of a neighbourhood, nine at most, only shifts its median within
+    a narrow band of middle values. That band is found once per neighbourhood, so nodes are never
+    paired up.
     """
     readings = usable_readings(observations, sensors, "temperature").where(present("vsn"))
     in_several_blocks = F.count("*").over(Window.partitionBy("vsn", "hour_ts")) > 1
-    samples = block_levels(readings, "vsn", hour_start()).withColumn("moved", in_several_blocks)
+    samples = checkpoint(block_levels(readings, "vsn", hour_start()).withColumn("moved", in_several_blocks))
     pools = copy_to_offsets(samples, SELF_AND_AROUND)
-    rising = Window.partitionBy(*BLOCK, "hour_ts").orderBy("level", "vsn")
-    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    most_own = len(SELF_AND_AROUND)
-    band_start = F.greatest(F.shiftright(F.col("size") - most_own - 1, 1), F.lit(0))
-    in_band = F.col("rank").between(band_start, band_start + most_own + 1)
+    at_centre = squared_offset() == 0
+    own = (
+        pools.where(at_centre | F.col("moved"))
+        .groupBy(*BLOCK_HOUR, "vsn")
+        .agg(
+            F.max(F.when(at_centre, F.col("level"))).alias("level"),
+            F.sort_array(F.collect_list("level")).alias("own_levels"),
+        )
+        .where(present("level"))
+    )
+    peers = F.col("size") - F.size("own_levels")
 
-    peers = F.col("size") - F.size("own_ranks")
+    def peer_at(rank: Column) -> Column:
+        def skip(place: Column, own_level: Column) -> Column:
+            return place + (own_level <= F.get("band", place)).cast("int")
 
-    def peer_at(place: Column) -> Column:
-        rank = F.aggregate("own_ranks", place, lambda found, own: found + (own <= found).cast("int"))
-        return F.get("band", (rank - band_start).cast("int"))
+        return F.get("band", F.aggregate("own_levels", (rank - F.col("band_start")).cast("int"), skip))
 
     return (
-        pools.withColumns({"rank": F.row_number().over(rising) - 1, "size": F.count("*").over(whole)})
-        .withColumn("band", F.collect_list(F.when(in_band, F.col("level"))).over(whole))
-        .where((squared_offset() == 0) | F.col("moved"))
-        .groupBy(*BLOCK, "hour_ts", "vsn")
-        .agg(
-            F.max(F.when(squared_offset() == 0, F.col("level"))).alias("own"),
-            F.sort_array(F.collect_list("rank")).alias("own_ranks"),
-            F.first("size").alias("size"),
-            F.first("band").alias("band"),
-        )
-        .where(present("own") & (peers >= 2))
+        summary_join(own, _middle_bands(pools, left_out=len(SELF_AND_AROUND)), BLOCK_HOUR)
+        .where(peers >= 2)
         .withColumn("peer", (peer_at(F.shiftright(peers - 1, 1)) + peer_at(F.shiftright(peers, 1))) / 2)
         .groupBy("vsn")
-        .agg(F.count("*").alias("samples"), F.avg("own").alias("own_mean"), F.avg("peer").alias("peer_mean"))
+        .agg(F.count("*").alias("samples"), F.avg("level").alias("own_mean"), F.avg("peer").alias("peer_mean"))
         .withColumn("suspect", settled(F.abs(F.col("own_mean") - F.col("peer_mean"))) > suspect_above)
     )
 
 
+def _middle_bands(pools: DataFrame, left_out: int) -> DataFrame:
+    """Per block and hour, the sorted levels that can be the median once up to ``left_out`` are removed.
+
+    ``band_start`` is the rank of the first of them among all ``size`` levels. Equal levels are
+    counted before they are sorted, so a crowded block costs one row per distinct level.
+    """
+    rising = Window.partitionBy(*BLOCK_HOUR).orderBy("level")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start, so_far = F.col("band_start"), F.col("so_far")
+    middle_pair = 2
+    in_band = F.least(so_far, start + left_out + middle_pair) - F.greatest(so_far - F.col("count"), start)
+    return (
+        pools.groupBy(*BLOCK_HOUR, "level")
+        .count()
+        .withColumns({"so_far": F.sum("count").over(rising), "size": F.sum("count").over(whole)})
+        .withColumn("band_start", F.greatest(F.shiftright(F.col("size") - left_out - 1, 1), F.lit(0)))
+        .where(in_band > 0)
+        .groupBy(*BLOCK_HOUR, "size", "band_start")
+        .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat("level", in_band.cast("int"))))).alias("band"))
+    )
+
+
 def declared_equipment(nodes: DataFrame) -> DataFrame:
     """Which equipment each node's description declares."""
     letters = equipment_letters("description")

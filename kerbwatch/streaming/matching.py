@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbwatch.analytics.exposure import BLOCK_HOUR
 from kerbwatch.analytics.readings import DUST, POOR_AIR_ABOVE, usable_readings
 from kerbwatch.functions.columns import present
-from kerbwatch.functions.grid import BLOCK, with_block
+from kerbwatch.functions.grid import BLOCK, BLOCK_HOUR, with_block
 from kerbwatch.functions.times import DAY, MINUTE, hour_start
 from kerbwatch.ingest import messages
 from kerbwatch.ingest.enrichment import Dimension

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbwatch.analytics.exposure import BLOCK_HOUR, true_pings
+from kerbwatch.analytics.exposure import true_pings
 from kerbwatch.analytics.readings import DUST, LOUD_ABOVE, POOR_AIR_ABOVE, usable_readings
 from kerbwatch.functions.columns import present
-from kerbwatch.functions.grid import BLOCK, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
+from kerbwatch.functions.grid import BLOCK, BLOCK_HOUR, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
 from kerbwatch.functions.numbers import settled
 from kerbwatch.functions.times import DAY, HOUR, MINUTE, hour_start, period_start
 from kerbwatch.ingest.enrichment import Dimension
