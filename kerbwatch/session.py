@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Results do not depend on them."""
@@ -66,6 +68,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new table in the shared folder and read it back.
+
+    Unlike a checkpoint the table is compressed and can be read by column. It stays in the folder.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    # Nothing reads the job's shuffle files again, so Spark may free them now and not at some later garbage collection.
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
+
+
 def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
     """A few local rows as a DataFrame. Arrow hands them to the JVM without starting Python workers."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -91,10 +120,4 @@ def loop_storage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
     """
     steps = itertools.count()
     with Location(spark, shared_folder(spark)).temporary_child() as folder:
-
-        def store(rows: DataFrame) -> DataFrame:
-            path = f"{folder.path}/step-{next(steps)}"
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
-
-        yield store
+        yield lambda rows: _written(rows, f"{folder.path}/step-{next(steps)}")
