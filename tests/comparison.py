@@ -27,9 +27,8 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "blob": "binary"}
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the dataset's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
