@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.analytics.readings import (
@@ -19,10 +19,10 @@ from kerbwatch.functions.columns import present
 from kerbwatch.functions.grid import BLOCK, BLOCK_HOUR, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
 from kerbwatch.functions.times import DAY, HOUR, MINUTE, day_start, hour_start, period_number, seconds_between
 from kerbwatch.operators.joins import summary_join
-from kerbwatch.operators.series import label_runs, latest_at, over_neighbors
+from kerbwatch.operators.series import label_runs, latest_at
 from kerbwatch.session import checkpoint
 from kerbwatch.warehouse.catalog import Warehouse
-from kerbwatch.warehouse.table import by_time
+from kerbwatch.warehouse.table import Fold, Slicing
 
 CONTAMINANTS = (DUST, "no2", "o3")
 LONGEST_PING_GAP = 10 * MINUTE
@@ -51,30 +51,52 @@ def daily_exposure(
 ) -> DataFrame:
     """Each resident's daily dose of each contaminant, in level times hours.
 
-    A ping lasts until the next one, ten minutes at most, at the hourly mean of its block.
+    A ping lasts until the next one, ten minutes at most, at the hourly mean of its block. Each
+    resident's day is sorted and summed in one shuffle; only its last ping looks at the days after it.
     """
     levels = (
         with_block(usable_readings(observations, sensors, *measures))
         .groupBy(*BLOCK, hour_start())
         .agg(*measure_means(measures))
     )
-    pings = over_neighbors(positions(traces), ["resident_id"], 1, lambda order: {"next_ts": F.lead("ts").over(order)})
-    duration = F.least(F.coalesce(seconds_between("ts", "next_ts"), F.lit(0)), F.lit(LONGEST_PING_GAP))
+    pings = summary_join(positions(traces).select("*", hour_start(), day_start()), levels, BLOCK_HOUR)
+    in_day, by_day = Window.partitionBy("resident_id", "day_ts"), Window.partitionBy("resident_id").orderBy("day_ts")
+
+    def lasting(ts: str, next_ts: Column) -> Column:
+        return F.least(F.coalesce(seconds_between(ts, next_ts), F.lit(0)), F.lit(LONGEST_PING_GAP))
+
     seconds = F.col("seconds")
-    per_measure = [
-        F.struct(
+
+    def covered(level: str) -> Column:
+        return F.when(present(level), seconds).otherwise(0)
+
+    def dose(level: str) -> Column:
+        return F.when(seconds > 0, F.col(level) * seconds)
+
+    days = (
+        pings.withColumn("seconds", lasting("ts", F.lead("ts").over(in_day.orderBy("ts"))))
+        .groupBy("resident_id", "day_ts")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max(F.struct("ts", *measures)).alias("last"),
+            F.sum(seconds).alias("tracked"),
+            F.struct(*(F.sum(covered(name)).alias(name) for name in measures)).alias("covered"),
+            F.struct(*(F.sum(dose(name)).alias(name) for name in measures)).alias("doses"),
+        )
+        .withColumn("seconds", lasting("last.ts", F.lead("first_ts").over(by_day)))
+    )
+
+    def with_last_ping(name: str) -> Column:
+        earlier, last = F.col("doses")[name], dose(f"last.{name}")
+        return F.struct(
             F.lit(name).alias("sensor_measure"),
-            F.sum(seconds).alias("tracked_seconds"),
-            F.sum(F.when(present(name), seconds).otherwise(0)).alias("covered_seconds"),
-            (F.sum(F.when(seconds > 0, F.col(name) * seconds)) / HOUR).alias("dose"),
+            (F.col("tracked") + seconds).alias("tracked_seconds"),
+            (F.col("covered")[name] + covered(f"last.{name}")).alias("covered_seconds"),
+            (F.coalesce(earlier + last, earlier, last) / HOUR).alias("dose"),
         )
-        for name in measures
-    ]
+
     return (
-        summary_join(pings.select("resident_id", *BLOCK, hour_start(), duration.alias("seconds")), levels, BLOCK_HOUR)
-        .groupBy("resident_id", day_start("hour_ts"))
-        .agg(F.array(per_measure).alias("measures"))
-        .select("resident_id", "day_ts", F.inline("measures"))
+        days.select("resident_id", "day_ts", F.inline(F.array(*map(with_last_ping, measures))))
         .withColumn("mean_level", F.try_divide(F.col("dose") * HOUR, "covered_seconds"))
     )
 
@@ -149,23 +171,19 @@ class ExposedResidents:
     """One HyperLogLog sketch per day of the residents who shared a block and hour with a poor reading."""
 
     def __init__(self, warehouse: Warehouse):
-        by_year = by_time("day_ts", 365 * DAY)
-        self.table = warehouse.table("exposed_residents", "day_ts bigint, residents binary", by_year)
+        by_year, united = Slicing("day_ts", 365 * DAY), Fold(["day_ts"], {"residents": "hll_union_agg(residents)"})
+        self.table = warehouse.table("exposed_residents", "day_ts bigint, residents binary", by_year, fold=united)
 
     def record(self, traces: DataFrame, observations: DataFrame, sensors: DataFrame) -> None:
         """Add these residents to their days' sketches. Adding the same ones again changes nothing."""
         poor = with_block(usable_readings(observations, sensors, DUST).where(F.col("value_hrf") > POOR_AIR_ABOVE))
         pings = true_pings(traces).select("resident_id", *BLOCK, hour_start())
-        sketches = checkpoint(
+        sketches = (
             summary_join(pings, poor.select(*BLOCK, hour_start()).distinct(), BLOCK_HOUR, "left_semi")
             .groupBy(day_start("hour_ts"))
             .agg(F.hll_sketch_agg("resident_id", _SKETCH_BITS).alias("residents"))
         )
-        self.table.merge(
-            sketches,
-            self.table.new_load("exposure"),
-            lambda rows: rows.groupBy("day_ts").agg(F.hll_union_agg("residents").alias("residents")),
-        )
+        self.table.append_batch(sketches, self.table.new_load("exposure"))
 
     def counts(self) -> DataFrame:
         """Estimated residents of each day, and of the seven days that end with it, from the sketches alone."""

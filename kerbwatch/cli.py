@@ -93,6 +93,7 @@ SETTINGS = {
     "job": {"choices": LIVE_JOBS},
     "advice": {"choices": RESIDENT_JOBS},
     "traces": {"help": "folder in which residents' positions land as Parquet"},
+    "plans": {"help": "Parquet with the destinations that residents have entered, for the advice on routes"},
     "name": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder with one Parquet file or folder per table"},
     "output": {"help": "folder to write to"},
@@ -214,9 +215,10 @@ class Commands:
 
     @command("[warehouse]")
     def consolidate(self) -> None:
-        """Merge the many small loads that a stream leaves in the fact table and quarantine, keeping every row."""
-        self._warehouse.observations.consolidate()
-        messages.quarantine(self._warehouse).consolidate()
+        """Merge the small loads of the fact table and quarantine, and free the files that earlier changes replaced."""
+        for table in (self._warehouse.observations, messages.quarantine(self._warehouse)):
+            table.drop_hidden()
+            table.consolidate(max_loads=1)
 
     @command("[warehouse]")
     def repair(self) -> None:
@@ -254,10 +256,13 @@ class Commands:
         """Keep one of the live tables current."""
         LIVE_JOBS[self.args.job](self._warehouse).start(self._topic.stream(), self._schedule).awaitTermination()
 
-    @command("advice topic traces checkpoint [interval] [once] [warehouse]")
+    @command("advice topic traces checkpoint [plans] [interval] [once] [warehouse]")
     def advise(self) -> None:
         """Keep residents' poor-air warnings or detours current."""
-        job = RESIDENT_JOBS[self.args.advice](self._warehouse, self._warehouse.nodes.read, self._warehouse.sensors.read)
+        inputs = [self._warehouse.nodes.read, self._warehouse.sensors.read]
+        if self.args.plans and self.args.advice == "routes":
+            inputs.append(lambda: self.spark.read.schema(schemas.TRIP_PLANS).parquet(self.args.plans))
+        job = RESIDENT_JOBS[self.args.advice](self._warehouse, *inputs)
         traces = stream_files(self.spark, self.args.traces, schemas.LOCATION_TRACES)
         job.start(self._topic.stream(), traces, self._schedule).awaitTermination()
 

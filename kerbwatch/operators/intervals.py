@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.columns import present
 from kerbwatch.functions.times import DAY, period_number
 from kerbwatch.operators.joins import lookup_join
 from kerbwatch.operators.ordering import sum_before
@@ -22,14 +23,14 @@ def flatten_periods(periods: DataFrame, keys: Sequence[str], priority: str) -> D
     """Cut the periods [start_ts, end_ts) of each key into pieces that don't overlap.
 
     Each piece keeps the other columns of the covering period with the highest ``priority``, which
-    must be unique. A null end is open; a period without a start covers nothing.
+    must be unique. A null end is open; a period without a start or key covers nothing.
 
     A key's borders are numbered, and each period is filed under the aligned runs of 1, 2, 4, ...
     pieces at its two ends, as in a segment tree. A piece then only has to look at the one run of
     each length that holds it, instead of at every period of its key.
     """
     details = [priority, *(name for name in periods.columns if name not in (*keys, priority, "start_ts", "end_ts"))]
-    periods = periods.fillna({"end_ts": DISTANT_FUTURE}).where(F.col("start_ts") < F.col("end_ts"))
+    periods = _covering(periods, keys)
     in_order = Window.partitionBy(*keys).orderBy("border")
     borders = (
         periods.groupBy(*keys, "start_ts", "end_ts")
@@ -64,7 +65,7 @@ def flatten_periods(periods: DataFrame, keys: Sequence[str], priority: str) -> D
 
 def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The unbroken stretches [start_ts, end_ts) that the periods of each key cover together."""
-    periods = periods.fillna({"end_ts": DISTANT_FUTURE}).where(F.col("start_ts") < F.col("end_ts"))
+    periods = _covering(periods, keys)
     in_order = Window.partitionBy(*keys).orderBy("start_ts")
     covered_until = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -121,3 +122,8 @@ def count_within(periods: DataFrame, events: DataFrame, name: str) -> DataFrame:
         bounded = bounded.join(earlier.toDF(bound, f"_before{bound}"), bound)
     within = F.greatest(F.col("_before_until") - F.col("_before_from"), F.lit(0))
     return bounded.select(*periods.columns, within.alias(name))
+
+
+def _covering(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The periods that some row could lie in. Those with a null key would all meet in one task for nothing."""
+    return periods.fillna({"end_ts": DISTANT_FUTURE}).where(present(*keys) & (F.col("start_ts") < F.col("end_ts")))

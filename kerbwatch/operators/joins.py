@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.columns import all_of
 from kerbwatch.operators.partitioning import rebalanced
-from kerbwatch.session import small_table
+from kerbwatch.sources.files import Location
 
 _BYTES_PER_FIELD = 8
-_SALTS_PER_PARTITION = 4
 _UNIT_SHIFT = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40}
+_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+# Sizes of lookups that are read from few files, by plan and files. They expire in case a plan reads more than those.
+_REMEMBERED_FILES, _REMEMBERED_SIZES, _REMEMBERED_SECONDS = 32, 256, 3600
+_sizes: dict[tuple, tuple[int, float]] = {}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -25,67 +30,54 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` against the broadcast limit.
+    """Measure ``rows`` against the broadcast limit, unless the same plan was measured on the same files.
 
     Estimates won't do: compressed files understate a table, and a database scan has none.
     """
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
+    files = sorted(rows.inputFiles())
+    if not 0 < len(files) <= _REMEMBERED_FILES:
+        return measured_size(rows) <= limit
+    key = (rows.semanticHash(), *((file, Location.of_uri(rows.sparkSession, file).version()) for file in files))
+    size, expiry = _sizes.get(key, (0, 0.0))
+    if expiry <= time.monotonic():
+        if len(_sizes) >= _REMEMBERED_SIZES:
+            _sizes.clear()
+        size, _ = _sizes[key] = measured_size(rows), time.monotonic() + _REMEMBERED_SECONDS
+    return size <= limit
+
+
+def measured_size(rows: DataFrame) -> int:
+    """About how many bytes ``rows`` take in memory."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    size = rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns))).first()[0]
-    return (size or 0) <= limit
+    return rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns))).first()[0] or 0
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a dimension: by broadcast if it measures small enough, else salted.
+    """Join ``rows`` to a dimension: by broadcast if it measures small enough, else as ``summary_join`` does.
 
     Rows match if their ``keys`` are equal and ``condition`` holds. ``how`` is inner, left,
-    left_semi or left_anti.
+    left_semi or left_anti. Nothing is run on ``rows``, so they may be a stream.
     """
-    if fits_in_broadcast(lookup):
-        return _join(rows, F.broadcast(lookup), keys, how, condition)
-    return salted_join(rows, lookup, keys, how, condition)
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
-) -> DataFrame:
-    """Shuffle join that spreads the heaviest keys of ``rows`` over several tasks.
-
-    With n shuffle partitions, the n heaviest keys are counted first. Any other key holds at most
-    an n-th of the rows. Each heavy key gets salts in proportion to its rows, and only its lookup
-    rows are copied, once per salt.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    heaviest = rows.groupBy(key_hash).count().orderBy(F.desc("count")).limit(partitions).collect()
-    heavy_rows = sum(count for _, count in heaviest)
-    shares = [(key, 1 + _SALTS_PER_PARTITION * partitions * count // heavy_rows) for key, count in heaviest]
-    salts = F.broadcast(small_table(rows.sparkSession, "_key_hash bigint, _salts int", shares))
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).join(salts, "_key_hash", "left").fillna({"_salts": 1})
-
-    # The input partition splits identical rows too, and unlike a random salt it is the same on a retry.
-    row_hash = F.hash(F.spark_partition_id(), *rows.columns)
-    left = with_salt_count(rows).select(*rows.columns, F.pmod(row_hash, F.col("_salts")).alias("_salt"))
-    right = with_salt_count(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
-    )
-    return _join(left, right.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = all_of(F.col(key) == F.col(name) for key, name in renamed.items())
+    if condition is not None:
+        matches &= condition
+    lookup = F.broadcast(lookup) if fits_in_broadcast(lookup) else _splittable(lookup, rows).hint("merge")
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def summary_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to an aggregate that is too costly to measure beforehand.
 
-    Adaptive execution broadcasts the summary if it turns out small and otherwise splits oversized
-    partitions. It only splits joins that read both sides straight from a shuffle, which an
-    aggregate on the join keys would not be, so the summary is redistributed first.
+    Adaptive execution broadcasts the summary if it turns out small, and otherwise splits the
+    partitions of heavy keys over several tasks.
     """
-    return rows.join(rebalanced(summary), list(keys), how)
+    return rows.join(_splittable(summary, rows), list(keys), how)
 
 
 def without_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,9 +86,13 @@ def without_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(seen, all_of(F.col(key).eqNullSafe(F.col(f"_seen_{key}")) for key in keys), "left_anti")
 
 
-def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = all_of(F.col(key) == F.col(name) for key, name in renamed.items())
-    if condition is not None:
-        matches &= condition
-    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+def _splittable(side: DataFrame, rows: DataFrame) -> DataFrame:
+    """Prepare a join of ``rows`` and ``side`` so that adaptive execution will split its heavy keys.
+
+    Spark splits only joins that read both sides straight from a shuffle, which an aggregate on the
+    join keys would not. It also declines where splitting costs a later shuffle, unless told
+    otherwise; a session that has made that choice itself keeps it.
+    """
+    if rows.sparkSession.conf.get(_SPLIT_SKEW, None) is None:
+        rows.sparkSession.conf.set(_SPLIT_SKEW, "true")
+    return rebalanced(side)

@@ -6,7 +6,9 @@ does everything between tiles.
 
 from __future__ import annotations
 
+import heapq
 import itertools
+import math
 import sys
 from collections.abc import Sequence
 
@@ -158,3 +160,48 @@ def _trace_back(cost: np.ndarray, seeds: pd.DataFrame, at: np.ndarray, search: n
         tail[walking] = digits[move] + tail[walking]
         at[walking] -= shifts[move]
     raise ArithmeticError("block costs differ too widely to be added as doubles")
+
+
+def ways_on(journeys: pd.DataFrame, ground: pd.DataFrame, reach: int, least_saving: float) -> pd.DataFrame:
+    """Add a way to each short journey: to its goal, or else to the reachable block that is nearest it.
+
+    The straight way is taken unless the cheapest one within ``reach`` blocks saves ``least_saving`` of its cost.
+    """
+    costs = dict(zip(zip(ground["cell_y"], ground["cell_x"]), ground["cost"]))
+    searches, ways = {}, []
+    for origin, goal in zip(zip(journeys["from_y"], journeys["from_x"]), zip(journeys["to_y"], journeys["to_x"])):
+        if origin not in costs:
+            ways.append(("unmonitored", None, None, None, False))
+            continue
+        if origin not in searches:
+            searches[origin] = _cheapest_within(costs, origin, reach)
+        found = searches[origin]
+        end = goal if goal in found else min(found, key=lambda block: (math.dist(block, goal), found[block]))
+        line = _straight_line(origin, end)
+        direct = round(sum((costs[block] for block in line[1:]), 0.0), 6) if costs.keys() >= set(line) else None
+        rerouted = direct is None or 0 < found[end][0] <= round((1 - least_saving) * direct, 6)
+        cost, route = found[end] if rerouted else (direct, line)
+        ways.append(("goal" if end == goal else "nearest", [f"{y},{x}" for y, x in route], cost, direct, rerouted))
+    columns = ["status", "route", "cost", "direct_cost", "rerouted"]
+    return journeys.join(pd.DataFrame(ways, journeys.index, columns, dtype=object))
+
+
+def _cheapest_within(costs: dict[tuple, float], origin: tuple, reach: int) -> dict[tuple, tuple]:
+    """The least cost and a route to every block that can be reached without going beyond ``reach``."""
+    found, front = {}, [(0.0, (origin,))]
+    while front:
+        cost, route = heapq.heappop(front)
+        if route[-1] not in found:
+            found[route[-1]] = cost, route
+            for block in ((route[-1][0] + dy, route[-1][1] + dx) for dy, dx in MOVES):
+                if block in costs and block not in found and _moves_between(origin, block) <= reach:
+                    heapq.heappush(front, (round(cost + costs[block], 6), (*route, block)))
+    return found
+
+
+def _straight_line(start: tuple, end: tuple) -> list[tuple]:
+    return [tuple(block) for block in np.linspace(start, end, _moves_between(start, end) + 1).round().astype(int).tolist()]
+
+
+def _moves_between(start: tuple, end: tuple) -> int:
+    return max(abs(start[0] - end[0]), abs(start[1] - end[1]))

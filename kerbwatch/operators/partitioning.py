@@ -16,5 +16,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def rebalanced(rows: DataFrame) -> DataFrame:
-    """Shuffle into partitions of even size. Hashing whole rows spares the sort that dealing them out needs."""
-    return rows.hint("rebalance", *map(F.col, rows.columns))
+    """Shuffle into partitions of even size. Hashing whole rows spares the sort that dealing them out needs.
+
+    The hash is a column of its own, so that Spark never takes the result to be partitioned by a join's keys.
+    """
+    return rows.withColumn("_lane", F.hash(*rows.columns)).hint("rebalance", F.col("_lane")).drop("_lane")

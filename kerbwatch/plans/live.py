@@ -94,7 +94,7 @@ def stream_resident_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_route_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The easiest way on for moving residents, by heat, dust, noise and traffic together."""
     data = Dataset(spark, data_dir)
-    job = RouteAdvice(Warehouse.scratch(spark), data.nodes, data.sensors)
+    job = RouteAdvice(Warehouse.scratch(spark), data.nodes, data.sensors, data.trip_plans)
     job.start(data.topic().stream(), data.trace_stream(), until_caught_up(spark)).awaitTermination()
     return job.read()
 

@@ -31,6 +31,9 @@ API_RECORD = "struct<timestamp: string, node_vsn: string, sensor_path: string, v
 API_PAGES = f"page_id bigint, fetched_at timestamp, data array<{API_RECORD}>"
 
 LOCATION_TRACES = f"resident_id bigint, ts bigint, lat {COORDINATE}, lon {COORDINATE}"
+TRIP_PLANS = (
+    f"plan_id bigint, resident_id bigint, start_ts bigint, end_ts bigint, dest_lat {COORDINATE}, dest_lon {COORDINATE}"
+)
 
 # Header names of the four CSV files of a digest.
 DIGEST_READING_FIELDS = ("timestamp", "node_id", "subsystem", "sensor", "parameter", "value_raw", "value_hrf")

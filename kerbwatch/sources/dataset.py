@@ -19,6 +19,10 @@ class Dataset:
         """Stored facts: one enriched reading per row."""
         return self._read("observations", schemas.OBSERVATIONS)
 
+    def observation_history(self) -> DataFrame:
+        """Older facts, thinned to a few readings a day."""
+        return self._read("observation_history", schemas.OBSERVATIONS)
+
     def nodes(self) -> DataFrame:
         return self._read("nodes", schemas.NODES)
 
@@ -48,6 +52,10 @@ class Dataset:
         """Positions sent by the residents' app."""
         return self._read("location_traces", schemas.LOCATION_TRACES)
 
+    def trip_plans(self) -> DataFrame:
+        """Destinations entered in the residents' app."""
+        return self._read("trip_plans", schemas.TRIP_PLANS)
+
     def trace_stream(self) -> DataFrame:
         return stream_files(self.spark, self._path("location_traces"), schemas.LOCATION_TRACES)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,11 @@ class Location:
         self._path = self._jvm.org.apache.hadoop.fs.Path(self.path)
         self._system = self._path.getFileSystem(self._settings)
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """The file at a percent-encoded address, as ``DataFrame.inputFiles`` gives it."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -34,6 +40,15 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def version(self) -> tuple[int, int]:
+        """This file's length and time of change, which differ once it has been rewritten."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
     def files(self) -> list[str]:
         """This file, or the files in this folder that Spark would read, in name order."""
         paths = (entry.getPath().toString() for entry in self._system.listStatus(self._path) if entry.isFile())
@@ -67,3 +82,14 @@ class Location:
             yield child
         finally:
             self._system.delete(child._path, True)
+
+
+def count_numbered(file_of: Callable[[int], Location]) -> int:
+    """How many of the files numbered 0, 1, 2, ... exist. Bisection finds out without listing them."""
+    known, beyond = -1, 0
+    while file_of(beyond).exists():
+        known, beyond = beyond, 2 * beyond + 1
+    while beyond - known > 1:
+        middle = (known + beyond) // 2
+        known, beyond = (middle, beyond) if file_of(middle).exists() else (known, middle)
+    return beyond

@@ -1,6 +1,7 @@
 """Structured Streaming jobs.
 
 Readings arrive days late and clocks jump by decades, so a watermark would either drop readings or
-never release its state. These jobs keep their state in warehouse tables instead. Each micro-batch
-is reduced first and then merged into only the slices that it touches, exactly once.
+never release its state. Instead, each micro-batch appends its partial results or changed keys to a
+warehouse table, which folds them when it is read. What a batch writes follows the size of the
+batch, and what it reads is at most the hours that it has news for.
 """

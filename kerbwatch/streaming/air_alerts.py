@@ -7,26 +7,52 @@ from pyspark.sql import functions as F
 
 from kerbwatch.analytics.readings import DUST, POOR_AIR_ABOVE, usable_readings
 from kerbwatch.functions.columns import present
-from kerbwatch.functions.times import DAY
+from kerbwatch.functions.times import DAY, hour_start
 from kerbwatch.ingest.enrichment import Dimension
-from kerbwatch.operators.joins import summary_join
-from kerbwatch.streaming.job import LiveJob
-from kerbwatch.streaming.status import NODE_BUCKETS
+from kerbwatch.operators.joins import lookup_join
+from kerbwatch.streaming.job import LiveJob, hours_of, rows_during
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.loads import Load
-from kerbwatch.warehouse.table import by_hash, by_time
+from kerbwatch.warehouse.table import Fold, Slicing
 
 RECOVERED_BELOW = 25.0
 
-_NODE_PERIOD = ("node_id", "period")
+_NODE_HOUR = ("node_id", "hour_ts")
+_SPELL = {
+    "first_ts": "bigint",
+    "raised_ts": "bigint",
+    "cleared_ts": "bigint",
+    "points": "bigint",
+    "raised_points": "bigint",
+    "peak": "double",
+    "opens_hour": "boolean",
+}
+# A spell between two low values is an alert as it stands; those at the ends of hours are joined up.
+_ALERTS = """
+WITH spells AS (
+    SELECT node_id, inline(spells) FROM {hours}
+), ends AS (
+    SELECT *, max(cleared_ts) OVER earlier AS last_low,
+           last(CASE WHEN cleared_ts IS NOT NULL THEN false WHEN raised_ts IS NOT NULL THEN true END, true)
+               OVER earlier AS was_open
+    FROM spells WHERE opens_hour OR cleared_ts IS NULL
+    WINDOW earlier AS (PARTITION BY node_id ORDER BY first_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT node_id, raised_ts, cleared_ts, raised_points AS points, peak
+FROM spells WHERE NOT opens_hour AND cleared_ts IS NOT NULL
+UNION ALL
+SELECT node_id, min(raised_ts) AS raised_ts, max(cleared_ts) AS cleared_ts,
+       sum(if(was_open, points, raised_points)) AS points, max(peak) AS peak
+FROM ends GROUP BY node_id, last_low HAVING count(ends.raised_ts) > 0
+"""
 
 
 class AirAlerts(LiveJob):
     """A value above ``raise_above`` opens an alert, and the next one below ``clear_below`` closes it.
 
     A late reading can split or extend any past alert, so all points are kept. They are not all
-    read again: each node's period is condensed to its spells between low values, a batch
-    condenses only the periods that it touches, and alerts are put together from the spells.
+    read again: each node's hour is condensed to its spells between low values, a batch condenses
+    only the hours that it touches, and the view ``air_alerts`` puts the spells together.
     """
 
     def __init__(
@@ -36,63 +62,53 @@ class AirAlerts(LiveJob):
         raise_above: float = POOR_AIR_ABOVE,
         clear_below: float = RECOVERED_BELOW,
         slice_seconds: int = DAY,
-        buckets: int = NODE_BUCKETS,
     ):
         self.sensors = sensors
         self.raise_above = raise_above
         self.clear_below = clear_below
         self.points = warehouse.table(
-            "air_alert_points", "node_id string, ts bigint, value_hrf double", by_time("ts", slice_seconds)
+            "air_alert_points", "node_id string, ts bigint, value_hrf double", Slicing("ts", slice_seconds)
         )
-        self.spells = warehouse.table(
-            "air_alert_spells",
-            "node_id string, first_ts bigint, raised_ts bigint, cleared_ts bigint, "
-            "points bigint, raised_points bigint, peak double, opens_period boolean",
-            by_time("first_ts", slice_seconds),
-        )
-        self.alerts = warehouse.table(
-            "air_alerts",
-            "node_id string, raised_ts bigint, cleared_ts bigint, points bigint, peak double",
-            by_hash("node_id", buckets),
+        spell = ", ".join(f"{name}: {kind}" for name, kind in _SPELL.items())
+        self.hours = warehouse.table(
+            "air_alert_hours",
+            f"node_id string, hour_ts bigint, readings bigint, spells array<struct<{spell}>>",
+            Slicing("hour_ts", slice_seconds),
+            # Readings are only ever added, so the version of an hour that saw the most is the latest.
+            fold=Fold(_NODE_HOUR, {"readings": "max(readings)", "spells": "max_by(spells, readings)"}),
         )
+        self._alerts = warehouse.view("air_alerts", _ALERTS, hours=self.hours)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.points.append_batch(usable_readings(batch, self.sensors(), DUST), load)
-        arrived = self.points.partitions_of(load)
-        if not arrived:
-            return
-        periods = [partition.slice for partition in arrived]
-        touched = self.points.scan(arrived).select(*_NODE_PERIOD).distinct()
-
-        points = summary_join(self.points.scan(self.points.partitions(periods)), touched, _NODE_PERIOD, "left_semi")
-        old = self.spells.partitions(periods)
-        unchanged = self.spells.scan(old).join(touched, list(_NODE_PERIOD), "left_anti")
-        self.spells.swap(old, unchanged.unionByName(self._spells(points), allowMissingColumns=True), load)
-
-        buckets = self.alerts.slices_of(touched)
-        affected = self.spells.read().where(self.alerts.slice_of_row.isin(buckets))
-        self.alerts.swap(self.alerts.partitions(buckets), self._alerts(affected), load)
+        dust = usable_readings(batch, self.sensors(), DUST)
+        self.points.append_batch(dust, load)
+        if hours := hours_of(dust):
+            touched = dust.select("node_id", hour_start()).distinct()
+            points = rows_during(self.points, hours).select("*", hour_start())
+            self.hours.append_batch(self._condensed(lookup_join(points, touched, _NODE_HOUR, "left_semi")), load)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return self._alerts()
 
-    def _spells(self, points: DataFrame) -> DataFrame:
-        """Cut each node's period after every low value.
+    def _condensed(self, points: DataFrame) -> DataFrame:
+        """Cut each node's hour after every low value.
 
         Spells without a high value are dropped, except the first: it may carry on an open alert.
         """
         value = F.col("value_hrf")
         is_low = value < self.clear_below
-        in_order = Window.partitionBy("node_id", "period").orderBy("ts")
+        in_order = Window.partitionBy(*_NODE_HOUR).orderBy("ts")
         last_low = F.max(F.when(is_low, F.col("ts"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         signal = F.when(is_low, False).when(value > self.raise_above, True)
         is_open = F.last(signal, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        spell = F.when(F.col("opens_hour") | present("raised_ts"), F.struct(*_SPELL))
         return (
-            points.groupBy("node_id", "period", "ts")
-            .agg(F.max(value).alias("value_hrf"))
+            points.groupBy(*_NODE_HOUR, "ts")
+            .agg(F.max(value).alias("value_hrf"), F.count("*").alias("readings"))
             .withColumns({"last_low": last_low, "is_open": is_open})
-            .groupBy("node_id", "period", "last_low")
+            .groupBy(*_NODE_HOUR, "last_low")
             .agg(
+                F.sum("readings").alias("readings"),
                 F.min("ts").alias("first_ts"),
                 F.min(F.when(F.col("is_open"), F.col("ts"))).alias("raised_ts"),
                 F.max(F.when(is_low, F.col("ts"))).alias("cleared_ts"),
@@ -100,27 +116,7 @@ class AirAlerts(LiveJob):
                 F.count_if("is_open").alias("raised_points"),
                 F.max(value).alias("peak"),
             )
-            .withColumn("opens_period", F.col("last_low").isNull())
-            .where(F.col("opens_period") | present("raised_ts"))
-        )
-
-    def _alerts(self, spells: DataFrame) -> DataFrame:
-        """A spell between two low values is an alert as it stands; the two at a period's ends are joined up."""
-        is_whole = ~F.col("opens_period") & present("cleared_ts")
-        earlier = Window.partitionBy("node_id").orderBy("first_ts").rowsBetween(Window.unboundedPreceding, -1)
-        ends_open = F.when(present("cleared_ts"), False).when(present("raised_ts"), True)
-        joined = (
-            spells.where(~is_whole)
-            .withColumn("last_low", F.max("cleared_ts").over(earlier))
-            .withColumn("was_open", F.last(ends_open, ignorenulls=True).over(earlier))
-            .groupBy("node_id", "last_low")
-            .agg(
-                F.min("raised_ts").alias("raised_ts"),
-                F.max("cleared_ts").alias("cleared_ts"),
-                F.sum(F.when(F.col("was_open"), F.col("points")).otherwise(F.col("raised_points"))).alias("points"),
-                F.max("peak").alias("peak"),
-            )
-            .where(present("raised_ts"))
+            .withColumn("opens_hour", F.col("last_low").isNull())
+            .groupBy(*_NODE_HOUR)
+            .agg(F.sum("readings").alias("readings"), F.collect_list(spell).alias("spells"))
         )
-        whole = spells.where(is_whole).withColumn("points", F.col("raised_points"))
-        return whole.select(self.alerts.columns).unionByName(joined.select(self.alerts.columns))

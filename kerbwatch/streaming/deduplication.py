@@ -7,31 +7,32 @@ from pyspark.sql import DataFrame
 from kerbwatch.functions.columns import present
 from kerbwatch.functions.times import DAY
 from kerbwatch.ingest import messages
-from kerbwatch.operators.joins import without_rows
+from kerbwatch.operators.joins import lookup_join, without_rows
 from kerbwatch.schemas import READING_COLUMNS
-from kerbwatch.streaming.job import LiveJob
+from kerbwatch.streaming.job import LiveJob, hours_of, rows_during
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.loads import Load
-from kerbwatch.warehouse.table import by_time
+from kerbwatch.warehouse.table import Slicing
 
 
 class DistinctReadings(LiveJob):
-    """The output is its own memory: a copy has the same ``ts``, so only that slice has to be searched."""
+    """The output is its own memory: a copy has the same ``ts``, so only that hour has to be searched."""
 
     def __init__(self, warehouse: Warehouse, slice_seconds: int = DAY):
         self.table = warehouse.table(
             "distinct_readings",
             "ts bigint, node_id string, sensor_path string, value_hrf double",
-            by_time("ts", slice_seconds),
+            Slicing("ts", slice_seconds),
         )
 
     def prepare(self, topic_messages: DataFrame) -> DataFrame:
         return messages.parse(topic_messages).where(present("ts", "node_id", "sensor_path")).select(*READING_COLUMNS)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.table.consolidate(spare=load)
-        earlier = [partition for partition in self.table.partitions_for(batch) if partition.load_id != load.id]
-        self.table.append(without_rows(batch.distinct(), self.table.read(earlier), READING_COLUMNS), load)
+        moments = batch.select("node_id", "ts").distinct()
+        earlier = rows_during(self.table, hours_of(batch), without=load)
+        seen = lookup_join(earlier, moments, moments.columns, "left_semi")
+        self.table.append_batch(without_rows(batch.distinct(), seen, READING_COLUMNS), load)
 
     def read(self) -> DataFrame:
         return self.table.read()

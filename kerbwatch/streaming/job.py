@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbwatch.functions.columns import any_of
+from kerbwatch.functions.times import HOUR, period_number
 from kerbwatch.ingest import messages
 from kerbwatch.operators.joins import lookup_join
 from kerbwatch.schemas import READING_COLUMNS
 from kerbwatch.streaming.batches import Schedule, start_batches
 from kerbwatch.warehouse.loads import Load
+from kerbwatch.warehouse.table import Table
+
+_PUSHED_RANGES = 64
 
 
 class LiveJob(ABC):
@@ -42,3 +48,40 @@ def with_node_place(readings: DataFrame, nodes: DataFrame) -> DataFrame:
         .select(F.col("vsn").alias("node_id"), "place.*")
     )
     return lookup_join(readings, places, ["node_id"], "inner")
+
+
+def hours_of(batch: DataFrame, later: int = 0) -> set[int]:
+    """The numbers of the hours in which a batch has a ``ts``, and of those that begin up to ``later`` seconds after."""
+    found = [hour for (hour,) in batch.select(period_number("ts", HOUR)).distinct().collect()]
+    return {hour + ahead for hour in found for ahead in range(-(-later // HOUR) + 1)}
+
+
+def during(ts: str, hours: Collection[int], earlier: int = 0) -> Column:
+    """Whether a time lies in one of the numbered ``hours``, or in one that ends up to ``earlier`` seconds before.
+
+    Runs of hours are given as plain ranges, by which a Parquet scan skips the rest, unless there are very many.
+    """
+    hours = _widened(hours, earlier)
+    firsts, lasts = (sorted(hour for hour in hours if hour + step not in hours) for step in (-1, 1))
+    if len(firsts) > _PUSHED_RANGES:
+        return period_number(ts, HOUR).isin(sorted(hours))
+    return any_of(
+        F.col(ts).between(max(first * HOUR, -(2**63)), min((last + 1) * HOUR, 2**63) - 1)
+        for first, last in zip(firsts, lasts)
+    )
+
+
+def rows_during(table: Table, hours: Collection[int], earlier: int = 0, without: Load | None = None) -> DataFrame:
+    """The rows of a sliced table ``during`` some hours, leaving out what the load ``without`` wrote."""
+    size = table.slice_size
+    slices = {
+        number
+        for hour in _widened(hours, earlier)
+        for number in range(hour * HOUR // size, ((hour + 1) * HOUR - 1) // size + 1)
+    }
+    partitions = [partition for partition in table.partitions(slices) if not without or partition.load_id != without.id]
+    return table.read(partitions).where(during(table.slicing.ts, hours, earlier))
+
+
+def _widened(hours: Collection[int], earlier: int) -> set[int]:
+    return {hour + back for hour in hours for back in range(-earlier // HOUR, 1)}

@@ -12,60 +12,71 @@ from kerbwatch.functions.grid import BLOCK, BLOCK_HOUR, with_block
 from kerbwatch.functions.times import DAY, MINUTE, hour_start
 from kerbwatch.ingest import messages
 from kerbwatch.ingest.enrichment import Dimension
-from kerbwatch.operators.joins import summary_join
+from kerbwatch.operators.joins import lookup_join, summary_join
 from kerbwatch.operators.series import latest_at
 from kerbwatch.schemas import MESSAGE_KEY, READING_COLUMNS
 from kerbwatch.streaming.batches import Schedule, start_batches
-from kerbwatch.streaming.job import LiveJob, with_node_place
+from kerbwatch.streaming.job import LiveJob, hours_of, rows_during, with_node_place
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.loads import Load
-from kerbwatch.warehouse.table import Partition, by_time
+from kerbwatch.warehouse.table import Fold, Slicing
 
 HUMIDITY_MAX_AGE = 30 * MINUTE
 
 
 class DustHumidityPairs(LiveJob):
-    """Each dust message with its node's latest humidity, since damp air distorts dust sensors."""
+    """Each dust message with its node's latest humidity, since damp air distorts dust sensors.
+
+    More humidity readings can only give a message a later or larger match, so its best pair is the current one.
+    """
+
+    DUST_MESSAGE = (*MESSAGE_KEY, "node_id", "ts", DUST)
+    BEST = {"humidity_ts": "max(humidity_ts)", "humidity": "max(struct(humidity_ts, humidity)).humidity"}
 
     def __init__(
         self, warehouse: Warehouse, sensors: Dimension, max_age: int = HUMIDITY_MAX_AGE, slice_seconds: int = DAY
     ):
-        if max_age > slice_seconds:
-            raise ValueError("a humidity reading must not reach beyond the next slice")
         self.sensors = sensors
         self.max_age = max_age
         self.humidity = warehouse.table(
-            "humidity_readings", "node_id string, ts bigint, value_hrf double", by_time("ts", slice_seconds)
+            "humidity_readings", "node_id string, ts bigint, value_hrf double", Slicing("ts", slice_seconds)
         )
         self.pairs = warehouse.table(
             "dust_humidity_pairs",
             "topic_partition int, topic_offset bigint, node_id string, ts bigint, pm2_5 double, "
             "humidity_ts bigint, humidity double",
-            by_time("ts", slice_seconds),
+            Slicing("ts", slice_seconds),
+            fold=Fold(self.DUST_MESSAGE, self.BEST),
         )
 
     def prepare(self, topic_messages: DataFrame) -> DataFrame:
         return messages.complete_readings(topic_messages).select(*MESSAGE_KEY, *READING_COLUMNS)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
+        """Pair the new dust messages, and those stored ones for which the batch has a better match."""
         readings = usable_readings(batch, self.sensors(), DUST, "humidity")
         self.humidity.append_batch(readings.where(F.col("sensor_measure") == "humidity"), load)
-        new_dust = readings.where(F.col("sensor_measure") == DUST).withColumnRenamed("value_hrf", DUST)
+        hours, nodes = hours_of(readings, later=self.max_age), readings.select("node_id").distinct()
+
+        def of_these_nodes(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, nodes, ["node_id"], "left_semi")
 
-        reach = F.when(F.col("sensor_measure") == "humidity", F.try_add("ts", F.lit(self.max_age)))
-        slices = self.pairs.slices_of(readings.select(F.explode(F.array_compact(F.array("ts", reach))).alias("ts")))
-        old = self.pairs.partitions(slices)
-        columns = [*MESSAGE_KEY, "node_id", "ts", DUST]
-        dust = self.pairs.read(old).select(columns).unionByName(new_dust.select(columns))
+        pair = F.struct("humidity_ts", "humidity")
+        new = readings.where(F.col("sensor_measure") == DUST).withColumnRenamed("value_hrf", DUST)
+        old = of_these_nodes(rows_during(self.pairs, hours, without=load))
+        dust = old.select(*self.DUST_MESSAGE, pair.alias("before")).unionByName(
+            new.select(*self.DUST_MESSAGE), allowMissingColumns=True
+        )
         humidity = (
-            self.humidity.read(self.humidity.partitions([*slices, *(number - 1 for number in slices)]))
+            of_these_nodes(rows_during(self.humidity, hours, earlier=self.max_age))
             .groupBy("node_id", "ts")
             .agg(F.max("value_hrf").alias("humidity"))
         )
         matches = latest_at(dust.select("node_id", "ts").distinct(), humidity, ["node_id"], self.max_age).select(
             "node_id", "ts", F.col("latest.ts").alias("humidity_ts"), "latest.humidity"
         )
-        self.pairs.swap(old, summary_join(dust, matches, ["node_id", "ts"]), load)
+        paired = summary_join(dust, matches, ["node_id", "ts"])
+        self.pairs.append_batch(paired.where(~pair.eqNullSafe(F.col("before"))), load)
 
     def read(self) -> DataFrame:
         return self.pairs.read()
@@ -90,11 +101,16 @@ class ResidentAlerts:
     def __init__(self, warehouse: Warehouse, nodes: Dimension, sensors: Dimension, slice_seconds: int = DAY):
         self.nodes = nodes
         self.sensors = sensors
-        block_hour, slicing = "cell_y int, cell_x int, hour_ts bigint", by_time("hour_ts", slice_seconds)
+        block_hour, slicing = "cell_y int, cell_x int, hour_ts bigint", Slicing("hour_ts", slice_seconds)
         visit = f"resident_id bigint, {block_hour}, first_ping_ts bigint"
-        self.visits = warehouse.table("resident_visits", visit, slicing)
-        self.poor_air = warehouse.table("poor_air_blocks", f"{block_hour}, peak double", slicing)
-        self.warnings = warehouse.table("resident_alerts", f"{visit}, peak double", slicing)
+        key, first, peak = ("resident_id", *BLOCK_HOUR), {"first_ping_ts": "min(first_ping_ts)"}, {"peak": "max(peak)"}
+        self.visits = warehouse.table("resident_visits", visit, slicing, fold=Fold(key, first))
+        self.poor_air = warehouse.table(
+            "poor_air_blocks", f"{block_hour}, peak double", slicing, fold=Fold(BLOCK_HOUR, peak)
+        )
+        self.warnings = warehouse.table(
+            "resident_alerts", f"{visit}, peak double", slicing, fold=Fold(key, first | peak)
+        )
 
     def start(self, topic_messages: DataFrame, traces: DataFrame, schedule: Schedule) -> StreamingQuery:
         return start_batches(readings_and_pings(topic_messages, traces), self.apply, schedule)
@@ -104,25 +120,15 @@ class ResidentAlerts:
         readings, pings = split(batch)
         poor = usable_readings(readings.where(F.col("value_hrf") > POOR_AIR_ABOVE), self.sensors(), DUST)
         poor = with_block(with_node_place(poor, self.nodes()))
-        self.poor_air.append_batch(poor.groupBy(*BLOCK, hour_start()).agg(F.max("value_hrf").alias("peak")), load)
+        new_air = poor.groupBy(*BLOCK, hour_start()).agg(F.max("value_hrf").alias("peak"))
         visits = with_block(pings).groupBy("resident_id", *BLOCK, hour_start()).agg(F.min("ts").alias("first_ping_ts"))
+        self.poor_air.append_batch(new_air, load)
         self.visits.append_batch(visits, load)
 
-        new_visits, new_air = self.visits.partitions_of(load), self.poor_air.partitions_of(load)
-        all_air = self.poor_air.partitions(partition.slice for partition in new_visits)
-        earlier_visits = sorted(set(self.visits.partitions(partition.slice for partition in new_air)) - set(new_visits))
-        matches = self._match(new_visits, all_air).unionByName(self._match(earlier_visits, new_air))
-        self.warnings.merge(matches, load, self._once)
+        hours = hours_of(batch)
+        of_new_visits = summary_join(visits, rows_during(self.poor_air, hours), BLOCK_HOUR, "inner")
+        of_new_air = lookup_join(rows_during(self.visits, hours, without=load), new_air, BLOCK_HOUR, "inner")
+        self.warnings.append_batch(self.warnings.fold(of_new_visits.unionByName(of_new_air)), load)
 
     def read(self) -> DataFrame:
         return self.warnings.read()
-
-    def _match(self, visits: list[Partition], air: list[Partition]) -> DataFrame:
-        peaks = self.poor_air.read(air).groupBy(*BLOCK_HOUR).agg(F.max("peak").alias("peak"))
-        return summary_join(self.visits.read(visits), peaks, BLOCK_HOUR, "inner")
-
-    @staticmethod
-    def _once(warnings: DataFrame) -> DataFrame:
-        return warnings.groupBy("resident_id", *BLOCK_HOUR).agg(
-            F.min("first_ping_ts").alias("first_ping_ts"), F.max("peak").alias("peak")
-        )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,18 +12,20 @@ from kerbwatch.analytics.readings import DUST, LOUD_ABOVE, POOR_AIR_ABOVE, usabl
 from kerbwatch.functions.columns import present
 from kerbwatch.functions.grid import BLOCK, BLOCK_HOUR, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
 from kerbwatch.functions.numbers import settled
-from kerbwatch.functions.times import DAY, HOUR, MINUTE, hour_start, period_start
+from kerbwatch.functions.times import DAY, HOUR, MINUTE, hour_start, period_number, period_start
 from kerbwatch.ingest.enrichment import Dimension
+from kerbwatch.operators import kernels
 from kerbwatch.operators.joins import summary_join
-from kerbwatch.operators.paths import JOURNEY, cheapest_routes
+from kerbwatch.operators.paths import JOURNEY
+from kerbwatch.operators.series import latest_at
 from kerbwatch.schemas import COORDINATE
-from kerbwatch.session import checkpoint
+from kerbwatch.session import cached
 from kerbwatch.streaming.batches import Schedule, start_batches
-from kerbwatch.streaming.job import with_node_place
+from kerbwatch.streaming.job import during, hours_of, rows_during, with_node_place
 from kerbwatch.streaming.matching import readings_and_pings, split
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.loads import Load
-from kerbwatch.warehouse.table import by_time
+from kerbwatch.warehouse.table import Fold, Slicing
 
 # Per measure, the level up to which it does no harm and the level at which it counts as one full strain.
 STRAIN_SCALES = {
@@ -34,41 +37,65 @@ STRAIN_SCALES = {
 UNKNOWN_STRAIN = 0.5
 ADVICE_SECONDS = 15 * MINUTE
 BLOCKS_AHEAD = 4
+DETOUR_BLOCKS = 2 * BLOCKS_AHEAD
 LEAST_SAVING = 0.1
+PLAN_LASTS = DAY
 
 # Degrees that a resident must cover in a quarter hour to count as moving: a fifth of a block.
 _LEAST_STRIDE = 0.002
+_TILE_SIDE = 32
+_WINDOW = ("resident_id", "window_ts", "hour_ts")
+_JOURNEY = ", ".join(f"{name} int" for name in JOURNEY)
+_WAY = "status string, route array<string>, cost double, direct_cost double, rerouted boolean"
 
 
 class RouteAdvice:
     """For each resident and quarter hour in which they move, the easiest way on.
 
-    The app sends no destinations, so the goal is the block four ahead along their heading.
-    Entering a block costs 1 plus its four strains, from the readings of this hour and the last.
-    A block without a sensor takes the mean of its neighbours. Residents further than that from
-    any reading get no advice, and a detour is advised only if it saves a tenth of the cost. Every
-    batch works out anew the hours that it has news for.
+    The goal lies up to four blocks towards the destination that they last entered in ``plans``, or
+    four blocks along their heading if none is in force. Entering a block costs 1 plus its four
+    strains, from the readings of this hour and the last; a block without a sensor takes the mean of
+    its neighbours. A detour stays within eight blocks of the resident, and is advised only if it
+    saves a tenth of the cost.
+
+    Every moving resident gets a row, with one of three values of ``status``: the route ends at the
+    "goal"; it ends at the reachable block "nearest" the goal; or they are on "unmonitored" ground
+    and have no route. A batch looks at the hours that it has news for and stores what changed.
     """
 
-    def __init__(self, warehouse: Warehouse, nodes: Dimension, sensors: Dimension, slice_seconds: int = DAY):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        nodes: Dimension,
+        sensors: Dimension,
+        plans: Dimension | None = None,
+        slice_seconds: int = DAY,
+    ):
         self.nodes = nodes
         self.sensors = sensors
-        slicing = by_time("hour_ts", slice_seconds)
+        self.plans = plans
+        slicing, window = Slicing("hour_ts", slice_seconds), "resident_id bigint, window_ts bigint, hour_ts bigint"
         fix = f"struct<ts: bigint, lat: {COORDINATE}, lon: {COORDINATE}>"
         self.conditions = warehouse.table(
             "route_conditions",
             "cell_y int, cell_x int, hour_ts bigint, sensor_measure string, readings bigint, total double",
             slicing,
+            fold=Fold((*BLOCK_HOUR, "sensor_measure"), {"readings": "sum(readings)", "total": "sum(total)"}),
         )
         self.movements = warehouse.table(
-            "route_movements", f"resident_id bigint, window_ts bigint, hour_ts bigint, first {fix}, last {fix}", slicing
+            "route_movements",
+            f"{window}, first {fix}, last {fix}",
+            slicing,
+            fold=Fold(_WINDOW, {"first": "min(first)", "last": "max(last)"}),
         )
-        self.advice = warehouse.table(
-            "route_advice",
-            "resident_id bigint, ts bigint, hour_ts bigint, from_y int, from_x int, to_y int, to_x int, "
-            "route array<string>, cost double, direct_cost double, rerouted boolean",
+        self.revisions = warehouse.table(
+            "route_revisions",
+            f"{window}, revision bigint, advice struct<ts bigint, {_JOURNEY}, planned boolean, {_WAY}>",
             slicing,
+            fold=Fold(_WINDOW, {"revision": "max(revision)", "advice": "max_by(advice, revision)"}),
         )
+        current = "SELECT resident_id, advice.* FROM {revisions} WHERE advice IS NOT NULL"
+        self._advice = warehouse.view("route_advice", current, revisions=self.revisions)
 
     def start(self, topic_messages: DataFrame, traces: DataFrame, schedule: Schedule) -> StreamingQuery:
         return start_batches(readings_and_pings(topic_messages, traces), self.apply, schedule)
@@ -78,26 +105,19 @@ class RouteAdvice:
         self.conditions.append_batch(self._conditions(readings), load)
         self.movements.append_batch(self._movements(pings), load)
 
-        arrived = [(table, table.partitions_of(load)) for table in (self.conditions, self.movements)]
-        slices = {partition.slice for _, partitions in arrived for partition in partitions}
-        measured = self.conditions.partitions(slices)
-        if not measured:
-            return
-        slices = {partition.slice for partition in measured}
-        hours = DataFrame.union(*(table.read(partitions).select("hour_ts") for table, partitions in arrived)).distinct()
-
-        def with_news(rows: DataFrame) -> DataFrame:
-            return summary_join(rows, hours, ["hour_ts"], "left_semi")
-
-        ground = block_costs(with_news(self.conditions.read(measured)))
-        journeys = headings(with_news(self.movements.read(self.movements.partitions(slices))))
-        old = self.advice.partitions(slices)
-        unchanged = summary_join(self.advice.read(old), hours, ["hour_ts"], "left_anti")
-        self.advice.swap(old, unchanged.unionByName(advise(journeys, ground)), load)
+        hours = hours_of(batch, later=HOUR)
+        plans = self.plans().where(during("start_ts", hours, earlier=PLAN_LASTS)) if self.plans else None
+        with cached(journeys(rows_during(self.movements, hours), plans)) as moving:
+            ways = easiest_ways(moving, block_costs(rows_during(self.conditions, hours)))
+            advice = F.struct("ts", *JOURNEY, "planned", "status", "route", "cost", "direct_cost", "rerouted")
+            new = summary_join(moving, ways, ["hour_ts", *JOURNEY]).select(*_WINDOW, advice.alias("advice"))
+            old = rows_during(self.revisions, hours, without=load).withColumnRenamed("advice", "before")
+            changed = new.join(old, list(_WINDOW), "full").where(~F.col("advice").eqNullSafe(F.col("before")))
+            self.revisions.append_batch(changed.withColumn("revision", F.coalesce("revision", F.lit(0)) + 1), load)
 
     def read(self) -> DataFrame:
-        """``direct_cost`` is that of the straight way, null if it leaves the monitored ground."""
-        return self.advice.read().drop("hour_ts")
+        """``direct_cost`` is that of the straight way to the route's end, null if it leaves the monitored ground."""
+        return self._advice()
 
     def _conditions(self, readings: DataFrame) -> DataFrame:
         placed = with_block(with_node_place(usable_readings(readings, self.sensors(), *STRAIN_SCALES), self.nodes()))
@@ -119,59 +139,56 @@ class RouteAdvice:
 
 def block_costs(conditions: DataFrame) -> DataFrame:
     """The cost of entering each block at or beside a measured one, per hour."""
-    levels = conditions.groupBy(*BLOCK_HOUR, "sensor_measure").agg((F.sum("total") / F.sum("readings")).alias("level"))
+    level = F.col("total") / F.col("readings")
 
     def strain(measure: str, harmless: float, full: float) -> Column:
-        share = F.greatest((F.col("level") - harmless) / (full - harmless), F.lit(0.0))
+        share = F.greatest((level - harmless) / (full - harmless), F.lit(0.0))
         nearby = F.when(F.col("sensor_measure") == measure, share)
         return F.coalesce(F.max(F.when(squared_offset() == 0, nearby)), F.avg(nearby), F.lit(UNKNOWN_STRAIN))
 
     cost = 1 + sum(strain(measure, *scale) for measure, scale in STRAIN_SCALES.items())
-    return copy_to_offsets(levels, SELF_AND_AROUND).groupBy(*BLOCK_HOUR).agg(settled(cost).alias("cost"))
-
-
-def headings(movements: DataFrame) -> DataFrame:
-    """A journey from each moving resident's last block of a quarter hour to the block they are heading for."""
-    north, east = (F.col(f"last.{axis}") - F.col(f"first.{axis}") for axis in ("lat", "lon"))
-    stride = F.greatest(F.abs(north), F.abs(east))
-
-    def ahead(cell: str, moved: Column) -> Column:
-        return F.col(cell) + F.round(F.try_divide(BLOCKS_AHEAD * moved, stride)).cast("int")
-
-    moved = movements.groupBy("resident_id", "window_ts", "hour_ts").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    )
-    return with_block(moved.where(stride >= _LEAST_STRIDE).select("*", "last.*")).select(
-        "resident_id",
-        "ts",
-        "hour_ts",
-        F.col("cell_y").alias("from_y"),
-        F.col("cell_x").alias("from_x"),
-        ahead("cell_y", north).alias("to_y"),
-        ahead("cell_x", east).alias("to_x"),
-    )
-
-
-def advise(journeys: DataFrame, ground: DataFrame) -> DataFrame:
-    """A route for each journey that has one: the straight way, unless the cheapest is clearly better."""
-    journeys, ground = checkpoint(journeys), checkpoint(ground)
-    key = ["hour_ts", *JOURNEY]
-    cheapest = cheapest_routes(journeys, ground, ["hour_ts"]).where(present("cost"))
-
-    def on_line(start: str, end: str) -> Column:
-        return F.col(start) + F.round((F.col(end) - F.col(start)) * F.col("step") / BLOCKS_AHEAD).cast("int")
-
-    straight = (
-        cheapest.select(*key, F.explode(F.lit(list(range(BLOCKS_AHEAD + 1)))).alias("step"))
-        .withColumns({"cell_y": on_line("from_y", "to_y"), "cell_x": on_line("from_x", "to_x")})
-        .join(ground.withColumn("block", F.concat_ws(",", *BLOCK)), list(BLOCK_HOUR))
-        .groupBy(key)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("step", "block")))["block"].alias("direct_route"),
-            F.when(F.count("*") > BLOCKS_AHEAD, F.sum(F.when(F.col("step") > 0, F.col("cost")))).alias("direct_cost"),
-        )
-    )
-    rerouted = F.coalesce(settled(F.col("cost") / F.col("direct_cost")) <= 1 - LEAST_SAVING, F.lit(True))
-    chosen = {name: F.when(rerouted, F.col(name)).otherwise(F.col(f"direct_{name}")) for name in ("route", "cost")}
-    advice = cheapest.join(straight, key).withColumns({**chosen, "rerouted": rerouted}).drop("direct_route")
-    return summary_join(journeys, advice, key, "inner")
+    return copy_to_offsets(conditions, SELF_AND_AROUND).groupBy(*BLOCK_HOUR).agg(settled(cost).alias("cost"))
+
+
+def journeys(movements: DataFrame, plans: DataFrame | None) -> DataFrame:
+    """A journey from each moving resident's last block of a quarter hour to their next goal."""
+    heading = [F.col(f"last.{axis}") - F.col(f"first.{axis}") for axis in ("lat", "lon")]
+    stride = F.greatest(*map(F.abs, heading))
+    moving = with_block(movements.where(stride >= _LEAST_STRIDE).select("*", "last.*"))
+    if plans is None:
+        moving = moving.withColumn("latest", F.lit(None).cast("struct<cell_y int, cell_x int, end_ts bigint>"))
+    else:
+        moving = latest_at(moving, _destinations(plans), ["resident_id"], PLAN_LASTS)
+
+    planned = present("latest") & F.coalesce(F.col("ts") <= F.col("latest.end_ts"), F.lit(True))
+    remaining = [F.col(f"latest.{cell}") - F.col(cell) for cell in BLOCK]
+    distance = F.greatest(*map(F.abs, remaining), F.lit(BLOCKS_AHEAD))
+    shares = [F.when(planned, left / distance).otherwise(moved / stride) for left, moved in zip(remaining, heading)]
+    goal = [F.col(cell) + F.round(BLOCKS_AHEAD * share).cast("int") for cell, share in zip(BLOCK, shares)]
+    ends = [column.alias(name) for column, name in zip([*map(F.col, BLOCK), *goal], JOURNEY)]
+    return moving.select(*_WINDOW, "ts", *ends, planned.alias("planned"))
+
+
+def easiest_ways(moving: DataFrame, ground: DataFrame) -> DataFrame:
+    """The way for each different journey. A task gets one tile's journeys and the ground within a detour of it."""
+    tile = [f"tile_{cell}" for cell in BLOCK]
+    starts = moving.select("hour_ts", *JOURNEY).distinct()
+    for name, cell, start in zip(tile, BLOCK, JOURNEY):
+        starts = starts.withColumn(name, period_number(start, _TILE_SIDE))
+        reached = (period_number(F.col(cell) + shift, _TILE_SIDE) for shift in (-DETOUR_BLOCKS, DETOUR_BLOCKS))
+        ground = ground.withColumn(name, F.explode(F.sequence(*reached)))
+    ways_on, reach, least_saving = kernels.ways_on, DETOUR_BLOCKS, LEAST_SAVING
+
+    def search(wanted: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        return ways_on(wanted.drop(columns=tile), blocks, reach, least_saving)
+
+    tiles = starts.groupBy("hour_ts", *tile).cogroup(ground.groupBy("hour_ts", *tile))
+    return tiles.applyInPandas(search, f"hour_ts bigint, {_JOURNEY}, {_WAY}")
+
+
+def _destinations(plans: DataFrame) -> DataFrame:
+    """The block and end of the plan that each resident entered at each time, if it names a real place."""
+    entered = plans.withColumnsRenamed({"start_ts": "ts", "dest_lat": "lat", "dest_lon": "lon"})
+    entered = true_pings(entered).where(F.coalesce(F.col("end_ts") >= F.col("ts"), F.lit(True)))
+    last = F.max_by(F.struct(*BLOCK, "end_ts"), "plan_id").alias("plan")
+    return entered.groupBy("resident_id", "ts").agg(last).select("resident_id", "ts", "plan.*")

@@ -2,86 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.columns import present
-from kerbwatch.functions.times import HOUR, period_number, seconds_between
+from kerbwatch.functions.times import DAY, HOUR, period_number
 from kerbwatch.ingest import messages
 from kerbwatch.schemas import READING_COLUMNS
 from kerbwatch.streaming.archive import CLOCK_TOLERANCE, delay
 from kerbwatch.streaming.job import LiveJob
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.loads import Load
-from kerbwatch.warehouse.table import by_hash
+from kerbwatch.warehouse.table import Fold, Slicing
 
-NODE_BUCKETS = 8
 SESSION_GAP = 2 * HOUR
 
 
 class LatestReadings(LiveJob):
     """The newest value of every node and sensor. Readings from the future are skipped, lest they pin a row."""
 
-    def __init__(self, warehouse: Warehouse, buckets: int = NODE_BUCKETS):
-        self.table = warehouse.table(
-            "latest_readings",
-            "node_id string, sensor_path string, ts bigint, value_hrf double",
-            by_hash("node_id", buckets),
-        )
+    NEWEST = Fold(("node_id", "sensor_path"), {"ts": "max(ts)", "value_hrf": "max(struct(ts, value_hrf)).value_hrf"})
+
+    def __init__(self, warehouse: Warehouse):
+        schema = "node_id string, sensor_path string, ts bigint, value_hrf double"
+        self.table = warehouse.table("latest_readings", schema, fold=self.NEWEST)
 
     def prepare(self, topic_messages: DataFrame) -> DataFrame:
         return messages.complete_readings(topic_messages).where(delay() >= -CLOCK_TOLERANCE).select(*READING_COLUMNS)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.table.merge(batch, load, self._newest)
+        self.table.append_batch(self.NEWEST(batch), load)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    @staticmethod
-    def _newest(readings: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("ts", "value_hrf")).alias("newest")
-        return readings.groupBy("node_id", "sensor_path").agg(newest).select("node_id", "sensor_path", "newest.*")
-
 
 class NodeSessions(LiveJob):
-    """Each node's messages as sessions, which end at a silence of ``gap`` seconds or more."""
+    """Each node's messages as sessions, which end at a silence of ``gap`` seconds or more.
+
+    No session can end inside a stretch as long as the gap, so only one piece per node, stretch and
+    sensor is stored. The view ``node_sessions`` joins the stretches up.
+    """
+
+    PIECES = Fold(
+        ("node_id", "stretch", "sensor_path"),
+        {"start_ts": "min(start_ts)", "end_ts": "max(end_ts)", "messages": "sum(messages)"},
+    )
 
-    def __init__(self, warehouse: Warehouse, gap: int = SESSION_GAP, buckets: int = NODE_BUCKETS):
+    def __init__(self, warehouse: Warehouse, gap: int = SESSION_GAP, slice_seconds: int = DAY):
         self.gap = gap
-        self.table = warehouse.table(
+        self.pieces = warehouse.table(
+            "session_pieces",
+            "node_id string, stretch bigint, sensor_path string, start_ts bigint, end_ts bigint, messages bigint",
+            Slicing("start_ts", slice_seconds),
+            fold=self.PIECES,
+        )
+        self._sessions = warehouse.view(
             "node_sessions",
-            "node_id string, start_ts bigint, end_ts bigint, messages bigint, sensor_paths array<string>",
-            by_hash("node_id", buckets),
+            f"""
+            WITH stretches AS (
+                SELECT node_id, stretch, min(start_ts) AS start_ts, max(end_ts) AS end_ts
+                FROM {{pieces}} GROUP BY node_id, stretch
+            ), silences AS (
+                SELECT *, lag(end_ts) OVER (PARTITION BY node_id ORDER BY stretch) AS heard_until FROM stretches
+            ), numbered AS (
+                SELECT node_id, stretch, count_if(start_ts >= try_add(heard_until, {gap:d}))
+                           OVER (PARTITION BY node_id ORDER BY stretch) AS session
+                FROM silences
+            )
+            SELECT node_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts, sum(messages) AS messages,
+                   count(DISTINCT sensor_path) AS sensor_count
+            FROM {{pieces}} JOIN numbered USING (node_id, stretch) GROUP BY node_id, session
+            """,
+            pieces=self.pieces,
         )
 
     def prepare(self, topic_messages: DataFrame) -> DataFrame:
         return messages.parse(topic_messages).where(present("ts", "node_id")).select("ts", "node_id", "sensor_path")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        # No session can end inside a period as long as the gap, so each such period becomes one row.
-        pieces = batch.groupBy("node_id", period_number("ts", self.gap)).agg(
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("messages"),
-            F.collect_set("sensor_path").alias("sensor_paths"),
+        pieces = batch.groupBy("node_id", period_number("ts", self.gap).alias("stretch"), "sensor_path").agg(
+            F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("messages")
         )
-        self.table.merge(pieces, load, self._joined)
+        self.pieces.append_batch(pieces, load)
 
     def read(self) -> DataFrame:
-        return self.table.read().withColumn("sensor_count", F.size("sensor_paths").cast("bigint")).drop("sensor_paths")
-
-    def _joined(self, pieces: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("node_id").orderBy("start_ts")
-        heard_until = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            pieces.withColumn("heard_until", heard_until)
-            .withColumn("session", F.count_if(seconds_between("heard_until", "start_ts") >= self.gap).over(in_order))
-            .groupBy("node_id", "session")
-            .agg(
-                F.min("start_ts").alias("start_ts"),
-                F.max("end_ts").alias("end_ts"),
-                F.sum("messages").alias("messages"),
-                F.array_distinct(F.flatten(F.collect_list("sensor_paths"))).alias("sensor_paths"),
-            )
-        )
+        return self._sessions()

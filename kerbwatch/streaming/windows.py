@@ -13,8 +13,8 @@ from kerbwatch.ingest.enrichment import Dimension
 from kerbwatch.streaming.job import LiveJob, with_node_place
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.loads import Load
-from kerbwatch.warehouse.summaries import STATISTICS, HourlyRollup, mean_value, merged_statistics, statistics
-from kerbwatch.warehouse.table import by_time
+from kerbwatch.warehouse.summaries import MERGED_STATISTICS, STATISTICS, HourlyRollup, mean_value, statistics
+from kerbwatch.warehouse.table import Fold, Slicing
 
 STEP_SECONDS = 15 * MINUTE
 
@@ -30,7 +30,8 @@ class BlockWindows(LiveJob):
         self.table = warehouse.table(
             "block_windows",
             f"cell_y int, cell_x int, sensor_measure string, window_ts bigint, {STATISTICS}",
-            by_time("window_ts", slice_seconds),
+            Slicing("window_ts", slice_seconds),
+            fold=Fold(self.KEY, MERGED_STATISTICS),
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
@@ -40,7 +41,7 @@ class BlockWindows(LiveJob):
             .groupBy(*self.KEY)
             .agg(*statistics(F.col("value_hrf")))
         )
-        self.table.merge(windows, load, lambda rows: rows.groupBy(*self.KEY).agg(*merged_statistics()))
+        self.table.append_batch(windows, load)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.KEY, "readings", mean_value(), "max_value")
@@ -70,7 +71,8 @@ class SlidingAirMeans(LiveJob):
         self.table = warehouse.table(
             "sliding_air_means",
             f"community_area string, window_ts bigint, {STATISTICS}",
-            by_time("window_ts", slice_seconds),
+            Slicing("window_ts", slice_seconds),
+            fold=Fold(self.KEY, MERGED_STATISTICS),
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
@@ -84,7 +86,7 @@ class SlidingAirMeans(LiveJob):
             .withColumn("window_ts", F.try_subtract("step_ts", "earlier"))
             .where(present("window_ts"))
         )
-        self.table.merge(steps, load, lambda rows: rows.groupBy(*self.KEY).agg(*merged_statistics()))
+        self.table.append_batch(self.table.fold(steps), load)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.KEY, "readings", mean_value()).withColumn("poor", is_poor("mean_value"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbwatch import schemas
 from kerbwatch.session import scratch_folder
 from kerbwatch.warehouse.facts import CHUNK_SECONDS, FactTable
-from kerbwatch.warehouse.table import REQUIRED_PROPERTY, Slicing, Table, table_properties
+from kerbwatch.warehouse.table import REQUIRED_PROPERTY, Fold, Slicing, Table
 
 
 class Warehouse:
@@ -45,8 +45,21 @@ class Warehouse:
     def nodes(self) -> Table:
         return self.table("nodes", schemas.NODES, required=["node_id"])
 
-    def table(self, name: str, schema: str, slicing: Slicing | None = None, required: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.name}.{name}", schema, slicing, required)
+    def table(
+        self,
+        name: str,
+        schema: str,
+        slicing: Slicing | None = None,
+        required: Sequence[str] = (),
+        fold: Fold | None = None,
+    ) -> Table:
+        return Table(self.spark, f"{self.name}.{name}", schema, slicing, required, fold)
+
+    def view(self, name: str, sql: str, **tables: Table) -> Callable[[], DataFrame]:
+        """Offer a statement over ``tables``, which it names in braces, as a view; return a function that reads it."""
+        definition = sql.format(**{key: table.name for key, table in tables.items()})
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name}.{name} AS {definition}")
+        return lambda: self.spark.sql(sql, **{key: table.read() for key, table in tables.items()})
 
     def star_schema(self) -> dict[str, Table]:
         """The fact table and both dimensions by name, created if absent."""
@@ -58,7 +71,7 @@ class Warehouse:
         Nothing is dropped if one of the names belongs to a table that this library did not create.
         """
         for table in self.star_schema().values():
-            self.spark.sql(f"DROP TABLE {table.name}")
+            table.drop()
         self.star_schema()
 
     def describe(self) -> DataFrame:
@@ -66,7 +79,7 @@ class Warehouse:
         descriptions = []
         for name, table in self.star_schema().items():
             rows = table.read()
-            required = table_properties(self.spark, table.name)[REQUIRED_PROPERTY].split(",")
+            required = table.setting(REQUIRED_PROPERTY).split(",")
             columns = [
                 F.struct(
                     F.lit(column).alias("column_name"),

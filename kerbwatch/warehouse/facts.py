@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch import schemas
-from kerbwatch.warehouse.table import Table, by_time
+from kerbwatch.warehouse.table import Slicing, Table
 
 CHUNK_SECONDS = 1_800_000
 
@@ -17,13 +17,15 @@ class FactTable(Table):
     def __init__(self, spark: SparkSession, name: str, chunk_seconds: int = CHUNK_SECONDS):
         if chunk_seconds < 1:
             raise ValueError("a chunk must be at least one second wide")
-        slicing = by_time("ts", chunk_seconds, "chunk")
+        slicing = Slicing("ts", chunk_seconds, "chunk")
         super().__init__(spark, name, schemas.OBSERVATIONS, slicing, required=("ts", "sensor_path"))
 
     def between(self, start_ts: int, end_ts: int) -> DataFrame:
         """The facts with ``start_ts <= ts < end_ts``. Other chunks are not even listed."""
-        overlapping = F.col("chunk").between(start_ts // self.slice_size, (end_ts - 1) // self.slice_size)
-        return self.scan().where(overlapping & (F.col("ts") >= start_ts) & (F.col("ts") < end_ts)).select(self.columns)
+        first, last = start_ts // self.slice_size, (end_ts - 1) // self.slice_size
+        rows = self.scan([partition for partition in self.partitions() if first <= partition.slice <= last])
+        inside = F.col("chunk").between(first, last) & (F.col("ts") >= start_ts) & (F.col("ts") < end_ts)
+        return rows.where(inside).select(self.columns)
 
     def chunks(self) -> DataFrame:
         """One row per chunk: where it starts, its size, the times it holds and its number of nodes."""

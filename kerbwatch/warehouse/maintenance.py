@@ -17,7 +17,7 @@ from kerbwatch.warehouse import summaries
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.facts import FactTable
 from kerbwatch.warehouse.loads import Load
-from kerbwatch.warehouse.table import Partition, Table, by_time
+from kerbwatch.warehouse.table import Fold, Partition, Slicing, Table
 
 _FILE_ORDER = ("sensor_path", "ts")
 _PLACE = ("lat", "lon", "community_area")
@@ -95,10 +95,6 @@ def expire(warehouse: Warehouse, cutoff_ts: int) -> None:
     Facts that arrive late in an expired chunk are added to its summary by the next run.
     """
     facts, summary = warehouse.observations, _expired_days(warehouse)
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_SUMMARY_KEY).agg(F.sum("row_count").alias("row_count"), *summaries.merged_statistics())
-
     first_kept = cutoff_ts // facts.slice_size
     while expiring := facts.hold([partition for partition in facts.partitions() if partition.slice < first_kept]):
         days = (
@@ -106,7 +102,7 @@ def expire(warehouse: Warehouse, cutoff_ts: int) -> None:
             .groupBy("chunk", day_start(), "community_area", "sensor_path")
             .agg(F.count("*").alias("row_count"), *summaries.statistics(finite_or_null("value_hrf")))
         )
-        summary.merge(days, Load(f"expiry of {expiring}"), combine)
+        summary.append_batch(days, Load(f"expiry of {expiring}"))
         facts.discard()
 
 
@@ -124,5 +120,6 @@ def _expired_days(warehouse: Warehouse) -> Table:
         "expired_days",
         "chunk bigint, day_ts bigint, community_area string, sensor_path string, "
         f"row_count bigint, {summaries.STATISTICS}",
-        by_time("day_ts", _SUMMARY_SLICE_SECONDS),
+        Slicing("day_ts", _SUMMARY_SLICE_SECONDS),
+        fold=Fold(_SUMMARY_KEY, {"row_count": "sum(row_count)", **summaries.MERGED_STATISTICS}),
     )

@@ -10,9 +10,15 @@ from kerbwatch.functions.numbers import is_finite, mean_of
 from kerbwatch.functions.times import DAY, hour_start
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.loads import Load
-from kerbwatch.warehouse.table import by_time
+from kerbwatch.warehouse.table import Fold, Slicing
 
 STATISTICS = "readings bigint, total double, min_value double, max_value double"
+MERGED_STATISTICS = {
+    "readings": "sum(readings)",
+    "total": "sum(total)",
+    "min_value": "min(min_value)",
+    "max_value": "max(max_value)",
+}
 
 
 def statistics(value: Column) -> list[Column]:
@@ -27,12 +33,7 @@ def statistics(value: Column) -> list[Column]:
 
 def merged_statistics() -> list[Column]:
     """Aggregates that fold several rows of ``statistics`` into one."""
-    return [
-        F.sum("readings").alias("readings"),
-        F.sum("total").alias("total"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-    ]
+    return [F.expr(sql).alias(name) for name, sql in MERGED_STATISTICS.items()]
 
 
 def mean_value() -> Column:
@@ -47,41 +48,38 @@ class HourlyRollup:
     def __init__(self, warehouse: Warehouse, slice_seconds: int = DAY):
         self.table = warehouse.table(
             "hourly_rollup",
-            f"vsn string, sensor_path string, hour_ts bigint, {STATISTICS}, loads int, last_load string",
-            by_time("hour_ts", slice_seconds),
+            f"vsn string, sensor_path string, hour_ts bigint, {STATISTICS}",
+            Slicing("hour_ts", slice_seconds),
+            fold=Fold(self.KEY, MERGED_STATISTICS),
         )
 
     def rebuild(self, facts: DataFrame) -> None:
         """Summarize ``facts`` from scratch."""
-        self.table.replace(self._summarize(facts, "rebuild"))
+        self.table.replace(self._summarize(facts))
 
     def merge(self, readings: DataFrame, load: Load) -> None:
-        """Fold in new or late readings, rewriting only the days they fall on. A load counts once."""
-
-        def combine(rows: DataFrame) -> DataFrame:
-            last_load = F.when(F.bool_or(F.col("last_load") == load.id), load.id)
-            return rows.groupBy(*self.KEY).agg(
-                *merged_statistics(), F.sum("loads").alias("loads"), last_load.alias("last_load")
-            )
-
-        self.table.merge(self._summarize(readings, load.id), load, combine)
+        """Fold in new or late readings, without reading or rewriting what is stored. A load counts once."""
+        self.table.append_batch(self._summarize(readings), load)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.KEY, "readings", mean_value(), "min_value", "max_value")
 
     def changes(self, load: Load) -> DataFrame:
         """The rows that ``load``, the latest one merged, touched, as 'inserted' or 'updated'."""
-        change = F.when(F.col("loads") > 1, "updated").otherwise("inserted")
+        days, is_new = [partition.slice for partition in self.table.partitions_of(load)], F.col("load_id") == load.id
+        change = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
         return (
-            self.table.scan()
-            .where((F.col("load_id") == load.id) & (F.col("last_load") == load.id))
-            .select(*self.KEY, "readings", mean_value(), "min_value", "max_value", change.alias("change"))
+            self.table.scan(self.table.partitions(days))
+            .groupBy(*self.KEY)
+            .agg(*merged_statistics(), change.alias("change"))
+            .where(present("change"))
+            .select(*self.KEY, "readings", mean_value(), "min_value", "max_value", "change")
         )
 
-    def _summarize(self, readings: DataFrame, load_id: str) -> DataFrame:
+    @staticmethod
+    def _summarize(readings: DataFrame) -> DataFrame:
         return (
             readings.where(present("ts", "vsn", "sensor_path") & is_finite("value_hrf"))
             .groupBy("vsn", "sensor_path", hour_start())
             .agg(*statistics(F.col("value_hrf")))
-            .withColumns({"loads": F.lit(1), "last_load": F.lit(load_id)})
         )

@@ -1,9 +1,10 @@
 """Managed Parquet tables whose writes can safely be interrupted and repeated.
 
 Each write goes to partitions of its own, named by its ``Load``, so repeating it overwrites only
-itself. To change rows, their replacement is written beside them, one table property switches
-readers over, and the old partitions are dropped. All of this is plain Spark SQL: the catalog
-owns the files.
+itself. The partitions belong to the table ``NAME_loads``, and ``NAME`` is a view of those that
+count. To change rows, their replacement is written out of sight, the view is switched over, and
+the old partitions are dropped at the next change. All of this is plain Spark SQL: the catalog owns
+the files.
 
 Any number of jobs may append to a table at once. Only one at a time may change its rows.
 """
@@ -11,9 +12,10 @@ Any number of jobs may append to a table at once. Only one at a time may change
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +24,11 @@ from pyspark.sql.types import StructType
 
 from kerbwatch.functions.times import period_number
 from kerbwatch.operators.joins import without_rows
+from kerbwatch.sources.files import Location
 from kerbwatch.warehouse.loads import Load, split_load_id
 
-MAX_LOADS_PER_SLICE = 32
+SMALL_LOADS_PER_SLICE = 8
+SMALL_LOAD_BYTES = 256 << 20
 REQUIRED_PROPERTY = "kerbwatch.required"
 
 # A slice below the advisory partition size is still written by this many tasks; larger ones get more.
@@ -35,19 +39,26 @@ _SLICING_PROPERTY = "kerbwatch.slice_size"
 
 @dataclass(frozen=True)
 class Slicing:
-    """How rows are dealt to slices: the partition column, and its value for a given ``size``."""
+    """Slices of ``size`` seconds of the time column ``ts``, numbered in the partition column ``column``."""
 
-    column: str
+    ts: str
     size: int
-    rule: Callable[[int], Column]
+    column: str = "period"
 
 
-def by_time(ts: str, seconds: int, column: str = "period") -> Slicing:
-    return Slicing(column, seconds, lambda size: period_number(ts, size))
+@dataclass(frozen=True)
+class Fold:
+    """How rows with the same ``key`` become one: an SQL aggregate for each other column.
+
+    The aggregates must give the same result in any order and grouping, as sum and max do. A job can
+    then keep the table current by appending partial results, without reading or rewriting any.
+    """
 
+    key: Sequence[str]
+    aggregates: Mapping[str, str]
 
-def by_hash(key: str, buckets: int) -> Slicing:
-    return Slicing("bucket", buckets, lambda size: F.pmod(F.xxhash64(key), size))
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*(F.expr(sql).alias(name) for name, sql in self.aggregates.items()))
 
 
 class Partition(NamedTuple):
@@ -82,63 +93,79 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, schema: str, slicing: Slicing | None = None, required: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: str,
+        slicing: Slicing | None = None,
+        required: Sequence[str] = (),
+        fold: Fold | None = None,
     ):
         self.spark = spark
         self.name = name
+        self.storage = f"{name}_loads"
         self.columns = StructType.fromDDL(schema).names
         self.required = tuple(required)
-        self._slicing = slicing
+        self.slicing = slicing
+        self.fold = fold
         self.slice_size = slicing.size if slicing else 0
+        self._schema = schema
+        self._partition_columns = (f"{slicing.column} bigint, " if slicing else "") + "load_id string"
+        self._sizes: dict[Partition, int] = {}
         if spark.catalog.tableExists(name):
-            self.slice_size = int(self._property(_SLICING_PROPERTY))
+            if not spark.catalog.tableExists(self.storage):
+                raise ValueError(f"{name} exists but was not created by this library")
         else:
-            self._create(schema)
+            self._create()
+        self.slice_size = int(self.setting(_SLICING_PROPERTY))
 
     @property
     def slice_of_row(self) -> Column:
         """The slice that a row belongs in."""
-        return self._slicing.rule(self.slice_size) if self._slicing else F.lit(0)
+        return period_number(self.slicing.ts, self.slice_size) if self.slicing else F.lit(0)
+
+    def setting(self, key: str) -> str:
+        """A property of the table as the catalog holds it."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.storage}").collect())
+        if key not in properties:
+            raise ValueError(f"{self.storage} exists but was not created by this library")
+        return properties[key]
 
     def partitions(self, slices: Iterable[int] | None = None) -> list[Partition]:
         """The partitions that readers see, optionally only those of some slices."""
         state = self._state()
+        stored = self._stored_partitions()
+        while (latest := self._state()) != state:
+            state, stored = latest, self._stored_partitions()
         retired, wanted = set(state.retired), None if slices is None else set(slices)
         return [
             partition
-            for partition in self._stored_partitions()
+            for partition in stored
             if partition.load_id != state.staged
             and partition not in retired
             and (wanted is None or partition.slice in wanted)
         ]
 
-    def slices_of(self, rows: DataFrame) -> list[int]:
-        """The slices that ``rows`` belong in."""
-        return [row[0] for row in rows.select(self.slice_of_row).distinct().collect()]
-
-    def partitions_for(self, rows: DataFrame) -> list[Partition]:
-        """The partitions of the slices that ``rows`` belong in."""
-        stored = self.partitions()
-        return self.partitions(self.slices_of(rows)) if stored and self._slicing else stored
-
     def partitions_of(self, load: Load) -> list[Partition]:
         """The partitions that ``load`` wrote."""
         return [partition for partition in self.partitions() if partition.load_id == load.id]
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """The table's rows, or those of the given partitions."""
-        return self.scan(partitions).select(self.columns)
+        """The table's rows as they are now, or those of the given partitions.
+
+        Later writes do not show in the result. It stays readable through the next change of rows,
+        and fails on its missing files after the one that follows.
+        """
+        rows = self.scan(partitions)
+        return (self.fold(rows) if self.fold else rows).select(self.columns)
 
     def scan(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """Like ``read``, but with the partition columns."""
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
-        if partitions is not None:
-            return rows.where(self._lies_in(partitions))
-        state = self._state()
-        if state.staged or state.retired:
-            return rows.where((F.col("load_id") != state.staged) & ~self._lies_in(state.retired))
-        return rows
+        """Like ``read``, but not folded and with the partition columns."""
+        folders = [self._folder_of(partition) for partition in (self.partitions() if partitions is None else partitions)]
+        if not folders:
+            return self.spark.table(self.storage).limit(0)
+        reader = self.spark.read.schema(f"{self._schema}, {self._partition_columns}")
+        return reader.option("basePath", self._location).parquet(*folders)
 
     def new_load(self, source: str) -> Load:
         """A load from ``source`` that the table has not seen yet."""
@@ -148,25 +175,20 @@ class Table:
 
     def append(self, rows: DataFrame, load: Load) -> None:
         """Add ``rows``. Appending the same load again adds nothing, even after a rewrite."""
-        if not self._state().has_absorbed(load):
+        state = self._state()
+        if not state.has_absorbed(load):
+            if any(partition.load_id == load.id for partition in state.retired):
+                self.drop_hidden()
             self._write(rows, load)
 
     def append_batch(self, rows: DataFrame, load: Load) -> None:
-        """``append`` for a stream that owns the table, which keeps its small batches from piling up."""
-        self.consolidate(spare=load)
+        """``append`` for one of many small batches, which keeps them from piling up."""
         self.append(rows, load)
+        self.consolidate(spare=load)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add those of ``rows`` that the table doesn't hold yet, for jobs that meet the same input on every run."""
-        stored = self.read(self.partitions())
-        self.append(without_rows(rows, stored, self.columns), self.new_load("unseen rows"))
-
-    def merge(self, rows: DataFrame, load: Load, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: replace the slices that ``rows`` touch by ``combine`` of their old and new rows."""
-        if self._recover().has_absorbed(load):
-            return
-        touched = self.partitions_for(rows)
-        self.swap(touched, combine(self.read(touched).unionByName(rows.select(self.columns))), load)
+        self.append(without_rows(rows, self.read(), self.columns), self.new_load("unseen rows"))
 
     def swap(self, old: Sequence[Partition], rows: DataFrame, load: Load, sort_by: Sequence[str] = ()) -> None:
         """Replace the partitions ``old`` by ``rows``: all at once, and only once per load.
@@ -183,21 +205,31 @@ class Table:
         """Make ``rows`` the table's whole content, at once. Earlier loads may then be appended anew."""
         load = self.new_load("replacement")
         self._switch(self.partitions(), rows, load)
-        self._save(_State(absorbed={load.source_id: load.number}))
+        self._save(_State(retired=self._state().retired, absorbed={load.source_id: load.number}))
+
+    def consolidate(self, max_loads: int = SMALL_LOADS_PER_SLICE, spare: Load | None = None) -> None:
+        """Merge the small loads of each slice that has more than ``max_loads`` of them, leaving out ``spare``.
 
-    def consolidate(self, max_loads: int = MAX_LOADS_PER_SLICE, spare: Load | None = None) -> None:
-        """Rewrite each slice that has more than ``max_loads`` as one load, leaving out the load ``spare``."""
-        partitions = [partition for partition in self.partitions() if not spare or partition.load_id != spare.id]
-        loads = Counter(partition.slice for partition in partitions)
-        if crowded := [partition for partition in partitions if loads[partition.slice] > max_loads]:
-            self.swap(crowded, self.read(crowded), self.new_load("consolidation"))
+        A load is merged only with others that together are at least as large, so a row is rewritten
+        a logarithmic number of times. Unless rows fold, loads of ``SMALL_LOAD_BYTES`` are left alone.
+        Nothing is done while another job is changing the table.
+        """
+        chosen = []
+        for _, in_slice in groupby(self.partitions(), lambda partition: partition.slice):
+            loads = [partition for partition in in_slice if not spare or partition.load_id != spare.id]
+            if len(loads) > max_loads and len(small := self._worth_merging(loads)) > max_loads:
+                chosen += small
+        if chosen:
+            load, state = self.new_load(f"consolidation by {spare.source if spare else 'hand'}"), self._state()
+            if not state.held and (not state.staged or state.staged.startswith(load.source_id)):
+                self.swap(chosen, self.read(chosen), load, [self.slicing.ts] if self.slicing else ())
 
     def hold(self, partitions: Sequence[Partition]) -> list[Partition]:
         """Set partitions aside for ``discard`` and return them. They stay readable but cannot be swapped.
 
         If an interrupted job already holds some, those are returned instead.
         """
-        state = self._recover()
+        state = self.drop_hidden()
         if partitions and not state.held:
             state.held = list(partitions)
             self._save(state)
@@ -205,17 +237,35 @@ class Table:
 
     def discard(self) -> None:
         """Drop the held partitions."""
-        state = self._recover()
+        state = self.drop_hidden()
         held, state.held = state.held, []
         self._retire(state, held)
+        self.drop_hidden()
+
+    def drop_hidden(self) -> _State:
+        """Drop what readers no longer see: replaced partitions, and those of a swap that failed."""
+        state = self._state()
+        if state.staged or state.retired:
+            # A job may have stopped between saving the state and switching the view.
+            self._show(state)
+            abandoned = [partition for partition in self._stored_partitions() if partition.load_id == state.staged]
+            if specs := ", ".join(f"PARTITION ({self._spec(partition)})" for partition in abandoned + state.retired):
+                self.spark.sql(f"ALTER TABLE {self.storage} DROP IF EXISTS {specs}")
+            state.staged, state.retired = "", []
+            self._save(state)
+        return state
 
-    def _create(self, schema: str) -> None:
-        partition_columns = (f"{self._slicing.column} bigint, " if self._slicing else "") + "load_id string"
+    def drop(self) -> None:
+        """Remove the table with all its rows."""
+        self.spark.sql(f"DROP VIEW {self.name}")
+        self.spark.sql(f"DROP TABLE {self.storage}")
+
+    def _create(self) -> None:
         self.spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet
+            CREATE TABLE IF NOT EXISTS {self.storage} ({self._schema}) USING parquet
             OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({partition_columns})
+            PARTITIONED BY ({self._partition_columns})
             TBLPROPERTIES (
                 '{REQUIRED_PROPERTY}' = '{",".join(self.required)}',
                 '{_SLICING_PROPERTY}' = '{self.slice_size}',
@@ -223,18 +273,38 @@ class Table:
             )
             """
         )
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._view(self._state())}")
+
+    def _view(self, state: _State) -> str:
+        partition = f"concat_ws('/', {self.slicing.column if self.slicing else 0}, load_id)"
+        retired = ", ".join(f"'{number}/{load_id}'" for number, load_id in state.retired) or "''"
+        rows = f"{self.storage} WHERE load_id != '{state.staged}' AND {partition} NOT IN ({retired})"
+        if not self.fold:
+            return f"SELECT * FROM {rows}"
+        columns = ", ".join(f"{self.fold.aggregates.get(name, name)} AS {name}" for name in self.columns)
+        return f"SELECT {columns} FROM {rows} GROUP BY {', '.join(self.fold.key)}"
+
+    def _worth_merging(self, loads: Sequence[Partition]) -> list[Partition]:
+        for partition in set(loads) - self._sizes.keys():
+            self._sizes[partition] = Location(self.spark, self._folder_of(partition)).size()
+        small = sorted((p for p in loads if self.fold or self._sizes[p] < SMALL_LOAD_BYTES), key=self._sizes.get)
+        totals = enumerate(zip(small, accumulate(map(self._sizes.get, small))), start=1)
+        return small[: max((count for count, (p, total) in totals if 2 * self._sizes[p] <= total), default=0)]
 
     def _switch(self, old: Sequence[Partition], rows: DataFrame, load: Load, sort_by: Sequence[str] = ()) -> None:
-        state = self._recover()
+        state = self.drop_hidden()
         if state.has_absorbed(load):
             return
+        stored = self._stored_partitions()
         if set(old) & set(state.held):
             raise RuntimeError(f"{self.name} has an unfinished expiry; run it again first")
-        if any(partition.load_id == load.id for partition in self._stored_partitions()):
+        if any(partition.load_id == load.id for partition in stored):
             raise ValueError(f"{load} was already appended to {self.name}; a swap needs a load of its own")
         state.staged = load.id
         self._save(state)
         self._write(rows, load, sort_by)
+        if self._state() != state or not set(old) <= set(stored):
+            raise RuntimeError(f"another job changed {self.name} meanwhile; run this one again")
         state.staged = ""
         state.absorb([load.id])
         self._retire(state, old)
@@ -243,63 +313,51 @@ class Table:
         checked = {
             name: F.coalesce(name, F.raise_error(f"{self.name}.{name} must not be null")) for name in self.required
         }
-        slices = {self._slicing.column: self.slice_of_row} if self._slicing else {}
+        slices = {self.slicing.column: self.slice_of_row} if self.slicing else {}
         rows = rows.select(self.columns).withColumns({**checked, **slices, "load_id": F.lit(load.id)})
         if sort_by:
             rows = rows.sortWithinPartitions(*slices, "load_id", *sort_by)
-        rows.write.insertInto(self.name, overwrite=True)
+        rows.write.insertInto(self.storage, overwrite=True)
+        # A stream's batches belong to a session of their own, which is all that the write refreshes.
+        self.spark.catalog.refreshTable(self.storage)
 
     def _retire(self, state: _State, old: Sequence[Partition]) -> None:
         state.retired = list(old)
         state.absorb(partition.load_id for partition in old)
         self._save(state)
-        if old:
-            self._recover()
+        for partition in old:
+            self._sizes.pop(partition, None)
 
-    def _recover(self) -> _State:
-        """Drop what readers no longer see: replaced partitions, and those of a swap that failed."""
-        state = self._state()
-        if state.staged or state.retired:
-            abandoned = [partition for partition in self._stored_partitions() if partition.load_id == state.staged]
-            if specs := ", ".join(map(self._spec, abandoned + state.retired)):
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
-            state.staged, state.retired = "", []
-            self._save(state)
-        return state
+    @cached_property
+    def _location(self) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.storage}").collect()
+        return [row.data_type for row in details if row.col_name == "Location"][-1]
 
-    def _spec(self, partition: Partition) -> str:
-        in_slice = f"{self._slicing.column} = '{partition.slice}', " if self._slicing else ""
-        return f"PARTITION ({in_slice}load_id = '{partition.load_id}')"
+    def _values_of(self, partition: Partition) -> dict[str, object]:
+        return ({self.slicing.column: partition.slice} if self.slicing else {}) | {"load_id": partition.load_id}
+
+    def _folder_of(self, partition: Partition) -> str:
+        return "/".join([self._location, *(f"{name}={value}" for name, value in self._values_of(partition).items())])
 
-    def _lies_in(self, partitions: Sequence[Partition]) -> Column:
-        if not partitions:
-            return F.lit(False)
-        number = F.col(self._slicing.column) if self._slicing else F.lit(0)
-        exactly = F.concat_ws("/", number, "load_id").isin([f"{p.slice}/{p.load_id}" for p in partitions])
-        return number.isin(sorted({partition.slice for partition in partitions})) & exactly
+    def _spec(self, partition: Partition) -> str:
+        return ", ".join(f"{name} = '{value}'" for name, value in self._values_of(partition).items())
 
     def _stored_partitions(self) -> list[Partition]:
         partitions = []
-        for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+        for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.storage}").collect():
             values = dict(part.split("=") for part in path.split("/"))
-            partitions.append(Partition(int(values[self._slicing.column]) if self._slicing else 0, values["load_id"]))
+            partitions.append(Partition(int(values[self.slicing.column]) if self.slicing else 0, values["load_id"]))
         return sorted(partitions)
 
-    def _property(self, key: str) -> str:
-        properties = table_properties(self.spark, self.name)
-        if key not in properties:
-            raise ValueError(f"{self.name} exists but was not created by this library")
-        return properties[key]
-
     def _state(self) -> _State:
-        state = _State(**json.loads(self._property(_STATE_PROPERTY)))
+        state = _State(**json.loads(self.setting(_STATE_PROPERTY)))
         state.retired, state.held = ([Partition(*pair) for pair in pairs] for pairs in (state.retired, state.held))
         return state
 
     def _save(self, state: _State) -> None:
         text = json.dumps(asdict(state))
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_STATE_PROPERTY}' = '{text}')")
-
+        self.spark.sql(f"ALTER TABLE {self.storage} SET TBLPROPERTIES ('{_STATE_PROPERTY}' = '{text}')")
+        self._show(state)
 
-def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    def _show(self, state: _State) -> None:
+        self.spark.sql(f"ALTER VIEW {self.name} AS {self._view(state)}")

@@ -20,6 +20,8 @@ TABLES = (
     "digest_sensors",
     "digest_provenance",
     "location_traces",
+    "trip_plans",
+    "observation_history",
 )
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "blob": "binary"}
 
@@ -56,7 +58,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     def order(row: tuple) -> tuple:
-        exact = ["float" if isinstance(value, float) else repr(value) for value in row]
+        exact = ["float" if isinstance(value, float) and math.isfinite(value) else repr(value) for value in row]
         return exact, [math.inf if math.isnan(value) else round(value, 7) for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)

@@ -49,6 +49,7 @@ PAYLOADS = [
     b'{"ts": 1722816000, "node_id": "T00", "sensor_path": "chemsense.a", "value_hrf": 1} and more',
     b'{"ts": 1722816000, "sensor_path": "chemsense.a"}{"ts": 1722816001}',
     b'{"ts": 1722816000, "sensor_path": "chemsense.a"}, {"ts": 1722816001}',
+    b'{"ts": 1722816000, "sensor_path": "chemsense.a", "value_hrf": NaN}',
     b"{'ts': 1722816000, 'sensor_path': 'chemsense.a'}",
     b'{"ts": 1722816000, "node_id": "T\xff", "sensor_path": "chemsense.a", "value_hrf": 1}',
     b'{"ts": 01722816000, "node_id": "T00", "sensor_path": "chemsense.a", "value_hrf": 1}',
@@ -222,6 +223,25 @@ def _traces(chance):
                 yield resident, chance.choices((ts, None), (30, 1))[0], lat, lon
 
 
+def _plans(chance):
+    for number, start in enumerate(_times(chance, TOPIC_FROM + 20 * HOUR, 60, (0, 1, 600, 1800))):
+        end = chance.choice((start + HOUR, start + HOUR, start - 1, None))
+        place = chance.choice((*PLACES, (91, 0), (None, 1)))
+        lat, lon = (None if degrees is None else Decimal(f"{degrees:.2f}") for degrees in place)
+        yield -number - 1, chance.choice((-1, -2)), chance.choices((start, None), (20, 1))[0], end, lat, lon
+
+
+def _history(chance):
+    for name in NAMES:
+        slope = chance.choice((0, 0, 0.1, -0.1))
+        for day in range(-10, 32):
+            for hour, path in ((0, DUST), (0, DUST), (23, DUST), (0, "listed.be.fore")):
+                value = chance.choices((chance.choice((20.0, 20.1, 20.3)) + day * slope, None, -999.0), (20, 1, 1))[0]
+                place = chance.choices((_place_of(name), chance.choice(PLACES), chance.choice(ODD_PLACES)), (12, 2, 1))[0]
+                area = chance.choice(("Odd End", "odd end", None))
+                yield day * DAY + hour * HOUR, chance.choices((name, None), (20, 1))[0], path, value, None, *place, area
+
+
 _BUILDERS = {
     "observations": _observations,
     "obs_messages": _messages,
@@ -233,4 +253,6 @@ _BUILDERS = {
     "digest_sensors": _digest_sensors,
     "digest_provenance": _digest_provenance,
     "location_traces": _traces,
+    "trip_plans": _plans,
+    "observation_history": _history,
 }

@@ -18,6 +18,8 @@ NOW = datetime(2024, 8, 7, tzinfo=UTC)
 PAGE = [(time, "0A7", "chemsense.a", "1") for time in ("0001-01-01T00:00:00", "9999-12-31T23:59:59")]
 EXTREMES = {
     "observations": [(*reading, None, 34.0, -48.0, "Area") for reading in READINGS],
+    "observation_history": [(*reading, None, 34.0, -48.0, "Area") for reading in READINGS],
+    "trip_plans": [(ts, 2**63 - 1, ts, ts, Decimal(90), Decimal(180)) for ts in TIMES],
     "obs_messages": [(offset, 0, NOW, payload(*reading)) for offset, reading in enumerate(READINGS)],
     "location_traces": [(2**63 - 1, ts, Decimal(34), Decimal(-48)) for ts in TIMES],
     "api_pages": [(page_id, NOW, PAGE) for page_id in (-(2**63), 2**63 - 1)],

@@ -60,6 +60,13 @@ def test_small_dimensions_cost_no_shuffle_and_no_python(odd, capsys):
     assert ") Exchange" not in plan and "Python" not in plan
 
 
+def test_a_stream_is_enriched_also_when_no_dimension_can_be_broadcast(spark, topic, enrichment, tmp_path, no_broadcast):
+    send_second(spark, topic)
+    writer = enrichment(topic.stream()).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "facts"), "parquet", checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "facts")), FACTS)
+
+
 def test_a_batch_delivered_twice_is_stored_once(spark, topic, enrichment, warehouse, tmp_path):
     schedule = Schedule(str(tmp_path / "progress"), None)
     with crash_in(Table, "append", call=2, afterwards=True):

@@ -21,17 +21,31 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salting_changes_no_row(rows, lookup, how):
-    assert_same_rows(joins.salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
-
-
-def test_salting_spreads_the_heavy_key(spark, rows, lookup):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        joined = joins.salted_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
-        assert joined.where("key = 0").select("task").distinct().count() >= 4
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+def test_the_shuffled_way_changes_no_row(rows, lookup, how, no_broadcast):
+    assert_same_rows(joins.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
+
+
+def test_a_heavy_key_is_spread_also_in_a_session_without_the_defaults(spark):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        plain.conf.set(f"spark.sql.adaptive.{size}", "20k")
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
+    rows = plain.range(100_000, numPartitions=16).select(key, F.xxhash64("id").alias("payload"))
+    joined = joins.lookup_join(rows, plain.range(1000).toDF("key").distinct(), ["key"], "inner")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.collect_set("task"), F.max("payload"))
+    assert len(min(tasks.collect())[1]) >= 4
+
+
+def test_a_dimension_is_measured_again_only_when_its_files_change(spark, rows, lookup, tmp_path, monkeypatch):
+    measured, measure = [], joins.measured_size
+    monkeypatch.setattr(joins, "measured_size", lambda side: measured.append(side.count()) or measure(side))
+    for _ in range(2):
+        lookup.coalesce(1).write.parquet(str(tmp_path / "a folder"), mode="append")
+        for _ in range(3):
+            joins.lookup_join(rows, spark.read.parquet(str(tmp_path / "a folder")).where("key < 5"), ["key"])
+    assert measured == [6, 12]
 
 
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, rows, lookup, capsys):

@@ -4,6 +4,10 @@ The messages come in two batches that are both scattered over all times, so that
 session and alert is revised. The stream is stopped between them and fails in the second.
 """
 
+from decimal import Decimal
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,13 +19,15 @@ from kerbwatch.streaming.anomalies import BaselineAnomalies
 from kerbwatch.streaming.archive import LatenessRouter, TopicArchive
 from kerbwatch.streaming.batches import Schedule
 from kerbwatch.streaming.deduplication import DistinctReadings
-from kerbwatch.streaming.matching import DustHumidityPairs, ResidentAlerts
+from kerbwatch.streaming.matching import DustHumidityPairs, ResidentAlerts, readings_and_pings
 from kerbwatch.streaming.route_advice import RouteAdvice
 from kerbwatch.streaming.status import LatestReadings, NodeSessions
 from kerbwatch.streaming.windows import BlockWindows, SlidingAirMeans
 from kerbwatch.warehouse.catalog import Warehouse
-from tests.builders import crash_in
+from kerbwatch.warehouse.loads import Load
+from tests.builders import crash_in, frame, payload, topic_messages
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.odd_rows import DAMP, DUST
 
 
 class Feed:
@@ -60,7 +66,7 @@ def with_baselines(warehouse, data):
 
 
 JOBS = {
-    "routes": (lambda into, data: RouteAdvice(into, data.nodes, data.sensors), None),
+    "routes": (lambda into, data: RouteAdvice(into, data.nodes, data.sensors, data.trip_plans), None),
     "windows": (lambda into, data: BlockWindows(into, data.nodes, data.sensors), live_sql.BLOCK_WINDOWS),
     "sliding": (lambda into, data: SlidingAirMeans(into, data.nodes, data.sensors), live_sql.SLIDING_AIR_MEANS),
     "distinct": (lambda into, _: DistinctReadings(into), live_sql.DISTINCT_READINGS),
@@ -95,6 +101,42 @@ def test_batches_and_restarts_change_nothing(outcomes, name):
     outcomes[name].result()
 
 
+@pytest.fixture(scope="module")
+def rows_written(spark, odd, tmp_path_factory, side_by_side):
+    """The rows that one hour's batch writes after two earlier hours of the same day, and after twenty."""
+    root = tmp_path_factory.mktemp("steady")
+
+    def feed(job, hours, number):
+        times = [hour * 3600 + minute * 60 for hour in hours for minute in range(0, 60, 5)]
+        sent = [payload(ts, node, path, ts % 7 * 10) for ts in times for node in ("T00", "T01") for path in (DUST, DAMP)]
+        pings = frame(spark, schemas.LOCATION_TRACES, [(1, ts, Decimal("-0.01"), Decimal(-(ts % 7 % 2)) / 100) for ts in times])
+        batch = topic_messages(spark, *sent, first_offset=number * 10**6)
+        batch = readings_and_pings(batch, pings) if isinstance(job, ResidentAlerts | RouteAdvice) else job.prepare(batch)
+        job.apply(spark.createDataFrame(batch.toArrow()), Load("feed", number))
+
+    def stored_rows(folder: Path) -> dict:
+        return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+
+    def measure(name: str) -> list[int]:
+        written = []
+        for earlier in (2, 20):
+            folder = root / f"{name}_{earlier}"
+            job = JOBS[name][0](Warehouse(spark, f"steady_{folder.name}", str(folder)), odd)
+            feed(job, range(20 - earlier, 20), 0)
+            before = stored_rows(folder)
+            feed(job, [20], 1)
+            written.append(sum(rows for file, rows in stored_rows(folder).items() if file not in before))
+        return written
+
+    return side_by_side("steady", measure)
+
+
+@pytest.mark.parametrize("steady", [name for name in JOBS if name != "anomalies"])
+def test_a_batch_writes_no_more_when_ten_times_as_much_is_stored(rows_written, steady):
+    after_little, after_much = rows_written[steady].result()
+    assert 0 < after_much <= after_little
+
+
 def test_file_sinks_resume_and_keep_every_byte(spark, odd, tmp_path):
     archive, router = TopicArchive(spark, str(tmp_path / "archive")), LatenessRouter(spark, str(tmp_path / "routes"))
     for job in (archive, router):

@@ -4,10 +4,12 @@ from collections import Counter
 from decimal import Decimal
 from functools import cache
 
+import pytest
+
 from kerbwatch import schemas
 from kerbwatch.analytics import planning
 from kerbwatch.functions.grid import SELF_AND_SIDES
-from kerbwatch.plans import residents
+from kerbwatch.plans import live, residents
 from kerbwatch.plans.shared_sql import PINGS, STORED_READINGS
 from kerbwatch.streaming.matching import readings_and_pings
 from kerbwatch.streaming.route_advice import RouteAdvice
@@ -62,22 +64,55 @@ def test_siting_stops_once_everything_is_covered(spark):
     assert planning.new_sensor_sites(traces.limit(0), no_sensors).isEmpty()
 
 
-def test_new_readings_reroute_a_walking_resident(spark, warehouse):
-    blocks = {f"{y},{x}": (Decimal(y) / 100, Decimal(x) / 100) for y in (9, 10, 11) for x in range(10, 16)}
-    nodes = frame(spark, schemas.NODES, [(name, name, *place) for name, place in blocks.items()])
-    advice = RouteAdvice(warehouse, lambda: nodes, lambda: builders.sensors(spark))
-    eastwards = [(1, 10, *blocks["10,10"]), (1, 70, *blocks["10,11"])]
-    resting = [(2, ts, *blocks["9,12"]) for ts in (10, 70)]
+BLOCKS = {f"{y},{x}": (Decimal(y) / 100, Decimal(x) / 100) for y in (9, 10, 11) for x in range(10, 16)}
+CALM = [payload(0, name, path, 5) for name in BLOCKS for path in (DUST, HEAT)]
+EASTWARDS = [(10, *BLOCKS["10,10"]), (70, *BLOCKS["10,11"])]
+
+
+@pytest.fixture
+def advice_after(spark, warehouse):
+    """Applies one more batch, and gives the advice by resident."""
+    nodes, loads = frame(spark, schemas.NODES, [(name, name, *place) for name, place in BLOCKS.items()]), iter(range(9))
 
-    def advice_after(number, payloads, pings):
+    def apply(payloads, pings, plans=()):
+        dimensions = nodes, builders.sensors(spark), frame(spark, schemas.TRIP_PLANS, plans)
+        advice = RouteAdvice(warehouse, *(lambda rows=rows: rows for rows in dimensions))
         batch = readings_and_pings(topic_messages(spark, *payloads), frame(spark, schemas.LOCATION_TRACES, pings))
-        advice.apply(batch, Load("feed", number))
-        (row,) = advice.read().collect()
-        return row
+        advice.apply(batch, Load("feed", next(loads)))
+        return {row.resident_id: row for row in advice.read().collect()}
+
+    return apply
+
 
-    calm = [payload(0, name, path, 5) for name in blocks for path in (DUST, HEAT)]
-    straight = advice_after(0, calm, eastwards + resting)
+def test_new_readings_reroute_a_walking_resident(advice_after):
+    resting = [(2, ts, *BLOCKS["9,12"]) for ts in (10, 70)]
+    (straight,) = advice_after(CALM, [(1, *ping) for ping in EASTWARDS] + resting).values()
     assert straight.route == ["10,11", "10,12", "10,13", "10,14", "10,15"] and not straight.rerouted
 
-    detour = advice_after(1, [payload(60, "10,13", DUST, 300), payload(60, "9,13", HEAT, 70)], [])
+    (detour,) = advice_after([payload(60, "10,13", DUST, 300), payload(60, "9,13", HEAT, 70)], []).values()
     assert detour.rerouted and "11,13" in detour.route and detour.cost == straight.cost < detour.direct_cost
+    assert not advice_after([], [(1, 99, *BLOCKS["10,10"])])
+
+
+def test_destinations_and_goals_beyond_the_monitored_ground(advice_after):
+    north, near, elsewhere = (Decimal(50), Decimal("0.11")), BLOCKS["9,12"], (Decimal(3), Decimal(3))
+    plans = [(1, 1, 0, 900, *near), (2, 1, 5, None, *north), (3, 2, 0, 900, *near), (4, 3, 0, 60, *north), (5, 3, 0, 0, 0, 0)]
+    pings = [(resident, *ping) for resident in (1, 2, 3) for ping in EASTWARDS] + [(4, *EASTWARDS[0]), (4, 70, *elsewhere)]
+    found = {resident: (row.planned, row.status, row.route) for resident, row in advice_after(CALM, pings, plans).items()}
+    assert found == {
+        1: (True, "nearest", ["10,11", "11,11", "12,11"]),
+        2: (True, "goal", ["10,11", "9,12"]),
+        3: (False, "goal", ["10,11", "10,12", "10,13", "10,14", "10,15"]),
+        4: (False, "unmonitored", None),
+    }
+
+
+def test_every_moving_resident_gets_a_row_for_every_quarter_hour(spark, typical_dir):
+    moving = f"""WITH {PINGS}, ends AS (
+        SELECT resident_id, min((ts, lat, lon)) AS a, max((ts, lat, lon)) AS b FROM pings GROUP BY 1, floor(ts / 900))
+        SELECT resident_id, b[1] FROM ends WHERE greatest(abs(b[2] - a[2]), abs(b[3] - a[3])) >= 0.002"""
+    advice = live.live_route_advice(spark, typical_dir).collect()
+    assert_same_rows([(row.resident_id, row.ts) for row in advice], fetch(moving, typical_dir))
+    for row in advice:
+        assert (row.status == "unmonitored") == (row.route is None)
+        assert row.route is None or (row.route[-1] == f"{row.to_y},{row.to_x}") == (row.status == "goal")

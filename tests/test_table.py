@@ -5,20 +5,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kerbwatch.warehouse.loads import Load
-from kerbwatch.warehouse.table import Table, by_time
+from kerbwatch.warehouse.table import SMALL_LOADS_PER_SLICE, Fold, Slicing, Table
 from tests.builders import crash_in, frame
 from tests.comparison import assert_same_rows
 
 COUNTS = "ts bigint, count bigint"
 
 
-def summed(rows):
-    return rows.groupBy("ts").agg(F.sum("count").alias("count"))
+def merge(table, rows, load):
+    """Swap the slices that ``rows`` fall in for the sums of their old and new rows."""
+    old = table.partitions(row.ts // 10 for row in rows.collect())
+    table.swap(old, table.read(old).union(rows).groupBy("ts").agg(F.sum("count").alias("count")), load)
 
 
 @pytest.fixture
 def table(spark, warehouse):
-    table = warehouse.table("counts", COUNTS, by_time("ts", 10), required=["ts"])
+    table = warehouse.table("counts", COUNTS, Slicing("ts", 10), required=["ts"])
     table.append(frame(spark, COUNTS, [(-1, 1), (5, 1), (25, 1)]), Load("first"))
     return table
 
@@ -27,7 +29,7 @@ def test_a_repeated_append_adds_nothing_even_after_a_rewrite(spark, table):
     rows = frame(spark, COUNTS, [(5, 2), (25, 2)])
     table.append(rows, Load("hourly url with a 'quote'"))
     table.append(rows, Load("hourly url with a 'quote'"))
-    table.merge(frame(spark, COUNTS, [(5, 4)]), Load("merge"), summed)
+    merge(table, frame(spark, COUNTS, [(5, 4)]), Load("merge"))
     table.append(rows, Load("hourly url with a 'quote'"))
     assert_same_rows(table.read(), [(-1, 1), (5, 7), (25, 1), (25, 2)])
 
@@ -35,7 +37,7 @@ def test_a_repeated_append_adds_nothing_even_after_a_rewrite(spark, table):
 def test_a_merge_counts_once_and_leaves_other_slices_alone(spark, table):
     untouched = table.partitions([-1, 2])
     for load in ("a", "b", "a"):
-        table.merge(frame(spark, COUNTS, [(5, 1), (15, 1)]), Load(load), summed)
+        merge(table, frame(spark, COUNTS, [(5, 1), (15, 1)]), Load(load))
     assert_same_rows(table.read(), [(-1, 1), (5, 3), (15, 2), (25, 1)])
     assert table.partitions([-1, 2]) == untouched
 
@@ -49,10 +51,10 @@ def test_an_interrupted_merge_is_all_or_nothing_and_can_be_repeated(spark, table
     before, after = [(-1, 1), (5, 1), (25, 1)], [(-1, 2), (5, 2), (25, 1)]
     rows = frame(spark, COUNTS, [(-1, 1), (5, 1)])
     with crash_in(Table, step, call, afterwards=True):
-        table.merge(rows, Load("merge"), summed)
+        merge(table, rows, Load("merge"))
     assert_same_rows(table.read(), after if visible else before)
 
-    table.merge(rows, Load("merge"), summed)
+    merge(table, rows, Load("merge"))
     assert_same_rows(spark.table(table.name).select("ts", "count"), after)
 
 
@@ -65,9 +67,45 @@ def test_consolidation_keeps_every_row_and_the_spared_load(spark, table):
     assert len(table.partitions([0])) == 2 and table.partitions_of(Load("stream", 2))
 
 
+def test_a_hundred_batches_leave_few_partitions_and_never_rewrite_a_large_load(spark, warehouse):
+    table, large = warehouse.table("counts", COUNTS, Slicing("ts", 10)), Load("backfill")
+    table.append(spark.range(200_000).select(F.lit(5).alias("ts"), F.xxhash64("id").alias("count")), large)
+    for number in range(100):
+        table.append_batch(frame(spark, COUNTS, [(5, number)]), Load("stream", number))
+    assert table.partitions_of(large) and table.read().count() == 200_100
+    assert spark.sql(f"SHOW PARTITIONS {table.storage}").count() <= 3 * SMALL_LOADS_PER_SLICE
+
+
+def test_folded_rows_are_the_same_for_every_reader_before_and_after_merging(spark, warehouse):
+    table = warehouse.table("sums", COUNTS, fold=Fold(["ts"], {"count": "sum(count)"}))
+    for number in (0, 1, 1, 2):
+        table.append_batch(frame(spark, COUNTS, [(5, 1), (number, 1)]), Load("stream", number))
+    for _ in range(2):
+        for rows in (table.read(), spark.table(table.name)):
+            assert_same_rows(rows, [(0, 1), (1, 1), (2, 1), (5, 3)])
+        table.consolidate(max_loads=1)
+    assert table.scan().count() == 4
+
+
+def test_two_jobs_that_change_a_table_do_not_undo_each_other(spark, table):
+    for number in range(3):
+        table.append(frame(spark, COUNTS, [(5, 1)]), Load("stream", number))
+    old, before = table.partitions(), table.read().collect()
+    with crash_in(Table, "_retire"):
+        merge(table, frame(spark, COUNTS, [(5, 1)]), Load("slow"))
+    table.consolidate(max_loads=1)
+    assert table.partitions() == old
+
+    table.drop_hidden()
+    table.consolidate(max_loads=1)
+    with pytest.raises(RuntimeError, match="another job changed"):
+        table.swap(old, frame(spark, COUNTS, before), Load("stale"))
+    assert_same_rows(table.read(), before)
+
+
 def test_an_appended_load_cannot_name_a_merge(spark, table):
     with pytest.raises(ValueError, match="a load of its own"):
-        table.merge(frame(spark, COUNTS, [(5, 1)]), Load("first"), summed)
+        merge(table, frame(spark, COUNTS, [(5, 1)]), Load("first"))
     assert table.read().count() == 3
 
 
@@ -85,7 +123,7 @@ def test_a_null_in_a_required_column_fails_the_whole_write(spark, table):
 
 
 def test_an_existing_table_keeps_its_slice_size(warehouse, table):
-    assert warehouse.table("counts", COUNTS, by_time("ts", 999)).slice_size == 10
+    assert warehouse.table("counts", COUNTS, Slicing("ts", 999)).slice_size == 10
 
 
 def test_a_foreign_table_is_never_written_to(spark, warehouse):
