@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbwatch import schemas
 from kerbwatch.digest import records
-from kerbwatch.functions.columns import all_of, with_costly_columns
+from kerbwatch.functions.columns import all_of, present, with_costly_columns
 from kerbwatch.functions.numbers import parse_number
 from kerbwatch.functions.sensors import PATH_PARTS, joined_path
-from kerbwatch.operators.intervals import count_within, flatten_periods, merge_periods, period_join
+from kerbwatch.operators.intervals import DISTANT_FUTURE, count_within, flatten_periods, merge_periods, period_join
 from kerbwatch.operators.joins import lookup_join
 from kerbwatch.session import checkpoint
+from kerbwatch.warehouse.catalog import Warehouse
+from kerbwatch.warehouse.table import Table
+
+_VERSIONED = ("project_id", "vsn", "lat", "lon")
 
 
 def with_place_and_unit(readings: DataFrame, nodes: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -28,13 +33,51 @@ def with_place_and_unit(readings: DataFrame, nodes: DataFrame, sensors: DataFram
     )
 
 
+def node_versions(warehouse: Warehouse) -> Table:
+    """The node dimension with its history: what held for each node from ``from_ts`` up to ``to_ts``."""
+    return warehouse.table(
+        "node_versions",
+        "node_id string, version int, from_ts bigint, to_ts bigint, project_id string, vsn string, "
+        f"lat {schemas.COORDINATE}, lon {schemas.COORDINATE}",
+    )
+
+
+def versioned(nodes: DataFrame) -> DataFrame:
+    """One row per node and unbroken period with the same project, name and place; an open end is null.
+
+    Where installations overlap the one listed last counts, so an earlier one can count again after it.
+    """
+    listed = records.installations(nodes).select("node_id", "line_no", "start_ts", "end_ts", *_VERSIONED)
+    in_order, details = Window.partitionBy("node_id").orderBy("start_ts"), F.struct(*_VERSIONED)
+    goes_on = (F.lag("end_ts").over(in_order) == F.col("start_ts")) & (F.lag(details).over(in_order) == details)
+    return (
+        flatten_periods(listed, ["node_id"], priority="line_no")
+        .withColumn("is_new", ~F.coalesce(goes_on, F.lit(False)))
+        .withColumn("version", F.count_if("is_new").over(in_order).cast("int"))
+        .groupBy("node_id", "version", *_VERSIONED)
+        .agg(F.min("start_ts").alias("from_ts"), F.max("end_ts").alias("to_ts"))
+        .withColumn("to_ts", F.when(F.col("to_ts") < DISTANT_FUTURE, F.col("to_ts")))
+    )
+
+
+def with_reading_counts(versions: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add to each version of a node the number of the digest's ``readings`` that fall in its period."""
+    end = F.coalesce("to_ts", F.lit(DISTANT_FUTURE))
+    periods = versions.select("node_id", "version", F.col("from_ts").alias("start_ts"), end.alias("end_ts"))
+    timed = records.with_time(readings.select("node_id", "timestamp").where(present("node_id", "timestamp")))
+    counts = period_join(timed, periods, ["node_id"], "inner").groupBy("node_id", "version").count()
+    counted = versions.join(counts, ["node_id", "version"], "left")
+    return counted.select(*versions.columns, F.coalesce("count", F.lit(0)).alias("readings"))
+
+
 def within_datasheet(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The numeric readings that break none of their sensor's listed bounds; a missing bound is open."""
     bounds = sensors.groupBy(*PATH_PARTS).agg(
         F.max(parse_number("hrf_minval")).alias("lowest"), F.min(parse_number("hrf_maxval")).alias("highest")
     )
     value = F.col("value_hrf")
-    numeric = with_costly_columns(readings.drop("value_raw"), value_hrf=records.measured_number("value_hrf"))
+    given = readings.drop("value_raw").where(value != records.UNAVAILABLE)
+    numeric = with_costly_columns(given, value_hrf=records.measured_number("value_hrf"))
     return (
         lookup_join(numeric.where(value.isNotNull()), bounds, PATH_PARTS)
         .where(value.between(F.coalesce("lowest", value), F.coalesce("highest", value)))

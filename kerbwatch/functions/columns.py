@@ -32,8 +32,11 @@ def present(*columns: ColumnOrName) -> Column:
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that must be computed only once per row.
 
-    Spark copies a column's expression into every later filter that names it, unless it takes the
-    expression to be non-deterministic. A condition on the partition id, always true, sees to that.
+    Spark copies a column's expression into every later filter that names it, but not out of a
+    generator. These columns therefore come from exploding one struct. Filters on the other columns
+    still reach the scan.
     """
-    always = F.spark_partition_id() >= 0
-    return rows.withColumns({name: F.when(always, column) for name, column in columns.items()})
+    made = {name: f"_costly_{name}" for name in columns}
+    once = F.inline(F.array(F.struct(*(column.alias(made[name]) for name, column in columns.items()))))
+    names = dict.fromkeys([*rows.columns, *columns])
+    return rows.select("*", once).select(*(F.col(made.get(name, name)).alias(name) for name in names))

@@ -15,7 +15,7 @@ from kerbwatch.functions.columns import with_costly_columns
 from kerbwatch.ingest import messages
 from kerbwatch.ingest.enrichment import Dimension
 from kerbwatch.operators.joins import lookup_join
-from kerbwatch.session import cached
+from kerbwatch.session import cached, small_table
 from kerbwatch.sources.cursor import Cursor
 from kerbwatch.sources.pages import BROKEN_PAGE, PageFolder
 from kerbwatch.sources.topics import Topic
@@ -27,19 +27,28 @@ from kerbwatch.warehouse.table import Table
 DEFAULT_PROJECT = "chicago"
 DEFAULT_LOOKBACK = timedelta(minutes=60)
 
+_RUN = "cursor_id string, run_no bigint"
+_FILES = f"{_RUN}, position bigint, path string, length bigint, modified bigint"
+_LOG = (
+    f"{_RUN}, run_ts bigint, cursor_before bigint, cursor_after bigint, "
+    "pages bigint, messages bigint, nodes bigint, skipped bigint"
+)
 
-def page_records(pages: DataFrame) -> DataFrame:
+
+def page_records(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of each page, numbered by ``item_no`` from 1.
 
     ``taken_at`` and ``ts`` are null where the element has no readable time. A page that did not
-    parse at all gives one such row.
+    parse at all gives one such row. With ``keep_empty``, a page without elements gives one with a
+    null ``item_no``.
     """
     elements = F.col("data")
     if BROKEN_PAGE in pages.columns:
         one_blank = F.array(F.lit(None).cast(schemas.API_RECORD))
         elements = F.when(F.col(BROKEN_PAGE).isNull(), elements).otherwise(one_blank)
     page = [name for name in pages.columns if name != "data"]
-    records = pages.select(*page, F.posexplode(elements).alias("place", "record")).select(
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    records = pages.select(*page, explode(elements).alias("place", "record")).select(
         *page, (F.col("place") + 1).alias("item_no"), "record.*"
     )
     timed = with_costly_columns(records, taken_at=times.parse_iso_time("timestamp"))
@@ -48,8 +57,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def of_project(records: DataFrame, installations: DataFrame, project: str) -> DataFrame:
     """The records whose ``node_vsn`` names one of the project's nodes."""
-    names = installations.where(F.col("project_id") == project).select(F.col("vsn").alias("node_vsn"))
-    return lookup_join(records, names, ["node_vsn"], "left_semi")
+    return lookup_join(records, _node_names(installations, project), ["node_vsn"], "left_semi")
 
 
 def after(records: DataFrame, position: datetime) -> DataFrame:
@@ -92,36 +100,76 @@ class Loader:
     def load_since(
         self, cursor: Cursor, now: datetime | None = None, lookback: timedelta = DEFAULT_LOOKBACK
     ) -> datetime:
-        """Publish the readings after the cursor, advance it, and return where this run began.
+        """Publish the readings after the cursor, save it, and return where this run began.
 
-        The cursor moves only once the messages are written. A reading that lands after the
-        cursor has passed its time is never published; ``follow`` has no such gap.
+        Only files that no earlier run finished are opened. The cursor is saved once the messages
+        are written, also by a run that finds nothing, so a first run fixes where the history
+        begins. A reading that lands after the cursor has passed its time is never published; the
+        ``run_log`` counts those, and ``follow`` has no such gap.
         """
         if receipt := self.topic.receipt(cursor.next_load()):
             # The last run stopped between publishing and saving.
             cursor.advance(times.parse_instant(receipt))
-        start = cursor.position() or lookback_start(now, lookback)
-
-        records = page_records(self.pages.read())
-        unseen = F.col("taken_at").isNull() | (F.unix_micros("taken_at") > times.epoch_micros(start))
-        with cached(records.where(unseen)) as records:
-            rejected_records(self.warehouse).append_unseen(records.where(F.col("taken_at").isNull()))
-            fresh = of_project(after(records, start), self.installations(), self.project)
-            newest = fresh.agg(F.max(F.unix_micros("taken_at"))).first()[0]
+        now = now or datetime.now(UTC)
+        start, load = cursor.position() or lookback_start(now, lookback), cursor.next_load()
+        spark, ledger = self.pages.spark, self.warehouse.table("loaded_page_files", _FILES)
+
+        # A cursor that was set back reopens the files finished since.
+        finished = _of_saved_runs(ledger, load).where(F.col("position") <= times.epoch_micros(start))
+        landed = self.pages.files()
+        files = landed.join(finished, landed.columns, "left_anti").collect()
+        records = page_records(self.pages.read([file.path for file in files]), keep_empty=True).drop("fetched_at")
+        names = _node_names(self.installations(), self.project).distinct().withColumn("ours", F.lit(True))
+        is_new = F.unix_micros("taken_at") > times.epoch_micros(start)
+        fresh = F.col("ours") & is_new
+
+        with cached(lookup_join(records, names, ["node_vsn"])) as records:
+            unreadable = F.col("item_no").isNotNull() & F.col("taken_at").isNull()
+            newest, rejects, *counts = records.agg(
+                F.max(F.when(fresh, F.unix_micros("taken_at"))),
+                F.count_if(unreadable),
+                F.count_if(F.coalesce("item_no", F.lit(1)) == 1),
+                F.count_if(fresh),
+                F.count_distinct(F.when(fresh, F.col("node_vsn"))),
+                F.count_if(F.col("ours") & ~is_new),
+            ).first()
+            position = start if newest is None else times.instant_from_micros(newest)
+
+            # These rows count only once the cursor is saved. Until then, repeating the run overwrites them.
+            run = (load.source_id, load.number)
+            if rejects:
+                rejected_records(self.warehouse).append_batch(records.where(unreadable), load)
+            if files:
+                read = [(*run, times.epoch_micros(position), *file) for file in files]
+                ledger.append_batch(small_table(spark, _FILES, read).coalesce(1), load)
+            entry = (*run, *map(times.epoch_seconds, (now, start, position)), *counts)
+            self.warehouse.table("loader_runs", _LOG).append_batch(small_table(spark, _LOG, [entry]), load)
             if newest is not None:
-                position = times.instant_from_micros(newest)
-                payloads = messages.encode(as_readings(fresh))
-                self.topic.publish(payloads, cursor.next_load(), receipt=times.format_instant(position))
-                cursor.advance(position)
+                payloads = messages.encode(as_readings(records.where(fresh)))
+                self.topic.publish(payloads, load, receipt=times.format_instant(position))
+        cursor.advance(position)
         return start
 
+    def run_log(self, cursor: Cursor) -> DataFrame:
+        """One row per finished run of ``load_since``: its new pages, what it published and what came too late."""
+        return _of_saved_runs(self.warehouse.table("loader_runs", _LOG), cursor.next_load())
+
     def follow(self, schedule: Schedule) -> StreamingQuery:
         """Publish every reading of every page once, however old, by tracking the files already read."""
         quarantine = rejected_records(self.warehouse)
 
         def publish(records: DataFrame, load: Load) -> None:
-            quarantine.append(records.where(F.col("ts").isNull()), load)
+            quarantine.append_batch(records.where(F.col("ts").isNull()), load)
             ours = of_project(records.where(F.col("ts").isNotNull()), self.installations(), self.project)
             self.topic.publish(messages.encode(as_readings(ours)), load)
 
         return start_batches(page_records(self.pages.stream()).drop("fetched_at", "taken_at"), publish, schedule)
+
+
+def _node_names(installations: DataFrame, project: str) -> DataFrame:
+    return installations.where(F.col("project_id") == project).select(F.col("vsn").alias("node_vsn"))
+
+
+def _of_saved_runs(table: Table, upcoming: Load) -> DataFrame:
+    is_saved = (F.col("cursor_id") == upcoming.source_id) & (F.col("run_no") < upcoming.number)
+    return table.read().where(is_saved).drop("cursor_id", "run_no")

@@ -23,7 +23,7 @@ _PLAIN_PAYLOAD = (
 
 # All other payloads have their fields read as text first, because senders quote some numbers.
 _FIELDS = f"array<struct<{schemas.text_schema(schemas.READING_COLUMNS)}>>"
-_END_MARK = "end of payload"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode(readings: DataFrame) -> DataFrame:
@@ -47,10 +47,11 @@ def parse(messages: DataFrame) -> DataFrame:
     """
     text, plain = F.col("value").cast("string"), F.col("_plain")
     # Spark's parser ignores whatever follows the first value. Reaching a marker behind the
-    # payload proves that nothing does.
-    framed = F.concat(F.lit("["), text, F.lit(f', {{"ts": "{_END_MARK}"}}]'))
-    objects = F.when(~plain, F.from_json(framed, _FIELDS, {"allowSingleQuotes": "false"}))
-    body = F.when(F.get("_objects", 1)["ts"] == _END_MARK, F.get("_objects", 0))
+    # payload proves that nothing does. It is the payload's own digest, which no payload can contain.
+    mark = F.md5("value")
+    framed = F.concat(F.lit("["), text, F.lit(', {"ts": "'), mark, F.lit('"}]'))
+    objects = F.when(~plain, F.from_json(framed, _FIELDS, _STRICT_JSON))
+    whole, body = F.when(~plain & (F.get("_objects", 1)["ts"] == mark), F.get("_objects", 0)), F.col("_body")
 
     def between(opening: str, closing: str, nth_closing: int) -> Column:
         return F.substring_index(F.substring_index(text, closing, nth_closing), opening, -1)
@@ -58,7 +59,7 @@ def parse(messages: DataFrame) -> DataFrame:
     plain_value = F.btrim(F.substring_index(text, ":", -1), F.lit(' "}'))
     rows = with_costly_columns(messages, _plain=F.when(F.is_valid_utf8(text), text.rlike(_PLAIN_PAYLOAD)))
     rows = with_costly_columns(
-        with_costly_columns(rows, _objects=objects),
+        with_costly_columns(with_costly_columns(rows, _objects=objects), _body=whole),
         ts=F.when(plain, between(":", ",", 1).cast("bigint")).otherwise(parse_integer(body["ts"])),
         node_id=F.when(plain, between('"', '"', 6)).otherwise(body["node_id"]),
         sensor_path=F.when(plain, between('"', '"', 10)).otherwise(body["sensor_path"]),

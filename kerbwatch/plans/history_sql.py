@@ -133,3 +133,19 @@ SELECT timestamp, nullif(node_id, '') AS node_id, nullif(subsystem, '') AS subsy
 FROM history h
 WHERE {IS_COMMISSIONED} AND {IS_WITHIN_DATES}
 """
+
+NODE_VERSIONS = f"""
+WITH {DIGEST},
+moments AS (SELECT DISTINCT node_id, unnest([start_ts, end_ts]) AS ts FROM installations WHERE node_id IS NOT NULL),
+ruled AS (
+    SELECT h.node_id, h.ts, max_by(struct_pack(project_id, vsn, lat, lon), line_no) AS ruling
+    FROM moments h LEFT JOIN installations i ON {_INSTALLED_THEN} WHERE h.ts IS NOT NULL GROUP BY ALL
+),
+changes AS (FROM ruled QUALIFY ruling IS DISTINCT FROM lag(ruling) OVER (PARTITION BY node_id ORDER BY ts)),
+periods AS (SELECT *, lead(ts) OVER (PARTITION BY node_id ORDER BY ts) AS to_ts FROM changes)
+SELECT node_id, row_number() OVER (PARTITION BY node_id ORDER BY ts)::INT AS version, ts AS from_ts, to_ts,
+       ruling.project_id, ruling.vsn, ruling.lat, ruling.lon,
+       (SELECT count(*) FROM history h WHERE h.node_id = p.node_id AND h.ts >= p.ts AND coalesce(h.ts < to_ts, true))
+           AS readings
+FROM periods p WHERE ruling IS NOT NULL
+"""

@@ -109,6 +109,22 @@ def ingest_cold_start(spark: SparkSession, data_dir: str, lookback: timedelta =
     )
 
 
+def scheduled_ingest(
+    spark: SparkSession, data_dir: str, first_run_at: str = "2024-08-07", runs: int = 5, hours_apart: int = 6
+) -> DataFrame:
+    """Run the cursor loader on a schedule while the pages land, and return its log of runs."""
+    data, cursor = Dataset(spark, data_dir), Cursor(spark, scratch_folder(spark))
+    first, spacing = times.parse_instant(first_run_at), timedelta(hours=hours_apart)
+    missed_runs = (F.unix_micros("fetched_at") > times.epoch_micros(first + run * spacing) for run in range(runs - 1))
+    lands_before = sum((missed.cast("int") for missed in missed_runs), F.lit(0))
+    pages, topic = PageFolder(spark, scratch_folder(spark)), FolderTopic(spark, scratch_folder(spark))
+    loader = Loader(pages, data.digest_nodes, topic, Warehouse.scratch(spark))
+    for run in range(runs):
+        pages.land(data.api_pages().where(lands_before == run))
+        loader.load_since(cursor, first + run * spacing)
+    return loader.run_log(cursor)
+
+
 def resumable_ingest(spark: SparkSession, data_dir: str, first_run_at: str = "2024-08-07T12:00:00") -> DataFrame:
     """Follow the pages over three runs (the earlier pages, the rest, nothing new) and return all messages."""
     data, schedule = Dataset(spark, data_dir), until_caught_up(spark)

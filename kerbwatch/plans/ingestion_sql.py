@@ -41,6 +41,25 @@ FROM project_readings JOIN lookback ON micros > start_micros
 GROUP BY ALL
 """
 
+LOG_OF_SCHEDULED_RUNS = f"""
+WITH {API_READINGS},
+runs AS (SELECT 1722988800 + 21600 * range AS run_ts FROM range(5)),
+landed AS (
+    SELECT page_id, coalesce(min(run_ts), 1722988800 + 4 * 21600) AS run_ts
+    FROM api_pages LEFT JOIN runs ON run_ts * 1000000 >= epoch_us(fetched_at) GROUP BY page_id
+),
+offered AS (FROM project_readings JOIN landed USING (page_id)),
+cursors AS (
+    SELECT r.run_ts, greatest(1722985200000000, max(micros)) AS start
+    FROM runs r LEFT JOIN offered o ON o.run_ts < r.run_ts GROUP BY ALL
+)
+SELECT run_ts, start // 1000000 AS cursor_before, greatest(start, max(micros)) // 1000000 AS cursor_after,
+       (SELECT count(*) FROM landed l WHERE l.run_ts = c.run_ts) AS pages,
+       count(*) FILTER (micros > start) AS messages, count(DISTINCT node_id) FILTER (micros > start) AS nodes,
+       count(*) FILTER (micros <= start) AS skipped
+FROM cursors c LEFT JOIN offered USING (run_ts) GROUP BY run_ts, start
+"""
+
 MESSAGES_OF_ALL_PAGES = f"WITH {API_READINGS} SELECT ts, node_id, sensor_path, value_hrf FROM project_readings"
 
 FACTS_OF_PAGES = f"""

@@ -23,6 +23,10 @@ def epoch_seconds(instant: str) -> str:
     return f"({floor_to(f'epoch_us({instant})', 1_000_000)} // 1000000)"
 
 
+def zero_if_tiny(value: str) -> str:
+    return f"if(abs({value}) <= 1e-9, 0, {value})"
+
+
 def facts(readings: str, node_key: str = "vsn", vsn: str = "n.vsn") -> str:
     """The facts of ``readings``, which has the four fields of a message."""
     return f"""
@@ -55,6 +59,15 @@ block_dust AS (
     SELECT cell_y, cell_x, hour_ts, avg(value_hrf) AS level FROM placed WHERE sensor_measure = 'pm2_5' GROUP BY ALL
 )"""
 
+OLDER_READINGS = f"""
+older AS (
+    SELECT o.*, sensor_measure, {HOUR_TS} AS hour_ts, {DAY_TS} // 86400 AS day
+    FROM observation_history o JOIN (SELECT * REPLACE (coalesce(sensor_measure, '') AS sensor_measure) FROM sensors)
+        USING (sensor_path)
+    WHERE vsn IS NOT NULL AND {_IN_RANGE}
+),
+older_placed AS (SELECT *, {_CELLS} FROM older WHERE {_ON_EARTH})"""
+
 PINGS = f"""
 fixes AS (
     SELECT *, {_CELLS}, {HOUR_TS} AS hour_ts, {DAY_TS} AS day_ts
@@ -63,10 +76,13 @@ fixes AS (
 pings AS (SELECT * FROM fixes WHERE lat <> 0 OR lon <> 0),
 positions AS (SELECT * FROM pings QUALIFY row_number() OVER (PARTITION BY resident_id, ts ORDER BY lat, lon) = 1)"""
 
+# DuckDB would also take NaN and Infinity outside quotes, which JSON does not allow.
+_IS_JSON = r"""json_valid(text) AND NOT regexp_matches(regexp_replace(text, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf')"""
+
 MESSAGES = f"""
 texts AS (SELECT *, try(decode(value)) AS text FROM obs_messages),
 bodies AS (
-    SELECT *, CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS body FROM texts
+    SELECT *, CASE WHEN {_IS_JSON} THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS body FROM texts
 ),
 fields AS (
     SELECT *, body ->> '$.ts' AS ts_text, body ->> '$.node_id' AS node_id,

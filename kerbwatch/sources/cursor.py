@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from kerbwatch.functions.times import format_instant, parse_instant
-from kerbwatch.sources.files import Location
+from kerbwatch.sources.files import Location, count_numbered
 from kerbwatch.warehouse.loads import Load
 
 
 class Cursor:
-    """A folder with one numbered file of ISO 8601 text per advance; the last one counts.
+    """A folder with one numbered file of ISO 8601 text per run; the last one counts.
 
     Nothing is overwritten, so a crash while saving leaves the previous position in force.
     """
@@ -21,18 +21,18 @@ class Cursor:
         self._folder = Location(spark, path)
 
     def position(self) -> datetime | None:
-        """The time of the latest published reading; None before the first run."""
-        history = self._history()
-        return parse_instant(Location(self._folder.spark, history[-1]).first_line()) if history else None
+        """The time up to which readings have been published; None before the first run."""
+        saves = count_numbered(self._file)
+        return parse_instant(self._file(saves - 1).first_line()) if saves else None
 
     def next_load(self) -> Load:
-        """The name of the load that follows the saved position, the same until the cursor advances."""
-        return Load(self._folder.uri, len(self._history()))
+        """The name of the load that follows the saved position, the same until the cursor is saved again."""
+        return Load(self._folder.uri, count_numbered(self._file))
 
     def advance(self, position: datetime) -> None:
         with self._folder.temporary_child() as hidden:
             hidden.create(f"{format_instant(position)}\n")
-            hidden.rename(self._folder / f"{len(self._history()):010d}.txt")
+            hidden.rename(self._file(count_numbered(self._file)))
 
-    def _history(self) -> list[str]:
-        return self._folder.files() if self._folder.exists() else []
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.txt"

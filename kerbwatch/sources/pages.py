@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbwatch import schemas
 from kerbwatch.operators.partitioning import spread
+from kerbwatch.session import small_table
 from kerbwatch.sources.topics import stream_files
 
 # Holds the whole line of a page that doesn't parse, so that it can be set aside.
@@ -24,8 +29,17 @@ class PageFolder:
         spread(pages).write.json(self.path, mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         return self
 
-    def read(self) -> DataFrame:
-        return self.spark.read.json(self.path, _SCHEMA, columnNameOfCorruptRecord=BROKEN_PAGE, recursiveFileLookup=True)
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of every landed file. None is opened."""
+        listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return listed.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The pages in all files, or in those with the given ``paths``."""
+        patterns = [self.path] if paths is None else [re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for path in paths]
+        if not patterns:
+            return small_table(self.spark, _SCHEMA)
+        return self.spark.read.json(patterns, _SCHEMA, columnNameOfCorruptRecord=BROKEN_PAGE, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         return stream_files(self.spark, self.path, _SCHEMA, "json", columnNameOfCorruptRecord=BROKEN_PAGE)

@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 
 from kerbwatch import schemas
-from kerbwatch.digest import loading, publishing
+from kerbwatch.digest import loading, metadata, publishing, records
 from kerbwatch.ingest.enrichment import Enrichment
 from kerbwatch.sources.digest_files import DigestFolder
+from kerbwatch.warehouse import maintenance
 from kerbwatch.warehouse.table import Table
 from tests import builders
-from tests.builders import crash_in, payload, topic_messages
+from tests.builders import crash_in, payload, plan_of, topic_messages
 from tests.comparison import assert_same_rows
 
 HEADER = ",".join(schemas.DIGEST_READING_FIELDS)
@@ -78,6 +79,24 @@ def test_a_repeated_backfill_gives_the_facts_of_the_stream_once(spark, digest, w
     assert_same_rows(loading.rejected_readings(warehouse).read().select("reason"), [("bad_time",), ("missing_path",)])
 
 
+def test_new_digests_under_the_same_name_are_all_kept(spark, digest, warehouse, tmp_path):
+    for day in (1, 2, None, 3, 3, 1):
+        if day:
+            (tmp_path / "data.csv.gz").write_bytes(gzip.compress(READINGS.replace("/01 ", f"/0{day} ").encode()))
+            loading.backfill(digest, builders.nodes(spark), builders.sensors(spark), warehouse)
+        else:
+            maintenance.compact(warehouse.observations)
+    times = [(day * 86400 + second,) for day in range(3) for second in (5, 5, 6)]
+    assert_same_rows(warehouse.observations.read().select("ts"), times)
+
+
+def test_cheap_filters_reach_the_scan(odd, capsys):
+    of_one_node = records.readings(odd.digest_readings()).where("node_id = 'x' AND ts > 0")
+    assert "PushedFilters: [IsNotNull(node_id), EqualTo(node_id,x)]" in plan_of(of_one_node, capsys)
+    numeric = metadata.within_datasheet(odd.digest_readings(), odd.digest_sensors())
+    assert "Not(EqualTo(value_hrf,NA))" in plan_of(numeric, capsys)
+
+
 def test_merging_again_inserts_nothing(spark, digest, warehouse):
     inputs = digest.readings(), builders.nodes(spark), builders.sensors(spark), warehouse.observations
     with crash_in(Table, "append", afterwards=True):

@@ -1,6 +1,7 @@
 """The loader publishes each reading once, whenever it is stopped."""
 
 import json
+import os
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -16,6 +17,7 @@ from kerbwatch.streaming.batches import Schedule
 from kerbwatch.streaming.enrichment import pages_to_facts
 from tests import builders
 from tests.builders import GAS, crash_in, frame
+from tests.comparison import assert_same_rows
 
 NOON = "2024-08-07T12:00:00"
 
@@ -80,6 +82,34 @@ def test_a_failed_run_keeps_the_cursor_and_repeats_nothing(loader, cursor, land,
     land(2, ("2024-08-07T12:00:02", "b"))
     loader.load_since(cursor)
     assert published(loader) == ["a", "b"]
+    assert_same_rows(loader.run_log(cursor).groupBy().sum("pages", "messages", "skipped"), [(2, 2, 0)])
+
+
+def test_a_first_run_that_finds_nothing_saves_where_it_began(spark, loader, land, tmp_path):
+    cursor = Cursor(spark, str(tmp_path / "fresh"))
+    loader.load_since(cursor, parse_instant(NOON))
+    land(1, ("2024-08-07T12:30:00", "between the runs"))
+    loader.load_since(cursor, parse_instant("2024-08-07T14:00:00"))
+    assert published(loader) == ["between the runs"]
+
+
+def test_a_finished_file_is_opened_again_only_if_it_changed_or_the_cursor_went_back(loader, cursor, land, tmp_path):
+    land("a [1] {*}", ("2024-08-07T12:00:01", "odd name"))
+    land(1, ("2024-08-07T12:00:01", "a"))
+    loader.load_since(cursor)
+    before = (tmp_path / "pages" / "1.json").stat()
+    land(1, ("2024-08-07T12:00:09", "x"))
+    os.utime(tmp_path / "pages" / "1.json", ns=(before.st_atime_ns, before.st_mtime_ns))
+    land(2, ("2024-08-07T12:00:02", "b"), ("2024-08-07T12:00:01", "late"))
+    loader.load_since(cursor)
+    land(2, ("2024-08-07T12:00:03", "c"))
+    loader.load_since(cursor)
+    assert published(loader) == ["a", "b", "c"]
+    assert_same_rows(loader.run_log(cursor).select("pages", "messages", "skipped"), [(2, 1, 0), (1, 1, 1), (1, 1, 0)])
+
+    cursor.advance(parse_instant(NOON))
+    loader.load_since(cursor)
+    assert published(loader) == ["a", "b", "c", "c", "x"]
 
 
 def test_the_lookback_applies_only_without_a_cursor(spark, loader, land, tmp_path):

@@ -54,7 +54,10 @@ def test_the_first_fault_is_the_reason(spark):
         payload("2024-08-05"): "bad_ts",
         payload(1, sensor_path=None): "missing_path",
         payload("1", None, value_hrf="NA"): None,
-        payload(1, value_hrf=float("nan")): None,
+        payload(1, value_hrf="NaN"): None,
+        payload(1, value_hrf=float("nan")): "malformed",
+        b'{"ts":1,"sensor_path":"a","x":+INF}': "malformed",
+        b'{"ts":1,"sensor_path":"a"}, {"ts":"end of payload"}] junk': "malformed",
     }
     parsed = messages.parse(topic_messages(spark, *expected)).orderBy("topic_offset")
     assert [row.reason for row in parsed.collect()] == list(expected.values())
