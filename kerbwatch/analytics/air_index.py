@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from kerbwatch.analytics.air import rolling_means
 from kerbwatch.functions.columns import present
 from kerbwatch.functions.numbers import settled
 
-# Each category and the index at which it ends.
+# Each category and the index at which it ends. The last one goes on beyond its end.
 CATEGORIES = {
     "good": 50,
     "moderate": 100,
@@ -18,43 +20,72 @@ CATEGORIES = {
     "very unhealthy": 300,
     "hazardous": 500,
 }
-# Per pollutant, the step to which its mean is cut and the level at which each category ends, as
-# revised in 2024: dust in µg/m³, ozone in ppb and carbon monoxide in ppm. The scale for eight
-# hours of ozone has no last category.
-BREAKPOINTS = {
-    "pm2_5": (0.1, (9.0, 35.4, 55.4, 125.4, 225.4, 325.4)),
-    "pm10": (1.0, (54, 154, 254, 354, 424, 604)),
-    "o3": (1.0, (54, 70, 85, 105, 200)),
-    "co": (0.1, (4.4, 9.4, 12.4, 15.4, 30.4, 50.4)),
-}
 
 
-def pollutant_index(measure: str, level: Column) -> Column:
-    """The index of one pollutant, linear within each category. Levels off the scale get its nearest end."""
-    step, ends = BREAKPOINTS[measure]
-    ends = [round(end / step) for end in ends]
-    steps = F.least(F.greatest(F.floor(settled(level / step)), F.lit(0)), F.lit(ends[-1]))
-    pieces, first_step, first_index = [], 0, 0
-    for last_step, last_index in zip(ends, CATEGORIES.values()):
-        rise = (steps - first_step) * (last_index - first_index) / (last_step - first_step)
-        pieces.append(F.when(steps <= last_step, first_index + rise))
-        first_step, first_index = last_step + 1, last_index + 1
-    return F.round(F.coalesce(*pieces)).cast("int")
+class Scale(NamedTuple):
+    """A pollutant's mean over some ``hours``, cut to a ``step``, and the level at which each category ends.
+
+    A scale may begin with a later category, at the level ``start``, and may stop before the last.
+    """
+
+    measure: str
+    hours: int
+    step: float
+    ends: tuple[float, ...]
+    first_category: int = 0
+    start: float = 0
+
+
+# The breakpoints as revised in 2024: dust in µg/m³, carbon monoxide in ppm and the other gases in ppb.
+SCALES = (
+    Scale("pm2_5", 24, 0.1, (9.0, 35.4, 55.4, 125.4, 225.4, 325.4)),
+    Scale("pm10", 24, 1, (54, 154, 254, 354, 424, 604)),
+    Scale("co", 8, 0.1, (4.4, 9.4, 12.4, 15.4, 30.4, 50.4)),
+    Scale("o3", 8, 1, (54, 70, 85, 105, 200)),
+    Scale("o3", 1, 1, (164, 204, 404, 604), first_category=2, start=125),
+    Scale("no2", 1, 1, (53, 100, 360, 649, 1249, 2049)),
+    Scale("so2", 1, 1, (35, 75, 185, 304)),
+    Scale("so2", 24, 1, (604, 1004), first_category=4, start=305),
+)
+
+
+def scale_index(scale: Scale, level: Column) -> Column:
+    """The index of a level, linear within each category; null below the scale's start.
+
+    The last category is extended without limit. A scale that stops earlier stays at its end, where
+    the pollutant's other scale takes over. A negative level counts as 0.
+    """
+    exact = F.when(level < 0, 0.0).otherwise(settled(level / scale.step))
+    steps, indexes = exact - exact % 1, [-1, *CATEGORIES.values()][scale.first_category :]
+    pieces, first_step = [], round(scale.start / scale.step)
+    for end, below, last_index in zip(scale.ends, indexes, indexes[1:]):
+        last_step = round(end / scale.step)
+        line = below + 1 + (steps - first_step) * (last_index - below - 1) / (last_step - first_step)
+        pieces.append(F.when(steps >= first_step, line if last_index == indexes[-1] else F.least(line, F.lit(last_index))))
+        first_step = last_step + 1
+    index = F.round(F.coalesce(*reversed(pieces)))
+    return F.when(index >= 2**31, 2**31 - 1).otherwise(index).cast("int")
 
 
 def hourly_index(observations: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Per node and hour, the highest index among the pollutants with a trailing mean, and which one it is.
+    """Per node and hour, the highest index on any scale whose mean is known, and which pollutant sets it.
 
-    Nitrogen and sulphur dioxide are left out. Of equal indexes, the pollutant last by name is given.
+    Of equal indexes, the pollutant last by name is given.
     """
-    measure, level = F.col("sensor_measure"), F.col("rolling_mean")
-    index = F.coalesce(*(F.when(measure == name, pollutant_index(name, level)) for name in BREAKPOINTS))
-    category = F.coalesce(*(F.when(F.col("air_index") <= end, name) for name, end in CATEGORIES.items()))
+    measure, trailing = F.col("sensor_measure"), {}
+    for scale in SCALES:
+        trailing[scale.measure] = max(scale.hours, trailing.get(scale.measure, 1))
+    indexes = [
+        F.when(measure == scale.measure, scale_index(scale, F.col("hour_mean" if scale.hours == 1 else "rolling_mean")))
+        for scale in SCALES
+    ]
+    *bounded, last = CATEGORIES
+    category = F.coalesce(*(F.when(F.col("air_index") <= CATEGORIES[name], name) for name in bounded), F.lit(last))
     return (
-        rolling_means(observations, sensors)
-        .where(present(level))
+        rolling_means(observations, sensors, trailing)
         .groupBy("vsn", "hour_ts")
-        .agg(F.max(F.struct(index.alias("air_index"), measure.alias("main_pollutant"))).alias("worst"))
+        .agg(F.max(F.struct(F.greatest(*indexes).alias("air_index"), measure.alias("main_pollutant"))).alias("worst"))
         .select("vsn", "hour_ts", "worst.*")
+        .where(present("air_index"))
         .withColumn("category", category)
     )

@@ -69,11 +69,9 @@ def area_percentiles(observations: DataFrame, sensors: DataFrame, rank_error: fl
     readings = usable_readings(observations, sensors)
     percentiles = F.percentile_approx("value_hrf", list(PERCENTILES.values()), round(1 / rank_error))
     summary = [F.count("*").alias("readings"), *(percentiles[at].alias(name) for at, name in enumerate(PERCENTILES))]
-    areas = readings.where(present("community_area")).groupBy("community_area", "sensor_measure").agg(*summary)
-    city = readings.groupBy("sensor_measure").agg(*summary)
-    return areas.unionByName(city, allowMissingColumns=True).select(
-        "sensor_measure", "community_area", "readings", *PERCENTILES
-    )
+    area = F.col("community_area")
+    scopes = F.when(area.isNull(), F.array(area)).otherwise(F.array(area, F.lit(None)))
+    return readings.withColumn("community_area", F.explode(scopes)).groupBy("sensor_measure", area).agg(*summary)
 
 
 def node_hours(observations: DataFrame, sensors: DataFrame, measures: Sequence[str] = WIDE_MEASURES) -> DataFrame:

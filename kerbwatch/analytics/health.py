@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.analytics.readings import REQUIRED_COVERAGE, SERIES, block_levels, series_points, usable_readings
+from kerbwatch.analytics.readings import (
+    REQUIRED_COVERAGE,
+    SERIES,
+    block_levels,
+    is_usable,
+    sensor_limits,
+    series_points,
+    usable_readings,
+)
 from kerbwatch.functions.columns import any_of, present, with_costly_columns
 from kerbwatch.functions.grid import BLOCK, BLOCK_HOUR, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
 from kerbwatch.functions.numbers import settled
 from kerbwatch.functions.sensors import equipment_letters
-from kerbwatch.functions.times import HOUR, day_start, hour_of_day, hour_start, seconds_between
-from kerbwatch.operators.joins import summary_join
+from kerbwatch.functions.times import HOUR, day_start, epoch_seconds, hour_of_day, hour_start, seconds_between
+from kerbwatch.operators.joins import lookup_join, summary_join
 from kerbwatch.operators.series import label_runs, over_neighbors
 from kerbwatch.session import checkpoint
 
 # Each kind of equipment, with its letter in a node's description and the subsystem it reports as.
 EQUIPMENT = {"chemical": ("C", "chemsense"), "optical": ("A", "alphasense"), "dustbox": ("P", "dustbox")}
 
+# A node that loses its clock starts again in 1970 or 2000, or runs past the end of 32-bit time.
+PLAUSIBLE_TIMES = (epoch_seconds("2010-01-01"), 2**31 - 1)
+
 
 def outages(observations: DataFrame, longer_than: int = 2 * HOUR) -> DataFrame:
     """The stretches in which a node sent nothing, beside the median of all its gaps."""
@@ -46,26 +59,26 @@ def completeness(observations: DataFrame, sensors: DataFrame) -> DataFrame:
     A day is ``complete`` if three quarters of its hours have a usable reading, which is what a
     daily mean needs to stand for the day.
     """
-    named = observations.where(present("vsn"))
-    sent = named.groupBy(*SERIES, day_start()).agg(F.count("*").alias("readings"))
-    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day())
-    usable = (
-        usable_readings(named, sensors)
-        .groupBy(*SERIES, day_start())
-        .agg(F.count("*").alias("usable"), F.bit_count(F.bit_or(hour_bit)).alias("usable_hours"))
-    )
+    hour_bit = F.when(is_usable(), F.call_function("shiftleft", F.lit(1), hour_of_day())).otherwise(0)
     return (
-        sent.join(usable, [*SERIES, "day_ts"], "left")
-        .fillna(0, ["usable", "usable_hours"])
+        lookup_join(observations.where(present("vsn")), sensor_limits(sensors), ["sensor_path"])
+        .groupBy(*SERIES, day_start())
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(is_usable()).alias("usable"),
+            F.bit_count(F.bit_or(hour_bit)).alias("usable_hours"),
+        )
         .withColumn("complete", F.col("usable_hours") >= REQUIRED_COVERAGE * 24)
     )
 
 
-def stays(observations: DataFrame) -> DataFrame:
+def stays(observations: DataFrame, plausible: tuple[int, int] = PLAUSIBLE_TIMES) -> DataFrame:
     """Where each node has stood according to its facts: one row per unbroken stay in a block.
 
     A node's block at a time is the smallest one that its facts of that second name, so hardware
-    that shares a name and reports side by side doesn't look like constant moving.
+    that shares a name and reports side by side doesn't look like constant moving. Facts outside
+    the ``plausible`` times cannot be put in order with the others. They form stays of their own,
+    which are marked ``wrong_clock`` and are never moves.
     """
     moments = (
         with_block(observations.where(present("vsn")))
@@ -73,11 +86,16 @@ def stays(observations: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("vsn", "ts")
         .agg(F.min(F.struct(*BLOCK)).alias("block"))
+        .withColumn("wrong_clock", ~F.col("ts").between(*plausible))
     )
     return (
-        label_runs(moments, ["vsn"], lambda previous, moment: previous["block"] != moment["block"])
+        label_runs(moments, ["vsn", "wrong_clock"], lambda previous, moment: previous["block"] != moment["block"])
         .groupBy("vsn", F.col("run_start").alias("start_ts"), "block.cell_y", "block.cell_x")
-        .agg(F.max("ts").alias("end_ts"), F.bool_and(present("previous")).alias("moved_here"))
+        .agg(
+            F.max("ts").alias("end_ts"),
+            F.bool_and(present("previous") & ~F.col("wrong_clock")).alias("moved_here"),
+            F.bool_or("wrong_clock").alias("wrong_clock"),
+        )
     )
 
 
@@ -135,20 +153,31 @@ def spikes(observations: DataFrame, reach: int = 3, spreads: float = 6.0, margin
 
 
 def thermometer_bias(observations: DataFrame, sensors: DataFrame, suspect_above: float = 4.0) -> DataFrame:
-    """Compare each node's hourly temperature with the median of the other nodes in the nine blocks around.
+    """Compare each node's hourly temperature with the median of the other nodes in the nine blocks around."""
+    return (
+        with_peer_level(usable_readings(observations, sensors, "temperature"))
+        .groupBy("vsn")
+        .agg(F.count("*").alias("samples"), F.avg("level").alias("own_mean"), F.avg("peer").alias("peer_mean"))
+        .withColumn("suspect", settled(F.abs(F.col("own_mean") - F.col("peer_mean"))) > suspect_above)
+    )
 
-    Leaving a node's own samples out of a neighbourhood, nine at most, only shifts its median within
-    a narrow band of middle values. That band is found once per neighbourhood, so nodes are never
-    paired up.
+
+def with_peer_level(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each node's mean ``level`` per block, hour and ``keys``, where at least two other nodes around have one.
+
+    ``peer`` is the median of those in the nine blocks. Leaving a node's own samples out of a
+    neighbourhood, nine at most, only shifts its median within a narrow band of middle values. That
+    band is found once per neighbourhood, so nodes are never paired up.
     """
-    readings = usable_readings(observations, sensors, "temperature").where(present("vsn"))
-    in_several_blocks = F.count("*").over(Window.partitionBy("vsn", "hour_ts")) > 1
-    samples = checkpoint(block_levels(readings, "vsn", hour_start()).withColumn("moved", in_several_blocks))
+    pool = (*keys, *BLOCK_HOUR)
+    in_several_blocks = F.count("*").over(Window.partitionBy(*keys, "vsn", "hour_ts")) > 1
+    samples = block_levels(readings.where(present("vsn")), *keys, "vsn", hour_start())
+    samples = checkpoint(samples.withColumn("moved", in_several_blocks))
     pools = copy_to_offsets(samples, SELF_AND_AROUND)
     at_centre = squared_offset() == 0
     own = (
         pools.where(at_centre | F.col("moved"))
-        .groupBy(*BLOCK_HOUR, "vsn")
+        .groupBy(*pool, "vsn")
         .agg(
             F.max(F.when(at_centre, F.col("level"))).alias("level"),
             F.sort_array(F.collect_list("level")).alias("own_levels"),
@@ -164,33 +193,31 @@ def thermometer_bias(observations: DataFrame, sensors: DataFrame, suspect_above:
         return F.get("band", F.aggregate("own_levels", (rank - F.col("band_start")).cast("int"), skip))
 
     return (
-        summary_join(own, _middle_bands(pools, left_out=len(SELF_AND_AROUND)), BLOCK_HOUR)
+        summary_join(own, _middle_bands(pools, pool, left_out=len(SELF_AND_AROUND)), pool)
         .where(peers >= 2)
         .withColumn("peer", (peer_at(F.shiftright(peers - 1, 1)) + peer_at(F.shiftright(peers, 1))) / 2)
-        .groupBy("vsn")
-        .agg(F.count("*").alias("samples"), F.avg("level").alias("own_mean"), F.avg("peer").alias("peer_mean"))
-        .withColumn("suspect", settled(F.abs(F.col("own_mean") - F.col("peer_mean"))) > suspect_above)
+        .select(*pool, "vsn", "level", "peer")
     )
 
 
-def _middle_bands(pools: DataFrame, left_out: int) -> DataFrame:
-    """Per block and hour, the sorted levels that can be the median once up to ``left_out`` are removed.
+def _middle_bands(pools: DataFrame, pool: Sequence[str], left_out: int) -> DataFrame:
+    """Per ``pool``, the sorted levels that can be the median once up to ``left_out`` are removed.
 
     ``band_start`` is the rank of the first of them among all ``size`` levels. Equal levels are
     counted before they are sorted, so a crowded block costs one row per distinct level.
     """
-    rising = Window.partitionBy(*BLOCK_HOUR).orderBy("level")
+    rising = Window.partitionBy(*pool).orderBy("level")
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     start, so_far = F.col("band_start"), F.col("so_far")
     middle_pair = 2
     in_band = F.least(so_far, start + left_out + middle_pair) - F.greatest(so_far - F.col("count"), start)
     return (
-        pools.groupBy(*BLOCK_HOUR, "level")
+        pools.groupBy(*pool, "level")
         .count()
         .withColumns({"so_far": F.sum("count").over(rising), "size": F.sum("count").over(whole)})
         .withColumn("band_start", F.greatest(F.shiftright(F.col("size") - left_out - 1, 1), F.lit(0)))
         .where(in_band > 0)
-        .groupBy(*BLOCK_HOUR, "size", "band_start")
+        .groupBy(*pool, "size", "band_start")
         .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat("level", in_band.cast("int"))))).alias("band"))
     )
 

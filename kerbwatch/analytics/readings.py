@@ -31,19 +31,29 @@ def usable_readings(readings: DataFrame, sensors: DataFrame, *measures: str) ->
     Without ``measures``, every sensor that has a measure counts. When few sensors qualify, their
     paths also become a filter that the scan can apply, and their rows are broadcast.
     """
-    wanted = F.col("sensor_measure").isin(*measures) if measures else present("sensor_measure")
-    limits = sensors.where(wanted).select(
-        "sensor_path", "sensor_measure", F.col("hrf_min").cast("double"), F.col("hrf_max").cast("double")
-    )
+    limits = sensor_limits(sensors, *measures)
     readings = readings.where(is_finite("value_hrf"))
     paths = [row.sensor_path for row in limits.select("sensor_path").take(_MAX_LISTED_SENSORS + 1)]
     if len(paths) <= _MAX_LISTED_SENSORS:
         joined = readings.where(F.col("sensor_path").isin(paths)).join(F.broadcast(limits), "sensor_path")
     else:
         joined = lookup_join(readings, limits, ["sensor_path"], "inner")
+    return joined.where(is_usable()).drop("hrf_min", "hrf_max")
+
+
+def sensor_limits(sensors: DataFrame, *measures: str) -> DataFrame:
+    """The measure and datasheet bounds of the sensors of ``measures``, or of all that have a measure."""
+    wanted = F.col("sensor_measure").isin(*measures) if measures else present("sensor_measure")
+    return sensors.where(wanted).select(
+        "sensor_path", "sensor_measure", F.col("hrf_min").cast("double"), F.col("hrf_max").cast("double")
+    )
+
+
+def is_usable() -> Column:
+    """Whether a reading that was joined to ``sensor_limits`` found its sensor, is finite and is within bounds."""
     value = F.col("value_hrf")
     in_range = value.between(F.coalesce("hrf_min", value), F.coalesce("hrf_max", value))
-    return joined.where(in_range).drop("hrf_min", "hrf_max")
+    return present("sensor_measure") & is_finite(value) & in_range
 
 
 def block_levels(readings: DataFrame, *keys: ColumnOrName) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -19,7 +18,9 @@ from kerbwatch.functions.times import DAY, HOUR, hour_start, period_number
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTS_PER_STRETCH = 20_000
-_THIN_ENOUGH = 0.25
+FRONT_POINTS = 32
+
+_FIRST_LOOK, _LONGEST_LOOK = 16, 4096
 
 
 def hourly_series(observations: DataFrame, sensors: DataFrame, longest_gap_hours: int = 6) -> DataFrame:
@@ -86,38 +87,39 @@ def thin(points: DataFrame, tolerance: float, points_per_stretch: int = POINTS_P
 def corner_points(times: np.ndarray, values: np.ndarray, tolerance: float) -> list[int]:
     """The places of the points to keep in one stretch.
 
-    Always jumping as far as possible is quick, and enough for a smooth series. Where that keeps
-    many points, jumps are short, so a breadth-first search for the fewest is affordable (Imai and
-    Iri, "Polygonal approximations of a curve", 1988).
+    A breadth-first search for the fewest lines (Imai and Iri, "Polygonal approximations of a
+    curve", 1988). Each step goes on from the ``FRONT_POINTS`` farthest points that it newly
+    reached, all at once, so a long flat run is scanned a fixed number of times.
     """
-    times, values, last = times.tolist(), values.tolist(), len(times) - 1
-
-    def jumps(start: int) -> list[int]:
-        lowest, highest, ends = -math.inf, math.inf, []
-        for end in range(start + 1, last + 1):
-            run, rise = times[end] - times[start], values[end] - values[start]
-            if lowest <= rise / run <= highest:
-                ends.append(end)
-            lowest, highest = max(lowest, (rise - tolerance) / run), min(highest, (rise + tolerance) / run)
-            if lowest > highest:
-                break
-        return ends
-
-    kept = [0]
-    while kept[-1] < last:
-        kept.append(jumps(kept[-1])[-1])
-    if len(kept) <= _THIN_ENOUGH * len(times):
-        return kept
-
-    came_from, queue = {0: None}, [0]
-    for start in queue:
-        if last in came_from:
-            break
-        for end in reversed(jumps(start)):
-            if end not in came_from:
-                came_from[end] = start
-                queue.append(end)
-    kept = [last]
-    while came_from[kept[-1]] is not None:
-        kept.append(came_from[kept[-1]])
+    came_from, front = np.full(len(times), -1), np.array([0])
+    while front[-1] < len(times) - 1:
+        starts, ends = _lines_from(front, times, values, tolerance)
+        fresh = came_from[ends] < 0
+        came_from[ends[fresh]] = starts[fresh]
+        front = np.unique(ends[fresh])[-FRONT_POINTS:]
+    kept = [len(times) - 1]
+    while kept[-1]:
+        kept.append(int(came_from[kept[-1]]))
     return kept[::-1]
+
+
+def _lines_from(starts: np.ndarray, times: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
+    """All (start, end) whose line passes within ``tolerance`` of the points between.
+
+    Each point narrows the cone of slopes that a longer line may have, until none is left.
+    """
+    lines, skip, look = [], 1, _FIRST_LOOK
+    starts, cone = starts[:, None], np.full((2, len(starts), 1), -np.inf)
+    sides = np.array([1.0, -1.0])[:, None, None]
+    while len(starts):
+        ends = np.minimum(starts + np.arange(skip, skip + look), len(times) - 1)
+        # Unsigned, the difference is right even between the ends of 64-bit time.
+        run = (times[ends] - times[starts]).view(np.uint64).astype(float)
+        rises = sides * (values[ends] - values[starts])
+        # The least slope and, negated, the greatest. A point's own limits never exclude its own slope.
+        cone = np.maximum(np.maximum.accumulate((rises - tolerance) / run, axis=2), cone)
+        rows, columns = np.nonzero((rises / run >= cone).all(axis=0))
+        lines.append((starts[rows, 0], ends[rows, columns]))
+        is_open = (cone[0, :, -1] <= -cone[1, :, -1]) & (ends[:, -1] < len(times) - 1)
+        starts, cone, skip, look = starts[is_open], cone[:, is_open, -1:], skip + look, min(4 * look, _LONGEST_LOOK)
+    return np.hstack(lines)

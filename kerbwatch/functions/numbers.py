@@ -61,10 +61,14 @@ def settled(value: ColumnOrName) -> Column:
     return F.round(value, 6)
 
 
+def zero_if_tiny(value: Column) -> Column:
+    """0 for a difference that is only the rounding noise of computing it."""
+    return F.when(F.abs(value) <= 1e-9, 0.0).otherwise(value)
+
+
 def mean_of(total: ColumnOrName, count: ColumnOrName) -> Column:
     """The mean from a stored sum and count; null without values, 0 if they cancel out."""
-    mean = F.try_divide(total, count)
-    return F.when(F.abs(mean) <= 1e-9, 0.0).otherwise(mean)
+    return zero_if_tiny(F.try_divide(total, count))
 
 
 def has_spread(variance: Column, mean: Column) -> Column:

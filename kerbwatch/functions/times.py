@@ -45,6 +45,11 @@ def hour_of_day(ts: ColumnOrName = "ts") -> Column:
     return F.pmod(period_number(ts, HOUR), 24).cast("int").alias("hour_of_day")
 
 
+def week_number(ts: ColumnOrName = "ts") -> Column:
+    """The number of the week, which begins on a Monday."""
+    return period_number(period_number(ts, DAY) + _EPOCH.weekday(), 7)
+
+
 def is_weekend(ts: ColumnOrName = "ts") -> Column:
     days_since_monday = F.pmod(period_number(ts, DAY) + _EPOCH.weekday(), 7)
     return days_since_monday >= 5

@@ -1,25 +1,39 @@
-"""Explaining the mix of pollutants by a few sources, through non-negative matrix factorization."""
+"""Explaining the mix of pollutants by a few sources, through non-negative matrix factorization.
+
+The fit is alternating least squares over all samples. In each pass the tasks find every sample's
+best non-negative contributions, Spark adds up their products, and the profiles are refitted from
+these few sums. No fit can leave less unexplained than the samples' smallest eigenvalues do, which
+says at every pass how far from the best it can be at most.
+"""
 
 from __future__ import annotations
 
+import logging
+import sys
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.analytics.conditions import node_hours
-from kerbwatch.functions.columns import all_of, with_costly_columns
-from kerbwatch.session import checkpoint, small_table
+from kerbwatch.functions.columns import all_of
+from kerbwatch.session import loop_storage, small_table
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.table import Table
 
+# Sent along with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+log = logging.getLogger(__name__)
+
 POLLUTANTS = ("co", "no2", "o3", "pm10", "pm2_5")
+MAX_EXCESS = 0.005
 
-# Five shares in sixteenths, rounded down, add up to 16 at most: C(21, 5) = 20,349 mixes at any scale.
-_SHARE_STEPS = 16
-_STARTS = 4
-_SWEEPS = 400
+# The fit has converged when a pass explains less than this share more.
+_LEAST_GAIN = 1e-5
 
 
 def source_contributions(warehouse: Warehouse) -> Table:
@@ -28,82 +42,93 @@ def source_contributions(warehouse: Warehouse) -> Table:
 
 
 def source_factors(observations: DataFrame, sensors: DataFrame, warehouse: Warehouse, factors: int = 3) -> DataFrame:
-    """The pollutant weights of each factor. Every sample's contributions are stored in the warehouse.
-
-    How well the factors explain a sample depends only on its mix, not on its size. Spark therefore
-    pools all samples by mix into a histogram of fixed size, to which the factors are fitted.
-    """
+    """The pollutant weights of each factor. Every sample's contributions are stored in the warehouse."""
     spark, schema = observations.sparkSession, "factor int, sensor_measure string, samples bigint, weight double"
     is_sample = all_of(F.col(name) >= 0 for name in POLLUTANTS)
-    hours = checkpoint(node_hours(observations, sensors, POLLUTANTS).where(is_sample))
-    count, *means = hours.agg(F.count("*"), *map(F.avg, POLLUTANTS)).first()
-    if not count:
-        return small_table(spark, schema)
-    samples = hours.withColumns({name: F.col(name) / (mean or 1.0) for name, mean in zip(POLLUTANTS, means)})
-
-    profiles = factorize(pooled_by_mix(samples), factors)
-    source_contributions(warehouse).replace(with_contributions(samples, profiles))
+    with loop_storage(spark) as store:
+        hours = store(node_hours(observations, sensors, POLLUTANTS).where(is_sample))
+        count, *means = hours.agg(F.count("*"), *map(F.avg, POLLUTANTS)).first()
+        if not count:
+            return small_table(spark, schema)
+        samples = hours.withColumns({name: F.col(name) / (mean or 1.0) for name, mean in zip(POLLUTANTS, means)})
+        profiles, excess = factorize(samples, factors)
+        if excess > MAX_EXCESS:
+            log.warning("%d non-negative factors leave %.4f more unexplained than unconstrained ones", factors, excess)
+        source_contributions(warehouse).replace(with_contributions(samples, profiles))
     weights = [
         (factor, POLLUTANTS[place], count, float(weight)) for (factor, place), weight in np.ndenumerate(profiles)
     ]
     return small_table(spark, schema, weights)
 
 
-def pooled_by_mix(samples: DataFrame) -> np.ndarray:
-    """One row per mix that points along its samples and has their whole sum of squares."""
-    values = [F.col(name) for name in POLLUTANTS]
-    total, energy = sum(values), sum(value * value for value in values)
-    mix = F.array(*(F.floor(value / total * _SHARE_STEPS) for value in values))
-    pulls = [F.sum(F.sqrt(energy) * value) for value in values]
-    pools = samples.where(energy > 0).groupBy(mix).agg(F.sum(energy), *pulls)
-    sums = np.array([row[1:] for row in sorted(pools.collect())]).reshape(-1, 1 + len(POLLUTANTS))
-    energies, directions = sums[:, :1], sums[:, 1:]
-    return np.sqrt(energies) * directions / np.linalg.norm(directions, axis=1, keepdims=True)
+def factorize(samples: DataFrame, factors: int, enough: float = MAX_EXCESS / 10) -> tuple[np.ndarray, float]:
+    """Non-negative profiles that each add up to 1, and the share that they explain less than the best free fit.
 
+    It stops when that share is at most ``enough``, or when it no longer falls. Several starts are
+    improved side by side, in the same passes over the samples.
+    """
+    products = F.array(*(F.sum(F.col(first) * F.col(second)) for first in POLLUTANTS for second in POLLUTANTS))
+    gram = np.reshape(samples.agg(products).first()[0], (len(POLLUTANTS), -1))
+    explainable, energy = np.linalg.eigvalsh(gram)[-factors:].sum(), gram.trace() or 1.0
+
+    candidates, before = _starts(gram, factors), np.inf
+    while True:
+        sums = _contribution_sums(samples, candidates)
+        overlaps, pulls = sums[:, :, :factors], sums[:, :, factors:]
+        excess = np.round((explainable - (pulls * candidates).sum(axis=(1, 2))) / energy, 9)
+        if excess.min() <= enough or (before - excess).max() < _LEAST_GAIN:
+            return candidates[excess.argmin()], float(excess.min())
+        refitted = np.array([_best_amounts(overlap, pull.T).T for overlap, pull in zip(overlaps, pulls)])
+        # A profile that no sample uses stays as it is.
+        refitted = np.where(refitted.any(axis=2, keepdims=True), refitted, candidates)
+        candidates, before = refitted / refitted.sum(axis=2, keepdims=True), excess
 
-def factorize(matrix: np.ndarray, factors: int) -> np.ndarray:
-    """Non-negative profiles, each adding up to 1, whose mixtures come closest to the rows of ``matrix``.
 
-    Hierarchical alternating least squares (Cichocki and Phan, 2009), from several fixed starts.
-    """
+def with_contributions(samples: DataFrame, profiles: np.ndarray) -> DataFrame:
+    """Add each sample's best non-negative amounts of the profiles as ``contributions``."""
 
-    def improve(free: np.ndarray, fixed: np.ndarray, target: np.ndarray) -> None:
-        overlap, pull = fixed @ fixed.T, fixed @ target
-        for k in range(factors):
-            free[k] = np.maximum(free[k] + (pull[k] - overlap[k] @ free) / max(overlap[k, k], 1e-300), 1e-12)
+    @F.arrow_udf("array<double>")
+    def contributions(levels: pa.Array) -> pa.Array:
+        matrix = levels.flatten().to_numpy().reshape(-1, len(POLLUTANTS))
+        amounts = _best_amounts(profiles @ profiles.T, matrix @ profiles.T)
+        return pa.ListArray.from_arrays(np.arange(len(levels) + 1, dtype=np.int32) * len(profiles), amounts.ravel())
 
-    def fit(seed: int) -> tuple[float, np.ndarray]:
-        profiles = np.random.default_rng(seed).random((factors, matrix.shape[1]))
-        amounts = profiles @ matrix.T / factors
-        for _ in range(_SWEEPS):
-            improve(amounts, profiles, matrix.T)
-            improve(profiles, amounts, matrix)
-        unexplained = np.square(matrix - amounts.T @ profiles).sum() / max(np.square(matrix).sum(), 1e-300)
-        return round(unexplained, 5), profiles
+    return samples.withColumn("contributions", contributions(F.array(*POLLUTANTS)))
 
-    _, best = min(map(fit, range(_STARTS)), key=lambda outcome: outcome[0])
-    return best / best.sum(axis=1, keepdims=True)
 
+def _starts(gram: np.ndarray, factors: int) -> np.ndarray:
+    """Every choice of pollutants, each with the others that go with it in the samples' main directions."""
+    directions = np.linalg.eigh(gram)[1][:, -factors:]
+    companions = np.maximum(directions @ directions.T, 1e-3)
+    return np.array(list(combinations(companions / companions.sum(axis=1, keepdims=True), factors)))
 
-def with_contributions(samples: DataFrame, profiles: np.ndarray) -> DataFrame:
-    """Add each sample's best non-negative amounts of the profiles as ``contributions``.
 
-    The optimum is the plain least-squares fit on some subset of the few factors, so all subsets
-    are tried and the best one without a negative amount is taken.
-    """
+def _contribution_sums(samples: DataFrame, candidates: np.ndarray) -> np.ndarray:
+    """For each set of profiles, the sums over all samples of contributions times (contributions, pollutants)."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = np.column_stack(batch.columns)
+            amounts = (_best_amounts(profiles @ profiles.T, matrix @ profiles.T) for profiles in candidates)
+            sums = np.ravel([own.T @ np.hstack([own, matrix]) for own in amounts])
+            yield pa.record_batch({"cell": np.arange(len(sums)), "part": sums})
+
+    parts = samples.select(*POLLUTANTS).mapInArrow(partial_sums, "cell bigint, part double")
+    totals = [total for _, total in sorted(parts.groupBy("cell").agg(F.sum("part")).collect())]
+    return np.reshape(totals, (*candidates.shape[:2], -1))
 
-    def weighted(weights: np.ndarray, columns: list[Column]) -> Column:
-        return sum(float(weight) * column for weight, column in zip(weights, columns))
-
-    factors = range(len(profiles))
-    pulls = {f"pull_{k}": weighted(profiles[k], [F.col(name) for name in POLLUTANTS]) for k in factors}
-    fits = []
-    for used in (list(subset) for size in factors for subset in combinations(factors, size + 1)):
-        pull = [F.col(f"pull_{k}") for k in used]
-        amounts = dict(zip(used, (weighted(row, pull) for row in np.linalg.pinv(profiles[used] @ profiles[used].T))))
-        explained = sum(amount * column for amount, column in zip(amounts.values(), pull))
-        padded = F.array(*(amounts.get(k, F.lit(0.0)) for k in factors))
-        fit = F.struct(explained.alias("explained"), padded.alias("amounts"))
-        fits.append(F.when(all_of(amount >= 0 for amount in amounts.values()), fit))
-    best = F.array_max(F.array(fits))["amounts"]
-    return with_costly_columns(samples, **pulls).select(*samples.columns, best.alias("contributions"))
+
+def _best_amounts(overlap: np.ndarray, pulls: np.ndarray) -> np.ndarray:
+    """Non-negative least squares for each row of ``pulls``, from its normal equations.
+
+    The optimum is the plain fit on some subset of the few factors, so all subsets are tried and the
+    best one without a negative amount is taken.
+    """
+    best, most = np.zeros_like(pulls), np.zeros(len(pulls))
+    for used in (list(subset) for size in range(len(overlap)) for subset in combinations(range(len(overlap)), size + 1)):
+        amounts = np.zeros_like(pulls)
+        amounts[:, used] = pulls[:, used] @ np.linalg.pinv(overlap[np.ix_(used, used)], 1e-12)
+        explained = (amounts * pulls).sum(axis=1)
+        better = (amounts >= 0).all(axis=1) & (explained > most)
+        best[better], most[better] = amounts[better], explained[better]
+    return best

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.analytics.readings import usable_readings
-from kerbwatch.digest.records import measured_number
+from kerbwatch.digest.records import UNAVAILABLE, measured_number
 from kerbwatch.functions.columns import present, with_costly_columns
 from kerbwatch.functions.numbers import has_spread
-from kerbwatch.functions.sensors import joined_path
+from kerbwatch.functions.sensors import PATH_PARTS, joined_path
 from kerbwatch.functions.times import hour_start
 from kerbwatch.operators.joins import lookup_join
 from kerbwatch.warehouse.catalog import Warehouse
@@ -39,10 +39,10 @@ class RawConversions:
         """Fit the readings that have both values, and store an estimate for those with only a count."""
         raw, value = F.col("value_raw"), F.col("value_hrf")
         counted = with_costly_columns(
-            digest_readings.select("*", joined_path()),
+            digest_readings.where(present("node_id", *PATH_PARTS) & (raw != UNAVAILABLE)).select("*", joined_path()),
             value_raw=measured_number("value_raw"),
             value_hrf=measured_number("value_hrf"),
-        ).where(present("node_id", "sensor_path", raw))
+        ).where(present(raw))
 
         def converted(count: Column) -> Column:
             return F.col("intercept") + F.col("slope") * count

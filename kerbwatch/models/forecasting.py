@@ -22,6 +22,8 @@ FORECAST_HOURS = 3
 
 # Keeps the weights finite when the training hours can be separated perfectly.
 _RIDGE = 1e-4
+# Stands in a model's folder when there was nothing to learn from.
+_UNTRAINED = "untrained"
 
 
 def examples(observations: DataFrame, sensors: DataFrame, hours_ahead: int) -> DataFrame:
@@ -68,14 +70,16 @@ def forecast_dust(
 
 
 def train_forecast(rows: DataFrame, model_path: str) -> None:
-    """Fit and save a linear forecast. Nothing is saved if there is nothing to learn from."""
-    if not rows.isEmpty():
+    """Fit and save a linear forecast. With nothing to learn from, the saved model expects levels to stay."""
+    if rows.isEmpty():
+        _untrained_mark(rows, model_path).create("")
+    else:
         LinearRegression(labelCol="later", solver="normal", regParam=_RIDGE).fit(_with_features(rows)).save(model_path)
 
 
 def apply_forecast(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted`` by the saved model. Without one, the level is expected to stay."""
-    if not Location(rows.sparkSession, model_path).exists():
+    """Add ``predicted`` by the saved model; it is an error if there is none."""
+    if _untrained_mark(rows, model_path).exists():
         return rows.withColumn("predicted", F.col("level"))
     model = LinearRegressionModel.load(model_path)
     return model.transform(_with_features(rows)).select(*rows.columns, F.col("prediction").alias("predicted"))
@@ -90,19 +94,25 @@ def warn_of_poor_air(observations: DataFrame, sensors: DataFrame, train_until: i
 
 
 def train_warning(rows: DataFrame, model_path: str) -> None:
-    """Fit and save a logistic model of ``turned_poor``. Nothing is saved if there is nothing to learn from."""
-    if not rows.isEmpty():
+    """Fit and save a logistic model of ``turned_poor``. With nothing to learn from, it gives even odds."""
+    if rows.isEmpty():
+        _untrained_mark(rows, model_path).create("")
+    else:
         labelled = _with_features(rows).withColumn("label", F.col("turned_poor").cast("double"))
         LogisticRegression(family="binomial", regParam=_RIDGE).fit(labelled).save(model_path)
 
 
 def apply_warning(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add the ``probability`` of poor air in the next hour by the saved model; without one, even odds."""
-    if not Location(rows.sparkSession, model_path).exists():
+    """Add the ``probability`` of poor air in the next hour by the saved model; it is an error if there is none."""
+    if _untrained_mark(rows, model_path).exists():
         return rows.withColumn("probability", F.lit(0.5))
     scored = LogisticRegressionModel.load(model_path).transform(_with_features(rows))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
+def _untrained_mark(rows: DataFrame, model_path: str) -> Location:
+    return Location(rows.sparkSession, model_path) / _UNTRAINED
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array("level", "rise")))

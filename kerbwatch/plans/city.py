@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.analytics import air, air_index, conditions, heat
+from kerbwatch.analytics import air, air_index, conditions, heat, trends
 from kerbwatch.sources.dataset import Dataset
 
 
@@ -74,6 +74,12 @@ def air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_index.hourly_index(data.observations(), data.sensors())
 
 
+def area_air_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each area's air got better or worse over the months, comparing like weekdays."""
+    data = Dataset(spark, data_dir)
+    return trends.area_trends(data.observation_history(), data.sensors())
+
+
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's unbroken spells of poor air."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of ``plans.city`` in DuckDB SQL."""
 
-from kerbwatch.plans.shared_sql import STORED_READINGS
+from kerbwatch.plans.shared_sql import OLDER_READINGS, STORED_READINGS, zero_if_tiny
 
 _SUMMARY = "avg(value_hrf) AS mean_value, min(value_hrf) AS min_value, max(value_hrf) AS max_value"
 _WIDE_COLUMNS = ", ".join(
@@ -116,11 +116,16 @@ GROUP BY ALL
 """
 
 AIR_QUALITY_INDEX = f"""
-WITH scales(sensor_measure, places, lows, highs) AS (
-    VALUES ('pm2_5', 10, [0, 91, 355, 555, 1255, 2255], [90, 354, 554, 1254, 2254, 3254]),
-           ('pm10', 1, [0, 55, 155, 255, 355, 425], [54, 154, 254, 354, 424, 604]),
-           ('o3', 1, [0, 55, 71, 86, 106], [54, 70, 85, 105, 200]),
-           ('co', 10, [0, 45, 95, 125, 155, 305], [44, 94, 124, 154, 304, 504])
+WITH {STORED_READINGS},
+scales(sensor_measure, span, places, lows, highs) AS (
+    VALUES ('pm2_5', 24, 10, [0, 91, 355, 555, 1255, 2255], [90, 354, 554, 1254, 2254, 3254]),
+           ('pm10', 24, 1, [0, 55, 155, 255, 355, 425], [54, 154, 254, 354, 424, 604]),
+           ('co', 8, 10, [0, 45, 95, 125, 155, 305], [44, 94, 124, 154, 304, 504]),
+           ('o3', 8, 1, [0, 55, 71, 86, 106], [54, 70, 85, 105, 200]),
+           ('o3', 1, 1, [NULL, NULL, 125, 165, 205, 405], [NULL, NULL, 164, 204, 404, 604]),
+           ('no2', 1, 1, [0, 54, 101, 361, 650, 1250], [53, 100, 360, 649, 1249, 2049]),
+           ('so2', 1, 1, [0, 36, 76, 186], [35, 75, 185, 304]),
+           ('so2', 24, 1, [NULL, NULL, NULL, NULL, 305, 605], [NULL, NULL, NULL, NULL, 604, 1004])
 ),
 pieces AS (
     SELECT *, unnest(lows) AS low, unnest(highs) AS high, unnest([0, 51, 101, 151, 201, 301]) AS index_low,
@@ -129,14 +134,37 @@ pieces AS (
                AS category
     FROM scales
 ),
+hours AS (SELECT vsn, sensor_measure, hour_ts, avg(value_hrf) AS hour_mean FROM usable GROUP BY ALL),
 cut AS (
-    SELECT *, least(greatest(floor(round(rolling_mean * places, 6)), 0), highs[-1]) AS level
-    FROM ({ROLLING_MEANS}) JOIN pieces USING (sensor_measure) WHERE rolling_mean IS NOT NULL
+    SELECT vsn, sensor_measure, span, h.hour_ts, greatest(floor(round(avg(e.hour_mean) * max(places), 6)), 0) AS level
+    FROM hours h JOIN hours e USING (vsn, sensor_measure) JOIN scales USING (sensor_measure)
+    WHERE e.hour_ts <= h.hour_ts AND e.hour_ts > h.hour_ts - 3600 * span
+    GROUP BY ALL HAVING 4 * count(*) >= 3 * span
+),
+lines AS (
+    SELECT *, round(index_low + (level - low) * (index_high - index_low) / (high - low)) AS line
+    FROM cut JOIN pieces USING (sensor_measure, span) WHERE level >= low
 )
-SELECT vsn, hour_ts, round(index_low + (level - low) * (index_high - index_low) / (high - low))::INT AS air_index,
+SELECT vsn, hour_ts, if(category = 'hazardous', line, least(line, index_high))::INT AS air_index,
        sensor_measure AS main_pollutant, category
-FROM cut WHERE level BETWEEN low AND high
-QUALIFY row_number() OVER (PARTITION BY vsn, hour_ts ORDER BY air_index DESC, sensor_measure DESC) = 1
+FROM lines QUALIFY row_number() OVER (PARTITION BY vsn, hour_ts ORDER BY air_index DESC, sensor_measure DESC) = 1
+"""
+
+AREA_TRENDS = f"""
+WITH {OLDER_READINGS},
+node_days AS (
+    SELECT community_area, sensor_measure, day, vsn, avg(value_hrf) AS level FROM older
+    WHERE sensor_measure IN ('pm2_5', 'no2', 'o3', 'co') GROUP BY ALL
+),
+levels AS (SELECT community_area, sensor_measure, day, avg(level) AS level FROM node_days GROUP BY ALL),
+counted AS (SELECT *, count(*) OVER (PARTITION BY community_area, sensor_measure) AS days FROM levels),
+slopes AS (
+    SELECT community_area, sensor_measure, days, {zero_if_tiny("(b.level - a.level) / ((b.day - a.day) / 7)")} AS slope
+    FROM counted a JOIN levels b USING (community_area, sensor_measure) WHERE b.day > a.day AND (b.day - a.day) % 7 = 0
+)
+SELECT community_area, sensor_measure, days, count(*) AS pairs, count(*) FILTER (slope > 0) AS rising,
+       count(*) FILTER (slope < 0) AS falling, {zero_if_tiny("median(slope)")} AS change_per_week
+FROM slopes GROUP BY community_area, sensor_measure, days
 """
 
 EPISODES = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.analytics import health, resampling
+from kerbwatch.analytics import health, resampling, trends
 from kerbwatch.sources.dataset import Dataset
 
 
@@ -40,6 +40,12 @@ def neighbor_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.thermometer_bias(data.observations(), data.sensors())
 
 
+def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose offset from their neighbours grows over weeks."""
+    data = Dataset(spark, data_dir)
+    return trends.sensor_drift(data.observation_history(), data.sensors())
+
+
 def node_capabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's declared equipment beside what it really reports."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of ``plans.network`` in DuckDB SQL."""
 
-from kerbwatch.plans.shared_sql import DAY_TS, STORED_READINGS
+from kerbwatch.plans.shared_sql import DAY_TS, OLDER_READINGS, STORED_READINGS, zero_if_tiny
 
 _POINTS = """
 series AS (
@@ -34,13 +34,15 @@ FROM sent LEFT JOIN usable USING (vsn, sensor_path, day_ts) GROUP BY ALL
 
 STAYS = """
 WITH moments AS (
-    SELECT vsn, ts, min([round(lat * 100)::INT, round(lon * 100)::INT]) AS block FROM observations
-    WHERE vsn IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180 GROUP BY ALL
+    SELECT vsn, ts, ts < epoch(DATE '2010-01-01') OR ts >= 2 ** 31 AS wrong_clock,
+           min([round(lat * 100)::INT, round(lon * 100)::INT]) AS block
+    FROM observations WHERE vsn IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180 GROUP BY ALL
 ),
-changes AS (SELECT *, block <> lag(block) OVER (PARTITION BY vsn ORDER BY ts) AS moved FROM moments),
-numbered AS (SELECT *, count(*) FILTER (moved) OVER (PARTITION BY vsn ORDER BY ts) AS moves FROM changes)
-SELECT vsn, min(ts) AS start_ts, block[1] AS cell_y, block[2] AS cell_x, max(ts) AS end_ts, moves > 0 AS moved_here
-FROM numbered GROUP BY vsn, moves, block
+changes AS (SELECT *, block <> lag(block) OVER (PARTITION BY vsn, wrong_clock ORDER BY ts) AS moved FROM moments),
+numbered AS (SELECT *, count(*) FILTER (moved) OVER (PARTITION BY vsn, wrong_clock ORDER BY ts) AS moves FROM changes)
+SELECT vsn, min(ts) AS start_ts, block[1] AS cell_y, block[2] AS cell_x, max(ts) AS end_ts,
+       moves > 0 AND NOT wrong_clock AS moved_here, wrong_clock
+FROM numbered GROUP BY vsn, wrong_clock, moves, block
 """
 
 STUCK_RUNS = f"""
@@ -78,6 +80,33 @@ SELECT vsn, count(*) AS samples, avg(level) AS own_mean, avg(peer_level) AS peer
 FROM compared GROUP BY vsn
 """
 
+SENSOR_DRIFT = f"""
+WITH {OLDER_READINGS},
+samples AS (SELECT vsn, sensor_path, cell_y, cell_x, hour_ts, day, avg(value_hrf) AS level FROM older_placed GROUP BY ALL),
+compared AS (
+    SELECT s.*, median(p.level) AS peer
+    FROM samples s JOIN samples p USING (sensor_path, hour_ts)
+    WHERE p.vsn <> s.vsn AND abs(p.cell_y - s.cell_y) <= 1 AND abs(p.cell_x - s.cell_x) <= 1
+    GROUP BY ALL HAVING count(*) >= 2
+),
+offsets AS (
+    SELECT vsn, sensor_path, floor((day + 3) / 7) AS week, median(level - peer) AS gap FROM compared
+    GROUP BY ALL HAVING count(*) >= 5
+),
+changes AS (
+    SELECT vsn, sensor_path, a.week, b.week - a.week AS elapsed, {zero_if_tiny("b.gap - a.gap")} AS change
+    FROM offsets a JOIN offsets b USING (vsn, sensor_path) WHERE b.week > a.week
+),
+drifts AS (
+    SELECT vsn, sensor_path, count(DISTINCT week) + 1 AS weeks, median(change / elapsed) AS drift_per_week,
+           avg(sign(change)) AS steadiness
+    FROM changes GROUP BY ALL
+)
+SELECT *, abs(steadiness) >= 0.5 AND abs(drift_per_week) - abs(peer_level) / 100 > 1e-9 AS drifting
+FROM drifts JOIN (SELECT vsn, sensor_path, median(peer) AS peer_level FROM compared GROUP BY ALL) USING (vsn, sensor_path)
+WHERE weeks >= 4
+"""
+
 EQUIPMENT_CHECK = r"""
 WITH counted AS (
     SELECT node_id, coalesce(regexp_extract(description, '\[([^\]]*)\]', 1), '') AS letters,

@@ -2,6 +2,7 @@
 
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch import schemas
@@ -34,10 +35,29 @@ def test_the_energy_mean_of_absurd_noise_does_not_overflow(spark):
     assert conditions.noise_levels(readings, unbounded).first().leq == 6553.5
 
 
-def test_the_air_index_at_the_borders_of_its_categories(spark):
-    expected = {-1.0: 0, 9.09: 50, 9.1: 51, 35.4: 100, 35.5: 101, 35.9: 102, 325.4: 500, 900.0: 500}
+@pytest.mark.parametrize(
+    ("measure", "hours", "expected"),
+    [
+        ("pm2_5", 24, {-1.0: 0, 9.09: 50, 9.1: 51, 35.4: 100, 35.5: 101, 35.9: 102, 325.4: 500, 900.0: 1645, None: None}),
+        ("no2", 1, {53.9: 50, 54.0: 51, 230.0: 125, 1250.0: 301}),
+        ("so2", 1, {35.0: 50, 76.0: 101, 304.0: 200, 900.0: 200}),
+        ("so2", 24, {304.9: None, 305.0: 201, 1004.0: 500}),
+        ("o3", 1, {124.9: None, 125.0: 101, 404.0: 300, 650.0: 546}),
+        ("o3", 8, {78.0: 126, 200.0: 300, 650.0: 300}),
+    ],
+)
+def test_the_air_index_at_the_borders_of_its_categories(spark, measure, hours, expected):
+    (scale,) = (scale for scale in air_index.SCALES if scale[:2] == (measure, hours))
     levels = frame(spark, "level double", [(level,) for level in expected])
-    assert_same_rows(levels.select("level", air_index.pollutant_index("pm2_5", F.col("level"))), expected.items())
+    assert_same_rows(levels.select("level", air_index.scale_index(scale, F.col("level"))), expected.items())
+
+
+def test_the_worst_scale_with_a_known_mean_sets_the_air_index(spark):
+    sensors = frame(spark, schemas.SENSORS, [(name, None, name) for name in ("o3", "no2", "so2", "pm2_5")])
+    rows = [(0, "a", "o3", 650.0), (0, "a", "no2", 54.0), (0, "b", "no2", 54.0), (0, "b", "so2", 76.0)]
+    rows += [(0, "too few hours", "pm2_5", 500.0), (0, "too few hours", "o3", 100.0)]
+    expected = [("a", 0, 546, "o3", "hazardous"), ("b", 0, 101, "so2", "unhealthy for sensitive groups")]
+    assert_same_rows(air_index.hourly_index(frame(spark, schemas.OBSERVATIONS, rows), sensors), expected)
 
 
 def test_paging_through_equal_times_gives_every_reading_once(spark):

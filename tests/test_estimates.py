@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -121,3 +122,21 @@ def test_a_rough_series_keeps_the_fewest_points_possible(seed):
     subsets = ([0, *inner, 9] for size in range(9) for inner in itertools.combinations(range(1, 9), size))
     fewest = next(kept for kept in subsets if np.abs(np.interp(times, kept, values[kept]) - values).max() <= 1)
     assert len(resampling.corner_points(times, values, 1.0)) == len(fewest)
+
+
+def test_a_long_flat_run_before_noise_is_thinned_quickly():
+    values = np.concatenate([np.zeros(10_000), np.random.default_rng(0).uniform(0, 6, 10_000)])
+    began = time.process_time()
+    kept = resampling.corner_points(np.arange(20_000), values, 1.0)
+    assert time.process_time() - began < 3
+    assert kept[1] >= 9_990 and np.abs(np.interp(np.arange(20_000), kept, values[kept]) - values).max() <= 1.000001
+
+
+def test_cutting_a_series_into_stretches_costs_few_points(spark):
+    times = np.arange(6000) * 900
+    values = 8 * np.sin(times * 2 * np.pi / DAY) + np.random.default_rng(0).normal(0, 0.4, len(times))
+    points = [("n", "t", *point) for point in zip(times.tolist(), values.tolist())]
+    series = frame(spark, "vsn string, sensor_path string, ts bigint, value_hrf double", points)
+    kept = [tuple(row) for row in resampling.thin(series, 1.0, points_per_stretch=500).collect()]
+    assert_thinned(kept, points)
+    assert len(kept) <= min(len(resampling.corner_points(times, values, 1.0)) + 3 * 12, len(points) / 3)

@@ -12,6 +12,7 @@ from kerbwatch.models import apportionment, calibration, forecasting, profiles,
 from kerbwatch.plans import learning
 from kerbwatch.plans.shared_sql import STORED_READINGS
 from kerbwatch.sources.dataset import Dataset
+from tests.builders import frame
 from tests.comparison import assert_same_rows, connect
 
 SPLIT = epoch_seconds(learning.TRAIN_UNTIL)
@@ -156,6 +157,28 @@ def test_source_factors_come_close_to_the_best_unconstrained_fit(spark, typical_
     assert (unexplained.sum() - unconstrained) / np.sum(samples**2) <= 0.005
 
 
+def test_factors_of_exact_mixtures_are_found_and_the_reported_excess_is_true(spark):
+    chance = np.random.default_rng(5)
+    matrix = chance.exponential(size=(400, 3)) ** 2 @ chance.dirichlet(np.full(5, 0.4), 3)
+    samples = frame(spark, ", ".join(f"{name} double" for name in apportionment.POLLUTANTS), matrix.tolist())
+    found, excess = apportionment.factorize(samples.repartition(3), 3)
+    amounts = np.array([row.contributions for row in apportionment.with_contributions(samples, found).collect()])
+    assert excess <= apportionment.MAX_EXCESS
+    assert excess == pytest.approx(np.sum((matrix - amounts @ found) ** 2) / np.sum(matrix**2), abs=1e-8)
+
+
+@pytest.mark.parametrize(
+    ("train", "apply", "untrained"),
+    [(forecasting.train_forecast, forecasting.apply_forecast, 7), (forecasting.train_warning, forecasting.apply_warning, 0.5)],
+)
+def test_a_missing_model_is_an_error_but_an_untrained_one_is_not(spark, tmp_path, train, apply, untrained):
+    rows = frame(spark, "level double, rise double", [(7.0, 0.0)])
+    with pytest.raises(Exception, match="does not exist"):
+        apply(rows, str(tmp_path / "mistyped"))
+    train(rows.limit(0), str(tmp_path / "model"))
+    assert apply(rows, str(tmp_path / "model")).first()[-1] == untrained
+
+
 def test_every_gap_gets_a_marked_estimate(odd, warehouse):
     conversions = calibration.RawConversions(warehouse)
     conversions.learn(odd.digest_readings())
