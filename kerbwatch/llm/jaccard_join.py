@@ -8,18 +8,20 @@
    in exactly one tile.
 4. Each tile verifies its pairs on the full sets and returns one row per document, never the pairs.
 
-A large group of near copies is thus spread over many tasks of bounded size.
+A large group of near copies is thus spread over many tasks of bounded size. Counting its links
+still takes a tile for every two blocks. Where only the classes are wanted, a ring of tiles first
+ties such a group together, and pairs within it are then skipped, which makes the work linear.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.arrays import slices
@@ -28,6 +30,7 @@ from kerbwatch.llm.minhash import Banding, band_hashes, choose_banding, ngram_se
 from kerbwatch.operators.components import connected_components
 from kerbwatch.operators.joins import lookup_join, summary_join
 from kerbwatch.operators.kernels import smallest_connected
+from kerbwatch.operators.partitioning import rebalanced
 from kerbwatch.session import loop_storage, stored
 
 BLOCK_NGRAMS = 500_000
@@ -37,6 +40,8 @@ BLOCK_DOCUMENTS = 500
 _SLICE_BYTES = 1 << 19
 _SIGNATURE = "id bigint, version bigint, digest binary, size bigint, bands array<bigint>"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -44,6 +49,7 @@ def jaccard_join(
     width: int = 5,
     recall: float = 0.99999,
     max_hashes: int = 256,
+    count_links: bool = True,
     block_documents: int = BLOCK_DOCUMENTS,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -53,7 +59,8 @@ def jaccard_join(
     Returns one row per integer id with ``class_id`` (the smallest id that a chain of links leads
     to), ``n_links`` (the other documents linked to it), ``copy_of`` (the smallest id with the very
     same set) and ``n_ngrams``. A pair right at the threshold is found with probability ``recall``,
-    a closer one with more. No link is false, short of a collision of 64-bit n-gram hashes.
+    a closer one with more. No link is false, short of a collision of 64-bit n-gram hashes. Without
+    ``count_links`` the classes are the same, and there is no ``n_links``.
 
     Words lie between ASCII white space and are compared as they are. A text of fewer than
     ``width`` words is one n-gram. A null or blank text links to nothing. Rows with a null id take
@@ -67,22 +74,23 @@ def jaccard_join(
         signed = texts.mapInArrow(partial(_sign, width=width, banding=banding), _SIGNATURE)
         signed = store(_one_per(signed, "id", "version").drop("copies"))
         sets = store(_one_per(signed.where(F.col("size") > 0), "digest", "id"))
+        verified = partial(_verified, texts, width=width, threshold=threshold)
 
-        def verify(tile: pa.Table) -> pa.Table:
-            return _verify(tile, width, threshold)
-
-        seats = _tile_seats(sets, block_documents, store)
-        candidates = texts.join(seats, ["id", "version"]).dropDuplicates(["id", "version"])
-        tiles = candidates.select("id", "copies", "text", F.inline("seats")).groupBy("tile")
-        found = store(tiles.applyInArrow(verify, "id bigint, root bigint, links bigint"))
+        members, homes = _candidates(sets, block_documents, store)
+        tied = []
+        if not count_links and not (ring := _ring_seats(homes, store)).isEmpty():
+            tied = [store(verified(ring))]
+            homes = store(_with_closed_homes(homes, _classes(*tied, store)))
+        found = reduce(DataFrame.union, tied, store(verified(_all_seats(members, homes, store))))
 
         verdicts = sets.join(_classes(found, store), "id", "left").withColumnRenamed("id", "copy_of")
         result = summary_join(signed, verdicts.select("digest", "copy_of", "copies", "class_id", "links"), ["digest"])
+        links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
         return stored(
             result.select(
                 F.col("id").alias(id_column),
                 F.coalesce("class_id", "copy_of", "id").alias("class_id"),
-                (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).alias("n_links"),
+                *([links.alias("n_links")] if count_links else []),
                 F.coalesce("copy_of", "id").alias("copy_of"),
                 F.col("size").alias("n_ngrams"),
             )
@@ -94,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options)
 
     Rows are kept or dropped by their id: those with a null id stay, as do all rows of a kept id.
     """
-    classes = jaccard_join(docs, id_column=id_column, **options)
+    classes = jaccard_join(docs, count_links=False, id_column=id_column, **options)
     redundant = classes.where(F.col(id_column) != F.col("class_id")).select(F.col(id_column).alias("id"))
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.struct("*").alias("row"))
     return lookup_join(rows, redundant, ["id"], "left_anti").select("row.*")
@@ -106,37 +114,76 @@ def _one_per(rows: DataFrame, key: str, order: str) -> DataFrame:
     return rows.groupBy(key).agg(chosen, F.count("*").alias("copies")).select("row.*", "copies")
 
 
-def _tile_seats(sets: DataFrame, block_documents: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """For each set that shares a band: the tiles that it goes to, and its side (-1, 1, or 0 for both) in each."""
+def _candidates(sets: DataFrame, block_documents: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The members (id, band) of all buckets with several, and each such set's ``home`` and ``share`` of a block."""
     members = sets.select("id", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
     members = store(summary_join(members, buckets.where("members > 1").drop("members"), ["band"], "inner"))
+    homes = members.groupBy("id").agg(_home(F.min("leader"), closed=False).alias("home"))
+    share = F.greatest(F.least("size", F.lit(BLOCK_NGRAMS)), F.lit(BLOCK_NGRAMS // block_documents))
+    return members, store(homes.join(sets.select("id", "version", "copies", share.alias("share")), "id"))
+
+
+def _home(leader: Column, closed: bool) -> Column:
+    """In a closed home, all sets are already known to be of one class."""
+    return F.struct(leader.alias("leader"), F.lit(closed).alias("closed"))
+
+
+def _in_blocks(homes: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The number of ``blocks`` of each home, and the sets with these and their own ``block``."""
+    blocks = store(homes.groupBy("home").agg(F.ceil(F.sum("share") / BLOCK_NGRAMS).alias("blocks")))
+    residents = summary_join(homes, blocks, ["home"], "inner")
+    return blocks, residents.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+
+
+def _seat(host: Column, block: Column) -> Column:
+    """The tile between a set's own block and a block of ``host``, and its side there: -1, 1, or 0 for both."""
+    own, other = F.struct("home", "block"), F.struct(host.alias("home"), block.alias("block"))
+    tile = F.to_json(F.array(F.least(own, other), F.greatest(own, other)))
+    return F.struct(tile.alias("tile"), F.when(own < other, -1).when(own > other, 1).otherwise(0).alias("side"))
+
 
-    homes = store(members.groupBy("id").agg(F.min("leader").alias("home")).join(sets.drop("bands", "digest"), "id"))
-    weight = F.greatest(F.least("size", F.lit(BLOCK_NGRAMS)), F.lit(BLOCK_NGRAMS // block_documents))
-    blocks = store(homes.groupBy("home").agg(F.ceil(F.sum(weight) / BLOCK_NGRAMS).alias("blocks")))
+def _ring_seats(homes: DataFrame, store: Store) -> DataFrame:
+    """In each home of many blocks, seats in the tiles between every block and the next."""
+    _, residents = _in_blocks(homes, store)
+    neighbours = [_seat(F.col("home"), F.pmod(F.col("block") + step, F.col("blocks"))) for step in (-1, 1)]
+    return residents.where(F.col("blocks") > len(neighbours)).withColumn("seats", F.array(*neighbours))
 
+
+def _with_closed_homes(homes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Move each class that fills more than a block into a closed home of its own."""
+    homes = homes.join(classes, "id", "left")
+    large = homes.groupBy("class_id").agg((F.sum("share") > BLOCK_NGRAMS).alias("large"))
+    home = F.when(F.col("large"), _home(F.col("class_id"), closed=True)).otherwise(F.col("home"))
+    return summary_join(homes, large, ["class_id"]).select("id", "version", "copies", "share", home.alias("home"))
+
+
+def _all_seats(members: DataFrame, homes: DataFrame, store: Store) -> DataFrame:
+    """For each set, seats in the tiles with all blocks of every home that it shares a band with."""
+    blocks, residents = _in_blocks(homes, store)
     members = members.join(homes.select("id", "home"), "id")
     bucket_homes = members.select(F.col("band").alias("bucket"), F.col("home").alias("host")).distinct()
     elsewhere = (F.col("band") == F.col("bucket")) & (F.col("home") != F.col("host"))
-    visits = members.join(bucket_homes, elsewhere).select("id", "host").union(homes.select("id", "home")).distinct()
+    visits = members.join(rebalanced(bucket_homes), elsewhere).select("id", "host")
+    visits = visits.union(homes.where("NOT home.closed").select("id", "home")).distinct()
     visits = summary_join(visits, blocks.toDF("host", "host_blocks"), ["host"], "inner")
+    seats = F.transform(F.sequence(F.lit(0), F.col("host_blocks") - 1), lambda block: _seat(F.col("host"), block))
+    by_set = visits.join(residents, "id").groupBy("id", "version", "copies")
+    return by_set.agg(F.flatten(F.collect_list(seats)).alias("seats"))
 
-    own = F.struct("home", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("number")).alias("own")
-    residents = summary_join(homes, blocks, ["home"], "inner").select("id", "version", "copies", own)
 
-    def seat(number):
-        other = F.struct(F.col("host").alias("home"), number.alias("number"))
-        tile = F.to_json(F.array(F.least("own", other), F.greatest("own", other)))
-        side = F.when(F.col("own") < other, -1).when(F.col("own") > other, 1).otherwise(0)
-        return F.struct(tile.alias("tile"), side.alias("side"))
+def _verified(texts: DataFrame, seated: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Send each text to its ``seats``, and verify every tile."""
 
-    seats = F.transform(F.sequence(F.lit(0), F.col("host_blocks") - 1), seat)
-    by_set = visits.join(residents, "id").groupBy("id", "version", "copies")
-    return by_set.agg(F.flatten(F.collect_list(seats)).alias("seats"))
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify(tile, width, threshold)
+
+    candidates = texts.join(seated, ["id", "version"]).dropDuplicates(["id", "version"])
+    tiles = candidates.select("id", "copies", "text", F.inline("seats")).groupBy("tile")
+    return tiles.applyInArrow(verify, "id bigint, root bigint, links bigint")
 
 
-def _classes(found: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _classes(found: DataFrame, store: Store) -> DataFrame:
     """Each linked set's class and links. Tiles are tied together by the sets that have a root in several."""
     linked = store(found.groupBy("id").agg(F.min("root").alias("vertex"), F.sum("links").alias("links")))
     ties = found.join(linked, "id").select(F.col("root").alias("source"), F.col("vertex").alias("target"))

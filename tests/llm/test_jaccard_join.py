@@ -43,8 +43,8 @@ def edited(base, edits, seed):
     return " ".join(changed)
 
 
-@pytest.mark.parametrize("block_documents", [500, 8])
-def test_copies_chains_and_odd_texts(spark, block_documents, no_broadcast):
+@pytest.mark.parametrize(("block_documents", "count_links"), [(500, True), (8, True), (8, False)])
+def test_copies_chains_and_odd_texts(spark, block_documents, count_links, no_broadcast):
     base, chain = words(300, "base"), words(700, "chain")
     texts = [
         *(edited(base, 1 + seed % 7, seed) for seed in range(70)),
@@ -56,8 +56,9 @@ def test_copies_chains_and_odd_texts(spark, block_documents, no_broadcast):
         prose(200_000, "long"),
         prose(200_000, "long") + " and more",
     ]
-    result = jaccard_join(documents(spark, texts), block_documents=block_documents)
-    assert_same_rows(result.select("doc_id", "class_id", "n_links"), all_pairs(dict(enumerate(texts))))
+    result = jaccard_join(documents(spark, texts), count_links=count_links, block_documents=block_documents)
+    expected = all_pairs(dict(enumerate(texts)))
+    assert_same_rows(result.drop("copy_of", "n_ngrams"), [row if count_links else row[:2] for row in expected])
 
 
 def test_the_given_documents(spark, typical_dir):
