@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kerbwatch.llm.expressions import text_or_empty
 from kerbwatch.llm.tokenizing import Vocabulary
 from kerbwatch.session import loop_storage, small_table
-from kerbwatch.sources.files import Location
+from kerbwatch.sources.files import Location, count_numbered
 
 GROUP = ("source", "lang", "tokenizer")
 RUNS_PER_LEVEL = 8
@@ -98,14 +98,8 @@ class TokenLedger:
         return self._read(_TOTALS, [totals] if totals else [])
 
     def last_batch(self) -> int:
-        """The number of the last committed batch, or -1. It is found by bisection, without listing the commits."""
-        known, beyond = -1, 0
-        while self._commit_file(beyond).exists():
-            known, beyond = beyond, 2 * beyond + 1
-        while beyond - known > 1:
-            middle = (known + beyond) // 2
-            known, beyond = (middle, beyond) if self._commit_file(middle).exists() else (known, middle)
-        return known
+        """The number of the last committed batch, or -1."""
+        return count_numbered(self._commit_file) - 1
 
     def _held(self, changes: DataFrame, runs: list[list]) -> DataFrame:
         """What the ledger now holds for the changed documents. Runs are sorted, so other ranges of ids are skipped."""
