@@ -61,7 +61,7 @@ def top_k(
     the vector's id and the exact ``score``; ties go to the smaller id. With ``exclude_self`` a
     query skips the vector with its own id. Both tables are cut into blocks of about ``block_cells``
     numbers, and each task searches one block of vectors for one block of queries. The ``pivots``
-    are picked from ``PIVOT_SAMPLE`` vectors, which affects only the speed.
+    are picked from at most ``PIVOT_SAMPLE`` vectors, which affects only the speed.
 
     A row takes no part if its id or vector is null, a component is null, or its squared length is
     2^62 or more, where scores could overflow. Shorter vectors are padded with zeros. A repeated id
@@ -70,8 +70,9 @@ def top_k(
     """
     if k < 1 or pivots < 1:
         raise ValueError("k and pivots must be positive")
+    one_in = vectors.count() // PIVOT_SAMPLE + 1
     vectors, queries = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
-    sample = vectors.orderBy(F.xxhash64("id")).limit(PIVOT_SAMPLE).toArrow()
+    sample = vectors.where(F.xxhash64("id") % one_in == 0).limit(PIVOT_SAMPLE).toArrow()
     measure = partial(_with_distances, pivots=_spread_pivots(_matrix(sample["vector"]), pivots))
     schema = "id bigint, vector array<bigint>, distances array<double>"
     vectors, queries = (stored(rows.mapInArrow(measure, schema)) for rows in (vectors, queries))
@@ -176,7 +177,8 @@ def _search_block(queries: pa.Table, vectors: pa.Table, k: int, exclude_self: bo
     nothing = np.empty((2, 0), np.int64)
     if queries.num_rows and vectors.num_rows:
         width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, vectors))
-        table = PivotTable.of(vectors["id"].to_numpy(), _matrix(vectors["vector"], width), _matrix(vectors["distances"]))
+        matrices = _matrix(vectors["vector"], width), _matrix(vectors["distances"])
+        table = PivotTable.of(vectors["id"].to_numpy(), *matrices)
         rows = zip(queries["id"].to_pylist(), _matrix(queries["vector"], width), _matrix(queries["distances"]))
         for query_id, query, distances in rows:
             found = table.search(query, distances, k, query_id if exclude_self else None)[:2]

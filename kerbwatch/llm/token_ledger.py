@@ -145,7 +145,8 @@ def _signed_entries(changes: DataFrame, held: DataFrame) -> DataFrame:
 
     stays = ~F.coalesce("gone", "removed", F.lit(False))
     counts = counts.withColumn("new", F.when(stays, F.coalesce("new", "old"))).where("NOT old <=> new")
-    signed = [F.struct(F.col(side).alias("state"), F.lit(sign).alias("sign")) for side, sign in (("old", -1), ("new", 1))]
+    signs = {"old": -1, "new": 1}
+    signed = [F.struct(F.col(side).alias("state"), F.lit(sign).alias("sign")) for side, sign in signs.items()]
     return (
         counts.select(*key, F.inline(F.array(*signed)))
         .where(F.col("state").isNotNull())

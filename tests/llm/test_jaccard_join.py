@@ -84,7 +84,8 @@ def test_an_empty_table(spark):
 def test_hashed_sets_overlap_as_the_real_ones_do(texts):
     hashed = minhash.ngram_sets(pa.array(texts, pa.string()), 5)
     for ours, text in zip(hashed, texts):
-        assert [len(np.intersect1d(ours, theirs)) for theirs in hashed] == [len(ngrams(text) & ngrams(x)) for x in texts]
+        expected = [len(ngrams(text) & ngrams(other)) for other in texts]
+        assert [len(np.intersect1d(ours, theirs)) for theirs in hashed] == expected
 
 
 def test_bands_reach_the_recall_that_they_were_chosen_for():

@@ -52,7 +52,8 @@ def test_encoding_equals_the_tokenizer_on_awkward_texts(file, monkeypatch):
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5000)), None, ""]
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], file))
     batches = pa.table({"text": texts}).to_batches(1001)
-    found = [own.tolist() for _, ids, borders in vocabulary.encode(batches, "text") for own in np.split(ids, borders[1:-1])]
+    encoded = vocabulary.encode(batches, "text")
+    found = [own.tolist() for _, ids, borders in encoded for own in np.split(ids, borders[1:-1])]
     assert vocabulary.wordwise == file.startswith("byte") and found == plain_ids(vocabulary, texts)
 
 
@@ -72,7 +73,8 @@ def test_pieces_make_up_the_documents(spark, vocabulary, open_windows, max_paddi
 
 
 def test_a_document_goes_where_it_fits_best_and_the_fullest_window_is_emitted(spark, vocabulary):
-    docs = documents(spark, [" a" * (size - 1) for size in (5, 7, 2, 8, 5, 1)]).coalesce(1).sortWithinPartitions("doc_id")
+    texts = [" a" * (size - 1) for size in (5, 7, 2, 8, 5, 1)]
+    docs = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
     pieces = pack(docs, vocabulary, 10, open_windows=2, max_padding=1)
     groups = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list("doc_id"))).orderBy("sequence_id")
     assert [members for _, members in groups.collect()] == [[1, 2], [0, 4], [3, 5]]

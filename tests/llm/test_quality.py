@@ -65,7 +65,8 @@ def test_distances_follow_the_formula(spark, profiles):
     counts = [text.split().count(word) for word in profile.words]
     assert row.word_distance == pytest.approx(distance([*counts, row.n_words - sum(counts)], profile.shares))
     small = sum(unicodedata.category(character) == "Ll" for character in text)
-    assert row.character_distance == pytest.approx(distance([1, 2, 2, 1, 1, 1, small, text.count(" ")], profile.characters))
+    classes = [1, 2, 2, 1, 1, 1, small, text.count(" ")]
+    assert row.character_distance == pytest.approx(distance(classes, profile.characters))
 
 
 def test_prose_is_kept_and_what_strays_from_it_is_not(spark, profiles):
@@ -77,7 +78,8 @@ def test_prose_is_kept_and_what_strays_from_it_is_not(spark, profiles):
         " ".join(f"{7**power:x}" for power in range(80)),
         prose(200, 4, "fr"),
     ]
-    clean = [(prose(size, size, lang), label) for size in range(50, 500, 9) for lang, label in [("de", "de"), ("fr", None)]]
+    labels = {"de": "de", "fr": None}
+    clean = [(prose(size, size, lang), label) for size in range(50, 500, 9) for lang, label in labels.items()]
     rows = [(number, text, "de") for number, text in enumerate(junk)] + [(-1, *row) for row in clean]
     result = judge_quality(table(spark, rows), profiles).select("doc_id", "base_failed", "kept", "profile_lang")
     expected = [(number, False, False, "de") for number in range(len(junk))]

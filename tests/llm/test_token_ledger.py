@@ -42,7 +42,7 @@ def test_a_random_history_equals_a_recount_after_every_batch(spark, ledger, monk
 
 @pytest.mark.parametrize("afterwards", [False, True], ids=["before the commit", "after the commit"])
 def test_a_batch_counts_once_however_it_fails(spark, ledger, afterwards):
-    first, second = (table(spark, [(1, "v", "a", "en", tokens), (tokens, "v", "a", "en", 1)], CHANGES) for tokens in (5, 9))
+    first, second = (table(spark, [(1, "v", "a", "en", n), (n, "v", "a", "en", 1)], CHANGES) for n in (5, 9))
     ledger.commit(first, 0)
     with crash_in(Location, "rename", afterwards=afterwards):
         ledger.commit(second, 1)
@@ -56,7 +56,8 @@ def test_a_batch_counts_once_however_it_fails(spark, ledger, afterwards):
 def test_conflicts_unknown_ids_and_empty_batches(spark, ledger):
     assert ledger.totals().isEmpty() and ledger.commit(table(spark, [], CHANGES), 0)
     rows = [(1, "v", "a", "en", 5), (1, "v", "a", "en", 5), (2, "v", "a", "en", 3), (2, "v", "b", "en", 4)]
-    ledger.commit(table(spark, [*rows, (3, "v", "a", "en", 7), (3, "v"), (4, "v"), (None, "v", "a", "en", 9)], CHANGES), 1)
+    rows += [(3, "v", "a", "en", 7), (3, "v"), (4, "v"), (None, "v", "a", "en", 9)]
+    ledger.commit(table(spark, rows, CHANGES), 1)
     ledger.commit(table(spark, [], CHANGES), 2)
     assert_same_rows(ledger.totals(), [("a", "en", "v", 1, 5), ("b", "en", "v", 1, 4)])
     with pytest.raises(ValueError, match="does not follow"):

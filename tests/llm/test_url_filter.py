@@ -46,7 +46,8 @@ def test_a_host_answers_for_its_links_unless_it_is_trusted(spark):
     ]
     pages = table(spark, [(number, *site) for number, site in enumerate(sites)], PAGES)
     rules = [UrlRule(BLOCK, "spam.test"), UrlRule(ALLOW, "library.test")]
-    result = {row.host: row for row in filter_urls(pages, rules, frame(spark, SEEDS, [("listed.test", None, 1.0)])).collect()}
+    listed = frame(spark, SEEDS, [("listed.test", None, 1.0)])
+    result = {row.host: row for row in filter_urls(pages, rules, listed).collect()}
     blocked = {host for host, row in result.items() if row.verdict == BLOCK}
     assert blocked == {"spam.test", "farm.test", "feeder.test", "fan.test"}
     assert result["feeder.test"].distrust == pytest.approx(0.85**2 / 2)
@@ -60,7 +61,8 @@ def test_scores_solve_the_pagerank_equations(spark, no_broadcast):
     seeds = rng.random((30, 2)) * (rng.random((30, 2)) < 0.2)
     links = frame(spark, "source string, target string", [(str(a), str(b)) for a, b in np.argwhere(linked)])
     scores = np.zeros((30, 2))
-    for host, *own in propagate(links, frame(spark, SEEDS, [(str(n), *row) for n, row in enumerate(seeds)]), 0.4).collect():
+    given = frame(spark, SEEDS, [(str(host), *weights) for host, weights in enumerate(seeds)])
+    for host, *own in propagate(links, given, damping=0.4).collect():
         scores[int(host)] = own
     for kind, edges in enumerate((linked, linked.T)):
         steps = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
