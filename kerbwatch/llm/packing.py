@@ -2,8 +2,8 @@
 
 Each task keeps a fixed number of sequences open. A document's whole sequences are emitted at
 once, and its remainder goes to the open sequence that it fills best. When it fits none, the
-fullest is emitted to make room. What is still open when the tasks end is merged in a second, small
-step, which is all that is ever shuffled.
+fullest is emitted to make room. At its end a task merges what is still open, which leaves one
+sequence short. Those of several tasks are merged in turn, and they are all that is ever shuffled.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from kerbwatch.llm.tokenizing import Vocabulary
 from kerbwatch.session import stored
 
 OPEN_WINDOWS = 256
-TASKS_PER_MERGE = 32
+TASKS_PER_MERGE = 256
 
 _ID_BYTES = 4
 _TASK_SHIFT = 32
@@ -73,7 +73,9 @@ def pack(
             for doc_id, (start, end) in zip(batch["id"].to_pylist(), extents):
                 done += windows.add(_Piece(doc_id, 0, (end - start) // _ID_BYTES, data[start:end]))
             yield _rows(done, numbers, leftover=False)
-        yield _rows(windows.open, numbers, leftover=True)
+        closed = sorted(packer().merge(windows.open), key=attrgetter("free"))
+        yield _rows(closed[:-1], numbers, leftover=False)
+        yield _rows(closed[-1:], numbers, leftover=True)
 
     def merge(leftovers: pa.Table) -> pa.Table:
         rows = leftovers.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist()
