@@ -98,11 +98,9 @@ def fit_languages(
     """
     rows = labelled.select(F.col(label_column).cast("string").alias("lang"), _valid_text(text_column).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).withColumn("hash", F.xxhash64("text"))
-    # Only the hashes are ranked, and only the sampled texts are then fetched.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    ranked = rows.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= sample_size)
-    chosen = ranked.limit(MAX_LANGUAGES * sample_size + 1).toArrow()
-    languages = sorted(pc.unique(chosen["lang"]).to_pylist())
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    sizes = sizes.limit(MAX_LANGUAGES + 1).toArrow()
+    languages = sorted(sizes["lang"].to_pylist())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} different values")
 
@@ -117,7 +115,15 @@ def fit_languages(
         for language in side
     ]
     spark = labelled.sparkSession
-    sample = rows.join(F.broadcast(spark.createDataFrame(chosen)), ["lang", "hash"]).dropDuplicates(["lang", "rank"])
+    # Hashes are uniform, so a text's hash tells its rank well enough to spare nearly all texts the shuffle.
+    expected_rank = (F.col("hash") / 2.0**64 + 0.5) * F.col("texts")
+    sample = (
+        rows.join(F.broadcast(spark.createDataFrame(sizes)), "lang")
+        .where(expected_rank <= 1.2 * sample_size + 20)
+        .dropDuplicates(["lang", "hash"])
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+        .where(F.col("rank") <= sample_size)
+    )
     examples = sample.select("lang", "rank", "text").mapInArrow(
         partial(_examples, bits=feature_bits), "lang string, rank int, excerpt int, columns binary, values binary"
     )
