@@ -91,9 +91,9 @@ def _concatenated(parts: Column) -> Column:
 
 def _distinct_segments(places: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Each different segment once, with its bytes and the number of its ``copies``."""
-    # All of these come from the same row, and any of a segment's places gives the same bytes.
-    one_place = [F.first(name).alias(name) for name in (*_ROW_KEY, "start", "windows", "lead", "anchor")]
-    distinct = places.groupBy("digest").agg(F.sum("repeats").alias("copies"), *one_place)
+    # Any of a segment's places would do, but a task that is run again must pick the same one.
+    one_place = F.min(F.struct(*_ROW_KEY, "start", "windows", "lead", "anchor")).alias("place")
+    distinct = places.groupBy("digest").agg(F.sum("repeats").alias("copies"), one_place).select("*", "place.*")
     cut = F.struct("digest", "anchor", "lead", "copies", "start", "windows")
     wanted = distinct.groupBy(*_ROW_KEY).agg(F.collect_list(cut).alias("cuts"))
 
