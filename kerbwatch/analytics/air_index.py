@@ -61,7 +61,8 @@ def scale_index(scale: Scale, level: Column) -> Column:
     for end, below, last_index in zip(scale.ends, indexes, indexes[1:]):
         last_step = round(end / scale.step)
         line = below + 1 + (steps - first_step) * (last_index - below - 1) / (last_step - first_step)
-        pieces.append(F.when(steps >= first_step, line if last_index == indexes[-1] else F.least(line, F.lit(last_index))))
+        ceiling = None if last_index == indexes[-1] else last_index
+        pieces.append(F.when(steps >= first_step, F.least(line, F.lit(ceiling))))
         first_step = last_step + 1
     index = F.round(F.coalesce(*reversed(pieces)))
     return F.when(index >= 2**31, 2**31 - 1).otherwise(index).cast("int")

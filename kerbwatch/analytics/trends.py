@@ -67,6 +67,8 @@ def sensor_drift(
     samples = with_peer_level(usable_readings(observations, every_sensor), ["sensor_path"])
     offset = F.when(F.count("*") >= min_samples, F.median(zero_if_tiny(F.col("level") - F.col("peer"))))
     drift, steadiness, peer_level = map(F.col, ("drift_per_week", "steadiness", "peer_level"))
+    signs = F.aggregate("slopes", F.lit(0.0), lambda so_far, slope: so_far + F.sign(slope))
+    is_large = zero_if_tiny(F.abs(drift) - F.abs(peer_level) * min_weekly_share) > 0
     return (
         samples.groupBy(*SERIES, week_number("hour_ts").alias("week"))
         .agg(offset.alias("level"), F.collect_list("peer").alias("peers"))
@@ -81,13 +83,10 @@ def sensor_drift(
             *SERIES,
             F.size("points").cast("bigint").alias("weeks"),
             _middle("slopes").alias("drift_per_week"),
-            (F.aggregate("slopes", F.lit(0.0), lambda signs, x: signs + F.sign(x)) / F.size("slopes")).alias("steadiness"),
+            (signs / F.size("slopes")).alias("steadiness"),
             _middle("peers").alias("peer_level"),
         )
-        .withColumn(
-            "drifting",
-            (F.abs(steadiness) >= min_steadiness) & (zero_if_tiny(F.abs(drift) - F.abs(peer_level) * min_weekly_share) > 0),
-        )
+        .withColumn("drifting", (F.abs(steadiness) >= min_steadiness) & is_large)
     )
 
 

@@ -125,7 +125,8 @@ def _best_amounts(overlap: np.ndarray, pulls: np.ndarray) -> np.ndarray:
     best one without a negative amount is taken.
     """
     best, most = np.zeros_like(pulls), np.zeros(len(pulls))
-    for used in (list(subset) for size in range(len(overlap)) for subset in combinations(range(len(overlap)), size + 1)):
+    factors = range(len(overlap))
+    for used in (list(subset) for size in factors for subset in combinations(factors, size + 1)):
         amounts = np.zeros_like(pulls)
         amounts[:, used] = pulls[:, used] @ np.linalg.pinv(overlap[np.ix_(used, used)], 1e-12)
         explained = (amounts * pulls).sum(axis=1)

@@ -200,7 +200,8 @@ def _cheapest_within(costs: dict[tuple, float], origin: tuple, reach: int) -> di
 
 
 def _straight_line(start: tuple, end: tuple) -> list[tuple]:
-    return [tuple(block) for block in np.linspace(start, end, _moves_between(start, end) + 1).round().astype(int).tolist()]
+    points = np.linspace(start, end, _moves_between(start, end) + 1)
+    return list(map(tuple, points.round().astype(int).tolist()))
 
 
 def _moves_between(start: tuple, end: tuple) -> int:

@@ -82,7 +82,9 @@ FROM compared GROUP BY vsn
 
 SENSOR_DRIFT = f"""
 WITH {OLDER_READINGS},
-samples AS (SELECT vsn, sensor_path, cell_y, cell_x, hour_ts, day, avg(value_hrf) AS level FROM older_placed GROUP BY ALL),
+samples AS (
+    SELECT vsn, sensor_path, cell_y, cell_x, hour_ts, day, avg(value_hrf) AS level FROM older_placed GROUP BY ALL
+),
 compared AS (
     SELECT s.*, median(p.level) AS peer
     FROM samples s JOIN samples p USING (sensor_path, hour_ts)
@@ -103,7 +105,8 @@ drifts AS (
     FROM changes GROUP BY ALL
 )
 SELECT *, abs(steadiness) >= 0.5 AND abs(drift_per_week) - abs(peer_level) / 100 > 1e-9 AS drifting
-FROM drifts JOIN (SELECT vsn, sensor_path, median(peer) AS peer_level FROM compared GROUP BY ALL) USING (vsn, sensor_path)
+FROM drifts
+JOIN (SELECT vsn, sensor_path, median(peer) AS peer_level FROM compared GROUP BY ALL) USING (vsn, sensor_path)
 WHERE weeks >= 4
 """
 

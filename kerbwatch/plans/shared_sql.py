@@ -77,7 +77,8 @@ pings AS (SELECT * FROM fixes WHERE lat <> 0 OR lon <> 0),
 positions AS (SELECT * FROM pings QUALIFY row_number() OVER (PARTITION BY resident_id, ts ORDER BY lat, lon) = 1)"""
 
 # DuckDB would also take NaN and Infinity outside quotes, which JSON does not allow.
-_IS_JSON = r"""json_valid(text) AND NOT regexp_matches(regexp_replace(text, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf')"""
+_UNQUOTED = r"""regexp_replace(text, '"([^"\\]|\\.)*"', '', 'g')"""
+_IS_JSON = f"json_valid(text) AND NOT regexp_matches({_UNQUOTED}, '(?i)nan|inf')"
 
 MESSAGES = f"""
 texts AS (SELECT *, try(decode(value)) AS text FROM obs_messages),

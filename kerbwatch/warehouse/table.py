@@ -12,7 +12,7 @@ Any number of jobs may append to a table at once. Only one at a time may change
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from itertools import accumulate, groupby
@@ -161,7 +161,7 @@ class Table:
 
     def scan(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """Like ``read``, but not folded and with the partition columns."""
-        folders = [self._folder_of(partition) for partition in (self.partitions() if partitions is None else partitions)]
+        folders = list(map(self._folder_of, self.partitions() if partitions is None else partitions))
         if not folders:
             return self.spark.table(self.storage).limit(0)
         reader = self.spark.read.schema(f"{self._schema}, {self._partition_columns}")

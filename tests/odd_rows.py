@@ -237,7 +237,8 @@ def _history(chance):
         for day in range(-10, 32):
             for hour, path in ((0, DUST), (0, DUST), (23, DUST), (0, "listed.be.fore")):
                 value = chance.choices((chance.choice((20.0, 20.1, 20.3)) + day * slope, None, -999.0), (20, 1, 1))[0]
-                place = chance.choices((_place_of(name), chance.choice(PLACES), chance.choice(ODD_PLACES)), (12, 2, 1))[0]
+                places = _place_of(name), chance.choice(PLACES), chance.choice(ODD_PLACES)
+                place = chance.choices(places, (12, 2, 1))[0]
                 area = chance.choice(("Odd End", "odd end", None))
                 yield day * DAY + hour * HOUR, chance.choices((name, None), (20, 1))[0], path, value, None, *place, area
 

@@ -38,7 +38,8 @@ def test_the_energy_mean_of_absurd_noise_does_not_overflow(spark):
 @pytest.mark.parametrize(
     ("measure", "hours", "expected"),
     [
-        ("pm2_5", 24, {-1.0: 0, 9.09: 50, 9.1: 51, 35.4: 100, 35.5: 101, 35.9: 102, 325.4: 500, 900.0: 1645, None: None}),
+        ("pm2_5", 24, {-1.0: 0, 9.09: 50, 9.1: 51, 35.4: 100, 35.5: 101, 35.9: 102, 325.4: 500, 900.0: 1645}),
+        ("co", 8, {4.49: 50, None: None}),
         ("no2", 1, {53.9: 50, 54.0: 51, 230.0: 125, 1250.0: 301}),
         ("so2", 1, {35.0: 50, 76.0: 101, 304.0: 200, 900.0: 200}),
         ("so2", 24, {304.9: None, 305.0: 201, 1004.0: 500}),

@@ -34,7 +34,8 @@ def test_a_heavy_key_is_spread_also_in_a_session_without_the_defaults(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
     rows = plain.range(100_000, numPartitions=16).select(key, F.xxhash64("id").alias("payload"))
     joined = joins.lookup_join(rows, plain.range(1000).toDF("key").distinct(), ["key"], "inner")
-    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.collect_set("task"), F.max("payload"))
+    by_key = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    tasks = by_key.agg(F.collect_set("task"), F.max("payload"))
     assert len(min(tasks.collect())[1]) >= 4
 
 

@@ -108,10 +108,13 @@ def rows_written(spark, odd, tmp_path_factory, side_by_side):
 
     def feed(job, hours, number):
         times = [hour * 3600 + minute * 60 for hour in hours for minute in range(0, 60, 5)]
-        sent = [payload(ts, node, path, ts % 7 * 10) for ts in times for node in ("T00", "T01") for path in (DUST, DAMP)]
-        pings = frame(spark, schemas.LOCATION_TRACES, [(1, ts, Decimal("-0.01"), Decimal(-(ts % 7 % 2)) / 100) for ts in times])
+        series = [(node, path) for node in ("T00", "T01") for path in (DUST, DAMP)]
+        sent = [payload(ts, *sensor, ts % 7 * 10) for ts in times for sensor in series]
+        steps = [(1, ts, Decimal("-0.01"), Decimal(-(ts % 7 % 2)) / 100) for ts in times]
+        pings = frame(spark, schemas.LOCATION_TRACES, steps)
         batch = topic_messages(spark, *sent, first_offset=number * 10**6)
-        batch = readings_and_pings(batch, pings) if isinstance(job, ResidentAlerts | RouteAdvice) else job.prepare(batch)
+        follows_residents = isinstance(job, ResidentAlerts | RouteAdvice)
+        batch = readings_and_pings(batch, pings) if follows_residents else job.prepare(batch)
         job.apply(spark.createDataFrame(batch.toArrow()), Load("feed", number))
 
     def stored_rows(folder: Path) -> dict:

@@ -169,7 +169,10 @@ def test_factors_of_exact_mixtures_are_found_and_the_reported_excess_is_true(spa
 
 @pytest.mark.parametrize(
     ("train", "apply", "untrained"),
-    [(forecasting.train_forecast, forecasting.apply_forecast, 7), (forecasting.train_warning, forecasting.apply_warning, 0.5)],
+    [
+        (forecasting.train_forecast, forecasting.apply_forecast, 7),
+        (forecasting.train_warning, forecasting.apply_warning, 0.5),
+    ],
 )
 def test_a_missing_model_is_an_error_but_an_untrained_one_is_not(spark, tmp_path, train, apply, untrained):
     rows = frame(spark, "level double, rise double", [(7.0, 0.0)])

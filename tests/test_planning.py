@@ -96,9 +96,12 @@ def test_new_readings_reroute_a_walking_resident(advice_after):
 
 def test_destinations_and_goals_beyond_the_monitored_ground(advice_after):
     north, near, elsewhere = (Decimal(50), Decimal("0.11")), BLOCKS["9,12"], (Decimal(3), Decimal(3))
-    plans = [(1, 1, 0, 900, *near), (2, 1, 5, None, *north), (3, 2, 0, 900, *near), (4, 3, 0, 60, *north), (5, 3, 0, 0, 0, 0)]
-    pings = [(resident, *ping) for resident in (1, 2, 3) for ping in EASTWARDS] + [(4, *EASTWARDS[0]), (4, 70, *elsewhere)]
-    found = {resident: (row.planned, row.status, row.route) for resident, row in advice_after(CALM, pings, plans).items()}
+    plans = [(1, 1, 0, 900, *near), (2, 1, 5, None, *north), (3, 2, 0, 900, *near)]
+    plans += [(4, 3, 0, 60, *north), (5, 3, 0, 0, 0, 0)]
+    pings = [(resident, *ping) for resident in (1, 2, 3) for ping in EASTWARDS]
+    pings += [(4, *EASTWARDS[0]), (4, 70, *elsewhere)]
+    advice = advice_after(CALM, pings, plans)
+    found = {resident: (row.planned, row.status, row.route) for resident, row in advice.items()}
     assert found == {
         1: (True, "nearest", ["10,11", "11,11", "12,11"]),
         2: (True, "goal", ["10,11", "9,12"]),

@@ -16,7 +16,14 @@ from tests.comparison import assert_same_rows
 from tests.odd_rows import CHEAP_DUST, DAMP, DUST, HEAT, NOISE, TRAFFIC
 
 WEEK, MONDAY = 7 * DAY, 4 * DAY
-MEASURES = {DUST: "pm2_5", CHEAP_DUST: "pm2_5", DAMP: "humidity", HEAT: "temperature", NOISE: "noise", TRAFFIC: "vehicles"}
+MEASURES = {
+    DUST: "pm2_5",
+    CHEAP_DUST: "pm2_5",
+    DAMP: "humidity",
+    HEAT: "temperature",
+    NOISE: "noise",
+    TRAFFIC: "vehicles",
+}
 
 
 @pytest.fixture
@@ -48,14 +55,15 @@ def at(second):
 
 def installed(spark, *rows):
     """Installations (node_id, vsn, start, end), listed in this order."""
-    listed = [(line, node, "p", vsn, None, "1", "2", None, start, end) for line, (node, vsn, start, end) in enumerate(rows)]
+    listed = [(line, row[0], "p", row[1], None, "1", "2", None, *row[2:]) for line, row in enumerate(rows)]
     return frame(spark, f"line_no bigint, {schemas.text_schema(schemas.DIGEST_NODE_FIELDS)}", listed)
 
 
 def test_block_conditions_count_repeats_and_both_datasheet_bounds(spark, sensors):
     values = [(0, 0, "a"), (0, 0, "a"), (3599, 1000, None), (1, 1000.01, "b"), (1, None, "b"), (3600, 5, "b")]
     found = conditions.block_conditions(facts(spark, *(reading(*row) for row in values)), sensors)
-    assert_same_rows(found, [(100, 0, 0, "pm2_5", 3, 1, 1000 / 3, 0.0, 1000.0), (100, 0, 3600, "pm2_5", 1, 1, 5.0, 5.0, 5.0)])
+    expected = [(100, 0, 0, "pm2_5", 3, 1, 1000 / 3, 0.0, 1000.0), (100, 0, 3600, "pm2_5", 1, 1, 5.0, 5.0, 5.0)]
+    assert_same_rows(found, expected)
 
 
 def test_a_null_area_is_told_from_a_total(spark, sensors):
@@ -109,7 +117,8 @@ def test_a_pause_of_600_seconds_continues_a_trip_and_601_ends_it(spark, sensors)
 
 def test_the_own_block_beats_a_fresher_neighbour_for_exactly_an_hour(spark, sensors):
     rows = reading(0, 1, "own"), reading(100, 2, "z", x=1), reading(100, 3, "b", x=-1), reading(3000, 4, "far", x=2)
-    found = exposure.nearest_reading(traces(spark, (1, 3600, 0), (1, 3601, 0), (1, 3701, 0)), facts(spark, *rows), sensors)
+    pings = traces(spark, (1, 3600, 0), (1, 3601, 0), (1, 3701, 0))
+    found = exposure.nearest_reading(pings, facts(spark, *rows), sensors)
     assert_same_rows(found, [(1, 3600, "own", 0, 1.0), (1, 3601, "b", 100, 3.0), (1, 3701, None, None, None)])
 
 
@@ -133,13 +142,15 @@ def test_a_silence_of_exactly_two_hours_is_no_outage(spark):
 def test_a_day_is_complete_with_usable_readings_in_eighteen_hours(spark, sensors):
     rows = [reading(hour * HOUR, 1, vsn) for vsn, hours in (("a", 18), ("b", 17)) for hour in range(hours)]
     rows += [reading(20 * HOUR, -1, "b"), reading(1, 1, "b"), reading(0, 1, "b", "unlisted")]
-    expected = [("a", DUST, 0, 18, 18, 18, True), ("b", DUST, 0, 19, 18, 17, False), ("b", "unlisted", 0, 1, 0, 0, False)]
+    expected = [("a", DUST, 0, 18, 18, 18, True), ("b", DUST, 0, 19, 18, 17, False)]
+    expected += [("b", "unlisted", 0, 1, 0, 0, False)]
     assert_same_rows(health.completeness(facts(spark, *rows), sensors), expected)
 
 
 def test_a_reset_clock_at_the_new_place_is_no_move(spark):
     now, reset = epoch_seconds("2024-08-01"), epoch_seconds("2000-01-01")
-    found = health.stays(facts(spark, reading(now, 1), reading(now + 5, 1), reading(now + 9, 1, x=7), reading(reset, 1, x=7)))
+    rows = reading(now, 1), reading(now + 5, 1), reading(now + 9, 1, x=7), reading(reset, 1, x=7)
+    found = health.stays(facts(spark, *rows))
     expected = [(now, 0, now + 5, False, False), (now + 9, 7, now + 9, True, False), (reset, 7, reset, False, True)]
     assert_same_rows(found.drop("vsn", "cell_y"), expected)
 
@@ -158,11 +169,13 @@ def test_drift_is_measured_against_neighbours_who_share_the_season(spark, sensor
         for vsn, drift, x in (("straying", 2, 0), ("b", 0, 0), ("c", 0, 1), ("d", 0, 1), ("alone", 9, 5))
     ]
     steady = [(vsn, DUST, 4, 0.0, 0.0, 40.0, False) for vsn in "bcd"]
-    assert_same_rows(trends.sensor_drift(facts(spark, *rows), sensors), [("straying", DUST, 4, 2.0, 1.0, 40.0, True), *steady])
+    found = trends.sensor_drift(facts(spark, *rows), sensors)
+    assert_same_rows(found, [("straying", DUST, 4, 2.0, 1.0, 40.0, True), *steady])
 
 
 def test_an_earlier_installation_rules_again_and_equal_ones_join(spark):
-    nodes = installed(spark, ("n", "A", at(0), at(30)), ("n", "B", at(10), at(20)), ("n", "A", at(30), at(40)), ("n", "A", at(41), None))
+    periods = ("A", at(0), at(30)), ("B", at(10), at(20)), ("A", at(30), at(40)), ("A", at(41), None)
+    nodes = installed(spark, *(("n", *period) for period in periods))
     readings = digest_rows(spark, schemas.DIGEST_READING_FIELDS, *((at(second), "n") for second in (9, 10, 10, 40, 59)))
     found = metadata.with_reading_counts(metadata.versioned(nodes), readings)
     expected = [(1, "A", 0, 10, 1), (2, "B", 10, 20, 2), (3, "A", 20, 40, 0), (4, "A", 41, None, 1)]
@@ -173,7 +186,8 @@ def test_the_first_broken_publication_rule_counts(spark):
     sensors = digest_rows(spark, schemas.DIGEST_SENSOR_FIELDS, (None, "s", "e", "p"))
     rows = [(at(10), "n", "p", "1"), (at(20), "n", "q", "NA"), (at(11), "n", "q", "NA"), (at(11), "n", "p", "NA")]
     rows += [("soon", "m", "q", "NA"), (at(11), "m", "q", "NA")]
-    readings = digest_rows(spark, schemas.DIGEST_READING_FIELDS, *((time, node, "s", "e", *rest) for time, node, *rest in rows))
+    rows = [(time, node, "s", "e", parameter, raw) for time, node, parameter, raw in rows]
+    readings = digest_rows(spark, schemas.DIGEST_READING_FIELDS, *rows)
     found = metadata.quality_report(readings, installed(spark, ("n", "A", at(10), at(20))), sensors)
     ours = [("n", status, 1) for status in ("ok", "not_commissioned", "unlisted_sensor", "no_value")]
     assert_same_rows(found, [*ours, ("m", "bad_time", 1), ("m", "unlisted_node", 1)])
@@ -190,7 +204,8 @@ def test_the_tightest_listed_bounds_hold_inclusively(spark):
 def test_reconciling_allows_for_rounding_and_no_more(spark):
     values = {1: "5.007", 2: "5.008", 3: "NA", 4: "NA", 5: "1"}
     rows = [(at(ts), "hw4", *DUST.split("."), None, value) for ts, value in values.items()]
-    stored = facts(spark, *(reading(ts, value, "004") for ts, value in ((1, 5), (1, 4), (2, 5), (3, None), (4, 1), (6, 1))))
+    loaded = (1, 5), (1, 4), (2, 5), (3, None), (4, 1), (6, 1)
+    stored = facts(spark, *(reading(ts, value, "004") for ts, value in loaded))
     found = loading.reconcile(digest_rows(spark, schemas.DIGEST_READING_FIELDS, *rows), builders.nodes(spark), stored)
     assert_same_rows(found, [("004", 0, 1, 1, 2, 2)])
 
@@ -203,7 +218,8 @@ def test_an_island_is_one_degree_above_the_mean_of_the_areas(spark, sensors):
 
 def test_hot_regions_and_the_way_to_a_cool_block_along_a_street(spark, sensors):
     # The mean is 20, and the street has a gap before its last block.
-    street = facts(spark, *(reading(0, level, path=HEAT, x=x) for x, level in enumerate((18, 21, 22, 20, 18, None, 21))))
+    levels = 18, 21, 22, 20, 18, None, 21
+    street = facts(spark, *(reading(0, level, path=HEAT, x=x) for x, level in enumerate(levels)))
     regions = heat.hot_regions(street, sensors).select("cell_x", "region_x", "region_blocks")
     assert_same_rows(regions, [(1, 1, 2), (2, 1, 2), (6, 6, 1)])
     ways = heat.cool_access(street, sensors).select("cell_x", "moves", "cool_x")
@@ -232,8 +248,9 @@ def test_tied_blocks_stand_equal_and_a_missing_measure_is_no_burden(spark, senso
 
 def test_a_correlation_needs_24_shared_hours_and_some_variation(spark, sensors):
     rows = [reading(hour * HOUR, 5, path=TRAFFIC) for hour in range(23)]
-    rows += [reading(h * HOUR, level, path=path) for h in range(24) for path, level in ((DUST, h), (DAMP, 50 - h), (HEAT, 1))]
-    expected = [("humidity", "pm2_5", 24, -1.0), ("humidity", "temperature", 24, None), ("pm2_5", "temperature", 24, None)]
+    for hour in range(24):
+        rows += [reading(hour * HOUR, level, path=path) for path, level in ((DUST, hour), (DAMP, 50 - hour), (HEAT, 1))]
+    expected = [("humidity", "pm2_5", 24, -1.0), *((name, "temperature", 24, None) for name in ("humidity", "pm2_5"))]
     assert_same_rows(conditions.correlations(facts(spark, *rows), sensors).drop("community_area"), expected)
 
 
@@ -252,6 +269,9 @@ def test_the_cheap_sensor_is_calibrated_only_where_the_fit_is_unique(spark, sens
 def test_the_cursor_never_falls_and_ties_are_counted_in_whole_seconds(spark):
     seconds = {2: ("12.9", "10", "09"), 1: None, 3: ("12.95", "11", "soon")}
     fetched = parse_instant("2024-08-07")
-    pages = [(page, fetched, own and [(f"1970-01-01T00:00:{x}", None, None, None) for x in own]) for page, own in seconds.items()]
+    pages = [
+        (page, fetched, own and [(f"1970-01-01T00:00:{second}", None, None, None) for second in own])
+        for page, own in seconds.items()
+    ]
     found = paging.trace_cursor(frame(spark, schemas.API_PAGES, pages), 10)
     assert_same_rows(found, [(1, 10, 10, 0, 0, 0), (2, 10, 12, 1, 1, 1), (3, 12, 12, 0, 1, 1)])
