@@ -33,10 +33,9 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that must be computed only once per row.
 
     Spark copies a column's expression into every later filter that names it, but not out of a
-    generator. These columns therefore come from exploding one struct. Filters on the other columns
-    still reach the scan.
+    generator. These columns are therefore passed through one that yields a single row. Filters on
+    the other columns still reach the scan.
     """
-    made = {name: f"_costly_{name}" for name in columns}
-    once = F.inline(F.array(F.struct(*(column.alias(made[name]) for name, column in columns.items()))))
-    names = dict.fromkeys([*rows.columns, *columns])
-    return rows.select("*", once).select(*(F.col(made.get(name, name)).alias(name) for name in names))
+    rows, passed = rows.withColumns(columns), {name: f"_costly_{name}" for name in columns}
+    once = F.inline(F.array(F.struct(*(F.col(name).alias(passed[name]) for name in columns))))
+    return rows.select("*", once).select(*(F.col(passed.get(name, name)).alias(name) for name in rows.columns))

@@ -57,9 +57,9 @@ def parse(messages: DataFrame) -> DataFrame:
         return F.substring_index(F.substring_index(text, closing, nth_closing), opening, -1)
 
     plain_value = F.btrim(F.substring_index(text, ":", -1), F.lit(' "}'))
-    rows = with_costly_columns(messages, _plain=F.when(F.is_valid_utf8(text), text.rlike(_PLAIN_PAYLOAD)))
+    rows = messages.withColumn("_plain", F.when(F.is_valid_utf8(text), text.rlike(_PLAIN_PAYLOAD)))
     rows = with_costly_columns(
-        with_costly_columns(with_costly_columns(rows, _objects=objects), _body=whole),
+        rows.withColumn("_objects", objects).withColumn("_body", whole),
         ts=F.when(plain, between(":", ",", 1).cast("bigint")).otherwise(parse_integer(body["ts"])),
         node_id=F.when(plain, between('"', '"', 6)).otherwise(body["node_id"]),
         sensor_path=F.when(plain, between('"', '"', 10)).otherwise(body["sensor_path"]),
