@@ -31,10 +31,10 @@ def total(numbers: Column, kind: str = "bigint") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)
 
 
-def sums_before(numbers: Column) -> Column:
-    """For each element, the sum of those before it.
+def with_sums_before(numbers: Column, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``body(before)``, where ``before(index)`` is the sum of the ``numbers`` that precede an index.
 
-    Spark has no scan over an array. Summing whole blocks of √n elements first takes n√n steps and not n².
+    Spark has no scan over an array. With blocks of √n elements summed first, each use takes √n steps and not n.
     """
 
     def scan(values: Column, side: Column) -> Column:
@@ -45,7 +45,7 @@ def sums_before(numbers: Column) -> Column:
             whole = F.slice(sums, 1, F.floor(index / side).cast("int"))
             return total(whole) + total(F.slice(values, index - index % side + 1, index % side))
 
-        return let(block_sums, lambda sums: F.transform(values, lambda _, index: before(sums, index)))
+        return let(block_sums, lambda sums: body(lambda index: before(sums, index)))
 
     return let(numbers, lambda values: let(F.sqrt(F.size(values)).cast("int") + 1, lambda side: scan(values, side)))
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.llm.expressions import between_spans, let, merged_spans, sums_before, text_or_empty, total
+from kerbwatch.llm.expressions import between_spans, let, merged_spans, text_or_empty, total, with_sums_before
 
 MIN_SCORE = 0.5
 CONTEXT_BEFORE, CONTEXT_AFTER = 48, 16
@@ -75,7 +75,7 @@ class Recognizer:
     pattern: str
     score: float
     context: Sequence[str]
-    confirms: Callable[[Column], Column] | None = None
+    confirms: Callable[[Column], Column] = F.isnotnull
     certain: bool = False
     clue: str = "[0-9]"
 
@@ -185,23 +185,29 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text", **options) ->
 def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:
     """Spark tells where only the first match lies, so offsets come from the lengths of the matches and the gaps."""
 
-    def spans(matches: Column, gaps: Column) -> Column:
-        def span(before: Column, place: Column) -> Column:
-            start = before + F.length(gaps[place])
-            found = F.struct(
+    def spans(matches: Column, confirmed: Column, gaps: Column) -> Column:
+        def span(place: Column, start: Column) -> Column:
+            return F.struct(
                 start.alias("start"),
                 (start + F.length(matches[place])).alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
                 _score(recognizer, gaps[place], gaps[place + 1]).alias("score"),
             )
-            return F.when(recognizer.confirms(matches[place]), found) if recognizer.confirms else found
+
+        def located(before: Callable[[Column], Column]) -> Column:
+            return F.zip_with(confirmed, F.transform(confirmed, lambda at: before(at) + F.length(gaps[at])), span)
 
         strides = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))
-        least = 0.0 if recognizer.certain else min_score
-        return F.filter(F.transform(sums_before(strides), span), lambda found: found["score"] >= least)
+        found = with_sums_before(strides, located)
+        return found if recognizer.certain else F.filter(found, lambda one: one["score"] >= min_score)
 
     def if_any(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda gaps: spans(matches, gaps)))
+        def if_confirmed(places: Column) -> Column:
+            gaps = F.split(text, recognizer.pattern)
+            return F.when(F.size(places) > 0, let(gaps, lambda between: spans(matches, places, between)))
+
+        places = F.transform(matches, lambda match, place: F.when(recognizer.confirms(match), place))
+        return let(F.array_compact(places), if_confirmed)
 
     matches = F.when(text.rlike(recognizer.clue), F.regexp_extract_all(text, F.lit(recognizer.pattern), 0))
     return F.coalesce(let(matches, if_any), F.array().cast(_SPANS))
