@@ -21,7 +21,10 @@ from kerbwatch.session import build_session, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages which the corpus is labelled with."""
+    """Keep the documents that are clearly in one of the languages which the corpus is labelled with.
+
+    Documents without a label are judged like the others. If none has one, none is kept.
+    """
     return language_id.keep_identified(docs, language_id.fit_languages(docs))
 
 
