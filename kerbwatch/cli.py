@@ -66,6 +66,11 @@ SETTINGS = {
     "warehouse": {"default": "kerbwatch", "help": "catalog database that holds the tables (default: %(default)s)"},
     "location": {"help": "folder for the warehouse, if it has to be created"},
     "chunk-seconds": {"type": int, "default": CHUNK_SECONDS, "help": "width of a new fact table's time chunks"},
+    "keep-seconds": {
+        "type": float,
+        "default": 900,
+        "help": "how long replaced files stay for queries that are still reading them (default: %(default)s)",
+    },
     "database": {"help": f"JDBC URL; credentials are taken from {USER_VARIABLE} and {PASSWORD_VARIABLE}"},
     "hypertable": {"action": "store_true", "help": "have TimescaleDB split the facts into time chunks"},
     "topic": {"help": "a folder, or kafka://host:port[,host:port]/name"},
@@ -161,7 +166,7 @@ class Commands:
         """Publish every reading of a project once, as its page lands."""
         self._loader.follow(self._schedule).awaitTermination()
 
-    @command("topic checkpoint [paths] [keep-unknown-names] [interval] [once] [warehouse] [database]")
+    @command("topic checkpoint [paths] [keep-unknown-names] [interval] [once] [keep-seconds] [warehouse] [database]")
     def enrich(self) -> None:
         """Stream the topic into the fact table, adding place and unit."""
         query = start_enrichment(self._topic, self._enrichment, self._warehouse, self._schedule, self._database)
@@ -213,7 +218,7 @@ class Commands:
         """Rewrite time chunks into few files, without repeated rows."""
         maintenance.compact(self._warehouse.observations, self.args.chunks)
 
-    @command("[warehouse]")
+    @command("[keep-seconds] [warehouse]")
     def consolidate(self) -> None:
         """Merge the small loads of the fact table and quarantine, and free the files that earlier changes replaced."""
         for table in (self._warehouse.observations, messages.quarantine(self._warehouse)):
@@ -251,12 +256,12 @@ class Commands:
         """Summarize the stored facts by hour, as the start for the live job hourly-rollup."""
         HourlyRollup(self._warehouse).rebuild(self._warehouse.observations.read())
 
-    @command("job topic checkpoint [interval] [once] [warehouse]")
+    @command("job topic checkpoint [interval] [once] [keep-seconds] [warehouse]")
     def watch(self) -> None:
         """Keep one of the live tables current."""
         LIVE_JOBS[self.args.job](self._warehouse).start(self._topic.stream(), self._schedule).awaitTermination()
 
-    @command("advice topic traces checkpoint [plans] [interval] [once] [warehouse]")
+    @command("advice topic traces checkpoint [plans] [interval] [once] [keep-seconds] [warehouse]")
     def advise(self) -> None:
         """Keep residents' poor-air warnings or detours current."""
         inputs = [self._warehouse.nodes.read, self._warehouse.sensors.read]
@@ -277,7 +282,8 @@ class Commands:
 
     @cached_property
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse, self.args.location, self.args.chunk_seconds)
+        args = self.args
+        return Warehouse(self.spark, args.warehouse, args.location, args.chunk_seconds, args.keep_seconds)
 
     @cached_property
     def _database(self) -> Database | None:

@@ -17,14 +17,26 @@ from kerbwatch.warehouse.table import REQUIRED_PROPERTY, Fold, Slicing, Table
 
 
 class Warehouse:
-    """Opens the database ``name``, creating it, at ``location`` if given, when it doesn't exist."""
+    """Opens the database ``name``, creating it, at ``location`` if given, when it doesn't exist.
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None, chunk_seconds: int = CHUNK_SECONDS):
+    Where queries run beside a stream, set ``keep_seconds`` to the longest of them: its tables then
+    keep replaced files that long.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str | None = None,
+        chunk_seconds: int = CHUNK_SECONDS,
+        keep_seconds: float = 0,
+    ):
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
             raise ValueError(f"not a database name: {name!r}")
         self.spark = spark
         self.name = name
         self.chunk_seconds = chunk_seconds
+        self.keep_seconds = keep_seconds
         place = " LOCATION '{}'".format(re.sub(r"(['\\])", r"\\\1", location)) if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{place}")
 
@@ -35,7 +47,7 @@ class Warehouse:
 
     @property
     def observations(self) -> FactTable:
-        return FactTable(self.spark, f"{self.name}.observations", self.chunk_seconds)
+        return FactTable(self.spark, f"{self.name}.observations", self.chunk_seconds, self.keep_seconds)
 
     @property
     def sensors(self) -> Table:
@@ -53,7 +65,7 @@ class Warehouse:
         required: Sequence[str] = (),
         fold: Fold | None = None,
     ) -> Table:
-        return Table(self.spark, f"{self.name}.{name}", schema, slicing, required, fold)
+        return Table(self.spark, f"{self.name}.{name}", schema, slicing, required, fold, self.keep_seconds)
 
     def view(self, name: str, sql: str, **tables: Table) -> Callable[[], DataFrame]:
         """Offer a statement over ``tables``, which it names in braces, as a view; return a function that reads it."""

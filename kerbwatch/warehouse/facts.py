@@ -14,11 +14,11 @@ CHUNK_SECONDS = 1_800_000
 class FactTable(Table):
     """Keyless: late and repeated readings are all kept, each in the chunk of its own ``ts``."""
 
-    def __init__(self, spark: SparkSession, name: str, chunk_seconds: int = CHUNK_SECONDS):
+    def __init__(self, spark: SparkSession, name: str, chunk_seconds: int = CHUNK_SECONDS, keep_seconds: float = 0):
         if chunk_seconds < 1:
             raise ValueError("a chunk must be at least one second wide")
         slicing = Slicing("ts", chunk_seconds, "chunk")
-        super().__init__(spark, name, schemas.OBSERVATIONS, slicing, required=("ts", "sensor_path"))
+        super().__init__(spark, name, schemas.OBSERVATIONS, slicing, ("ts", "sensor_path"), keep_seconds=keep_seconds)
 
     def between(self, start_ts: int, end_ts: int) -> DataFrame:
         """The facts with ``start_ts <= ts < end_ts``. Other chunks are not even listed."""

@@ -3,7 +3,7 @@
 Each write goes to partitions of its own, named by its ``Load``, so repeating it overwrites only
 itself. The partitions belong to the table ``NAME_loads``, and ``NAME`` is a view of those that
 count. To change rows, their replacement is written out of sight, the view is switched over, and
-the old partitions are dropped at the next change. All of this is plain Spark SQL: the catalog owns
+the old partitions are dropped at a later change. All of this is plain Spark SQL: the catalog owns
 the files.
 
 Any number of jobs may append to a table at once. Only one at a time may change its rows.
@@ -12,6 +12,7 @@ Any number of jobs may append to a table at once. Only one at a time may change
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -74,6 +75,8 @@ class _State:
 
     staged: str = ""
     retired: list[Partition] = field(default_factory=list)
+    # For each change that still has partitions in ``retired``, oldest first: its time and how many.
+    changes: list[list[int]] = field(default_factory=list)
     held: list[Partition] = field(default_factory=list)
     absorbed: dict[str, int] = field(default_factory=dict)
 
@@ -89,7 +92,8 @@ class Table:
     """A table in the session's catalog, created if absent.
 
     An existing table keeps the slice size that it was created with. ``required`` columns may not
-    be null; Parquet doesn't enforce that, so every write here does.
+    be null; Parquet doesn't enforce that, so every write here does. Replaced partitions stay for
+    ``keep_seconds``, and at least until the next change, for the reads that began before.
     """
 
     def __init__(
@@ -100,6 +104,7 @@ class Table:
         slicing: Slicing | None = None,
         required: Sequence[str] = (),
         fold: Fold | None = None,
+        keep_seconds: float = 0,
     ):
         self.spark = spark
         self.name = name
@@ -108,6 +113,7 @@ class Table:
         self.required = tuple(required)
         self.slicing = slicing
         self.fold = fold
+        self.keep_seconds = keep_seconds
         self.slice_size = slicing.size if slicing else 0
         self._schema = schema
         self._partition_columns = (f"{slicing.column} bigint, " if slicing else "") + "load_id string"
@@ -153,8 +159,8 @@ class Table:
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The table's rows as they are now, or those of the given partitions.
 
-        Later writes do not show in the result. It stays readable through the next change of rows,
-        and fails on its missing files after the one that follows.
+        Later writes do not show in the result. Once partitions that it reads have been replaced and
+        dropped, it fails on their missing files.
         """
         rows = self.scan(partitions)
         return (self.fold(rows) if self.fold else rows).select(self.columns)
@@ -178,7 +184,7 @@ class Table:
         state = self._state()
         if not state.has_absorbed(load):
             if any(partition.load_id == load.id for partition in state.retired):
-                self.drop_hidden()
+                self.drop_hidden(at_once=True)
             self._write(rows, load)
 
     def append_batch(self, rows: DataFrame, load: Load) -> None:
@@ -205,7 +211,9 @@ class Table:
         """Make ``rows`` the table's whole content, at once. Earlier loads may then be appended anew."""
         load = self.new_load("replacement")
         self._switch(self.partitions(), rows, load)
-        self._save(_State(retired=self._state().retired, absorbed={load.source_id: load.number}))
+        state = self._state()
+        state.absorbed = {load.source_id: load.number}
+        self._save(state)
 
     def consolidate(self, max_loads: int = SMALL_LOADS_PER_SLICE, spare: Load | None = None) -> None:
         """Merge the small loads of each slice that has more than ``max_loads`` of them, leaving out ``spare``.
@@ -240,18 +248,21 @@ class Table:
         state = self.drop_hidden()
         held, state.held = state.held, []
         self._retire(state, held)
-        self.drop_hidden()
+        self.drop_hidden(at_once=True)
 
-    def drop_hidden(self) -> _State:
-        """Drop what readers no longer see: replaced partitions, and those of a swap that failed."""
+    def drop_hidden(self, at_once: bool = False) -> _State:
+        """Drop the partitions of a swap that failed, and replaced ones whose time is up, or all ``at_once``."""
         state = self._state()
+        due = [count for when, count in state.changes if at_once or when + self.keep_seconds <= time.time()]
         if state.staged or state.retired:
             # A job may have stopped between saving the state and switching the view.
             self._show(state)
-            abandoned = [partition for partition in self._stored_partitions() if partition.load_id == state.staged]
-            if specs := ", ".join(f"PARTITION ({self._spec(partition)})" for partition in abandoned + state.retired):
+        if state.staged or due:
+            unwanted = [partition for partition in self._stored_partitions() if partition.load_id == state.staged]
+            unwanted += state.retired[: sum(due)]
+            if specs := ", ".join(f"PARTITION ({self._spec(partition)})" for partition in unwanted):
                 self.spark.sql(f"ALTER TABLE {self.storage} DROP IF EXISTS {specs}")
-            state.staged, state.retired = "", []
+            state.staged, state.retired, state.changes = "", state.retired[sum(due) :], state.changes[len(due) :]
             self._save(state)
         return state
 
@@ -303,7 +314,7 @@ class Table:
         state.staged = load.id
         self._save(state)
         self._write(rows, load, sort_by)
-        if self._state() != state or not set(old) <= set(stored):
+        if self._state() != state or not set(old) <= set(stored) - set(state.retired):
             raise RuntimeError(f"another job changed {self.name} meanwhile; run this one again")
         state.staged = ""
         state.absorb([load.id])
@@ -322,7 +333,9 @@ class Table:
         self.spark.catalog.refreshTable(self.storage)
 
     def _retire(self, state: _State, old: Sequence[Partition]) -> None:
-        state.retired = list(old)
+        if old:
+            state.retired += old
+            state.changes.append([int(time.time()), len(old)])
         state.absorb(partition.load_id for partition in old)
         self._save(state)
         for partition in old:

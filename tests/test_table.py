@@ -87,6 +87,20 @@ def test_folded_rows_are_the_same_for_every_reader_before_and_after_merging(spar
     assert table.scan().count() == 4
 
 
+def test_a_read_outlasts_changes_for_as_long_as_replaced_files_are_kept(spark, table):
+    table.keep_seconds, earlier = 3600, table.read()
+    for load in "abc":
+        merge(table, frame(spark, COUNTS, [(5, 1)]), Load(load))
+    assert_same_rows(earlier, [(-1, 1), (5, 1), (25, 1)])
+    assert_same_rows(spark.table(table.name).select("ts", "count"), [(-1, 1), (5, 4), (25, 1)])
+
+    table.keep_seconds = 0
+    table.drop_hidden()
+    assert spark.sql(f"SHOW PARTITIONS {table.storage}").count() == 3
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        earlier.select("count").collect()
+
+
 def test_two_jobs_that_change_a_table_do_not_undo_each_other(spark, table):
     for number in range(3):
         table.append(frame(spark, COUNTS, [(5, 1)]), Load("stream", number))
