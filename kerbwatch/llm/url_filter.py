@@ -8,6 +8,7 @@ and Raj's Anti-Trust Rank, 2006).
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from functools import reduce
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from kerbwatch.llm.expressions import text_or_empty
 from kerbwatch.operators.joins import lookup_join, summary_join
-from kerbwatch.session import loop_storage, stored
+from kerbwatch.session import cached, loop_storage, stored
 
 ALLOW, BLOCK = "allow", "block"
+LANE_LINKS = 10_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?(?:https?:)?//([^/?#"'<>\s]+)"""
@@ -58,8 +60,9 @@ def filter_urls(
 
     The host lies between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z in lower
     case. A url that is null or has no ``://`` has an empty host and path, takes no part in the
-    graph, and is allowed. Null html has no links. Every row is judged, whatever its id. Other
-    columns are ignored, and an empty table gives an empty result.
+    graph, and is allowed. Null or empty html has no links, and long html is searched to its end.
+    Every row is judged, also if it is repeated or its id is null. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
@@ -97,16 +100,24 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", _lower_ascii(F.col("target"))).where("source != target").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def propagate(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, lane_links: int = LANE_LINKS
+) -> DataFrame:
     """The ``trust`` and ``distrust`` of every ``host`` that gets any from ``seeds`` (host, trust, distrust).
 
     Each host keeps what it receives and passes ``damping`` times as much on in equal parts: trust
     to the targets of its ``links``, distrust to their sources. That is personalised PageRank scaled
     so that a seed without links scores its own weight, which keeps thresholds independent of the
-    size of the graph. It stops when no host has received more than ``tolerance`` in a step.
+    size of the graph. A seed's weight counts only if it is positive and finite.
+
+    No score falls short by more than ``tolerance``: the steps go on until all that is still to be
+    passed on is within it, since a link farm can gather many tiny parts in one host again.
+
+    The links are partitioned once, those of a hub into lanes of about ``lane_links``. Each step
+    then shuffles only scores, summed within each task first.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
+    if not (0 <= damping < 1 and tolerance > 0 and lane_links > 0):
+        raise ValueError("damping must lie in [0, 1), and tolerance and lane_links must be positive")
 
     def both_kinds(trusting: Sequence[str], distrusting: Sequence[str], names: Sequence[str]) -> Column:
         kinds = [
@@ -115,16 +126,23 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         ]
         return F.inline(F.array(*kinds))
 
-    key = ["trusted", "host"]
+    key, lane = ["trusted", "host"], ["trusted", "host", "lane"]
+    mass, lanes = F.col("mass"), F.ceil(F.col("degree") / lane_links)
     with loop_storage(links.sparkSession) as store:
         edges = store(links).select(both_kinds(["source", "target"], ["target", "source"], ["host", "next"]))
-        edges = store(summary_join(edges, edges.groupBy(key).agg(F.count("*").alias("degree")), key, "inner"))
-        steps = [store(seeds.select("host", both_kinds(["trust"], ["distrust"], ["mass"])).where("mass > 0"))]
-        while not steps[-1].where(F.col("mass") > tolerance).isEmpty():
-            passed = edges.join(steps[-1], key).groupBy(F.col("next").alias("host"), "trusted")
-            steps.append(store(passed.agg((damping * F.sum(F.col("mass") / F.col("degree"))).alias("mass"))))
+        degrees = store(edges.groupBy(key).agg(F.count("*").alias("degree")))
+        edges = summary_join(edges, degrees, key, "inner").withColumn("lane", F.pmod(F.xxhash64("next"), lanes))
+        edges = store(edges.drop("degree")).repartition(*lane).sortWithinPartitions(*lane)
+        weights = seeds.select("host", both_kinds(["trust"], ["distrust"], ["mass"]))
+        steps = [store(weights.withColumn("mass", mass.cast("double")).where((mass > 0) & (mass < math.inf)))]
+        with cached(edges):
+            while (steps[-1].agg(F.sum(mass)).first()[0] or 0) * damping / (1 - damping) > tolerance:
+                parts = steps[-1].join(degrees, key).withColumn("mass", damping * mass / F.col("degree"))
+                passed = edges.join(parts.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))), lane)
+                received = passed.groupBy(F.col("next").alias("host"), "trusted").agg(F.sum(mass).alias("mass"))
+                steps.append(store(received))
         # Rounding hides the order in which the parts were summed.
-        sums = [F.round(F.sum(F.col("mass") * (F.col("trusted") == kind).cast("int")), 9) for kind in (True, False)]
+        sums = [F.round(F.sum(mass * (F.col("trusted") == kind).cast("int")), 9) for kind in (True, False)]
         return stored(reduce(DataFrame.union, steps).groupBy("host").agg(*sums).toDF("host", "trust", "distrust"))
 
 

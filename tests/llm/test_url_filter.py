@@ -1,5 +1,7 @@
 """URL rules by hand, and reputation against solving the PageRank equations. All hosts are made up."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -10,6 +12,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import table
 
 PAGES = "page_id bigint, url string, html string"
+LINKS = "source string, target string"
 SEEDS = "host string, trust double, distrust double"
 
 
@@ -59,14 +62,27 @@ def test_scores_solve_the_pagerank_equations(spark, no_broadcast):
     linked = (rng.random((30, 30)) < 0.08) | (np.arange(30) == 0)
     np.fill_diagonal(linked, False)
     seeds = rng.random((30, 2)) * (rng.random((30, 2)) < 0.2)
-    links = frame(spark, "source string, target string", [(str(a), str(b)) for a, b in np.argwhere(linked)])
+    links = frame(spark, LINKS, [(str(a), str(b)) for a, b in np.argwhere(linked)])
     scores = np.zeros((30, 2))
     given = frame(spark, SEEDS, [(str(host), *weights) for host, weights in enumerate(seeds)])
-    for host, *own in propagate(links, given, damping=0.4).collect():
+    for host, *own in propagate(links, given, damping=0.4, lane_links=4).collect():
         scores[int(host)] = own
     for kind, edges in enumerate((linked, linked.T)):
         steps = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
-        assert scores[:, kind] == pytest.approx(np.linalg.solve(np.eye(30) - 0.4 * steps.T, seeds[:, kind]), abs=2e-3)
+        assert scores[:, kind] == pytest.approx(np.linalg.solve(np.eye(30) - 0.4 * steps.T, seeds[:, kind]), abs=1e-3)
+
+
+def test_a_link_farm_cannot_thin_distrust_out_of_sight(spark):
+    farm = [f"farm{number}" for number in range(2000)]
+    pairs = [*((host, "spam") for host in farm), *(("owner", host) for host in farm)]
+    scores = propagate(frame(spark, LINKS, pairs), frame(spark, SEEDS, [("spam", 0.0, 1.0)]))
+    assert_same_rows(scores.where("host = 'owner'"), [("owner", 0.0, 0.85**2)])
+
+
+def test_seeds_without_a_usable_weight_are_ignored(spark):
+    circle = frame(spark, LINKS, [("a", "b"), ("b", "a")])
+    seeds = frame(spark, SEEDS, [("a", math.nan, math.inf), ("b", -1.0, None), ("c", 0.5, 0.0)])
+    assert_same_rows(propagate(circle, seeds), [("c", 0.5, 0.0)])
 
 
 def test_the_given_pages(spark, typical_dir):
