@@ -8,9 +8,11 @@
    in exactly one tile.
 4. Each tile verifies its pairs on the full sets and returns one row per document, never the pairs.
 
-A large group of near copies is thus spread over many tasks of bounded size. Counting its links
-still takes a tile for every two blocks. Where only the classes are wanted, a ring of tiles first
-ties such a group together, and pairs within it are then skipped, which makes the work linear.
+A large group of near copies is thus spread over many tasks of bounded size, but would take a tile
+for every two blocks. So a crowded home is first settled as far as linear work can, and the tiles
+within the settled part are skipped. If links are counted, that part is its *core*: the sets so near
+the group's common text that every two of them are provably linked. If only classes are wanted, it
+is all that a ring of tiles ties together.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.llm.arrays import slices
 from kerbwatch.llm.expressions import text_or_empty
-from kerbwatch.llm.minhash import Banding, band_hashes, choose_banding, ngram_sets, overlaps
+from kerbwatch.llm.minhash import Banding, band_hashes, choose_banding, in_core, majority, ngram_sets, overlaps
 from kerbwatch.operators.components import connected_components
 from kerbwatch.operators.joins import lookup_join, summary_join
 from kerbwatch.operators.kernels import smallest_connected
@@ -38,6 +40,7 @@ BLOCK_DOCUMENTS = 500
 
 # Small enough for a slice's n-grams to stay in the processor's cache through all permutations.
 _SLICE_BYTES = 1 << 19
+_CROWDED_BLOCKS = 3
 _SIGNATURE = "id bigint, version bigint, digest binary, size bigint, bands array<bigint>"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -63,9 +66,10 @@ def jaccard_join(
     ``count_links`` the classes are the same, and there is no ``n_links``.
 
     Words lie between ASCII white space and are compared as they are. A text of fewer than
-    ``width`` words is one n-gram. A null or blank text links to nothing. Rows with a null id take
-    no part. Rows with the same id are one document, judged by the text with the smallest hash.
-    Other columns are ignored, and an empty table gives an empty result.
+    ``width`` words is one n-gram, and a very long one is compared whole. A null or blank text links
+    to nothing. Rows with a null id take no part. Rows with the same id are one document, judged by
+    the text with the smallest hash. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     banding = choose_banding(threshold, recall, max_hashes)
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
@@ -77,11 +81,19 @@ def jaccard_join(
         verified = partial(_verified, texts, width=width, threshold=threshold)
 
         members, homes = _candidates(sets, block_documents, store)
-        tied = []
-        if not count_links and not (ring := _ring_seats(homes, store)).isEmpty():
-            tied = [store(verified(ring))]
-            homes = store(_with_closed_homes(homes, _classes(*tied, store)))
-        found = reduce(DataFrame.union, tied, store(verified(_all_seats(members, homes, store))))
+        blocks, residents = _in_blocks(homes, store)
+        settled = []
+        if not blocks.where(F.col("blocks") >= _CROWDED_BLOCKS).isEmpty():
+            crowded = residents.where(F.col("blocks") >= _CROWDED_BLOCKS)
+            if count_links:
+                settled = [store(_core_links(texts, crowded, width, threshold, store))]
+                classes = settled[0].select("id", F.col("root").alias("class_id"))
+            else:
+                settled = [store(verified(_ring_seats(crowded)))]
+                classes = _classes(settled[0], store)
+            homes = store(_with_closed_homes(homes, classes))
+            blocks, residents = _in_blocks(homes, store)
+        found = reduce(DataFrame.union, settled, store(verified(_all_seats(members, homes, blocks, residents))))
 
         verdicts = sets.join(_classes(found, store), "id", "left").withColumnRenamed("id", "copy_of")
         result = summary_join(signed, verdicts.select("digest", "copy_of", "copies", "class_id", "links"), ["digest"])
@@ -125,7 +137,7 @@ def _candidates(sets: DataFrame, block_documents: int, store: Store) -> tuple[Da
 
 
 def _home(leader: Column, closed: bool) -> Column:
-    """In a closed home, all sets are already known to be of one class."""
+    """In a closed home, all that is wanted of the pairs within it is already known."""
     return F.struct(leader.alias("leader"), F.lit(closed).alias("closed"))
 
 
@@ -143,24 +155,53 @@ def _seat(host: Column, block: Column) -> Column:
     return F.struct(tile.alias("tile"), F.when(own < other, -1).when(own > other, 1).otherwise(0).alias("side"))
 
 
-def _ring_seats(homes: DataFrame, store: Store) -> DataFrame:
-    """In each home of many blocks, seats in the tiles between every block and the next."""
-    _, residents = _in_blocks(homes, store)
+def _ring_seats(crowded: DataFrame) -> DataFrame:
+    """Seats in the tiles between every block of a home and the next."""
     neighbours = [_seat(F.col("home"), F.pmod(F.col("block") + step, F.col("blocks"))) for step in (-1, 1)]
-    return residents.where(F.col("blocks") > len(neighbours)).withColumn("seats", F.array(*neighbours))
+    return crowded.withColumn("seats", F.array(*neighbours))
+
+
+def _core_links(texts: DataFrame, crowded: DataFrame, width: int, threshold: float, store: Store) -> DataFrame:
+    """For each set in a large core, the ``root`` and the ``links`` that verifying all pairs of the core would give.
+
+    A home's centre is taken from its first block. Any centre gives true links; a good one gives many.
+    """
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        centre = majority(_sets_of(block, width)).tobytes()
+        return pa.table({"leader": block["leader"][:1], "centre": [centre]})
+
+    def near_centre(block: pa.Table, centres: pa.Table) -> pa.Table:
+        centre = np.frombuffer(b"".join(centres["centre"].to_pylist()), np.uint64)
+        inside = in_core(_sets_of(block, width), centre, threshold)
+        return block.select(["id", "copies", "share", "leader"]).filter(inside)
+
+    rows = lookup_join(texts, store(crowded), ["id", "version"], "inner").dropDuplicates(["id", "version"])
+    rows = store(rows.select("id", "copies", "share", "home.leader", "block", "text"))
+    centres = rows.where("block = 0").groupBy("leader").applyInArrow(centre_of, "leader bigint, centre binary")
+    centres = summary_join(rows.select("leader", "block").distinct(), centres, ["leader"], "inner")
+    blocks = rows.groupBy("leader", "block").cogroup(store(centres).groupBy("leader", "block"))
+    inside = store(blocks.applyInArrow(near_centre, "id bigint, copies bigint, share bigint, leader bigint"))
+    cores = inside.groupBy("leader").agg(F.min("id").alias("root"), F.sum("copies").alias("documents"), _large())
+    linked = summary_join(inside, cores.where("large"), ["leader"], "inner")
+    return linked.select("id", "root", (F.col("documents") - F.col("copies")).alias("links"))
+
+
+def _large() -> Column:
+    """Whether a group of sets fills more than a block."""
+    return (F.sum("share") > BLOCK_NGRAMS).alias("large")
 
 
 def _with_closed_homes(homes: DataFrame, classes: DataFrame) -> DataFrame:
     """Move each class that fills more than a block into a closed home of its own."""
     homes = homes.join(classes, "id", "left")
-    large = homes.groupBy("class_id").agg((F.sum("share") > BLOCK_NGRAMS).alias("large"))
+    large = homes.groupBy("class_id").agg(_large())
     home = F.when(F.col("large"), _home(F.col("class_id"), closed=True)).otherwise(F.col("home"))
     return summary_join(homes, large, ["class_id"]).select("id", "version", "copies", "share", home.alias("home"))
 
 
-def _all_seats(members: DataFrame, homes: DataFrame, store: Store) -> DataFrame:
+def _all_seats(members: DataFrame, homes: DataFrame, blocks: DataFrame, residents: DataFrame) -> DataFrame:
     """For each set, seats in the tiles with all blocks of every home that it shares a band with."""
-    blocks, residents = _in_blocks(homes, store)
     members = members.join(homes.select("id", "home"), "id")
     bucket_homes = members.select(F.col("band").alias("bucket"), F.col("home").alias("host")).distinct()
     elsewhere = (F.col("band") == F.col("bucket")) & (F.col("home") != F.col("host"))
@@ -208,10 +249,14 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, banding: Banding) -> It
         )
 
 
+def _sets_of(rows: pa.Table, width: int) -> list[np.ndarray]:
+    parts = slices(rows.to_batches(), "text", _SLICE_BYTES)
+    return [values for part in parts for values in ngram_sets(part["text"], width)]
+
+
 def _verify(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     """For each document with a link in the tile: its links there, and the smallest id that they lead to."""
-    parts = slices(tile.to_batches(), "text", _SLICE_BYTES)
-    sets = [values for part in parts for values in ngram_sets(part["text"], width)]
+    sets = _sets_of(tile, width)
     order = np.argsort(tile["id"].to_numpy())
     ids, copies, side = (tile[name].to_numpy()[order] for name in ("id", "copies", "side"))
     sets = [sets[row] for row in order]

@@ -11,6 +11,9 @@ import pyarrow as pa
 
 from kerbwatch.llm.arrays import GOLDEN, borders_of, changes, flat_bytes, ranges, scramble, strings_at
 
+# Far above the rounding error of a similarity, so that a bound computed in floating point is still a bound.
+_ROUNDING = 1e-9
+
 
 class Banding(NamedTuple):
     """Two sets become candidates if all ``rows`` MinHash values agree in one of ``bands`` bands."""
@@ -99,6 +102,23 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray], cells: int = 1 <<
     return counts
 
 
+def majority(sets: list[np.ndarray]) -> np.ndarray:
+    """The values that over half of the sets hold. For edited copies of a text, that is about its own set."""
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return values[2 * counts > len(sets)]
+
+
+def in_core(sets: list[np.ndarray], centre: np.ndarray, threshold: float) -> np.ndarray:
+    """Which sets lie so near ``centre`` that any two such sets have a similarity of ``threshold`` or more.
+
+    If two sets lack m values of a centre of n between them and add e, they share at least n - m of at
+    most n + e. That reaches the threshold t when m + t e <= (1 - t) n, so each set may use half of it.
+    """
+    common = np.array([len(np.intersect1d(values, centre, assume_unique=True)) for values in sets])
+    lacking, added = len(centre) - common, np.array([len(values) for values in sets]) - common
+    return lacking + threshold * added < (1 - threshold - _ROUNDING) * len(centre) / 2
+
+
 def _by_value(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     values = np.concatenate(sets)
     order = np.argsort(values)

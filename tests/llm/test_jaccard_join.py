@@ -3,14 +3,16 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from kerbwatch.llm import jaccard_join as join_module
 from kerbwatch.llm import minhash, queries
 from kerbwatch.llm.expressions import WORD
 from kerbwatch.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -61,6 +63,33 @@ def test_copies_chains_and_odd_texts(spark, block_documents, count_links, no_bro
     assert_same_rows(result.drop("copy_of", "n_ngrams"), [row if count_links else row[:2] for row in expected])
 
 
+def test_a_large_group_of_close_copies_is_counted_without_pairing_it(spark, monkeypatch):
+    verified, sent = join_module._verified, []
+
+    def counting(texts, seated, **options):
+        sent.append(seated.select(F.explode("seats")).count())
+        return verified(texts, seated, **options)
+
+    monkeypatch.setattr(join_module, "_verified", counting)
+    base = words(300, "form letter")
+    close = [" ".join([*base, f"signed{number}"]) for number in range(300)]
+    texts = [edited(base, 6, 0), *close, *close[:20], edited(base, 7, 1)]
+    result = jaccard_join(documents(spark, texts), block_documents=8)
+    assert_same_rows(result.drop("copy_of", "n_ngrams"), all_pairs(dict(enumerate(texts))))
+    assert sum(sent) < 2 * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_every_two_sets_of_a_core_are_linked(threshold):
+    centre, edits = np.arange(100), [(lacking, added) for lacking in range(30) for added in range(60)]
+    # The worst case: the two sides lack different values and add different ones.
+    left = [np.r_[centre[lacking:], 1000 + np.arange(added)] for lacking, added in edits]
+    right = [np.r_[centre[: 100 - lacking], 2000 + np.arange(added)] for lacking, added in edits]
+    left, right = (list(compress(map(set, side), minhash.in_core(side, centre, threshold))) for side in (left, right))
+    least = min(len(ours & theirs) / len(ours | theirs) for ours in left for theirs in right)
+    assert threshold <= least < threshold + 0.01
+
+
 def test_the_given_documents(spark, typical_dir):
     result = queries.near_duplicate_classes(spark, typical_dir)
     assert_same_rows(result.select("doc_id", "class_id", "n_links"), all_pairs(given_texts(typical_dir)))
