@@ -3,8 +3,9 @@
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 Each stage takes all that the one before it kept. Its result is written to the shared folder and
-read back, so a lost executor costs only the running stage's tasks. The operators' own docstrings
-say what becomes of null, empty and repeated rows. Extra columns pass through to the last stage.
+read back, so a lost executor costs only the running stage's tasks. A stage also works on its own,
+on documents that no other has cleaned. Every stage reads texts whole, however long, and gives an
+empty table for an empty one. Extra columns, whatever their names, pass through to the last stage.
 """
 
 from __future__ import annotations
@@ -23,28 +24,44 @@ from kerbwatch.session import build_session, stored
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages which the corpus is labelled with.
 
-    Documents without a label are judged like the others. If none has one, none is kept.
+    A text that is null or has no letter goes, as does one on which two languages tie. Repeated rows
+    and those with a null id, source or label are judged like the others. If none has a label, none
+    is kept.
     """
     return language_id.keep_identified(docs, language_id.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and blank texts are no copies of each other and stay. So do rows with a null id, and all
+    rows of an id that is kept.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date."""
+    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date.
+
+    Every row stays, also a repeated one. A null text stays null, and its ``n_chars`` is null.
+    """
     return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights. A copy keeps its ``doc_id``."""
+    """Repeat or leave out documents until the sources have their target weights. A copy keeps its ``doc_id``.
+
+    Null is a source like any other. A null or empty text adds no words but is drawn like the rest,
+    and a source without any word is left out. Rows with the same id, or with none, share a draw.
+    """
     return mixing.mix(docs, word_count(), **MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and lay it into sequences of 1,024 tokens: one row per piece, with its ids."""
+    """Tokenize the mix and lay it into sequences of 1,024 tokens: one row per piece, with its ids.
+
+    Every row is packed, also if its id is null or repeated. A null or empty text is the end id alone.
+    """
     return packing.pack(docs, Vocabulary.load())
 
 

@@ -8,7 +8,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from kerbwatch.llm.tokenizing import Vocabulary
 from kerbwatch.session import stored
-from tests.llm.corpora import prose, table
+from tests.comparison import assert_same_rows
+from tests.llm.corpora import ODD_TEXTS, prose, table
 
 CLEAN = [(seed, prose(120, seed, lang), lang, f"s{seed % 3}") for seed, lang in enumerate(["de", "fr"] * 45)]
 PLANTED = [
@@ -58,6 +59,29 @@ def test_the_sequences_hold_exactly_the_tokens_of_the_mix(outputs):
     assert np.array_equal(np.sort(packed), np.sort(expected))
 
 
+@pytest.fixture(scope="module")
+def uncleaned(spark):
+    """Rows that the first stage would mostly have dropped, with nulls in every column."""
+    rows = [*enumerate(ODD_TEXTS), (None, None), (None, "one"), *[(20, "said twice")] * 2]
+    return table(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mask_personal_data])
+def test_odd_rows_pass_the_cleaning_stages_unchanged(spark, uncleaned, stage):
+    assert_same_rows(stage(spark, uncleaned, "unused"), uncleaned)
+
+
+def test_odd_rows_of_the_only_source_are_mixed_in_once_or_twice(spark, uncleaned):
+    mixed = stored(corpus_pipeline.mix_sources(spark, uncleaned, "unused"))
+    assert uncleaned.exceptAll(mixed).isEmpty() and mixed.exceptAll(uncleaned.union(uncleaned)).isEmpty()
+
+
+def test_every_odd_row_is_packed(spark, uncleaned):
+    pieces = corpus_pipeline.pack_sequences(spark, uncleaned, "unused").where("start = 0")
+    assert_same_rows(pieces.select("doc_id"), uncleaned.select("doc_id"))
+    assert_same_rows(pieces.where("doc_tokens = 1").select("doc_id"), [(0,), (1,), (None,)])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
