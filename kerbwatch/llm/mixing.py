@@ -51,7 +51,7 @@ def plan_mix(
     max_rate: float = 4.0,
     seed: int = 0,
     draws: int = 64,
-    id_column: str = "doc_id",
+    hashed_columns: Sequence[str] = ("doc_id", "text"),
     source_column: str = "source",
 ) -> DataFrame:
     """Decide how often each document enters a mix of ``budget`` times the corpus' total ``size``.
@@ -59,14 +59,15 @@ def plan_mix(
     The sources share the budget by weight. A source's target stops at ``max_rate`` times its size,
     and the excess is shared by weight among the others until none is above. A document of a source
     with rate r (target over size) is taken floor(r) times, and once more with probability
-    r - floor(r), decided by a hash of its id. Of ``draws`` hash seeds, each source uses the one that
-    comes nearest its target, which keeps small sources from straying; 1 gives a single plain draw.
-    Reruns agree, however the rows are partitioned.
+    r - floor(r), decided by a hash of its ``hashed_columns``. Of ``draws`` hash seeds, each source uses
+    the one that comes nearest its target, which keeps small sources from straying; 1 gives a single
+    plain draw. Reruns agree, however the rows are partitioned.
 
     Returns one row per input row: ``document`` (the row, as a struct, so that no name can clash),
     ``size``, ``source_size``, ``target`` and ``copies``. A null or negative size counts as 0, null
-    is a source like any other, and a source without size or weight has target 0. Rows with the same
-    id, or with none, share their draw. An empty table gives an empty result.
+    is a source like any other, and a source without size or weight has target 0. Different texts
+    are drawn apart, also if their id is the same or null; repeated rows share their draw. An empty
+    table gives an empty result.
     """
     if budget < 0 or max_rate < 0 or draws < 1:
         raise ValueError("budget and max_rate must not be negative, and draws must be positive")
@@ -75,7 +76,7 @@ def plan_mix(
         F.struct("*").alias("document"),
         # Never null, so that it can be joined on.
         F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("key"),
-        F.xxhash64(F.col(id_column), F.lit(seed)).alias("ticket"),
+        F.xxhash64(*hashed_columns, F.lit(seed)).alias("ticket"),
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
     )
     with loop_storage(docs.sparkSession) as store:

@@ -37,6 +37,13 @@ def test_a_single_draw_takes_each_document_with_the_fraction_of_its_rate(spark):
     assert found == {"kept": (165_750, pytest.approx(165_750, abs=1000), {3, 4}), "left out": (0, 0, {0})}
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_source_reaches_its_target_when_its_documents_have_no_ids_of_their_own(spark, doc_id):
+    docs = table(spark, [(doc_id, f"text {number}", None, "crawl") for number in range(1000)])
+    found = by_source(plan_mix(docs, queries.word_count(), **queries.MIX))
+    assert found == {"crawl": (3000, pytest.approx(3000, rel=0.01), {1, 2})}
+
+
 def test_the_mix_follows_the_plan_however_the_rows_are_partitioned(spark):
     docs = corpus(spark, {"a": 700, "b": 900, "": 400, None: 800})
     plan = plan_mix(docs, queries.word_count(), **queries.MIX).where("copies > 0")
