@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
@@ -64,18 +65,23 @@ def top_k(
     are picked from at most ``PIVOT_SAMPLE`` vectors, which affects only the speed.
 
     A row takes no part if its id or vector is null, a component is null, or its squared length is
-    2^62 or more, where scores could overflow. Shorter vectors are padded with zeros. A repeated id
-    is listed once per query, with its best score. Other columns are ignored, and an empty table
-    gives an empty result.
+    2^62 or more, where scores could overflow. Shorter vectors count as padded with zeros, and a very
+    long one costs only its own memory. A repeated id is listed once per query, with its best score.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if k < 1 or pivots < 1:
         raise ValueError("k and pivots must be positive")
     one_in = vectors.count() // PIVOT_SAMPLE + 1
     vectors, queries = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
     sample = vectors.where(F.xxhash64("id") % one_in == 0).limit(PIVOT_SAMPLE).toArrow()
-    measure = partial(_with_distances, pivots=_spread_pivots(_matrix(sample["vector"]), pivots))
+    usual = max(_by_length(sample), key=len, default=sample)
+    measure = partial(_with_distances, pivots=_spread_pivots(_matrix(usual["vector"]), pivots))
     schema = "id bigint, vector array<bigint>, distances array<double>"
-    vectors, queries = (stored(rows.mapInArrow(measure, schema)) for rows in (vectors, queries))
+    # Many rows may share an id, so they are dealt by lot. The lot is stored, and thus the same on a retry.
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    vectors, queries = (
+        stored(rows.mapInArrow(measure, schema).withColumn("lot", lot)) for rows in (vectors, queries.distinct())
+    )
 
     def block_count(rows: DataFrame) -> int:
         cells = rows.agg(F.sum(F.size("vector") + pivots)).first()[0]
@@ -83,7 +89,7 @@ def top_k(
 
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         every_block = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-        rows = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(own_blocks))).withColumn(other, every_block)
+        rows = rows.withColumn(own, F.pmod("lot", F.lit(own_blocks))).withColumn(other, every_block)
         return rows.groupBy("query_block", "vector_block")
 
     def search(query_block: pa.Table, vector_block: pa.Table) -> pa.Table:
@@ -92,7 +98,8 @@ def top_k(
     query_blocks, vector_blocks = ("query_block", block_count(queries)), ("vector_block", block_count(vectors))
     tiles = dealt(queries, *query_blocks, *vector_blocks).cogroup(dealt(vectors, *vector_blocks, *query_blocks))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = tiles.applyInArrow(search, _HITS).withColumn("rank", rank).where(F.col("rank") <= k)
+    hits = tiles.applyInArrow(search, _HITS).groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    ranked = hits.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
@@ -119,10 +126,11 @@ class PivotTable(NamedTuple):
         order = order if skip is None else order[self.ids[order] != skip]
 
         ids = scores = np.empty(0, np.int64)
+        width = min(len(query), self.vectors.shape[1])
         scored, step, floor = 0, 4 * k, -np.inf
         while scored < len(order) and bounds[order[scored]] >= floor:
             rows = order[scored : scored + step]
-            found = self.vectors[rows] @ query
+            found = self.vectors[rows, :width] @ query[:width]
             ids, scores = _best(np.r_[ids, self.ids[rows[found >= floor]]], np.r_[scores, found[found >= floor]], k)
             scored, step, floor = scored + len(rows), 2 * step, scores[-1] if len(scores) == k else floor
         return ids, scores, scored
@@ -130,9 +138,11 @@ class PivotTable(NamedTuple):
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The Euclidean distance of each vector to each pivot."""
-    width = max(vectors.shape[1], pivots.shape[1])
-    vectors, pivots = (np.pad(side, [(0, 0), (0, width - side.shape[1])]).astype(float) for side in (vectors, pivots))
-    return np.stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots], axis=1)
+    width = min(vectors.shape[1], pivots.shape[1])
+    vectors, pivots = vectors.astype(float), pivots.astype(float)
+    within = np.stack([np.square(vectors[:, :width] - pivot).sum(axis=1) for pivot in pivots[:, :width]], axis=1)
+    beyond = np.add.outer(*(np.square(side[:, width:]).sum(axis=1) for side in (vectors, pivots)))
+    return np.sqrt(within + beyond)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -141,10 +151,16 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & (square < 2.0**62))
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix of at least ``width`` columns, padded with zeros."""
+def _by_length(rows: pa.Table | pa.RecordBatch) -> list[pa.Table | pa.RecordBatch]:
+    """The rows in groups whose vectors differ in length by less than twofold, so that padding them costs little."""
+    _, bits = np.frexp(pc.list_value_length(rows["vector"]).to_numpy())
+    return [rows.filter(bits == value) for value in np.unique(bits)]
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, padded with zeros."""
     sizes, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    matrix = np.zeros((len(sizes), sizes.max(initial=width)), values.dtype)
+    matrix = np.zeros((len(sizes), sizes.max(initial=0)), values.dtype)
     matrix[np.repeat(np.arange(len(sizes)), sizes), ranges(0, sizes)] = values
     return matrix
 
@@ -160,7 +176,7 @@ def _spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def _with_distances(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in chain.from_iterable(map(_by_length, batches)):
         distances = pivot_distances(_matrix(batch["vector"]), pivots)
         borders = np.arange(batch.num_rows + 1, dtype=np.int32) * len(pivots)
         yield batch.append_column("distances", pa.ListArray.from_arrays(borders, distances.ravel()))
@@ -173,16 +189,16 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 
 def _search_block(queries: pa.Table, vectors: pa.Table, k: int, exclude_self: bool) -> pa.Table:
+    def arrays(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        return rows["id"].to_numpy(), _matrix(rows["vector"]), _matrix(rows["distances"])
+
+    tables = [PivotTable.of(*arrays(rows)) for rows in _by_length(vectors)]
+    asked = [query for rows in _by_length(queries) for query in zip(*arrays(rows))]
     hits: dict[int, np.ndarray] = {}
     nothing = np.empty((2, 0), np.int64)
-    if queries.num_rows and vectors.num_rows:
-        width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, vectors))
-        matrices = _matrix(vectors["vector"], width), _matrix(vectors["distances"])
-        table = PivotTable.of(vectors["id"].to_numpy(), *matrices)
-        rows = zip(queries["id"].to_pylist(), _matrix(queries["vector"], width), _matrix(queries["distances"]))
-        for query_id, query, distances in rows:
-            found = table.search(query, distances, k, query_id if exclude_self else None)[:2]
-            hits[query_id] = np.stack(_best(*np.hstack([hits.get(query_id, nothing), found]), k))
+    for table, (query_id, query, distances) in product(tables, asked):
+        found = table.search(query, distances, k, query_id if exclude_self else None)[:2]
+        hits[query_id] = np.stack(_best(*np.hstack([hits.get(query_id, nothing), found]), k))
     ids, scores = np.hstack([nothing, *hits.values()])
     query_ids = np.repeat(np.array(list(hits), np.int64), [found.shape[1] for found in hits.values()])
     return pa.table({"query_id": query_ids, "id": ids, "score": scores})

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbwatch.llm import queries, queries_sql
+from kerbwatch.llm import pivot_search, queries, queries_sql
 from kerbwatch.llm.pivot_search import PivotTable, pivot_distances, quantized, top_k
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -53,6 +53,28 @@ def test_unusable_vectors_take_no_part_and_a_repeated_id_is_listed_once(spark):
     assert_same_rows(top_k(vectors, vectors), [(0, 1, 1, 1023 * 512), (1, 1, 0, 1023 * 512)])
 
 
+def test_the_rows_of_one_very_common_id_are_spread_over_the_blocks(spark, monkeypatch):
+    search_block = pivot_search._search_block
+
+    def search_small_block(asked, vectors, *options):
+        if vectors.num_rows > 100:
+            raise MemoryError(f"a block of {vectors.num_rows} vectors")
+        return search_block(asked, vectors, *options)
+
+    monkeypatch.setattr(pivot_search, "_search_block", search_small_block)
+    rows = [*((1, [number]) for number in range(600)), *((number, [number]) for number in range(2, 400))]
+    result = top_k(table(spark, rows, VECTORS), table(spark, [(0, [2])] * 50, VECTORS), k=3, block_cells=1500)
+    assert_same_rows(result, [(0, 1, 1, 1198), (0, 2, 399, 798), (0, 3, 398, 796)])
+
+
+def test_one_very_long_vector_does_not_widen_the_others(spark):
+    # Padded to one length, these would take 32 GB.
+    rows = [(0, [1] * 200_000), *((number, [number, 1]) for number in range(1, 20_000))]
+    result = top_k(table(spark, rows, VECTORS), table(spark, rows[:2], VECTORS), k=2, exclude_self=False)
+    expected = [(0, 1, 0, 200_000), (0, 2, 19_999, 20_000), (1, 1, 19_999, 20_000), (1, 2, 19_998, 19_999)]
+    assert_same_rows(result, expected)
+
+
 def test_the_given_embeddings(spark, typical_dir):
     assert_matches_sql(queries.best_scoring_vectors(spark, typical_dir), queries_sql.BEST_SCORING_VECTORS, typical_dir)
 
