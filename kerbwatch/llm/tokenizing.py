@@ -12,12 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from kerbwatch.llm.arrays import binary_array, borders_of, flat_bytes, slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 1_000_000
+# In bytes. A text without spaces is one word, and is unlikely to come again.
+LONGEST_REMEMBERED = 32
 
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 64
@@ -104,12 +107,19 @@ class _WordMemory:
         cuts = np.flatnonzero(cut)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        table = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
-        ids = table.take(coded.indices[known:])
-        # The words met first are mostly the common ones.
-        self._words, self._ids = coded.dictionary[:REMEMBERED_WORDS], table[:REMEMBERED_WORDS]
+        new_words = coded.dictionary[known:]
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([self._ids, new_ids]).take(coded.indices[known:])
+        self._remember(new_words, new_ids)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, borders)].astype(np.int64)
 
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Keep short words while there is room. Those met first are mostly the common ones."""
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= LONGEST_REMEMBERED)
+        if len(kept := short[: REMEMBERED_WORDS - len(self._words)]):
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words as one text, and divide the ids among them by the bytes that they stand for."""
         data, borders = flat_bytes(words)
