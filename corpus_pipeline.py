@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kerbwatch.llm import jaccard_join, language_id, mixing, packing, personal_data
 from kerbwatch.llm.queries import MIX, read_table, word_count
 from kerbwatch.llm.tokenizing import Vocabulary
-from kerbwatch.session import build_session, stored
+from kerbwatch.session import build_session, loop_storage, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights. A copy keeps its ``doc_id``.
 
     Null is a source like any other. A null or empty text adds no words but is drawn like the rest,
-    and a source without any word is left out. Rows with the same id, or with none, share a draw.
+    and a source without any word is left out. Rows with the same id and text share a draw.
     """
     return mixing.mix(docs, word_count(), **MIX)
 
@@ -75,11 +75,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``."""
+    """Apply all stages to the ``documents`` in ``sf_dir``. The tables between the stages are removed at the end."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with loop_storage(spark) as store:
+        for stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":

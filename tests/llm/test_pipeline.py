@@ -1,5 +1,8 @@
 """Each stage's decisions take effect on all that the stage before it kept."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +85,19 @@ def test_every_odd_row_is_packed(spark, uncleaned):
     assert_same_rows(pieces.where("doc_tokens = 1").select("doc_id"), [(0,), (1,), (None,)])
 
 
+def test_a_run_leaves_its_input_and_its_result_but_no_table_between_them(spark, tmp_path, monkeypatch):
+    read = []
+
+    def passing_on(spark, docs, sf_dir):
+        read.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("passing_on", passing_on)] * 3)
+    table(spark, CLEAN).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(CLEAN)
+    assert [file.exists() for file in read] == [True, False, False]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
