@@ -9,7 +9,9 @@ import pytest
 from kerbwatch import schemas
 from kerbwatch.digest import loading, metadata, publishing, records
 from kerbwatch.ingest.enrichment import Enrichment
+from kerbwatch.sources import digest_files
 from kerbwatch.sources.digest_files import DigestFolder
+from kerbwatch.sources.files import Location
 from kerbwatch.warehouse import maintenance
 from kerbwatch.warehouse.table import Table
 from tests import builders
@@ -119,3 +121,20 @@ def test_a_published_digest_is_plain_csv_in_time_order(spark, odd, tmp_path):
         assert {row["project_id"] for row in rows_of(tmp_path / file)} == {"chicago"}
     as_text = [[value or "" for value in row] for row in odd.digest_sensors().collect()]
     assert_same_rows([row.values() for row in rows_of(tmp_path / "sensors.csv")], as_text)
+
+
+def test_the_headers_of_many_parts_are_read_in_tasks(spark, tmp_path, monkeypatch):
+    fields, folder = list(schemas.DIGEST_READING_FIELDS), tmp_path / digest_files.READINGS_FILE
+    folder.mkdir()
+    for part in range(12):
+        names = fields[part % 3 :] + fields[: part % 3]
+        lines = [",".join(names), *[",".join(f"{name} {part}" for name in names)] * 2]
+        (folder / f"part {part}+a.csv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode("utf-8-sig")))
+    (folder / "empty.csv").touch()
+
+    opened, first_line = [], Location.first_line
+    monkeypatch.setattr(digest_files, "_FEW_PARTS", 4)
+    monkeypatch.setattr(Location, "first_line", lambda file: opened.append(file.path) or first_line(file))
+    expected = [tuple(f"{name} {part}" for name in fields) for part in range(12)] * 2
+    assert_same_rows(DigestFolder(spark, str(tmp_path)).readings(), expected)
+    assert [path.rpartition("/")[2] for path in opened] == ["empty.csv"]
