@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.arrays import ranges
-from kerbwatch.llm.expressions import total
 from kerbwatch.session import stored
 
 PIVOT_SAMPLE = 2048
@@ -64,9 +63,9 @@ def top_k(
     numbers, and each task searches one block of vectors for one block of queries. The ``pivots``
     are picked from at most ``PIVOT_SAMPLE`` vectors, which affects only the speed.
 
-    A row takes no part if its id or vector is null, a component is null, or its squared length is
-    2^62 or more, where scores could overflow. Shorter vectors count as padded with zeros, and a very
-    long one costs only its own memory. A repeated id is listed once per query, with its best score.
+    A row takes no part if its id, its vector or a component is null, nor does a pair whose score
+    does not fit in 64 bits. Shorter vectors count as padded with zeros, and a very long one costs
+    only its own memory. A repeated id is listed once per query, with its best score.
     Other columns are ignored, and an empty table gives an empty result.
     """
     if k < 1 or pivots < 1:
@@ -88,9 +87,10 @@ def top_k(
         return math.ceil((cells or 1) / block_cells)
 
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        # Spark hashes an int and an equal bigint apart, so the two sides meet only if their keys have one type.
+        own_block = F.pmod("lot", F.lit(own_blocks)).cast("int")
         every_block = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-        rows = rows.withColumn(own, F.pmod("lot", F.lit(own_blocks))).withColumn(other, every_block)
-        return rows.groupBy("query_block", "vector_block")
+        return rows.withColumn(own, own_block).withColumn(other, every_block).groupBy("query_block", "vector_block")
 
     def search(query_block: pa.Table, vector_block: pa.Table) -> pa.Table:
         return _search_block(query_block, vector_block, k, exclude_self)
@@ -113,7 +113,7 @@ class PivotTable(NamedTuple):
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> PivotTable:
-        return cls(ids, vectors, np.square(vectors).sum(axis=1).astype(float), np.ascontiguousarray(distances.T))
+        return cls(ids, vectors, np.square(vectors, dtype=float).sum(axis=1), np.ascontiguousarray(distances.T))
 
     def search(self, query: np.ndarray, distances: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, ...]:
         """The best ``k`` ids but ``skip``, their scores, and how many candidates had to be scored."""
@@ -121,7 +121,8 @@ class PivotTable(NamedTuple):
         for theirs, ours in zip(self.distances, distances):
             np.maximum(nearest, np.abs(theirs - ours), out=nearest)
         nearest = np.maximum(nearest * (1 - _SLACK) - _SLACK * distances.max(), 0)
-        bounds = ((self.squares + float(query @ query)) * (1 + _SLACK) - nearest**2) / 2
+        square = np.square(query, dtype=float).sum()
+        bounds = ((self.squares + square) * (1 + _SLACK) - nearest**2) / 2
         order = np.argsort(-bounds)
         order = order if skip is None else order[self.ids[order] != skip]
 
@@ -130,9 +131,12 @@ class PivotTable(NamedTuple):
         scored, step, floor = 0, 4 * k, -np.inf
         while scored < len(order) and bounds[order[scored]] >= floor:
             rows = order[scored : scored + step]
-            found = self.vectors[rows, :width] @ query[:width]
-            ids, scores = _best(np.r_[ids, self.ids[rows[found >= floor]]], np.r_[scores, found[found >= floor]], k)
-            scored, step, floor = scored + len(rows), 2 * step, scores[-1] if len(scores) == k else floor
+            # No score exceeds the product of the lengths. Where that may overflow, Python's integers take over.
+            kind = np.int64 if math.sqrt(self.squares[rows].max() * square) < 2.0**62 else object
+            found = self.vectors[rows, :width] @ query[:width].astype(kind)
+            good = (found >= floor) & (np.abs(found) <= np.iinfo(np.int64).max)
+            ids, scores = _best(np.r_[ids, self.ids[rows[good]]], np.r_[scores, found[good].astype(np.int64)], k)
+            scored, step, floor = scored + len(rows), 2 * step, int(scores[-1]) if len(scores) == k else floor
         return ids, scores, scored
 
 
@@ -147,8 +151,7 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<bigint>")).toDF("id", "vector")
-    square = total(F.transform("vector", lambda value: F.pow(value, 2)), "double")
-    return rows.where(F.col("id").isNotNull() & (square < 2.0**62))
+    return rows.where(F.col("id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
 
 
 def _by_length(rows: pa.Table | pa.RecordBatch) -> list[pa.Table | pa.RecordBatch]:

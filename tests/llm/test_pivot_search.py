@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.llm import pivot_search, queries, queries_sql
 from kerbwatch.llm.pivot_search import PivotTable, pivot_distances, quantized, top_k
+from kerbwatch.session import setting
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import table
@@ -38,6 +39,20 @@ def test_clusters_ties_and_all_lengths(spark, block_cells):
     assert_same_rows(result, every_pair(rows, asked, 10))
 
 
+@pytest.mark.parametrize("block_cells", [1 << 20, 1500])
+def test_queries_meet_every_block_when_the_blocks_lie_in_different_tasks(spark, block_cells):
+    rows = list(enumerate(clustered(200).tolist()))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        result = top_k(table(spark, rows, VECTORS), table(spark, rows[::4], VECTORS), block_cells=block_cells)
+        assert_same_rows(result, every_pair(rows, rows[::4], 10))
+
+
+def test_huge_components_take_part_wherever_the_score_fits(spark):
+    rows = [(0, [3, 1]), (1, [2**40 + 1, 2**40]), (2, [2**40, -(2**40)]), (3, [-1, 2])]
+    vectors = table(spark, rows, VECTORS)
+    assert_same_rows(top_k(vectors, vectors, k=2), every_pair(rows, rows, 2))
+
+
 def test_most_candidates_are_never_scored_where_vectors_cluster():
     vectors = clustered(5000)
     distances = pivot_distances(vectors, vectors[:32])
