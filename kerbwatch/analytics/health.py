@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.analytics.readings import (
     REQUIRED_COVERAGE,
     SERIES,
-    block_levels,
     is_usable,
     sensor_limits,
     series_points,
+    tiled_block_levels,
     usable_readings,
 )
 from kerbwatch.functions.columns import any_of, present, with_costly_columns
-from kerbwatch.functions.grid import BLOCK, BLOCK_HOUR, SELF_AND_AROUND, copy_to_offsets, squared_offset, with_block
+from kerbwatch.functions.grid import BLOCK, BLOCK_HOUR, TILE, in_own_tile, with_block
 from kerbwatch.functions.numbers import settled
 from kerbwatch.functions.sensors import equipment_letters
 from kerbwatch.functions.times import HOUR, day_start, epoch_seconds, hour_of_day, hour_start, seconds_between
-from kerbwatch.operators.joins import lookup_join, summary_join
+from kerbwatch.operators import kernels
+from kerbwatch.operators.joins import lookup_join
 from kerbwatch.operators.series import label_runs, over_neighbors
-from kerbwatch.session import checkpoint
 
 # Each kind of equipment, with its letter in a node's description and the subsystem it reports as.
 EQUIPMENT = {"chemical": ("C", "chemsense"), "optical": ("A", "alphasense"), "dustbox": ("P", "dustbox")}
@@ -165,61 +167,23 @@ def thermometer_bias(observations: DataFrame, sensors: DataFrame, suspect_above:
 def with_peer_level(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each node's mean ``level`` per block, hour and ``keys``, where at least two other nodes around have one.
 
-    ``peer`` is the median of those in the nine blocks. Leaving a node's own samples out of a
-    neighbourhood, nine at most, only shifts its median within a narrow band of middle values. That
-    band is found once per neighbourhood, so nodes are never paired up.
+    ``peer`` is the median of those in the nine blocks. The readings are shuffled once, and the
+    medians are found for one tile and day at a time.
     """
-    pool = (*keys, *BLOCK_HOUR)
-    in_several_blocks = F.count("*").over(Window.partitionBy(*keys, "vsn", "hour_ts")) > 1
-    samples = block_levels(readings.where(present("vsn")), *keys, "vsn", hour_start())
-    samples = checkpoint(samples.withColumn("moved", in_several_blocks))
-    pools = copy_to_offsets(samples, SELF_AND_AROUND)
-    at_centre = squared_offset() == 0
-    own = (
-        pools.where(at_centre | F.col("moved"))
-        .groupBy(*pool, "vsn")
-        .agg(
-            F.max(F.when(at_centre, F.col("level"))).alias("level"),
-            F.sort_array(F.collect_list("level")).alias("own_levels"),
-        )
-        .where(present("level"))
-    )
-    peers = F.col("size") - F.size("own_levels")
-
-    def peer_at(rank: Column) -> Column:
-        def skip(place: Column, own_level: Column) -> Column:
-            return place + (own_level <= F.get("band", place)).cast("int")
-
-        return F.get("band", F.aggregate("own_levels", (rank - F.col("band_start")).cast("int"), skip))
-
-    return (
-        summary_join(own, _middle_bands(pools, pool, left_out=len(SELF_AND_AROUND)), pool)
-        .where(peers >= 2)
-        .withColumn("peer", (peer_at(F.shiftright(peers - 1, 1)) + peer_at(F.shiftright(peers, 1))) / 2)
-        .select(*pool, "vsn", "level", "peer")
-    )
-
-
-def _middle_bands(pools: DataFrame, pool: Sequence[str], left_out: int) -> DataFrame:
-    """Per ``pool``, the sorted levels that can be the median once up to ``left_out`` are removed.
-
-    ``band_start`` is the rank of the first of them among all ``size`` levels. Equal levels are
-    counted before they are sorted, so a crowded block costs one row per distinct level.
-    """
-    rising = Window.partitionBy(*pool).orderBy("level")
-    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    start, so_far = F.col("band_start"), F.col("so_far")
-    middle_pair = 2
-    in_band = F.least(so_far, start + left_out + middle_pair) - F.greatest(so_far - F.col("count"), start)
-    return (
-        pools.groupBy(*pool, "level")
-        .count()
-        .withColumns({"so_far": F.sum("count").over(rising), "size": F.sum("count").over(whole)})
-        .withColumn("band_start", F.greatest(F.shiftright(F.col("size") - left_out - 1, 1), F.lit(0)))
-        .where(in_band > 0)
-        .groupBy(*pool, "size", "band_start")
-        .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat("level", in_band.cast("int"))))).alias("band"))
-    )
+    maps, kept = (*keys, "day_ts"), [*keys, *BLOCK_HOUR, "vsn", "level"]
+    timed = readings.where(present("vsn")).withColumns({"day_ts": day_start(), "hour_ts": hour_start()})
+    samples = tiled_block_levels(timed, 1, maps, ["vsn", "hour_ts"]).withColumn("inside", in_own_tile())
+    peer_medians = kernels.peer_medians
+
+    def compare(tile: pa.Table) -> pa.Table:
+        position = np.stack([tile["hour_ts"].to_numpy() // HOUR, *(tile[cell].to_numpy() for cell in BLOCK)])
+        node = tile["vsn"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+        compared, peer = peer_medians(position, node, tile["level"].to_numpy())
+        tile = tile.filter(compared).append_column("peer", pa.array(peer))
+        return tile.select([*kept, "peer"]).filter(tile["inside"])
+
+    schema = samples.select(*kept, F.col("level").alias("peer")).schema
+    return samples.groupBy(*TILE, *maps).applyInArrow(compare, schema)
 
 
 def declared_equipment(nodes: DataFrame) -> DataFrame:

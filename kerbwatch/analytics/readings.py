@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.columns import ColumnOrName, present
-from kerbwatch.functions.grid import BLOCK, with_block
+from kerbwatch.functions.grid import BLOCK, TILE, copy_to_tiles, with_block
 from kerbwatch.functions.numbers import is_finite, settled
 from kerbwatch.functions.times import hour_start
 from kerbwatch.operators.joins import lookup_join
+from kerbwatch.operators.partitioning import task_count
 
 DUST = "pm2_5"
 POOR_AIR_ABOVE = 35.0
@@ -61,6 +62,16 @@ def block_levels(readings: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return with_block(readings).groupBy(*BLOCK, *keys).agg(F.avg("value_hrf").alias("level"))
 
 
+def tiled_block_levels(readings: DataFrame, reach: int, maps: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """``block_levels`` per ``maps`` and ``keys``, for each tile with the blocks up to ``reach`` beyond its edges.
+
+    The rows of one tile and one value of ``maps`` lie in one task, so grouping them again needs no shuffle.
+    """
+    placed = with_block(readings).select(*BLOCK, *maps, *keys, "value_hrf")
+    tiles = copy_to_tiles(placed, reach).repartition(task_count(placed), *TILE, *maps)
+    return tiles.groupBy(*TILE, *maps, *BLOCK, *keys).agg(F.avg("value_hrf").alias("level"))
+
+
 def hourly_block_dust(observations: DataFrame, sensors: DataFrame) -> DataFrame:
     """The dust ``level`` per block and hour."""
     return block_levels(usable_readings(observations, sensors, DUST), hour_start())

@@ -15,6 +15,7 @@ from kerbwatch.analytics.readings import DUST, SERIES, usable_readings
 from kerbwatch.functions.columns import present
 from kerbwatch.functions.numbers import zero_if_tiny
 from kerbwatch.functions.times import DAY, period_number, week_number
+from kerbwatch.operators.partitioning import task_count
 
 TREND_MEASURES = (DUST, "no2", "o3", "co")
 
@@ -70,7 +71,8 @@ def sensor_drift(
     signs = F.aggregate("slopes", F.lit(0.0), lambda so_far, slope: so_far + F.sign(slope))
     is_large = zero_if_tiny(F.abs(drift) - F.abs(peer_level) * min_weekly_share) > 0
     return (
-        samples.groupBy(*SERIES, week_number("hour_ts").alias("week"))
+        samples.repartition(task_count(observations), *SERIES)
+        .groupBy(*SERIES, week_number("hour_ts").alias("week"))
         .agg(offset.alias("level"), F.collect_list("peer").alias("peers"))
         .groupBy(*SERIES)
         .agg(

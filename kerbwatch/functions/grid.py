@@ -8,9 +8,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.columns import all_of
+from kerbwatch.functions.times import period_number
+
 BLOCK = ("cell_y", "cell_x")
 BLOCK_HOUR = (*BLOCK, "hour_ts")
 BLOCKS_PER_DEGREE = 100
+TILE = ("tile_y", "tile_x")
+TILE_SIDE = 32
 
 
 def offsets_within(squared_distance: int) -> list[tuple[int, int]]:
@@ -58,3 +63,19 @@ def copy_to_offsets(
 def squared_offset() -> Column:
     """How far a row of ``copy_to_offsets`` was moved: 0 in its own block, 1 to a side, 2 to a corner."""
     return F.col("dy") * F.col("dy") + F.col("dx") * F.col("dx")
+
+
+def copy_to_tiles(rows: DataFrame, reach: int) -> DataFrame:
+    """Give each row to the square tile that its block lies in, and a copy to each tile within ``reach`` blocks.
+
+    A tile then has all that lies around its own blocks, and only rows near an edge are copied.
+    """
+    for tile, cell in zip(TILE, BLOCK):
+        reached = (period_number(F.col(cell) + shift, TILE_SIDE) for shift in (-reach, reach))
+        rows = rows.withColumn(tile, F.explode(F.sequence(*reached)))
+    return rows
+
+
+def in_own_tile() -> Column:
+    """Whether a row's block lies in the tile that ``copy_to_tiles`` gave it to."""
+    return all_of(period_number(cell, TILE_SIDE) == F.col(tile) for tile, cell in zip(TILE, BLOCK))

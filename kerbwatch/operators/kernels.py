@@ -55,6 +55,35 @@ def label_tile(cells: pd.DataFrame, axes: Sequence[str]) -> np.ndarray:
     return smallest_connected(len(cells), np.nonzero(neighbors >= 0)[1], neighbors[neighbors >= 0])
 
 
+def peer_medians(position: np.ndarray, node: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which samples have two or more of other nodes in their nine blocks, and for each of these their median level.
+
+    ``position`` has three rows: the number of a sample's map, and its y and x. A node has at most one
+    sample per position. Each neighbourhood is sorted once, and a node steps over its own samples in
+    it, so nodes are never paired up.
+    """
+    count, rising = len(level), np.argsort(level)
+    rank = np.argsort(rising)
+    position = position - position.min(axis=1, keepdims=True) + 1
+    shape = position.max(axis=1) + 2
+    place = np.ravel_multi_index(position, shape)
+    shifts = np.dot(((0, 0), *MOVES), (shape[2], 1))
+    pooled = np.sort(np.add.outer(shifts, place) * count + rank, axis=None)
+    sizes = np.bincount(pooled // count)
+
+    stay = node * shape.prod() + place
+    beside = pd.Index(stay).get_indexer(np.add.outer(stay, shifts).ravel()).reshape(count, -1)
+    is_own = beside >= 0
+    own = np.full(beside.shape, len(pooled))
+    own[is_own] = np.searchsorted(pooled, place[np.nonzero(is_own)[0]] * count + rank[beside[is_own]])
+    first, peers = (np.cumsum(sizes) - sizes)[place], sizes[place] - is_own.sum(axis=1)
+    middle = first + np.stack([peers - 1, peers]) // 2
+    for skipped in np.sort(own).T:
+        middle += skipped <= middle
+    compared = peers >= 2
+    return compared, level[rising[pooled[middle[:, compared]] % count]].mean(axis=0)
+
+
 def advance_front(blocks: pd.DataFrame, steps: int) -> pd.DataFrame:
     """Walk up to ``steps`` side moves from the blocks that have a ``source`` into those with -1.
 
