@@ -3,14 +3,44 @@
 import random
 import statistics
 
+import pytest
+
 from kerbwatch import schemas
 from kerbwatch.analytics import health
 from kerbwatch.functions.grid import TILE_SIDE
 from kerbwatch.functions.times import HOUR
-from tests.builders import DUST, frame
+from kerbwatch.plans import storage
+from kerbwatch.warehouse.facts import CHUNK_SECONDS
+from tests import builders
+from tests.builders import DUST, frame, payload, topic_messages
 from tests.comparison import assert_same_rows
 from tests.costs import recorded_tasks
 
+FACTS = 6000
+
+
+@pytest.fixture(scope="module")
+def export(spark, tmp_path_factory) -> str:
+    """A dataset with one file of facts, whose rows take turns between three chunks. The first three lack a unit."""
+    folder = tmp_path_factory.mktemp("export")
+    rows = [
+        (n % 3 * CHUNK_SECONDS + n, f"{n % 1000:03}", DUST, 1.0, None if n < 3 else "µg/m³", 1.0, 2.0, "Loop")
+        for n in range(FACTS)
+    ]
+    tables = {
+        "observations": frame(spark, schemas.OBSERVATIONS, rows),
+        "nodes": builders.nodes(spark),
+        "sensors": builders.sensors(spark),
+        "obs_messages": topic_messages(spark, payload(5)),
+    }
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def assert_facts_are_stored_unsorted(tasks) -> None:
+    assert [task.memory for task in tasks if task.written == FACTS] == [0]
+
 
 def levels_around_tile_corners(count: int, hours: int) -> dict[tuple, float]:
     """Levels by (hour_ts, vsn, y, x), of few nodes that stand in several blocks at once."""
@@ -34,3 +64,9 @@ def test_peers_are_found_across_tiles_without_shuffling_nine_copies(spark):
     with recorded_tasks(spark) as tasks:
         assert_same_rows(health.with_peer_level(as_facts(spark, levels)), expected)
     assert 0 < sum(task.shuffled for task in tasks) < 2 * len(levels)
+
+
+def test_a_reset_starts_from_facts_that_were_stored_without_a_sort(spark, export):
+    with recorded_tasks(spark) as tasks:
+        assert {row.row_count for row in storage.reset_tables(spark, export).collect()} == {0}
+    assert_facts_are_stored_unsorted(tasks)

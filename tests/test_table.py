@@ -34,6 +34,13 @@ def test_a_repeated_append_adds_nothing_even_after_a_rewrite(spark, table):
     assert_same_rows(table.read(), [(-1, 1), (5, 7), (25, 1), (25, 2)])
 
 
+def test_one_task_can_append_to_more_slices_than_it_keeps_open(spark, warehouse):
+    table, rows = warehouse.table("counts", COUNTS, Slicing("ts", 10)), [(n % 50 * 10, n) for n in range(200)]
+    table.append(frame(spark, COUNTS, rows).coalesce(1), Load("scattered"))
+    assert len(table.partitions()) == 50
+    assert_same_rows(table.scan().select("ts", "count", "period"), [(ts, n, ts // 10) for ts, n in rows])
+
+
 def test_a_merge_counts_once_and_leaves_other_slices_alone(spark, table):
     untouched = table.partitions([-1, 2])
     for load in ("a", "b", "a"):
