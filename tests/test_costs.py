@@ -4,12 +4,16 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbwatch import schemas
 from kerbwatch.analytics import health
 from kerbwatch.functions.grid import TILE_SIDE
 from kerbwatch.functions.times import HOUR
 from kerbwatch.plans import storage
+from kerbwatch.plans.staging import warehouse_with
+from kerbwatch.sources.dataset import Dataset
+from kerbwatch.warehouse import maintenance
 from kerbwatch.warehouse.facts import CHUNK_SECONDS
 from tests import builders
 from tests.builders import DUST, frame, payload, topic_messages
@@ -70,3 +74,23 @@ def test_a_reset_starts_from_facts_that_were_stored_without_a_sort(spark, export
     with recorded_tasks(spark) as tasks:
         assert {row.row_count for row in storage.reset_tables(spark, export).collect()} == {0}
     assert_facts_are_stored_unsorted(tasks)
+
+
+def test_compaction_shuffles_the_facts_once(spark, export):
+    with recorded_tasks(spark) as tasks:
+        compacted = storage.compact_observations(spark, export)
+    assert_same_rows(compacted, Dataset(spark, export).observations().withColumn("copies", F.lit(1)))
+    assert sum(task.shuffled for task in tasks) < 1.1 * FACTS
+
+
+def test_compaction_fills_even_files_one_to_a_task(spark, export, monkeypatch):
+    monkeypatch.setattr(maintenance, "ROWS_PER_FILE", FACTS // 2)
+    rows = Dataset(spark, export).observations()
+    facts = warehouse_with(spark, 3 * CHUNK_SECONDS, observations=rows.union(rows)).observations
+    with recorded_tasks(spark) as tasks:
+        compacted = maintenance.compact_and_count(facts)
+    assert_same_rows(compacted, rows.withColumn("copies", F.lit(2)))
+    assert_same_rows(facts.read(), rows)
+    sizes = [size for _, size in facts.read().groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
+    assert sum(task.shuffled for task in tasks) < 2.1 * FACTS
