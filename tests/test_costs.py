@@ -94,3 +94,9 @@ def test_compaction_fills_even_files_one_to_a_task(spark, export, monkeypatch):
     sizes = [size for _, size in facts.read().groupBy(F.input_file_name()).count().collect()]
     assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
     assert sum(task.shuffled for task in tasks) < 2.1 * FACTS
+
+
+def test_a_repair_does_not_shuffle_the_complete_facts(spark, export):
+    with recorded_tasks(spark) as tasks:
+        assert [row.hrf_unit for row in storage.repair_unenriched_facts(spark, export).collect()] == ["µg/m³"] * 3
+    assert sum(task.shuffled for task in tasks) < FACTS / 10
