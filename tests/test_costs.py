@@ -100,3 +100,9 @@ def test_a_repair_does_not_shuffle_the_complete_facts(spark, export):
     with recorded_tasks(spark) as tasks:
         assert [row.hrf_unit for row in storage.repair_unenriched_facts(spark, export).collect()] == ["µg/m³"] * 3
     assert sum(task.shuffled for task in tasks) < FACTS / 10
+
+
+def test_appending_readings_holds_no_facts_in_memory(spark, export):
+    with recorded_tasks(spark) as tasks:
+        assert sum(row.row_count for row in storage.append_observations(spark, export).collect()) == FACTS + 1
+    assert {task.memory for task in tasks if task.written} == {0}
