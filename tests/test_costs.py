@@ -106,3 +106,9 @@ def test_appending_readings_holds_no_facts_in_memory(spark, export):
     with recorded_tasks(spark) as tasks:
         assert sum(row.row_count for row in storage.append_observations(spark, export).collect()) == FACTS + 1
     assert {task.memory for task in tasks if task.written} == {0}
+
+
+def test_a_range_is_read_from_facts_that_were_stored_without_a_sort(spark, export):
+    with recorded_tasks(spark) as tasks:
+        assert storage.chunk_range_read(spark, export, "1970-01-01", "1970-01-02").count() == FACTS // 3
+    assert_facts_are_stored_unsorted(tasks)
