@@ -112,3 +112,10 @@ def test_a_range_is_read_from_facts_that_were_stored_without_a_sort(spark, expor
     with recorded_tasks(spark) as tasks:
         assert storage.chunk_range_read(spark, export, "1970-01-01", "1970-01-02").count() == FACTS // 3
     assert_facts_are_stored_unsorted(tasks)
+
+
+def test_facts_are_split_into_chunks_without_a_sort(spark, export):
+    with recorded_tasks(spark) as tasks:
+        chunks = storage.time_chunked_write(spark, export).select("chunk", "row_count")
+    assert_same_rows(chunks, [(chunk, FACTS // 3) for chunk in range(3)])
+    assert_facts_are_stored_unsorted(tasks)
