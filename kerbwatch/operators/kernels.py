@@ -10,7 +10,8 @@ import heapq
 import itertools
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Container, Sequence
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -197,15 +198,21 @@ def ways_on(journeys: pd.DataFrame, ground: pd.DataFrame, reach: int, least_savi
     The straight way is taken unless the cheapest one within ``reach`` blocks saves ``least_saving`` of its cost.
     """
     costs = dict(zip(zip(ground["cell_y"], ground["cell_x"]), ground["cost"]))
+
+    @cache
+    def steps_from(block: tuple) -> list[tuple]:
+        beside = ((block[0] + dy, block[1] + dx) for dy, dx in MOVES)
+        return [(other, costs[other]) for other in beside if other in costs]
+
     searches, ways = {}, []
     for origin, goal in zip(zip(journeys["from_y"], journeys["from_x"]), zip(journeys["to_y"], journeys["to_x"])):
         if origin not in costs:
             ways.append(("unmonitored", None, None, None, False))
             continue
         if origin not in searches:
-            searches[origin] = _cheapest_within(costs, origin, reach)
-        found = searches[origin]
-        end = goal if goal in found else min(found, key=lambda block: (math.dist(block, goal), found[block]))
+            searches[origin] = _Search(steps_from, origin, reach)
+        search = searches[origin]
+        end, found = search.nearest(goal, costs), search.found
         line = _straight_line(origin, end)
         direct = round(sum((costs[block] for block in line[1:]), 0.0), 6) if costs.keys() >= set(line) else None
         rerouted = direct is None or 0 < found[end][0] <= round((1 - least_saving) * direct, 6)
@@ -215,22 +222,43 @@ def ways_on(journeys: pd.DataFrame, ground: pd.DataFrame, reach: int, least_savi
     return journeys.join(pd.DataFrame(ways, journeys.index, columns, dtype=object))
 
 
-def _cheapest_within(costs: dict[tuple, float], origin: tuple, reach: int) -> dict[tuple, tuple]:
-    """The least cost and a route to every block that can be reached without going beyond ``reach``."""
-    found, front = {}, [(0.0, (origin,))]
-    while front:
-        cost, route = heapq.heappop(front)
-        if route[-1] not in found:
-            found[route[-1]] = cost, route
-            for block in ((route[-1][0] + dy, route[-1][1] + dx) for dy, dx in MOVES):
-                if block in costs and block not in found and _moves_between(origin, block) <= reach:
-                    heapq.heappush(front, (round(cost + costs[block], 6), (*route, block)))
-    return found
+class _Search:
+    """Dijkstra's search within ``reach`` blocks of an origin, which spreads only as far as its goals require.
+
+    A block costs the same from all sides, so the first way that touches it is the cheapest. ``found``
+    holds the cost and route of each block touched so far.
+    """
+
+    def __init__(self, steps_from: Callable[[tuple], list[tuple]], origin: tuple, reach: int):
+        self.found = {origin: (0.0, (origin,))}
+        self._front = [self.found[origin]]
+        self._steps_from = steps_from
+        self._ys, self._xs = (range(at - reach, at + reach + 1) for at in origin)
+
+    def nearest(self, goal: tuple, ground: Container[tuple]) -> tuple:
+        """The goal if it can be reached, else the cheapest of the reachable blocks that lie nearest it."""
+        if goal in ground and self._reaches(goal):
+            return goal
+        distance = partial(math.dist, goal)
+        blocks = sorted((block for block in itertools.product(self._ys, self._xs) if block in ground), key=distance)
+        rings = (list(filter(self._reaches, ring)) for _, ring in itertools.groupby(blocks, distance))
+        return min(next(filter(None, rings)), key=self.found.get)
+
+    def _reaches(self, wanted: tuple) -> bool:
+        found, front = self.found, self._front
+        while front and wanted not in found:
+            cost, route = heapq.heappop(front)
+            for block, entry_cost in self._steps_from(route[-1]):
+                if block not in found and block[0] in self._ys and block[1] in self._xs:
+                    found[block] = way = round(cost + entry_cost, 6), (*route, block)
+                    heapq.heappush(front, way)
+        return wanted in found
 
 
 def _straight_line(start: tuple, end: tuple) -> list[tuple]:
-    points = np.linspace(start, end, _moves_between(start, end) + 1)
-    return list(map(tuple, points.round().astype(int).tolist()))
+    (y, x), moves = start, _moves_between(start, end)
+    dy, dx = end[0] - y, end[1] - x
+    return [start, *((round(y + dy * step / moves), round(x + dx * step / moves)) for step in range(1, moves + 1))]
 
 
 def _moves_between(start: tuple, end: tuple) -> int:

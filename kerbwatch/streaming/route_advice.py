@@ -16,6 +16,7 @@ from kerbwatch.functions.times import DAY, HOUR, MINUTE, hour_start, period_numb
 from kerbwatch.ingest.enrichment import Dimension
 from kerbwatch.operators import kernels
 from kerbwatch.operators.joins import summary_join
+from kerbwatch.operators.partitioning import task_count
 from kerbwatch.operators.paths import JOURNEY
 from kerbwatch.operators.series import latest_at
 from kerbwatch.schemas import COORDINATE
@@ -182,8 +183,10 @@ def easiest_ways(moving: DataFrame, ground: DataFrame) -> DataFrame:
     def search(wanted: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
         return ways_on(wanted.drop(columns=tile), blocks, reach, least_saving)
 
-    tiles = starts.groupBy("hour_ts", *tile).cogroup(ground.groupBy("hour_ts", *tile))
-    return tiles.applyInPandas(search, f"hour_ts bigint, {_JOURNEY}, {_WAY}")
+    # A journey is few bytes and much work, so the number of tasks follows the journeys and not their size.
+    tasks, keys = task_count(moving), ("hour_ts", *tile)
+    asked, around = (rows.repartition(tasks, *keys).groupBy(*keys) for rows in (starts, ground))
+    return asked.cogroup(around).applyInPandas(search, f"hour_ts bigint, {_JOURNEY}, {_WAY}")
 
 
 def _destinations(plans: DataFrame) -> DataFrame:

@@ -1,14 +1,20 @@
 """Routes and sensor sites against brute force."""
 
+import heapq
+import math
+import random
 from collections import Counter
 from decimal import Decimal
 from functools import cache
 
+import pandas as pd
 import pytest
 
 from kerbwatch import schemas
 from kerbwatch.analytics import planning
 from kerbwatch.functions.grid import SELF_AND_SIDES
+from kerbwatch.operators import kernels
+from kerbwatch.operators.paths import JOURNEY
 from kerbwatch.plans import live, residents
 from kerbwatch.plans.shared_sql import PINGS, STORED_READINGS
 from kerbwatch.streaming.matching import readings_and_pings
@@ -110,6 +116,29 @@ def test_destinations_and_goals_beyond_the_monitored_ground(advice_after):
     }
 
 
+def ways_on(costs: dict[tuple, float], journeys: list[tuple]) -> list:
+    ground = pd.DataFrame([(*block, cost) for block, cost in costs.items()], columns=["cell_y", "cell_x", "cost"])
+    return list(kernels.ways_on(pd.DataFrame(journeys, columns=JOURNEY), ground, 8, 0.0).itertuples())
+
+
+@pytest.mark.parametrize(("goal", "status"), [((0, -2), "goal"), ((0, 4), "nearest")])
+def test_a_search_for_a_near_goal_leaves_the_far_blocks_alone(monkeypatch, goal, status):
+    visits, pop = [], heapq.heappop
+    monkeypatch.setattr(heapq, "heappop", lambda front: visits.append(front[0]) or pop(front))
+    (way,) = ways_on({(y, x): 1.0 for y in range(-8, 9) for x in range(-8, 3)}, [(0, 0, *goal)])
+    assert (way.status, way.cost) == (status, 2.0) and len(visits) <= 9
+
+
+@pytest.mark.parametrize("share", [0.3, 0.5, 0.9])
+def test_journeys_that_share_a_search_each_get_their_cheapest_way(share):
+    chance, square = random.Random(share), [(y, x) for y in range(-8, 9) for x in range(-8, 9)]
+    costs = {block: chance.randrange(4, 20) / 4 for block in square if block == (0, 0) or chance.random() < share}
+    least, goals = brute_force.least_costs(costs, (0, 0)), chance.sample(square, 60)
+    for goal, way in zip(goals, ways_on(costs, [(0, 0, *goal) for goal in goals]), strict=True):
+        end = tuple(map(int, way.route[-1].split(",")))
+        assert (math.dist(end, goal), way.cost) == min((math.dist(block, goal), cost) for block, cost in least.items())
+
+
 def test_every_moving_resident_gets_a_row_for_every_quarter_hour(spark, typical_dir):
     moving = f"""WITH {PINGS}, ends AS (
         SELECT resident_id, min((ts, lat, lon)) AS a, max((ts, lat, lon)) AS b FROM pings GROUP BY 1, floor(ts / 900))
