@@ -119,3 +119,10 @@ def test_facts_are_split_into_chunks_without_a_sort(spark, export):
         chunks = storage.time_chunked_write(spark, export).select("chunk", "row_count")
     assert_same_rows(chunks, [(chunk, FACTS // 3) for chunk in range(3)])
     assert_facts_are_stored_unsorted(tasks)
+
+
+def test_retention_neither_sorts_nor_shuffles_the_facts(spark, export):
+    with recorded_tasks(spark) as tasks:
+        assert sum(row.row_count for row in storage.chunk_retention(spark, export).collect()) == FACTS
+    assert_facts_are_stored_unsorted(tasks)
+    assert sum(task.shuffled for task in tasks) < FACTS / 100
