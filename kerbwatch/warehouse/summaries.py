@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.columns import present
 from kerbwatch.functions.numbers import is_finite, mean_of
 from kerbwatch.functions.times import DAY, hour_start
+from kerbwatch.operators.partitioning import task_count
 from kerbwatch.warehouse.catalog import Warehouse
 from kerbwatch.warehouse.loads import Load
 from kerbwatch.warehouse.table import Fold, Slicing
@@ -69,17 +70,17 @@ class HourlyRollup:
         days, is_new = [partition.slice for partition in self.table.partitions_of(load)], F.col("load_id") == load.id
         change = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
         return (
-            self.table.scan(self.table.partitions(days))
-            .groupBy(*self.KEY)
+            self._by_key(self.table.scan(self.table.partitions(days)))
             .agg(*merged_statistics(), change.alias("change"))
             .where(present("change"))
             .select(*self.KEY, "readings", mean_value(), "min_value", "max_value", "change")
         )
 
-    @staticmethod
-    def _summarize(readings: DataFrame) -> DataFrame:
-        return (
-            readings.where(present("ts", "vsn", "sensor_path") & is_finite("value_hrf"))
-            .groupBy("vsn", "sensor_path", hour_start())
-            .agg(*statistics(F.col("value_hrf")))
-        )
+    def _summarize(self, readings: DataFrame) -> DataFrame:
+        counted = readings.where(present("ts", "vsn", "sensor_path") & is_finite("value_hrf"))
+        hourly = counted.select("vsn", "sensor_path", hour_start(), "value_hrf")
+        return self._by_key(hourly).agg(*statistics(F.col("value_hrf")))
+
+    def _by_key(self, rows: DataFrame) -> GroupedData:
+        # There can be nearly as many keys as rows, too many to hold for all that one task of a scan reads.
+        return rows.repartition(task_count(rows), *self.KEY).groupBy(*self.KEY)

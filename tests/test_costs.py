@@ -10,6 +10,7 @@ from kerbwatch import schemas
 from kerbwatch.analytics import health
 from kerbwatch.functions.grid import TILE_SIDE
 from kerbwatch.functions.times import HOUR
+from kerbwatch.operators import partitioning
 from kerbwatch.plans import storage
 from kerbwatch.plans.staging import warehouse_with
 from kerbwatch.sources.dataset import Dataset
@@ -21,6 +22,12 @@ from tests.comparison import assert_same_rows
 from tests.costs import recorded_tasks
 
 FACTS = 6000
+SHARE = 500
+
+
+@pytest.fixture
+def small_shares(monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", SHARE)
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +53,11 @@ def assert_facts_are_stored_unsorted(tasks) -> None:
     assert [task.memory for task in tasks if task.written == FACTS] == [0]
 
 
+def most_rows_held(tasks) -> int:
+    """The most rows that went into a task that sorts or groups."""
+    return max(task.taken for task in tasks if task.memory)
+
+
 def levels_around_tile_corners(count: int, hours: int) -> dict[tuple, float]:
     """Levels by (hour_ts, vsn, y, x), of few nodes that stand in several blocks at once."""
     chance = random.Random(count)
@@ -126,3 +138,10 @@ def test_retention_neither_sorts_nor_shuffles_the_facts(spark, export):
         assert sum(row.row_count for row in storage.chunk_retention(spark, export).collect()) == FACTS
     assert_facts_are_stored_unsorted(tasks)
     assert sum(task.shuffled for task in tasks) < FACTS / 100
+
+
+def test_no_task_of_the_rollup_groups_a_whole_file(spark, export, small_shares):
+    with recorded_tasks(spark) as tasks:
+        touched = storage.hourly_rollup_refresh(spark, export).collect()
+    assert_same_rows(touched, [("004", builders.GAS, 0, 1, 1.0, 1.0, 1.0, "inserted")])
+    assert most_rows_held(tasks) < 2 * SHARE
