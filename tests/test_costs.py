@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch import schemas
 from kerbwatch.analytics import health
+from kerbwatch.digest import loading
 from kerbwatch.functions.grid import TILE_SIDE
 from kerbwatch.functions.times import HOUR
 from kerbwatch.operators import partitioning
@@ -145,3 +146,17 @@ def test_no_task_of_the_rollup_groups_a_whole_file(spark, export, small_shares):
         touched = storage.hourly_rollup_refresh(spark, export).collect()
     assert_same_rows(touched, [("004", builders.GAS, 0, 1, 1.0, 1.0, 1.0, "inserted")])
     assert most_rows_held(tasks) < 2 * SHARE
+
+
+def test_a_merge_sorts_the_digest_in_small_shares(spark, warehouse, small_shares, tmp_path):
+    times = [f"1970/01/01 00:{ts // 60:02}:{ts % 60:02}" for ts in range(HOUR)]
+    rows = [(time, "hw4", "alphasense", "opc_n2", "pm2_5", "NA", "2") for time in times]
+    digest = frame(spark, schemas.text_schema(schemas.DIGEST_READING_FIELDS), rows)
+    digest.coalesce(1).write.parquet(folder := str(tmp_path / "digest"))
+    facts = warehouse.observations
+    facts.append(frame(spark, schemas.OBSERVATIONS, [(0, "004", DUST), (1, "00D", DUST)] * 2), facts.new_load("stream"))
+    with recorded_tasks(spark) as tasks:
+        added = loading.merge_missing(spark.read.parquet(folder), builders.nodes(spark), builders.sensors(spark), facts)
+    assert_same_rows(added.select("ts", "vsn", "value_hrf"), [(ts, "004", 2.0) for ts in range(1, HOUR)])
+    # The task that types the readings and passes them all on holds only the table of nodes.
+    assert most_rows_held(task for task in tasks if task.written != HOUR) < 2 * SHARE
