@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.analytics.readings import DUST, REQUIRED_COVERAGE, hourly_block_dust, is_poor, usable_readings
+from kerbwatch.analytics.readings import (
+    DUST,
+    REQUIRED_COVERAGE,
+    hourly_block_dust,
+    is_poor,
+    tiled_block_levels,
+    usable_readings,
+)
 from kerbwatch.functions.columns import present
-from kerbwatch.functions.grid import BLOCK, copy_to_offsets, offsets_within, squared_offset
+from kerbwatch.functions.grid import BLOCK, TILE, copy_to_offsets, in_own_tile, offsets_within, squared_offset
 from kerbwatch.functions.numbers import settled
 from kerbwatch.functions.times import HOUR, hour_start, period_number
 from kerbwatch.operators.components import grid_components
@@ -72,18 +80,24 @@ def episodes(observations: DataFrame, sensors: DataFrame, min_hours: int = 2) ->
 
 
 def interpolate(observations: DataFrame, sensors: DataFrame, squared_reach: int = 4) -> DataFrame:
-    """Estimate the hourly dust of unmeasured blocks from those in reach, by inverse squared distance."""
+    """Estimate the hourly dust of unmeasured blocks from those in reach, by inverse squared distance.
+
+    A task gets whole tiles of an hour, so it holds each block's estimate once, and only readings are shuffled.
+    """
     weight = F.try_divide(F.lit(1.0), squared_offset())
+    dust = usable_readings(observations, sensors, DUST).withColumn("hour_ts", hour_start())
+    levels = tiled_block_levels(dust, math.isqrt(squared_reach), ["hour_ts"])
     return (
-        copy_to_offsets(hourly_block_dust(observations, sensors), offsets_within(squared_reach))
-        .groupBy(*BLOCK, "hour_ts")
+        copy_to_offsets(levels, offsets_within(squared_reach))
+        .where(in_own_tile())
+        .groupBy(*TILE, *BLOCK, "hour_ts")
         .agg(
             F.count("*").cast("int").alias("sources"),
             (F.sum(weight * F.col("level")) / F.sum(weight)).alias("estimate"),
             F.bool_or(squared_offset() == 0).alias("measured"),
         )
         .where(~F.col("measured"))
-        .drop("measured")
+        .drop("measured", *TILE)
     )
 
 

@@ -2,14 +2,15 @@
 
 import random
 import statistics
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch import schemas
-from kerbwatch.analytics import health
+from kerbwatch.analytics import air, health
 from kerbwatch.digest import loading
-from kerbwatch.functions.grid import TILE_SIDE
+from kerbwatch.functions.grid import TILE_SIDE, offsets_within
 from kerbwatch.functions.times import HOUR
 from kerbwatch.operators import partitioning
 from kerbwatch.plans import storage
@@ -160,3 +161,17 @@ def test_a_merge_sorts_the_digest_in_small_shares(spark, warehouse, small_shares
     assert_same_rows(added.select("ts", "vsn", "value_hrf"), [(ts, "004", 2.0) for ts in range(1, HOUR)])
     # The task that types the readings and passes them all on holds only the table of nodes.
     assert most_rows_held(task for task in tasks if task.written != HOUR) < 2 * SHARE
+
+
+def test_estimates_cross_tiles_and_are_made_in_small_shares(spark, small_shares):
+    levels, measured, sources = levels_around_tile_corners(2000, hours=100), defaultdict(list), defaultdict(list)
+    for (ts, _, y, x), level in levels.items():
+        measured[y, x, ts].append(level)
+    for (y, x, ts), values in measured.items():
+        for dy, dx in offsets_within(4):
+            if (y + dy, x + dx, ts) not in measured:
+                sources[y + dy, x + dx, ts].append((statistics.fmean(values), 1 / (dy * dy + dx * dx)))
+    expected = [(*block, len(near), statistics.fmean(*zip(*near))) for block, near in sources.items()]
+    with recorded_tasks(spark) as tasks:
+        assert_same_rows(air.interpolate(as_facts(spark, levels), builders.sensors(spark)), expected)
+    assert most_rows_held(tasks) < 4 * SHARE
