@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.llm import jaccard_join, language_id, mixing, packing, personal_data, pivot_search, quality, repeats
-from kerbwatch.llm.expressions import text_or_empty, words_of
+from kerbwatch.llm.expressions import text_or_empty, total, words_of
 from kerbwatch.llm.tokenizing import Vocabulary
 from kerbwatch.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 
@@ -19,6 +19,7 @@ URL_RULES = (
 MIX = {"weighting": mixing.cyclic_weights([5, 2, 1]), "budget": 1.5, "max_rate": 2.0}
 VECTOR_SCALE = 1024
 QUERY_SPACING = 100
+PASSAGE_WORDS = 50
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -35,13 +36,17 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_text_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
-    return repeats.remove_repeats(read_table(spark, sf_dir, "documents")).select(
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    ``n_passage_words`` counts its words in passages of 50 words that occur twice, also those too short to be removed.
+    """
+    return repeats.remove_repeats(read_table(spark, sf_dir, "documents"), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         F.col("n_bytes").cast("bigint"),
         (F.col("n_bytes") - F.length("kept")).cast("bigint").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        total(F.transform("passages", lambda passage: passage["end"] - passage["start"])).alias("n_passage_words"),
     )
 
 

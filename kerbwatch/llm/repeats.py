@@ -10,20 +10,25 @@ text and not as a window each.
 2. Identical segments are folded into one with a count, so copies do not pile up in a task.
 3. An anchor that still has too much text is split by longer and longer parts of its windows.
 4. Each task sorts its suffixes bucket by bucket (``suffix_sort``) and reports equal neighbours.
+
+Passages of a number of words are found by the same steps, in texts whose words are replaced by
+codes of one size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.llm.arrays import GOLDEN, binary_array, changes, flat_bytes, ranges, slices, strings_at
+from kerbwatch.llm.arrays import GOLDEN, binary_array, borders_of, changes, flat_bytes, ranges, slices, strings_at
 from kerbwatch.llm.expressions import between_spans, let, merged_spans, text_or_empty
 from kerbwatch.llm.suffix_sort import PERIOD, SuffixSorter, in_company
 from kerbwatch.operators.joins import summary_join
@@ -34,11 +39,14 @@ BUCKET_BYTES = 2 << 20
 
 _CHUNK_WINDOWS = 1 << 15
 _POSITION_BITS = 20
+_MAX_LENGTH = (1 << _POSITION_BITS) - _CHUNK_WINDOWS
 _BLOCK_BYTES = 1 << 19
+_CODE_BYTES = 6
 _ROW_KEY = ["owner", "version"]
 # A segment holds `windows` suffixes from `start` on, and its first window has the anchor `lead` bytes in.
 _PLACE = "owner bigint, version bigint, start int, windows int, repeats int, lead int, anchor bigint, digest binary"
 _RANGE = "digest binary, first int, stop int"
+_CODED = "owner bigint, version bigint, text binary"
 
 
 def remove_repeats(
@@ -47,6 +55,7 @@ def remove_repeats(
     bucket_bytes: int = BUCKET_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut out each byte that lies in a ``length``-byte string which also starts somewhere else.
 
@@ -56,16 +65,43 @@ def remove_repeats(
     ``kept``, the remaining bytes. These are binary because a cut may fall inside a character.
     ``bucket_bytes`` bounds the text that must be sorted together.
 
+    A copied paragraph of short words can have fewer than ``length`` bytes, and then stays. With
+    ``passage_words``, the further column ``passages`` marks it all the same: the maximal runs, as
+    word offsets ``start`` and ``end``, covered by that many consecutive words which also start
+    somewhere else. Words lie between ASCII white space, whose kind and amount make no difference.
+
     A null text is empty. Ids are only carried along and may be null or repeated; repeated rows
     repeat each other's text. Other columns are ignored, and an empty table gives an empty result.
-    The result is exact, short of a collision of the 128-bit digests by which segments are folded.
+    The result is exact, short of a collision of the 128-bit digests by which segments are folded
+    or, for passages, of the 48-bit codes of two words.
     """
-    if not MIN_LENGTH <= length <= (1 << _POSITION_BITS) - _CHUNK_WINDOWS:
+    if not MIN_LENGTH <= length <= _MAX_LENGTH:
         raise ValueError(f"length must be at least {MIN_LENGTH} bytes and less than a million")
+    fewest, most = math.ceil(MIN_LENGTH / _CODE_BYTES), _MAX_LENGTH // _CODE_BYTES
+    if passage_words is not None and not fewest <= passage_words <= most:
+        raise ValueError(f"passage_words must lie between {fewest} and {most}")
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).cast("binary").alias("text"))
     texts = texts.withColumns({"owner": F.xxhash64("id"), "version": F.xxhash64("text")})
 
-    with loop_storage(docs.sparkSession) as store:
+    found, further = _repeated_spans(texts, length, bucket_bytes), []
+    if passage_words:
+        coded = texts.drop("id").mapInArrow(_code_words, _CODED)
+        passages = _repeated_spans(coded, passage_words * _CODE_BYTES, bucket_bytes, _CODE_BYTES)
+        found = found.join(passages.withColumnRenamed("spans", "passages"), _ROW_KEY, "full")
+        further = [F.coalesce("passages", F.array()).alias("passages")]
+
+    marked = texts.join(found, _ROW_KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    parts = let(F.col("text"), lambda text: between_spans(F.col("spans"), F.length(text), text.substr))
+    kept = F.when(F.size("spans") == 0, F.col("text")).otherwise(_concatenated(parts)).alias("kept")
+    return marked.select(F.col("id").alias(id_column), F.length("text").alias("n_bytes"), "spans", kept, *further)
+
+
+def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int, unit: int = 1) -> DataFrame:
+    """The ``spans`` that repeated windows cover, for each text that has any.
+
+    Offsets count symbols of ``unit`` bytes, and only windows that begin with a symbol count.
+    """
+    with loop_storage(texts.sparkSession) as store:
         long_texts = texts.where(F.length("text") >= length).drop("id")
         places = store(long_texts.mapInArrow(partial(_cut_segments, length=length), _PLACE))
         recurring = places.groupBy("anchor").agg(F.sum("repeats").alias("times")).where("times > 1")
@@ -73,15 +109,24 @@ def remove_repeats(
         segments = store(_distinct_segments(places, texts, length))
         repeated = _repeated(segments, length, length // 12, bucket_bytes, store)
         found = summary_join(places, repeated, ["digest"], "inner")
-        end = F.col("start") + (F.col("repeats") - 1) * F.col("windows") + F.col("stop") + (length - 1)
-        span = F.struct((F.col("start") + F.col("first")).alias("start"), end.alias("end"))
-        spans = found.groupBy(*_ROW_KEY).agg(F.collect_set(span).alias("spans"))
-        spans = stored(spans.withColumn("spans", merged_spans(F.col("spans"))))
+        first_byte = F.col("start") + F.col("first")
+        end_byte = F.col("start") + (F.col("repeats") - 1) * F.col("windows") + F.col("stop") + (length - 1)
+        start, end = F.ceil(first_byte / unit).cast("int"), F.floor(end_byte / unit).cast("int")
+        span = F.struct(start.alias("start"), end.alias("end"))
+        spans = found.where(end - start >= length // unit).groupBy(*_ROW_KEY).agg(F.collect_set(span).alias("spans"))
+        return stored(spans.withColumn("spans", merged_spans(F.col("spans"))))
 
-    marked = texts.join(spans, _ROW_KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
-    parts = let(F.col("text"), lambda text: between_spans(F.col("spans"), F.length(text), text.substr))
-    kept = F.when(F.size("spans") == 0, F.col("text")).otherwise(_concatenated(parts))
-    return marked.select(F.col("id").alias(id_column), F.length("text").alias("n_bytes"), "spans", kept.alias("kept"))
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the codes of its words, end to end."""
+    for batch in slices(batches, "text", _BLOCK_BYTES):
+        parts = pc.ascii_split_whitespace(batch["text"].cast(pa.large_binary()).view(pa.large_string()))
+        is_word = pc.binary_length(parts.values).to_numpy() > 0
+        words = parts.values.filter(is_word).dictionary_encode()
+        digests = b"".join(map(xxhash.xxh3_64_digest, words.dictionary.view(pa.large_binary()).to_numpy(False)))
+        codes = np.frombuffer(digests, np.uint8).reshape(-1, 8)[:, :_CODE_BYTES].take(words.indices.to_numpy(), 0)
+        borders = borders_of(is_word)[parts.offsets.to_numpy()] * _CODE_BYTES
+        yield batch.select(_ROW_KEY).append_column("text", binary_array(codes.ravel(), borders))
 
 
 def _concatenated(parts: Column) -> Column:

@@ -29,6 +29,17 @@ def every_window(rows, length):
         yield number, len(data), spans, bytes(byte for byte, mark in zip(data, gone) if not mark)
 
 
+def every_passage(rows, length):
+    split = [(number, (text or "").encode().split()) for number, text in rows]
+    windows = [[hash(tuple(own[at : at + length])) for at in range(len(own) - length + 1)] for _, own in split]
+    times = Counter(window for own in windows for window in own)
+    for (number, all_words), own in zip(split, windows):
+        marks = bytearray(len(all_words))
+        for at in (at for at, window in enumerate(own) if times[window] > 1):
+            marks[at : at + length] = b"x" * length
+        yield number, [match.span() for match in re.finditer(b"x+", marks)]
+
+
 def assert_exact(spark, rows, length=400, **options):
     result = remove_repeats(table(spark, rows), length, **options).collect()
     found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in result]
@@ -83,10 +94,41 @@ def test_a_passage_that_most_documents_share_is_split_and_still_found(spark, len
     assert_exact(spark, list(enumerate(texts + coins)), length, bucket_bytes=3 * length)
 
 
+def test_a_shared_passage_of_short_words_is_reported_but_not_removed(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    texts = [f"{prose(30, 1)} left {passage} right", f"before {passage} after {prose(30, 2)}", prose(200, 3)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_text_report(spark, str(tmp_path))
+    assert_same_rows(report.select("doc_id", "n_removed", "n_passage_words"), [(0, 0, 51), (1, 0, 51), (2, 0, 0)])
+
+
+def test_passages_equal_counting_every_run_of_words(spark):
+    passage, near_miss = (" ".join(f"{mark}{n}" for n in range(size)) for mark, size in (("é", 50), ("m", 49)))
+    texts = [
+        *(f"a {passage} b", " \n" + passage.replace(" ", "\t\r\n\v\f") + " ", passage.replace(" ", "\xa0")),
+        *(f"c {near_miss} d", f"e {near_miss} f", "x " * 50, "y " * 51, "z w " * 9000),
+        f"{prose(60, 1)} between {prose(60, 1)}",
+        # Among this many numbers, some codes begin or end alike; no number belongs to a passage for that.
+        *(f"{passage} {number} {prose(55, 2)}" for number in range(200)),
+        *ODD_TEXTS,
+    ]
+    rows = [*enumerate(texts), (None, passage), (0, prose(70, 3)), (999, prose(52, 4)), (999, prose(52, 4))]
+    result = remove_repeats(table(spark, rows), bucket_bytes=20_000, passage_words=50).collect()
+    found = [(row.doc_id, list(map(tuple, row.passages))) for row in result]
+    assert sorted(found, key=repr) == sorted(every_passage(rows, 50), key=repr)
+
+
+def test_texts_without_words_have_no_passages(spark):
+    result = remove_repeats(documents(spark, [None, "", " \n"]), passage_words=50)
+    assert [row.passages for row in result.collect()] == [[], [], []]
+
+
 def test_the_given_documents(spark, typical_dir):
+    rows = given_texts(typical_dir).items()
+    in_passages = {number: sum(end - start for start, end in runs) for number, runs in every_passage(rows, 50)}
     expected = [
-        (number, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for number, size, spans, kept in every_window(given_texts(typical_dir).items(), 400)
+        (number, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), in_passages[number])
+        for number, size, spans, kept in every_window(rows, 400)
     ]
     assert_same_rows(queries.repeated_text_report(spark, typical_dir), expected)
 
