@@ -15,6 +15,7 @@ from kerbwatch.functions.times import HOUR
 from kerbwatch.operators import partitioning
 from kerbwatch.plans import storage
 from kerbwatch.plans.staging import warehouse_with
+from kerbwatch.session import scans_of_at_most, setting
 from kerbwatch.sources.dataset import Dataset
 from kerbwatch.warehouse import maintenance
 from kerbwatch.warehouse.facts import CHUNK_SECONDS
@@ -51,6 +52,29 @@ def export(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def scattered_export(spark, tmp_path_factory) -> str:
+    """A dataset with twelve equal files of facts, each of which reaches into forty chunks."""
+    folder = tmp_path_factory.mktemp("scattered")
+    ts = F.col("id") % 40 * CHUNK_SECONDS + F.col("id")
+    facts = spark.range(FACTS, numPartitions=12).select(ts, *map(F.lit, ("004", DUST, 1.0, "µg/m³", 1.0, 2.0, "Loop")))
+    facts.toDF(*schemas.FACT_COLUMNS).write.parquet(str(folder / "observations.parquet"))
+    topic_messages(spark, payload(5)).write.parquet(str(folder / "obs_messages.parquet"))
+    return str(folder)
+
+
+@pytest.fixture
+def full_scans(spark):
+    """Make Spark fill each task with files, as it does when there are far more files than cores."""
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def assert_facts_are_stored_in_portions(tasks) -> None:
+    assert 0 < max(task.written for task in tasks) <= FACTS // 3
+
+
 def assert_facts_are_stored_unsorted(tasks) -> None:
     assert [task.memory for task in tasks if task.written == FACTS] == [0]
 
@@ -175,3 +199,19 @@ def test_estimates_cross_tiles_and_are_made_in_small_shares(spark, small_shares)
     with recorded_tasks(spark) as tasks:
         assert_same_rows(air.interpolate(as_facts(spark, levels), builders.sensors(spark)), expected)
     assert most_rows_held(tasks) < 4 * SHARE
+
+
+def test_facts_of_many_chunks_are_stored_in_portions(spark, scattered_export, full_scans):
+    with recorded_tasks(spark) as tasks:
+        chunks = storage.time_chunked_write(spark, scattered_export).select("chunk", "row_count")
+    assert_same_rows(chunks, [(chunk, FACTS // 40) for chunk in range(40)])
+    assert_facts_are_stored_in_portions(tasks)
+
+
+@pytest.mark.parametrize(("own", "inside"), [("1g", "2048"), ("1k", "1k")])
+def test_a_limit_on_scans_only_lowers_that_of_the_session_for_a_while(spark, own, inside):
+    key = "spark.sql.files.maxPartitionBytes"
+    with setting(spark, key, own):
+        with scans_of_at_most(spark, 2048):
+            assert spark.conf.get(key) == inside
+        assert spark.conf.get(key) == own
