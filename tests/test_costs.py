@@ -215,3 +215,10 @@ def test_a_limit_on_scans_only_lowers_that_of_the_session_for_a_while(spark, own
         with scans_of_at_most(spark, 2048):
             assert spark.conf.get(key) == inside
         assert spark.conf.get(key) == own
+
+
+def test_readings_are_appended_to_facts_that_were_stored_in_portions(spark, scattered_export, full_scans):
+    with recorded_tasks(spark) as tasks:
+        counts = storage.append_observations(spark, scattered_export).select("chunk", "row_count", "appended")
+    assert_same_rows(counts, [(0, 1, 1), *((chunk, FACTS // 40, 0) for chunk in range(40))])
+    assert_facts_are_stored_in_portions(tasks)
