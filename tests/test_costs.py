@@ -222,3 +222,10 @@ def test_readings_are_appended_to_facts_that_were_stored_in_portions(spark, scat
         counts = storage.append_observations(spark, scattered_export).select("chunk", "row_count", "appended")
     assert_same_rows(counts, [(0, 1, 1), *((chunk, FACTS // 40, 0) for chunk in range(40))])
     assert_facts_are_stored_in_portions(tasks)
+
+
+def test_a_range_is_read_from_facts_that_were_stored_in_portions(spark, scattered_export, full_scans):
+    with recorded_tasks(spark) as tasks:
+        found = storage.chunk_range_read(spark, scattered_export, "1970-01-01", "1970-01-02")
+    assert_same_rows(found.select("ts"), [(ts,) for ts in range(0, FACTS, 40)])
+    assert_facts_are_stored_in_portions(tasks)
