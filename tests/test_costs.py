@@ -229,3 +229,10 @@ def test_a_range_is_read_from_facts_that_were_stored_in_portions(spark, scattere
         found = storage.chunk_range_read(spark, scattered_export, "1970-01-01", "1970-01-02")
     assert_same_rows(found.select("ts"), [(ts,) for ts in range(0, FACTS, 40)])
     assert_facts_are_stored_in_portions(tasks)
+
+
+def test_retention_starts_from_facts_that_were_stored_in_portions(spark, scattered_export, full_scans):
+    with recorded_tasks(spark) as tasks:
+        summary = storage.chunk_retention(spark, scattered_export, "1970-02-01")
+    assert_same_rows(summary.select("chunk", "row_count"), [(0, FACTS // 40)])
+    assert_facts_are_stored_in_portions(tasks)
