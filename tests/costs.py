@@ -13,12 +13,16 @@ from pyspark.sql import SparkSession
 
 
 class Task(NamedTuple):
-    """The rows that a task took in, shuffled and wrote to files, and the bytes of its sorts and hash tables."""
+    """The rows that a task took in, shuffled and wrote to files, and the bytes of its sorts and hash tables.
+
+    ``heap`` also covers the sort of a writer that ran out of open files, which Spark leaves out of ``memory``.
+    """
 
     taken: int
     shuffled: int
     written: int
     memory: int
+    heap: int
 
 
 @contextmanager
@@ -50,4 +54,5 @@ def _task(metrics: dict) -> Task:
         metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
         metrics["Output Metrics"]["Records Written"],
         metrics["Peak Execution Memory"],
+        metrics["Peak On Heap Execution Memory"],
     )

@@ -26,6 +26,8 @@ from tests.costs import recorded_tasks
 
 FACTS = 6000
 SHARE = 500
+# One clock in a hundred strays into one of forty earlier chunks.
+STRAYING_TIMES = [n if n % 100 else n - (n // 100 % 40 + 1) * CHUNK_SECONDS for n in range(FACTS)]
 
 
 @pytest.fixture
@@ -63,6 +65,15 @@ def scattered_export(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def straying_export(spark, tmp_path_factory) -> str:
+    """A dataset whose facts have stray clocks and lie in one row group, which no scan can split."""
+    folder = tmp_path_factory.mktemp("straying")
+    facts = frame(spark, schemas.OBSERVATIONS, [(ts, "004", DUST, 1.0) for ts in STRAYING_TIMES])
+    facts.coalesce(1).write.parquet(str(folder / "observations.parquet"))
+    return str(folder)
+
+
 @pytest.fixture
 def full_scans(spark):
     """Make Spark fill each task with files, as it does when there are far more files than cores."""
@@ -79,6 +90,10 @@ def assert_facts_are_stored_unsorted(tasks) -> None:
     assert [task.memory for task in tasks if task.written == FACTS] == [0]
 
 
+def assert_only_strays_are_sorted(tasks) -> None:
+    assert sum(task.written for task in tasks if not task.heap) >= 0.99 * FACTS
+
+
 def most_rows_held(tasks) -> int:
     """The most rows that went into a task that sorts or groups."""
     return max(task.taken for task in tasks if task.memory)
@@ -236,3 +251,29 @@ def test_retention_starts_from_facts_that_were_stored_in_portions(spark, scatter
         summary = storage.chunk_retention(spark, scattered_export, "1970-02-01")
     assert_same_rows(summary.select("chunk", "row_count"), [(0, FACTS // 40)])
     assert_facts_are_stored_in_portions(tasks)
+
+
+def test_a_range_is_read_from_a_large_row_group_that_stray_clocks_did_not_get_sorted(spark, straying_export):
+    with recorded_tasks(spark) as tasks:
+        found = storage.chunk_range_read(spark, straying_export, "1960-01-01", "1970-01-02")
+    assert_same_rows(found, Dataset(spark, straying_export).observations())
+    assert_only_strays_are_sorted(tasks)
+    assert sum(task.shuffled for task in tasks) < FACTS / 50
+
+
+@pytest.mark.parametrize("open_files", ["0", "2"])
+def test_a_bulk_load_beyond_the_open_files_is_sorted_in_small_shares(spark, export, small_shares, open_files):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", open_files)
+    rows = Dataset(session, export).observations()
+    with recorded_tasks(session) as tasks:
+        facts = warehouse_with(session, observations=rows).observations
+    assert_same_rows(facts.read(), rows)
+    assert max(task.written for task in tasks if task.heap) < 2 * SHARE
+
+
+def test_a_bulk_load_with_stray_clocks_still_refuses_a_row_without_a_time(spark, warehouse):
+    facts, rows = warehouse.observations, [(ts, "004", DUST) for ts in [*STRAYING_TIMES[::100], None]]
+    with pytest.raises(Exception, match="ts must not be null"):
+        facts.append_bulk(frame(spark, schemas.OBSERVATIONS, rows), facts.new_load("export"))
+    assert facts.partitions() == []
