@@ -45,7 +45,7 @@ def append_unenriched(topic_messages: DataFrame, warehouse: Warehouse, load: Loa
         messages.quarantine(warehouse).append(messages.rejected(parsed), load)
         unknown = dict.fromkeys(("hrf_unit", "lat", "lon", "community_area"), F.lit(None))
         facts = messages.accepted(parsed).withColumnRenamed("node_id", "vsn").withColumns(unknown)
-        warehouse.observations.append(facts, load)
+        warehouse.observations.append_bulk(facts, load)
 
 
 def replay(topic_messages: DataFrame, enrichment: Enrichment, warehouse: Warehouse) -> None:

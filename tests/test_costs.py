@@ -12,6 +12,7 @@ from kerbwatch.analytics import air, health
 from kerbwatch.digest import loading
 from kerbwatch.functions.grid import TILE_SIDE, offsets_within
 from kerbwatch.functions.times import HOUR
+from kerbwatch.ingest import topic_loads
 from kerbwatch.operators import partitioning
 from kerbwatch.plans import storage
 from kerbwatch.plans.staging import warehouse_with
@@ -277,3 +278,11 @@ def test_a_bulk_load_with_stray_clocks_still_refuses_a_row_without_a_time(spark,
     with pytest.raises(Exception, match="ts must not be null"):
         facts.append_bulk(frame(spark, schemas.OBSERVATIONS, rows), facts.new_load("export"))
     assert facts.partitions() == []
+
+
+def test_stray_clocks_in_the_topic_do_not_get_all_its_readings_sorted(spark, warehouse):
+    facts, retained = warehouse.observations, topic_messages(spark, *map(payload, STRAYING_TIMES)).coalesce(1)
+    with recorded_tasks(spark) as tasks:
+        topic_loads.append_unenriched(retained, warehouse, facts.new_load("topic"))
+    assert_same_rows(facts.read(), [(ts, "004", builders.GAS, 1.0, None, None, None, None) for ts in STRAYING_TIMES])
+    assert_only_strays_are_sorted(tasks)
