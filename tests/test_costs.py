@@ -286,3 +286,20 @@ def test_stray_clocks_in_the_topic_do_not_get_all_its_readings_sorted(spark, war
         topic_loads.append_unenriched(retained, warehouse, facts.new_load("topic"))
     assert_same_rows(facts.read(), [(ts, "004", builders.GAS, 1.0, None, None, None, None) for ts in STRAYING_TIMES])
     assert_only_strays_are_sorted(tasks)
+
+
+def test_stray_clocks_do_not_get_the_facts_sorted_before_they_expire(spark, straying_export):
+    with recorded_tasks(spark) as tasks:
+        assert sum(row.row_count for row in storage.chunk_retention(spark, straying_export).collect()) == FACTS
+    assert_only_strays_are_sorted(tasks)
+
+
+def test_the_summary_of_expired_days_is_shuffled_only_where_late_facts_added_to_it(spark, warehouse):
+    facts, later = warehouse.observations, 12 * CHUNK_SECONDS
+    for rows in ([(1, "004", DUST, 1.0), (later, "004", DUST, 5.0)], [(2, "004", DUST, 3.0)]):
+        facts.append(frame(spark, schemas.OBSERVATIONS, rows), facts.new_load("stream"))
+        maintenance.expire(warehouse, later + CHUNK_SECONDS)
+    with recorded_tasks(spark) as tasks:
+        days = maintenance.expired_summary(warehouse).collect()
+    assert_same_rows(days, [(0, 0, None, DUST, 2, 2, 2.0, 1.0, 3.0), (12, later, None, DUST, 1, 1, 5.0, 5.0, 5.0)])
+    assert sum(task.shuffled for task in tasks) == 2
