@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.times import DAY, period_number, seconds_between
 from kerbwatch.session import checkpoint
 
+# What is left to do with a point once its day has been sorted.
+_MEND, _PASS_ON, _DROP = range(3)
+
 
 def over_neighbors(
     points: DataFrame,
@@ -27,6 +30,7 @@ def over_neighbors(
 
     Points near either end of their day are computed again across days, together with just enough
     of their neighbours. ``keep`` filters the result, and spares the other points the second shuffle.
+    Only points whose ``columns`` are final and kept carry them through that shuffle.
     """
     keep = F.lit(True) if keep is None else keep
     in_day = Window.partitionBy(*keys, "_day").orderBy("ts")
@@ -35,16 +39,19 @@ def over_neighbors(
     def near_day_end(distance: int) -> Column:
         return F.lag("ts", distance).over(in_day).isNull() | F.lead("ts", distance).over(in_day).isNull()
 
+    step = F.col("_step")
     mended = {
-        name: F.when(F.col("_on_seam"), column).otherwise(F.col(name)) for name, column in columns(along_seams).items()
+        name: F.when(step == _MEND, column).otherwise(F.col(name)) for name, column in columns(along_seams).items()
     }
     return (
         points.withColumn("_day", period_number("ts", DAY))
         .withColumns({**columns(in_day), "_on_seam": near_day_end(reach), "_by_seam": near_day_end(2 * reach)})
         .where(F.col("_by_seam") | keep)
+        .withColumn("_step", F.when(F.col("_on_seam"), _MEND).when(keep, _PASS_ON).otherwise(_DROP))
+        .withColumns({name: F.when(step == _PASS_ON, F.col(name)) for name in mended})
         .withColumns(mended)
-        .where(keep)
-        .drop("_day", "_on_seam", "_by_seam")
+        .where((step != _DROP) & keep)
+        .drop("_day", "_on_seam", "_by_seam", "_step")
     )
 
 

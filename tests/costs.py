@@ -16,6 +16,7 @@ class Task(NamedTuple):
     """The rows that a task took in, shuffled and wrote to files, and the bytes of its sorts and hash tables.
 
     ``heap`` also covers the sort of a writer that ran out of open files, which Spark leaves out of ``memory``.
+    ``sent`` is the compressed bytes of the shuffled rows.
     """
 
     taken: int
@@ -23,6 +24,7 @@ class Task(NamedTuple):
     written: int
     memory: int
     heap: int
+    sent: int
 
 
 @contextmanager
@@ -55,4 +57,5 @@ def _task(metrics: dict) -> Task:
         metrics["Output Metrics"]["Records Written"],
         metrics["Peak Execution Memory"],
         metrics["Peak On Heap Execution Memory"],
+        metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
     )

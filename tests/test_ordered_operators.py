@@ -10,6 +10,7 @@ from kerbwatch.functions.times import DAY, period_number
 from kerbwatch.operators import intervals, ordering, series
 from tests.builders import frame, plan_of
 from tests.comparison import assert_same_rows
+from tests.costs import recorded_tasks
 
 POINTS = "key string, ts bigint, value int"
 
@@ -34,6 +35,29 @@ def test_neighbors_are_found_across_days(spark, reach):
     assert_same_rows(series.over_neighbors(points, ["key"], reach, columns), expected)
 
 
+@pytest.mark.parametrize("keep", ["ahead = 1", "ahead IS NULL"])
+def test_points_that_are_not_kept_still_serve_as_neighbors(spark, keep):
+    def columns(order):
+        return {"ahead": F.lead("value", 2).over(order), "around": F.sum("value").over(order.rowsBetween(-2, 2))}
+
+    rows = [(None if key == "dense" else key, ts, value or None) for key, ts, value in random_points(2)]
+    points = frame(spark, POINTS, rows)
+    expected = points.withColumns(columns(Window.partitionBy("key").orderBy("ts"))).where(keep)
+    assert_same_rows(series.over_neighbors(points, ["key"], 2, columns, F.expr(keep)), expected)
+
+
+def test_columns_that_will_be_computed_again_are_not_shuffled(spark):
+    points = frame(spark, POINTS, [("daily", day * DAY, day) for day in range(1000)])
+
+    def bytes_shuffled(value):
+        found = series.over_neighbors(points, ["key"], 1, lambda order: {"next": value(F.lead("ts").over(order))})
+        with recorded_tasks(spark) as tasks:
+            assert len(found.collect()) == 1000
+        return sum(task.sent for task in tasks)
+
+    assert bytes_shuffled(lambda ts: F.sha2(ts.cast("string"), 512)) < 1.1 * bytes_shuffled(lambda ts: ts)
+
+
 def test_runs_continue_across_days(spark):
     points, expected = random_points(4), []
     for before, (key, ts, value) in zip([(None,), *points], points):
