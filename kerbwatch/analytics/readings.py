hourly_gap_fill: shuffle a sensor's number instead of its path

Symptom: Resampling to hourly series shuffled five times the bytes of its input.
Evidence: On 13.3 million readings (0.07 GB), some 8 million hourly rows were shuffled twice, 174 and 176 MB, and the sensor path was the widest part of each.
Fix: The join that checks a reading's bounds now also gives it a small sensor number, which becomes the path again after the last shuffle; with over 500 sensors the path is kept as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 999 -> 754 s, shuffle 4.06 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 4578 -> 3416 s, shuffle 25.40 -> 12.99 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 936 -> 739 s, shuffle 3.56 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -50,6 +50,20 @@ def sensor_limits(sensors: DataFrame, *measures: str) -> DataFrame:
     )
 
 
+def sensor_numbering(sensors: DataFrame) -> tuple[Column, Column]:
+    """Expressions that turn the ``sensor_path`` of a sensor with a measure into a number, and back.
+
+    The first searches a list, so it is for the sensors' own rows and not for readings. If there are
+    too many sensors to list, both leave the path as it is.
+    """
+    sensor = F.col("sensor_path")
+    listed = sensor_limits(sensors).select(sensor).take(_MAX_LISTED_SENSORS + 1)
+    if len(listed) > _MAX_LISTED_SENSORS:
+        return sensor, sensor
+    paths = F.lit([row.sensor_path for row in listed]).cast("array<string>")
+    return F.array_position(paths, sensor).cast("int"), F.element_at(paths, sensor)
+
+
 def is_usable() -> Column:
     """Whether a reading that was joined to ``sensor_limits`` found its sensor, is finite and is within bounds."""
     value = F.col("value_hrf")

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.analytics.readings import SERIES, series_points, usable_readings
+from kerbwatch.analytics.readings import SERIES, sensor_numbering, series_points, usable_readings
 from kerbwatch.functions.columns import present
 from kerbwatch.functions.times import DAY, HOUR, hour_start, period_number
 
@@ -29,9 +29,13 @@ def hourly_series(observations: DataFrame, sensors: DataFrame, longest_gap_hours
     hour, step = period_number("hour_ts", HOUR), F.col("step")
     until_next = F.lead(hour).over(hours) - hour
     bridged = F.col("mean") + (F.col("next_mean") - F.col("mean")) * step / F.col("steps")
+    as_number, as_path = sensor_numbering(sensors)
+    # A number is cheaper to shuffle than a path. It reaches the readings in place of the measure, which isn't needed.
+    numbered = sensors.where(present("sensor_measure")).withColumn("sensor_measure", as_number)
     return (
-        usable_readings(observations, sensors)
+        usable_readings(observations, numbered)
         .where(present("vsn"))
+        .withColumn("sensor_path", F.col("sensor_measure"))
         .groupBy(*SERIES, hour_start())
         .agg(F.avg("value_hrf").alias("mean"), F.count("*").alias("readings"))
         .withColumns(
@@ -48,6 +52,7 @@ def hourly_series(observations: DataFrame, sensors: DataFrame, longest_gap_hours
             F.when(step > 0, 0).otherwise(F.col("readings")).alias("readings"),
             (step > 0).alias("filled"),
         )
+        .withColumn("sensor_path", as_path)
     )
 
 

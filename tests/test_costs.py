@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch import schemas
-from kerbwatch.analytics import air, health
+from kerbwatch.analytics import air, health, resampling
 from kerbwatch.digest import loading
 from kerbwatch.functions.grid import TILE_SIDE, offsets_within
 from kerbwatch.functions.times import HOUR
@@ -217,6 +217,18 @@ def test_estimates_cross_tiles_and_are_made_in_small_shares(spark, small_shares)
     assert most_rows_held(tasks) < 4 * SHARE
 
 
+def test_hourly_series_are_shuffled_without_their_sensor_paths(spark):
+    def bytes_shuffled(path):
+        facts = frame(spark, schemas.OBSERVATIONS, [(hour * HOUR, "004", path, 1.0) for hour in range(100)])
+        found = resampling.hourly_series(facts, frame(spark, schemas.SENSORS, [(path, "dust", "pm2_5")]))
+        with recorded_tasks(spark) as tasks:
+            assert [row.sensor_path for row in found.collect()] == [path] * 100
+        return sum(task.sent for task in tasks)
+
+    # The long path is made up for the test, and is random so that it does not compress.
+    assert bytes_shuffled(random.Random(0).randbytes(200).hex()) < 1.1 * bytes_shuffled(DUST)
+
+
 def test_facts_of_many_chunks_are_stored_in_portions(spark, scattered_export, full_scans):
     with recorded_tasks(spark) as tasks:
         chunks = storage.time_chunked_write(spark, scattered_export).select("chunk", "row_count")

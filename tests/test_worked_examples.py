@@ -134,6 +134,28 @@ def test_six_missing_hours_are_bridged_and_seven_are_not(spark, sensors):
     assert_same_rows(found.select("hour_ts", "hour_value", "filled"), [*bridged, (15 * HOUR, 1.0, False)])
 
 
+@pytest.mark.parametrize("unused_sensors", [0, 600])
+def test_hourly_series_skip_odd_rows_and_count_repeats(spark, unused_sensors):
+    listed = [(None, None, "co"), (DAMP,), (HEAT, None, "temperature"), *[(DUST, None, "pm2_5")] * 2]
+    listed += [(f"unused.{n}", None, "co") for n in range(unused_sensors)]
+    points = [(None, 5), (-1, 1), (-1, 1), (0, None), (0, "nan"), (HOUR, 3), (2**63 - 1, 7)]
+    paths = (HEAT, DUST, DAMP, NOISE, None)
+    rows = facts(spark, *(reading(*point, vsn, path) for point in points for vsn in ("", None) for path in paths))
+    last = 2**63 // HOUR * HOUR
+    hours = [(-last, 5.0, 1), (-HOUR, 1.0, 2), (0, 2.0, 0), (HOUR, 3.0, 1), (last, 7.0, 1)]
+    expected = [
+        ("", path, hour_ts, value, count * listings, not count)
+        for path, listings in ((HEAT, 1), (DUST, 2))
+        for hour_ts, value, count in hours
+    ]
+    assert_same_rows(resampling.hourly_series(rows, frame(spark, schemas.SENSORS, listed)), expected)
+
+
+def test_there_are_no_hourly_series_without_readings_or_sensors(spark, sensors):
+    assert resampling.hourly_series(facts(spark), sensors).collect() == []
+    assert resampling.hourly_series(facts(spark, reading(0, 1)), frame(spark, schemas.SENSORS)).collect() == []
+
+
 def test_a_silence_of_exactly_two_hours_is_no_outage(spark):
     found = health.outages(facts(spark, *(reading(ts, 1) for ts in (0, 0, 10, 7210, 14411, 14431))))
     assert_same_rows(found, [("a", 7210, 14411, 7201, 20)])
