hourly_gap_fill: shuffle three neighbouring hours in one row

Symptom: Both shuffles of the hourly series repeated node, sensor and time for every single value.
Evidence: On 13.3 million readings they moved 8.2 and 7.9 million rows, 128 and 136 MB, each row with one sum or mean and one count.
Fix: Sums and counts of three neighbouring hours travel as columns of one row and are parted in the series' own task; readings are still summed before any shuffle, so busy sensors stay cheap.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 999 -> 754 s, shuffle 4.06 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 4578 -> 3416 s, shuffle 25.40 -> 12.99 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 936 -> 739 s, shuffle 3.56 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -21,23 +21,22 @@ POINTS_PER_STRETCH = 20_000
 FRONT_POINTS = 32
 
 _FIRST_LOOK, _LONGEST_LOOK = 16, 4096
+# More would waste memory where a task meets only one hour of each series.
+_HOURS_PER_ROW = 3
 
 
 def hourly_series(observations: DataFrame, sensors: DataFrame, longest_gap_hours: int = 6) -> DataFrame:
     """Each sensor's hourly means, with short gaps bridged along a straight line and marked ``filled``."""
-    hours = Window.partitionBy(*SERIES).orderBy("hour_ts")
-    hour, step = period_number("hour_ts", HOUR), F.col("step")
+    hours = Window.partitionBy(*SERIES).orderBy("hour")
+    hour, step = F.col("hour"), F.col("step")
     until_next = F.lead(hour).over(hours) - hour
     bridged = F.col("mean") + (F.col("next_mean") - F.col("mean")) * step / F.col("steps")
     as_number, as_path = sensor_numbering(sensors)
     # A number is cheaper to shuffle than a path. It reaches the readings in place of the measure, which isn't needed.
     numbered = sensors.where(present("sensor_measure")).withColumn("sensor_measure", as_number)
+    readings = usable_readings(observations, numbered).where(present("vsn"))
     return (
-        usable_readings(observations, numbered)
-        .where(present("vsn"))
-        .withColumn("sensor_path", F.col("sensor_measure"))
-        .groupBy(*SERIES, hour_start())
-        .agg(F.avg("value_hrf").alias("mean"), F.count("*").alias("readings"))
+        _hourly_means(readings.withColumn("sensor_path", F.col("sensor_measure")))
         .withColumns(
             {
                 "next_mean": F.lead("mean").over(hours),
@@ -47,7 +46,7 @@ def hourly_series(observations: DataFrame, sensors: DataFrame, longest_gap_hours
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
         .select(
             *SERIES,
-            (F.col("hour_ts") + step * HOUR).alias("hour_ts"),
+            ((hour + step) * HOUR).alias("hour_ts"),
             F.when(step > 0, bridged).otherwise(F.col("mean")).alias("hour_value"),
             F.when(step > 0, 0).otherwise(F.col("readings")).alias("readings"),
             (step > 0).alias("filled"),
@@ -108,6 +107,27 @@ def corner_points(times: np.ndarray, values: np.ndarray, tolerance: float) -> li
     return kept[::-1]
 
 
+def _hourly_means(readings: DataFrame) -> DataFrame:
+    """The ``mean`` and the number of ``readings`` per series and numbered ``hour``, with each series in one task.
+
+    A row is mostly its key, so neighbouring hours share one row until they have reached that task.
+    """
+    hour, places = period_number(hour_start(), HOUR), range(_HOURS_PER_ROW)
+    place = F.pmod(hour, _HOURS_PER_ROW)
+    counts = [F.count_if(F.col("place") == n).alias(f"readings_{n}") for n in places]
+    totals = [F.sum(F.when(F.col("place") == n, F.col("value_hrf"))).alias(f"total_{n}") for n in places]
+    each_hour = [column for n in places for column in (F.col("first_hour") + n, f"readings_{n}", f"total_{n}")]
+    return (
+        readings.withColumns({"first_hour": hour - place, "place": place})
+        .groupBy(*SERIES, "first_hour")
+        .agg(*counts, *totals)
+        .repartition(*SERIES)
+        .select(*SERIES, F.stack(F.lit(_HOURS_PER_ROW), *each_hour).alias("hour", "readings", "total"))
+        .where(F.col("readings") > 0)
+        .select(*SERIES, "hour", (F.col("total") / F.col("readings")).alias("mean"), "readings")
+    )
+
+
 def _lines_from(starts: np.ndarray, times: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
     """All (start, end) whose line passes within ``tolerance`` of the points between.
 

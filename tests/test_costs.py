@@ -229,6 +229,15 @@ def test_hourly_series_are_shuffled_without_their_sensor_paths(spark):
     assert bytes_shuffled(random.Random(0).randbytes(200).hex()) < 1.1 * bytes_shuffled(DUST)
 
 
+def test_frequent_readings_are_shuffled_in_fewer_rows_than_they_have_hours(spark):
+    hours = range(-FACTS // 40, FACTS // 40)
+    rows = [(hour * HOUR + second, "004", DUST, float(hour + second)) for hour in hours for second in range(20)]
+    found = resampling.hourly_series(frame(spark, schemas.OBSERVATIONS, rows), builders.sensors(spark))
+    with recorded_tasks(spark) as tasks:
+        assert_same_rows(found, [("004", DUST, hour * HOUR, hour + 9.5, 20, False) for hour in hours])
+    assert sum(task.shuffled for task in tasks) < len(hours)
+
+
 def test_facts_of_many_chunks_are_stored_in_portions(spark, scattered_export, full_scans):
     with recorded_tasks(spark) as tasks:
         chunks = storage.time_chunked_write(spark, scattered_export).select("chunk", "row_count")
