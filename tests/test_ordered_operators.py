@@ -47,7 +47,7 @@ def test_points_that_are_not_kept_still_serve_as_neighbors(spark, keep):
 
 
 def test_columns_that_will_be_computed_again_are_not_shuffled(spark):
-    points = frame(spark, POINTS, [("daily", day * DAY, day) for day in range(1000)])
+    points = frame(spark, POINTS, [("twice a day", n * DAY // 2, n) for n in range(1000)])
 
     def bytes_shuffled(value):
         found = series.over_neighbors(points, ["key"], 1, lambda order: {"next": value(F.lead("ts").over(order))})
